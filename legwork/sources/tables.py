@@ -1,9 +1,10 @@
 """Batch and streaming reads of input tables, and whole-table writes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from legwork.paths import StoragePath
-from legwork.sources.schemas import Layout
+from legwork.sources.schemas import SEGMENT_FEED, Layout
 from legwork.sources.versioned import VersionedTable
 
 # Formats that carry no types of their own, with the options under which they are written and read.
@@ -47,6 +48,19 @@ def write_table(rows: DataFrame, path: str, table_format: str = "parquet") -> Da
     return reader.load(path)
 
 
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of delivered text files, with the ``file_name`` and a ``line_id`` that rises within each file.
+
+    A large file is read in blocks, and each block is numbered on its own, starting from its byte offset.
+    In a file of one block the id is therefore the line number.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_name", "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("place")
+    )
+    in_block = F.row_number().over(Window.partitionBy("file_name", "file_block_start").orderBy("place"))
+    return lines.select(F.col("file_block_start") + in_block, "file_name", "value").toDF(*SEGMENT_FEED.columns)
+
+
 def read_arriving_files(
     spark: SparkSession, path: str, layout: Layout, files_per_batch: int = 1000
 ) -> DataFrame:
