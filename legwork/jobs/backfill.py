@@ -1,15 +1,18 @@
 """The report stored with one folder per flight month, built or rebuilt a range of months at a time."""
 
 import logging
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import flight_day, month_label, utc_day
+from legwork.operators.journeys import as_journeys
 from legwork.operators.masters import Masters
-from legwork.operators.true_od import REPORT_SCHEMA, STANDARD, ReportOptions, true_od_report
+from legwork.operators.true_od import REPORT_SCHEMA, STANDARD, ReportOptions, format_report, judge_journeys
 from legwork.paths import StoragePath
 from legwork.scaling.joins import with_keys
+from legwork.scaling.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -19,12 +22,22 @@ UNDATED = "undated"
 # Marks a month as finished. It lies inside the month's folder, so replacing the folder takes it away.
 COMPLETE = "_COMPLETE"
 
+# Picking out the journeys of a range takes a scan of its own, which pays only below this share of all legs.
+NARROW_RANGE_SHARE = 1 / 3
+
 
 def _flight_month(day: Column) -> Column:
     return F.coalesce(month_label(day), F.lit(UNDATED))
 
 
+def _legs_per_month(legs: DataFrame) -> dict[str, int]:
+    by_date = legs.groupBy("fl_dt").count()
+    return dict(by_date.groupBy(_flight_month(flight_day())).sum("count").collect())
+
+
 class MonthlyReport:
+    """The report under ``path``, partitioned by ``flight_month``. A month counts once it is marked complete."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = StoragePath(spark, path)
@@ -47,18 +60,24 @@ class MonthlyReport:
     ) -> list[str]:
         """Write the months of a range (``yyyy-MM``, both ends included) and return those written.
 
-        Finished months are skipped unless ``rebuild`` is set. Only journeys with a leg in one of the
-        months are computed, but each of them on all its legs.
+        Finished months are skipped unless ``rebuild`` is set. A journey that reaches beyond the range is
+        still judged on all its legs.
         """
-        flown = {month for (month,) in legs.select("fl_dt").distinct().select(_flight_month(flight_day())).distinct().collect()}
-        candidates = flown | set(self.stored_months()) if rebuild else flown - set(self.complete_months())
+        for month in filter(None, (first_month, last_month)):
+            if not re.fullmatch(rf"[0-9]{{4}}-(0[1-9]|1[0-2])|{UNDATED}", month):
+                raise ValueError(f"a month must be written as yyyy-MM, not {month!r}")
+        flown = _legs_per_month(legs)
+        candidates = {*flown, *self.stored_months()} if rebuild else flown.keys() - self.complete_months()
         months = sorted(month for month in candidates if (first_month or "") <= month <= (last_month or UNDATED))
         logger.info("writing %d months to %s", len(months), self._path)
         if not months:
             return months
 
-        bookings = legs.where(_flight_month(flight_day()).isin(months)).select("pnrhash").distinct()
-        report = true_od_report(with_keys(legs, bookings), masters, options)
+        journeys = as_journeys(legs)
+        if sum(flown.get(month, 0) for month in months) < NARROW_RANGE_SHARE * sum(flown.values()):
+            bookings = legs.where(_flight_month(flight_day()).isin(months)).select("pnrhash").distinct()
+            journeys = journeys.transform(with_keys, materialize(bookings))
+        report = format_report(judge_journeys(journeys, masters, options, itinerary=True), options)
         (
             report.withColumn("flight_month", _flight_month(utc_day("PNRCreateDate")))
             .where(F.col("flight_month").isin(months))

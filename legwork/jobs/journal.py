@@ -21,8 +21,8 @@ class Journal:
 
     def record(self, entries: DataFrame, key: list[str], load: str) -> tuple[DataFrame, DataFrame]:
         """Store a load. Return the keys that it names, and every entry so far on those keys."""
-        usable = entries.where(self._is_usable)
         self.quarantine.upsert(entries.where(~self._is_usable).distinct(), [self._id_column], load)
-        self.accepted.append(usable, load)
-        keys = usable.select(*key).distinct()
+        self.accepted.append(entries.where(self._is_usable), load)
+        # The keys come from the stored load, whose size is known and which a restart finds unchanged.
+        keys = self.accepted.written_by(load).select(*key).distinct()
         return keys, with_keys(self.accepted.read(), keys)

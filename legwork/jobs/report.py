@@ -61,9 +61,8 @@ class ReportRun:
 
 def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Count several tables in one job. It reads no column, so Parquet answers from its metadata."""
-    named = (table.select(F.lit(name).alias("name")) for name, table in tables.items())
-    counts = dict(reduce(DataFrame.union, named).groupBy("name").count().collect())
-    return {name: counts.get(name, 0) for name in tables}
+    counts = (table.select(F.lit(name), F.count("*")) for name, table in tables.items())
+    return dict(reduce(DataFrame.union, counts).collect())
 
 
 def run_report(
@@ -87,7 +86,7 @@ def run_report(
     legs, masters = inputs.read_legs(spark), inputs.read_masters(spark)
     if reject_conflicts:
         masters.require_no_conflicts()
-    read = _row_counts({LEGS.name: legs, **vars(masters)})
+    read = _row_counts({LEGS.name: legs, **masters.tables()})
 
     # Both counts are taken in the stage that writes, where Spark counts a retried task only once.
     distances, written = Observation(), Observation()

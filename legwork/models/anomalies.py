@@ -11,10 +11,10 @@ A round trip has no OD distance, so its market runs from home to its farthest st
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from legwork.functions.lists import fingerprint
 from legwork.operators.journeys import with_endpoints
 from legwork.operators.masters import Distances, ExceptionList
 from legwork.operators.trips import current_legs, flown_km, with_connections
-from legwork.scaling.groups import ordered_list
 from legwork.scaling.joins import attach, join_side
 from legwork.scaling.scratch import materialize
 from legwork.sources.schemas import ROUTE
@@ -42,6 +42,7 @@ def describe_journeys(deliveries: DataFrame, distances: Distances, exceptions: E
     """One row per booking with its market and the traits that it is judged by."""
     legs = (
         with_endpoints(with_connections(current_legs(deliveries)))
+        .with_running_sum("leg_no", F.lit(1))
         .transform(exceptions.with_flag)
         .transform(distances.with_km, ROUTE, "km")
         .transform(distances.with_km, ["od_orig", "destn_ap_cd"], "reach_km")
@@ -52,7 +53,7 @@ def describe_journeys(deliveries: DataFrame, distances: Distances, exceptions: E
         market_orig=F.max("od_orig"),
         is_return=F.max("is_return"),
         goal=F.max_by(F.struct("destn_ap_cd", "reach_km"), farthest_or_last),
-        stops=ordered_list(F.coalesce("destn_ap_cd", F.lit("?")), F.col("seg_seq_nbr")),
+        routing=fingerprint("leg_no", F.coalesce("destn_ap_cd", F.lit("?"))),
         n_legs=F.count("*"),
         flown_km=flown_km(),
         backward_dates=F.count_if(F.col("wait_days") < 0),
@@ -64,7 +65,7 @@ def describe_journeys(deliveries: DataFrame, distances: Distances, exceptions: E
         "market_orig",
         "goal.destn_ap_cd AS market_dest",
         "is_return",
-        "concat_ws('-', coalesce(market_orig, '?'), stops) AS routing",
+        "routing",
         "n_legs",
         "if(goal.reach_km > 0, try_divide(flown_km, goal.reach_km * if(is_return, 2, 1)), NULL) AS detour",
         "backward_dates",
@@ -119,8 +120,9 @@ def score_journeys(described: DataFrame) -> DataFrame:
     reasons = ", ".join(f"struct({trait}_score AS score, '{trait}' AS trait)" for trait in TRAIT_LEVELS)
     scored = materialize(
         compared.withColumns(parts).selectExpr(
-            *described.columns,
+            *described.drop("routing").columns,
             "market_journeys",
+            "routing_journeys",
             *parts,
             f"round({' + '.join(parts)}, 2) AS score",
             f"greatest({reasons}).trait AS main_reason",

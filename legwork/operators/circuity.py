@@ -5,9 +5,10 @@ and keeps the distance flown within ``max_circuity`` times the direct distance f
 origin that is depends on every earlier cut, so the rule is no window function.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.geo import EARTH_RADIUS_KM
@@ -17,11 +18,16 @@ from legwork.operators.trips import current_legs, stretch_aggregates
 from legwork.scaling import slices
 from legwork.scaling.groups import Groups, first_value
 from legwork.scaling.joins import fetch_if_small
+from legwork.scaling.limits import shuffle_width
 from legwork.scaling.python_tasks import ship_with_tasks
+from legwork.scaling.ranking import greatest_row
 from legwork.scaling.scratch import materialize
 from legwork.sources.schemas import LEG_KEY, ROUTE
 
-TRIP_SCHEMA = "pnrhash string, trip_no bigint, first_seq int, n_legs bigint, trip_orig string, trip_dest string"
+_WALKED_SCHEMA = (
+    "pnrhash string, part int, first_seq int, n_legs bigint, trip_orig string, trip_dest string, km double,"
+    " trip_no bigint"
+)
 
 
 def directional_trips(deliveries: DataFrame, distances: Distances, max_circuity: float = 1.5) -> DataFrame:
@@ -38,39 +44,57 @@ def directional_trips(deliveries: DataFrame, distances: Distances, max_circuity:
     if published is None or positions is None:
         trips = _cut_with_joins(legs, distances, max_circuity)
     else:
-        trips = _cut_in_one_walk(legs, kernels.PairKm(published, positions, EARTH_RADIUS_KM), max_circuity)
-    return trips.withColumn("trip_no", F.col("trip_no").cast("int")).select(*kernels.TRIP_COLUMNS)
+        trips = _cut_by_walking(legs, kernels.PairKm(published, positions, EARTH_RADIUS_KM), max_circuity)
+    return trips.select("pnrhash", F.col("trip_no").cast("int"), "first_seq", "n_legs", "trip_orig", "trip_dest")
 
 
-def _with_chains(legs: Groups) -> Groups:
-    """Number the stretches of linked legs. No trip reaches from one into the next."""
-    return legs.with_running_sum("chain_no", (~F.col("linked")).cast("int"))
-
-
-def _cut_in_one_walk(legs: Groups, pair_km: kernels.PairKm, max_circuity: float) -> DataFrame:
+def _cut_by_walking(legs: Groups, pair_km: kernels.PairKm, max_circuity: float) -> DataFrame:
     """Stream each partition's sorted legs past a broadcast copy of the masters."""
     ship_with_tasks(kernels)
     shared = legs.ordinary.sparkSession.sparkContext.broadcast(pair_km)
 
     def walk(rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*LEG_KEY).mapInPandas(
-            lambda batches: kernels.cut_trips(batches, shared.value, max_circuity), TRIP_SCHEMA
+        return rows.sortWithinPartitions("pnrhash", "part", "seg_seq_nbr").mapInPandas(
+            lambda batches: kernels.cut_trips(batches, shared.value, max_circuity), _WALKED_SCHEMA
         )
 
-    trips = walk(legs.ordinary)
+    def as_input(rows: DataFrame, part: str) -> DataFrame:
+        return rows.selectExpr("pnrhash", f"{part} AS part", "seg_seq_nbr", "1L AS n_legs", *ROUTE, "km", "linked")
+
+    trips = walk(as_input(legs.ordinary, "0"))
     if legs.oversized is None:
         return trips
-    # An oversized journey is walked chain by chain, and its trips are numbered afterwards.
-    chains = _with_chains(legs).oversized.repartition("pnrhash", "chain_no").select(*legs.ordinary.columns)
-    return trips.unionByName(slices.with_running_sum(walk(chains), ["pnrhash"], "first_seq", "trip_no", F.lit(1)))
+    return trips.unionByName(_walk_in_parts(as_input(slices.in_slices(legs.oversized, LEG_KEY), slices.SLICE), walk))
+
+
+def _walk_in_parts(legs: DataFrame, walk: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Walk all parts of oversized journeys at once, then again with each part's last trip handed to the next.
+
+    This repeats until the hand-overs stay the same. Two walks are usually enough, because the first certain
+    cut within a part makes the rest of it independent of how it began.
+    """
+    next_part = F.lead("part").over(Window.partitionBy("pnrhash").orderBy("part"))
+    handed = legs.limit(0)
+    while True:
+        by_part = legs.union(handed).repartition(shuffle_width(legs.sparkSession), "pnrhash", "part")
+        trips = materialize(walk(by_part).drop("trip_no"))
+        open_trips = greatest_row(trips, ["pnrhash", "part"], ["first_seq"])
+        offered = open_trips.withColumns({"part": next_part, "linked": F.lit(False)}).where("part IS NOT NULL")
+        offered = materialize(offered)
+        if offered.exceptAll(handed).isEmpty():
+            break
+        handed = offered
+    # A trip that was handed over is listed by both parts, and is complete in the later one.
+    complete = greatest_row(trips, ["pnrhash", "first_seq"], ["part"])
+    return slices.with_running_sum(complete, ["pnrhash"], "first_seq", "trip_no", F.lit(1))
 
 
 def _cut_with_joins(legs: Groups, distances: Distances, max_circuity: float) -> DataFrame:
-    """For masters too large to broadcast: each pass takes the first trip off every chain that is left."""
+    """For masters too large to broadcast: each pass takes the first trip off every chain of linked legs."""
     seq = F.col("seg_seq_nbr")
     fits = (F.col("destn_ap_cd") != F.col("start")) & (F.col("trip_km") <= max_circuity * F.col("direct_km"))
     misfit = (seq > F.col("start_seq")) & ~F.coalesce(fits, F.lit(False))
-    remaining, passes = _with_chains(legs).rows, []
+    remaining, passes = legs.with_running_sum("chain_no", (~F.col("linked")).cast("int")).rows, []
     while True:
         judged = materialize(
             Groups.of(remaining, ["pnrhash", "chain_no"], ["seg_seq_nbr"])

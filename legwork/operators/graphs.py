@@ -1,13 +1,19 @@
 """Graph algorithms as repeated joins. Every pass is stored, so a lost executor costs one pass at most."""
 
-from pyspark.sql import DataFrame
+from itertools import count, pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.scaling.joins import join_side
 from legwork.scaling.scratch import materialize
 
 # Steps of the PageRank walk that are chained before the scores are stored and checked.
-STEPS_PER_PASS = 6
+STEPS_PER_PASS = 4
+
+# Passes that end in an extrapolation. Later ones are plain steps, which converge from any start.
+EXTRAPOLATED_PASSES = 10
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,43 +55,57 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """The PageRank ``score`` of each ``node`` of directed links (source, target, weight) between text nodes.
+    """The PageRank ``score`` of each ``node`` of directed links (source, target, positive weight).
 
-    Every score is within the relative ``tolerance`` of its limit. Random jumps pass through an extra
-    node, written as null, so that a step is a single join and sum and loses no probability.
+    One walker starts at every node and stops where PageRank's walker would jump. The expected visits to a
+    node are then in proportion to its score, and a step is a single join and sum. Once a step changes no
+    node's visits by more than some amount, all are within that *share* of their limit, which is how every
+    score is kept within the relative ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     links = materialize(links.toDF("source", "target", "weight"))
     ends = links.selectExpr("stack(2, source, weight, target, weight * 0) AS (source, weight)")
-    nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("outflow")))
-    n_nodes = max(nodes.count(), 1)
-    follow = links.join(join_side(nodes), "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("chance"), F.lit(0).alias("stay")
-    )
-    jump = F.lit(None).cast("string")
-    leave = nodes.select("source", jump, F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0), F.lit(0))
-    land = nodes.select(jump, "source", F.lit(1 / n_nodes), F.lit(0))
-    # A move without any chance carries each score over unchanged, for the test of convergence.
+    nodes = ends.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    chance = damping * F.col("weight") / F.col("outflow")
+    follow = links.join(join_side(nodes), "source").select("source", "target", chance, F.lit(0))
+    # A move that stays in place, without any chance, carries a node's earlier values through each step.
     stay = nodes.select("source", "source", F.lit(0.0), F.lit(1))
-    moves = materialize(follow.union(leave).union(land).union(stay).hint("rebalance"))
-
-    scores = nodes.select(F.col("source").alias("node"), F.lit(1 / n_nodes).alias("score"))
-    # If no score moves by more than this part of what a node gains from jumps in a step, then none is
-    # farther than that part from its limit. The final rescaling can double the error.
-    settled = tolerance / 2 * (1 - damping) / (2 - damping) / n_nodes
-    while True:
-        for _ in range(STEPS_PER_PASS):
-            scores = (
-                moves.join(join_side(scores, no_larger_than=nodes), F.expr("source <=> node"))
-                .groupBy(F.expr("target AS node"))
-                .agg(F.expr("sum(score * chance) AS score"), F.expr("sum(score * stay) AS before"))
-            )
-        scores = materialize(scores)
-        real = scores.where("node IS NOT NULL")
-        change, total = real.selectExpr("max(abs(score - before))", "sum(score)").first()
-        if change is None or change <= settled:
-            return real.select("node", (F.col("score") / total).alias("score"))
+    moves = materialize(follow.union(stay).toDF("node", "target", "chance", "stays").hint("rebalance"))
+
+    steps = [f"visits_{step}" for step in range(STEPS_PER_PASS + 1)]
+    changes = [f"({after} - {before})" for before, after in pairwise(steps)]
+    products = ", ".join(f"sum({a} * {b})" for a in changes for b in changes)
+    visits = moves.where("stays = 1").select("node", F.lit(1 / (1 - damping)).alias(steps[0]))
+    for pass_no in count(1):
+        walked = materialize(_walk(moves, visits, steps))
+        summary = walked.selectExpr(f"max(abs({changes[-1]}))", f"sum({steps[-1]})", f"array({products})")
+        largest_change, total, change_products = summary.first()
+        if largest_change is None or largest_change <= tolerance / (2 + tolerance):
+            return walked.select("node", (F.col(steps[-1]) / total).alias("score"))
+        start = _extrapolate(steps[1:], change_products) if pass_no <= EXTRAPOLATED_PASSES else F.col(steps[-1])
+        visits = walked.select("node", start.alias(steps[0]))
+
+
+def _walk(moves: DataFrame, visits: DataFrame, steps: list[str]) -> DataFrame:
+    """To each node's visits in the column ``steps[0]``, add those after every further step."""
+    for taken in range(1, len(steps)):
+        kept = (F.expr(f"sum({step} * stays) AS {step}") for step in steps[:taken])
+        arriving = F.expr(f"1 + sum({steps[taken - 1]} * chance) AS {steps[taken]}")
+        moved = moves.join(join_side(visits, no_larger_than=moves), "node")
+        visits = moved.groupBy(F.col("target").alias("node")).agg(*kept, arriving)
+    return visits
+
+
+def _extrapolate(steps: list[str], change_products: list[float]) -> Column:
+    """The blend of the steps whose changes cancel best (reduced rank extrapolation).
+
+    Closed pockets of the network, such as two airports that only serve each other, settle slowly under
+    plain steps. Blending removes their error at once and saves more than half of the passes.
+    """
+    products = np.reshape(change_products, (len(steps), len(steps)))
+    weights = np.linalg.solve(products / products.trace() + 1e-12 * np.eye(len(steps)), np.ones(len(steps)))
+    return sum(weight * F.col(step) for weight, step in zip((weights / weights.sum()).tolist(), steps))
 
 
 def cheapest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:

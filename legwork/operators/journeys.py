@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.labels import stop_token
-from legwork.scaling.groups import Groups, first_value, joined_text, last_value, ordered_list
-from legwork.scaling.joins import join_side
 from legwork.operators.masters import Airports, Distances, ExceptionList
+from legwork.scaling.groups import Groups, first_value, last_value
+from legwork.scaling.joins import join_side
 from legwork.sources.schemas import LEG_KEY, MASTER_PAIR, ROUTE
 
 # Rows with one sequence number are ordered by their codes, so that no result depends on input order.
@@ -49,15 +49,19 @@ def with_od_km(journeys: Groups, distances: Distances) -> Groups:
     return journeys.transform(distances.with_km, OD, "od_distance", "od_source")
 
 
-def with_flown_km(journeys: Groups) -> Groups:
-    """Add the known ``segment_distance`` summed through each sequence number and over the whole journey."""
-    running = journeys.with_running_sum("running_km", "segment_distance")
-    return running.with_totals(journey_km=last_value("running_km"))
+def with_running_km(journeys: Groups) -> Groups:
+    """Add ``running_km``, the known ``segment_distance`` summed through each row's sequence number."""
+    return journeys.with_running_sum("running_km", "segment_distance")
+
+
+def with_journey_km(journeys: Groups) -> Groups:
+    """Add ``journey_km``, the ``running_km`` at the journey's end."""
+    return journeys.with_totals(journey_km=last_value("running_km"))
 
 
 def with_stops(journeys: Groups) -> Groups:
     """Add ``stops``, the journey's carriers and destinations as one string; null if no leg has both."""
-    return journeys.with_totals(stops=joined_text(stop_token(), " "))
+    return journeys.with_joined_text("stops", stop_token(), " ")
 
 
 def itinerary_text(stops: Column | str, separator: str = "") -> Column:
@@ -90,13 +94,13 @@ def journey_ends(legs: DataFrame, **measures: Column) -> DataFrame:
     return legs.groupBy("pnrhash").agg(*(value.alias(name) for name, value in values.items()))
 
 
-def itineraries(legs: DataFrame) -> DataFrame:
+def itineraries(journeys: Groups) -> DataFrame:
     """One row per journey with its carriers and stops in travel order, as a list and as one string."""
-    journeys = journey_ends(
-        legs, n_rows=F.count("*"), journey_itinerary=ordered_list(stop_token(), F.struct(*TRAVEL_ORDER))
+    listed = journeys.aggregate_with_list(
+        "journey_itinerary", stop_token(), n_rows=F.count("*"), od_orig=first_leg()["orig_ap_cd"]
     )
     operating = itinerary_text(F.array_join("journey_itinerary", " "))
-    return journeys.select("pnrhash", "n_rows", "journey_itinerary", operating.alias("journey_operating"))
+    return listed.select("pnrhash", "n_rows", "journey_itinerary", operating.alias("journey_operating"))
 
 
 def backtrack_flags(legs: DataFrame, exceptions: ExceptionList) -> DataFrame:
@@ -107,7 +111,7 @@ def backtrack_flags(legs: DataFrame, exceptions: ExceptionList) -> DataFrame:
 
 def running_distances(legs: DataFrame, distances: Distances) -> DataFrame:
     """Each leg with its distance, the distance flown so far and the journey's total."""
-    measured = with_flown_km(with_leg_km(as_journeys(legs), distances))
+    measured = with_journey_km(with_running_km(with_leg_km(as_journeys(legs), distances)))
     return measured.rows.select(*LEG_KEY, *ROUTE, "segment_distance", "running_km", "journey_km")
 
 

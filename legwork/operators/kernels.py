@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 
-TRIP_COLUMNS = ["pnrhash", "trip_no", "first_seq", "n_legs", "trip_orig", "trip_dest"]
+TRIP_COLUMNS = ["pnrhash", "part", "first_seq", "n_legs", "trip_orig", "trip_dest", "km", "trip_no"]
 
 
 class PairKm:
@@ -32,23 +32,29 @@ class PairKm:
 
 
 def cut_trips(batches: Iterable[pd.DataFrame], pair_km: PairKm, max_circuity: float) -> Iterator[pd.DataFrame]:
-    """Walk sorted legs (booking, number, origin, destination, km, linked), holding only the open trip."""
-    booking = trip_orig = trip_dest = first_seq = None
-    trip_no = n_legs = trip_km = 0
+    """Walk sorted legs and merge them into trips, holding only the open trip.
+
+    A leg has the columns of a trip, except that the last says whether it starts where the leg before ended.
+    Each ``part`` of a booking is walked and numbered on its own.
+    """
+    booking = part = first_seq = trip_orig = trip_dest = None
+    n_legs = trip_km = trip_no = 0
     for batch in batches:
         finished = []
-        for pnrhash, seq, orig, dest, km, linked in zip(*(batch[column].tolist() for column in batch)):
-            if linked and dest != trip_orig and trip_km + km <= max_circuity * pair_km(trip_orig, dest):
-                n_legs, trip_dest, trip_km = n_legs + 1, dest, trip_km + km
+        for pnrhash, leg_part, seq, legs, orig, dest, km, linked in zip(*(batch[name].tolist() for name in batch)):
+            follows = pnrhash == booking and leg_part == part
+            if follows and linked and dest != trip_orig and trip_km + km <= max_circuity * pair_km(trip_orig, dest):
+                n_legs, trip_dest, trip_km = n_legs + legs, dest, trip_km + km
                 continue
             if n_legs:
-                finished.append((booking, trip_no, first_seq, n_legs, trip_orig, trip_dest))
-            trip_no = trip_no + 1 if pnrhash == booking else 1
-            booking, first_seq, n_legs, trip_orig, trip_dest, trip_km = pnrhash, seq, 1, orig, dest, km
+                finished.append((booking, part, first_seq, n_legs, trip_orig, trip_dest, trip_km, trip_no))
+            booking, part, trip_no = pnrhash, leg_part, trip_no + 1 if follows else 1
+            first_seq, n_legs, trip_orig, trip_dest, trip_km = seq, legs, orig, dest, km
         if finished:
             yield pd.DataFrame(finished, columns=TRIP_COLUMNS)
     if n_legs:
-        yield pd.DataFrame([(booking, trip_no, first_seq, n_legs, trip_orig, trip_dest)], columns=TRIP_COLUMNS)
+        last = (booking, part, first_seq, n_legs, trip_orig, trip_dest, trip_km, trip_no)
+        yield pd.DataFrame([last], columns=TRIP_COLUMNS)
 
 
 class RouteGraph:

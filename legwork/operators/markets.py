@@ -8,7 +8,6 @@ from legwork.operators.journeys import OD, as_journeys, journey_ends, od_aggrega
 from legwork.operators.masters import Distances
 from legwork.operators.trips import current_legs
 from legwork.operators.true_od import OWN_CARRIER
-from legwork.scaling.groups import ordered_list
 from legwork.scaling.joins import join_side
 from legwork.scaling.ranking import top_rows
 from legwork.scaling.scratch import materialize
@@ -49,8 +48,8 @@ def own_carrier_shares(legs: DataFrame, own_carrier: str = OWN_CARRIER) -> DataF
 
 def top_routings(deliveries: DataFrame, n: int = 3) -> DataFrame:
     """Each market's ``n`` most used sequences of airports, with their share of the market."""
-    stops = ordered_list(F.coalesce("destn_ap_cd", F.lit("?")), F.col("seg_seq_nbr"))
-    journeys = current_legs(deliveries).aggregate(stops=stops, **od_aggregates()).rows.where(IS_MARKET)
+    stop = F.coalesce("destn_ap_cd", F.lit("?"))
+    journeys = current_legs(deliveries).aggregate_with_list("stops", stop, **od_aggregates()).where(IS_MARKET)
     routing = F.concat_ws("-", "od_orig", "stops").alias("routing")
     # A market can have any number of routings, so its total comes from an aggregate, not from a window.
     routings = materialize(journeys.groupBy(*OD, routing).agg(F.count("*").alias("journeys")))

@@ -160,6 +160,10 @@ class Masters:
     location_master: DataFrame
     backtrack_master: DataFrame
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The three lists by the names of their tables."""
+        return dict(vars(self))
+
     def distances(self, signed: bool = True) -> Distances:
         return Distances.of(self.distance_master, self.location_master, signed)
 

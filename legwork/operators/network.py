@@ -10,6 +10,7 @@ from legwork.operators.journeys import OD
 from legwork.operators.markets import market_sizes
 from legwork.operators.masters import Distances
 from legwork.scaling.joins import fetch_if_small, join_side
+from legwork.scaling.limits import shuffle_width
 from legwork.scaling.python_tasks import ship_with_tasks
 from legwork.scaling.scratch import materialize
 from legwork.sources.schemas import ROUTE
@@ -36,10 +37,9 @@ def shortest_routings(legs: DataFrame, distances: Distances) -> DataFrame:
         paths = cheapest_paths(materialize(links), markets.select("od_orig"))
         return markets.join(paths.toDF(*OD, "shortest_km", "fewest_legs"), OD, "left")
     ship_with_tasks(kernels)
-    context = legs.sparkSession.sparkContext
-    graph = context.broadcast(kernels.RouteGraph(fetched))
+    graph = legs.sparkSession.sparkContext.broadcast(kernels.RouteGraph(fetched))
     # The partitions are few bytes but much work, so their number is fixed instead of left to be coalesced.
-    by_origin = markets.repartition(context.defaultParallelism, "od_orig").sortWithinPartitions("od_orig")
+    by_origin = markets.repartition(shuffle_width(legs.sparkSession), "od_orig").sortWithinPartitions("od_orig")
     return by_origin.mapInPandas(
         lambda batches: kernels.route_markets(batches, graph.value),
         "od_orig string, od_dest string, journeys bigint, shortest_km double, fewest_legs int",

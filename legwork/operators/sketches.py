@@ -1,11 +1,15 @@
 """Estimates from summaries of fixed size, for questions whose exact answer would shuffle every booking."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import month_label
-from legwork.operators.journeys import itineraries
+from legwork.functions.labels import stop_token
+from legwork.operators.journeys import as_journeys, itineraries, od_aggregates
 from legwork.operators.traffic import dated_departures
+from legwork.scaling.groups import Groups
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -46,6 +50,19 @@ def true_od_quantiles(judged: DataFrame) -> DataFrame:
     ).where("n_rows > 0")
 
 
+def _short_enough(journeys: Groups, support: float) -> Groups:
+    """Leave out the oversized journeys that cannot be frequent, so that they are never spelled out.
+
+    An itinerary with ``k`` stops takes ``k`` rows for each journey that has it, which limits how many can.
+    """
+    if journeys.oversized is None:
+        return journeys
+    sizes = journeys.aggregate(n_rows=F.count("*"), **od_aggregates()).rows
+    n_rows, n_journeys = sizes.agg(F.sum("n_rows"), F.count("od_orig")).first()
+    counted = journeys.with_totals(n_stops=F.count(stop_token())).oversized
+    return replace(journeys, oversized=counted.where(F.col("n_stops") * support * n_journeys <= n_rows).drop("n_stops"))
+
+
 def frequent_itineraries(legs: DataFrame, support: float = 0.001) -> DataFrame:
     """Every itinerary with at least the share ``support`` of all journeys, and none below half of that.
 
@@ -54,7 +71,7 @@ def frequent_itineraries(legs: DataFrame, support: float = 0.001) -> DataFrame:
     """
     counters = int(COUNTERS_PER_ITEM / support)
     partial = (
-        itineraries(legs)
+        itineraries(_short_enough(as_journeys(legs), support))
         .where("journey_operating IS NOT NULL")
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(

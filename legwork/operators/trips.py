@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import flight_day
+from legwork.functions.lists import fingerprint
 from legwork.operators.changes import DELIVERY_ORDER
 from legwork.operators.journeys import OD, od_aggregates, with_endpoints
 from legwork.operators.masters import Distances
@@ -173,14 +174,12 @@ def prorate_by_carrier(deliveries: DataFrame, distances: Distances) -> DataFrame
 def identical_journeys(deliveries: DataFrame) -> DataFrame:
     """Bookings that hold exactly the same flights as another, each with its group and the group's size.
 
-    Journeys are compared by a 192-bit fingerprint to which each leg adds independently, so that no
-    journey is ever gathered into a list and no two are ever paired.
+    Journeys are compared by fingerprint, so that none is gathered into a list and no two are ever paired.
     """
-    hashes = {f"hash_{n}": F.bit_xor(F.xxhash64(F.lit(n), "leg_no", *LEG_VALUES)) for n in range(3)}
     complete = F.bool_and(F.expr(" AND ".join(f"{column} IS NOT NULL" for column in LEG_VALUES)))
     numbered = current_legs(deliveries).with_running_sum("leg_no", F.lit(1))
-    journeys = numbered.aggregate(n_legs=F.count("*"), complete=complete, **hashes).rows
-    fingerprints = materialize(journeys.where("complete").drop("complete"))
-    groups = Groups.of(fingerprints, [*hashes, "n_legs"], ["pnrhash"])
+    journeys = numbered.aggregate(n_legs=F.count("*"), complete=complete, flights=fingerprint("leg_no", *LEG_VALUES))
+    comparable = materialize(journeys.rows.where("complete").drop("complete"))
+    groups = Groups.of(comparable, ["flights", "n_legs"], ["pnrhash"])
     sized = groups.with_totals(group_id=F.min("pnrhash"), group_size=F.count("*")).rows
     return sized.where("group_size > 1").select("pnrhash", "group_id", "group_size", "n_legs")

@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from legwork.functions.dates import flight_day, utc_midnight
 from legwork.functions.labels import leg_id, pair_label
 from legwork.functions.numbers import differs_by
-from legwork.scaling.groups import Groups
 from legwork.operators.journeys import (
     OD,
     as_journeys,
     itinerary_text,
     with_break_count,
     with_endpoints,
-    with_flown_km,
+    with_journey_km,
     with_leg_km,
     with_od_km,
+    with_running_km,
     with_stops,
 )
 from legwork.operators.masters import Distances, Masters
+from legwork.scaling.groups import Groups
 from legwork.sources.schemas import LEG_KEY, ROUTE
 
 OWN_CARRIER = "EY"
@@ -65,10 +66,11 @@ LITERAL = ReportOptions(signed_coordinates=False, label_with_leg=True)
 JOURNEY_TOTAL = ReportOptions(whole_journey=True, origin_separator=" ")
 
 
-def _measure(legs: DataFrame, masters: Masters, distances: Distances) -> Groups:
-    # Lookups come first and windows follow back to back, so Spark evaluates them over a single sort.
-    looked_up = with_leg_km(as_journeys(legs).transform(masters.exceptions().with_flag), distances)
-    return with_endpoints(with_break_count(with_flown_km(looked_up)))
+def _measure(journeys: Groups, masters: Masters, distances: Distances, itinerary: bool = False) -> Groups:
+    # The order matters for speed. With the lookups first and the whole-journey values last, Spark needs one
+    # sort, one pass for the running sum and one pass for all the rest.
+    running = with_running_km(with_leg_km(journeys.transform(masters.exceptions().with_flag), distances))
+    return with_endpoints(with_break_count(with_journey_km(with_stops(running) if itinerary else running)))
 
 
 def _choose(measured: Groups, distances: Distances, options: ReportOptions) -> Groups:
@@ -91,17 +93,23 @@ def _choose(measured: Groups, distances: Distances, options: ReportOptions) -> G
     )
 
 
-def judge_legs(
-    legs: DataFrame, masters: Masters, options: ReportOptions = STANDARD, itinerary: bool = False
+def judge_journeys(
+    journeys: Groups, masters: Masters, options: ReportOptions = STANDARD, itinerary: bool = False
 ) -> DataFrame:
-    """Each leg with the decision ``use_od``, its outcome and all figures behind it.
+    """Each leg of the journeys with the decision ``use_od``, its outcome and all figures behind it.
 
     ``use_od`` is null where a distance is unknown and no exception applies; the leg then stands. With
     ``itinerary`` the rows also carry their journey's ``stops``, as :func:`format_report` needs them.
     """
     distances = masters.distances(options.signed_coordinates)
-    measured = _measure(legs, masters, distances)
-    return _choose(with_stops(measured) if itinerary else measured, distances, options).rows
+    return _choose(_measure(journeys, masters, distances, itinerary), distances, options).rows
+
+
+def judge_legs(
+    legs: DataFrame, masters: Masters, options: ReportOptions = STANDARD, itinerary: bool = False
+) -> DataFrame:
+    """:func:`judge_journeys` for legs that are not yet grouped."""
+    return judge_journeys(as_journeys(legs), masters, options, itinerary)
 
 
 def decisions(legs: DataFrame, masters: Masters, options: ReportOptions = STANDARD) -> DataFrame:
@@ -155,10 +163,10 @@ def _judge_twice(
 ) -> DataFrame:
     """Judge each leg in two ways within one shuffle, giving ``old_`` and ``new_`` label and distance."""
     distances = masters.distances(options.signed_coordinates)
-    old = _choose(_measure(legs, masters, distances), distances, options).with_columns(
+    old = _choose(_measure(as_journeys(legs), masters, distances), distances, options).with_columns(
         old_true_od=F.col("true_od"), old_distance=F.col("true_od_distance")
     )
-    new = _choose(with_flown_km(with_leg_km(old, other)), other, other_options)
+    new = _choose(with_journey_km(with_running_km(with_leg_km(old, other))), other, other_options)
     return new.rows.withColumnsRenamed({"true_od": "new_true_od", "true_od_distance": "new_distance"})
 
 

@@ -1,22 +1,20 @@
 """Paths on whichever file system Spark is set up for: local, HDFS or an object store."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class StoragePath:
     """The few file operations that jobs need beside Spark's readers and writers."""
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._location = location
 
     def __str__(self) -> str:
-        return self.location
+        return self._location
 
     def __truediv__(self, child: str) -> "StoragePath":
-        return StoragePath(self.spark, f"{self.location.rstrip('/')}/{child}")
+        return StoragePath(self._spark, f"{self._location.rstrip('/')}/{child}")
 
     def exists(self) -> bool:
         file_system, path = self._resolve()
@@ -31,21 +29,34 @@ class StoragePath:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        # The paths are joined on the Java side, because fetching them one by one is slow in a large folder.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        listing = jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
+        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
     def touch(self) -> None:
         """Create an empty file. It appears at once or not at all, which makes it a safe marker."""
         file_system, path = self._resolve()
         file_system.createNewFile(path)
 
-    def create_for_this_run(self) -> None:
-        """Create a new folder that is removed again when the Spark application exits."""
+    def _resolve(self):
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(StoragePath):
+    """A folder that this run creates, and the only kind that it removes: at the latest when it exits."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
         file_system, path = self._resolve()
         if file_system.exists(path):
-            raise FileExistsError(self.location)
+            raise FileExistsError(location)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -7,7 +7,7 @@ from legwork.operators.geography import distance_matrix
 from legwork.operators.revisions import distances_as_of
 from legwork.plans.dataset import Dataset
 from legwork.sources.schemas import DISTANCE_MASTER, DISTANCE_REVISIONS, LEGS, LOCATION_MASTER, SEGMENTS
-from legwork.views import register_views
+from legwork.views import ReportViews
 
 ROUTE_DISTANCES_STATEMENT = """
 WITH decoded AS (
@@ -58,7 +58,7 @@ def running_journey_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every journey's carriers and stops in travel order."""
-    return journeys.itineraries(Dataset(spark, data_dir).read(LEGS))
+    return journeys.itineraries(journeys.as_journeys(Dataset(spark, data_dir).read(LEGS)))
 
 
 def location_dms_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,6 @@ def leg_distance_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the SQL views and functions, and use them to list the distances of all flown routes."""
+    """The distances of all flown routes, asked in SQL through the library's views and functions."""
     data = Dataset(spark, data_dir)
-    register_views(data.read(SEGMENTS), data.masters())
-    return spark.sql(ROUTE_DISTANCES_STATEMENT)
+    return ReportViews(data.read(SEGMENTS), data.masters()).sql(ROUTE_DISTANCES_STATEMENT)

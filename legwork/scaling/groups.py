@@ -13,16 +13,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from legwork.functions.lists import ordered_list
 from legwork.scaling import slices
 from legwork.scaling.joins import attach
-from legwork.scaling.limits import GROUP_ROWS
+from legwork.scaling.limits import GROUP_ROWS, shuffle_width
 from legwork.scaling.scratch import materialize
 
 # Rows that a group at the size limit is expected to have in the sample that looks for large groups.
-SAMPLED_ROWS_AT_LIMIT = 50
+SAMPLED_ROWS_AT_LIMIT = 30
 
-# Only so many groups are spread out. Any other holds at most a thousandth of the table and takes the window.
-MOST_OVERSIZED_GROUPS = 1000
+# Oversized groups are singled out by a list of this many key hashes. If there are more, all groups are spread.
+MOST_LISTED_GROUPS = 1000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -45,31 +46,20 @@ def last_value(value: Column | str) -> InOrder:
     return InOrder(F.last(value), lambda position: F.max_by(value, position))
 
 
-def ordered_list(value: Column, position: Column) -> Column:
-    """Aggregate: the non-null values by ascending position."""
-    entry = F.when(value.isNotNull(), F.struct(position.alias("position"), value.alias("value")))
-    return F.sort_array(F.collect_list(entry))["value"]
+def _find_oversized(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A test for the rows whose group seems to exceed the size limit; None if there is no such group.
 
-
-def joined_text(value: Column, separator: str) -> InOrder:
-    """A group's non-null values joined in order; null if it has none."""
-
-    def by_position(position: Column) -> Column:
-        return F.when(F.count(value) > 0, F.array_join(ordered_list(value, position), separator))
-
-    return InOrder(F.listagg(value, separator), by_position)
-
-
-def oversized_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys that seem to exceed the group size limit, found from a sample of the rows.
-
-    A wrong guess in either direction only moves a group to the other plan, which gives the same result.
+    Sizes are judged from a sample. A wrong guess in either direction only moves a whole group to the other
+    plan, which gives the same result.
     """
     limit = GROUP_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / max(limit, 1))
-    sampled = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    largest = sampled.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row.key_hash for row in largest.take(MOST_OVERSIZED_GROUPS)]
+    key_hash = F.xxhash64(*key)
+    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    found = sizes.where(F.col("count") > limit * fraction).orderBy("key_hash").take(MOST_LISTED_GROUPS + 1)
+    if len(found) > MOST_LISTED_GROUPS:
+        return F.lit(True)
+    return key_hash.isin([row.key_hash for row in found]) if found else None
 
 
 @dataclass(frozen=True)
@@ -84,12 +74,11 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> "Groups":
         """Group rows. This runs one small job over the key columns to look for oversized groups."""
-        hashes = oversized_key_hashes(rows, key)
-        if not hashes:
+        is_oversized = _find_oversized(rows, key)
+        if is_oversized is None:
             return cls(tuple(key), tuple(order), rows.repartition(*key))
-        is_oversized = F.xxhash64(*key).isin(hashes)
-        ordinary = rows.where(~is_oversized).repartition(*key)
-        return cls(tuple(key), tuple(order), ordinary, materialize(rows.where(is_oversized).hint("rebalance")))
+        spread = materialize(rows.where(is_oversized).repartition(shuffle_width(rows.sparkSession)))
+        return cls(tuple(key), tuple(order), rows.where(~is_oversized).repartition(*key), spread)
 
     @property
     def rows(self) -> DataFrame:
@@ -111,11 +100,25 @@ class Groups:
         named = [value.alias(name) for name, value in values.items()]
         return replace(self.transform(lambda rows: rows.groupBy(*self.key, *by).agg(*named)), order=by)
 
+    def aggregate_with_list(self, name: str, item: Column, **values: Column) -> DataFrame:
+        """One row per group with the aggregates ``values`` and, as ``name``, its non-null items in order."""
+        named = [value.alias(column) for column, value in values.items()]
+
+        def in_one_task(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.key).agg(*named, ordered_list(item, self.order).alias(name))
+
+        def from_slices(rows: DataFrame) -> DataFrame:
+            lists = slices.lists_in_order(rows, self.key, self.order, name, item)
+            listed = attach(rows.groupBy(*self.key).agg(*named), lists, self.key)
+            return listed.withColumn(name, F.coalesce(name, F.array()))
+
+        return self._each(in_one_task, from_slices).rows
+
     def with_totals(self, **values: Column | InOrder) -> "Groups":
         """Put aggregates of the whole group on each of its rows."""
-        whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
         def by_window(rows: DataFrame) -> DataFrame:
+            whole = self._whole_group()
             plain = {name: v.of_sorted if isinstance(v, InOrder) else v for name, v in values.items()}
             return rows.withColumns({name: value.over(whole) for name, value in plain.items()})
 
@@ -127,6 +130,18 @@ class Groups:
 
         return self._each(by_window, by_aggregate)
 
+    def with_joined_text(self, name: str, item: Column, separator: str) -> "Groups":
+        """Put the group's non-null items, joined in order, on each of its rows; null if it has none."""
+
+        def by_window(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, F.listagg(item, separator).over(self._whole_group()))
+
+        def from_slices(rows: DataFrame) -> DataFrame:
+            lists = slices.lists_in_order(rows, self.key, self.order, name, item)
+            return attach(rows, materialize(lists.withColumn(name, F.array_join(name, separator))), self.key)
+
+        return self._each(by_window, from_slices)
+
     def with_running_sum(self, name: str, value: Column | str) -> "Groups":
         """Sum the known values up to each row's place in the first order column; tied rows share one sum."""
         step = self.order[0]
@@ -154,6 +169,9 @@ class Groups:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy(*self.order)
 
+    def _whole_group(self) -> WindowSpec:
+        return self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     def _each(self, ordinary: Step, oversized: Step) -> "Groups":
         spread = None if self.oversized is None else oversized(self.oversized)
         return replace(self, ordinary=ordinary(self.ordinary), oversized=spread)

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
+    """A whole-numbered setting of the session, and its value where it is not set."""
+
     key: str
     default: int
 
@@ -24,5 +26,15 @@ BROADCAST_BYTES = Limit("spark.legwork.broadcastBytes", 16 * 1024 * 1024)
 # Largest lookup table, in rows, that is copied to every Python worker.
 BROADCAST_ROWS = Limit("spark.legwork.broadcastRows", 1_000_000)
 
-# Rows above which one group, such as a journey, is spread over many tasks.
-GROUP_ROWS = Limit("spark.legwork.groupRows", 50_000)
+# Rows above which one group, such as a journey, is spread over many tasks. It is low because the report
+# repeats a journey's whole itinerary on each of its rows.
+GROUP_ROWS = Limit("spark.legwork.groupRows", 10_000)
+
+# Changes that a stream adds to a stored table before they are folded into one snapshot.
+CHANGES_PER_SNAPSHOT = Limit("spark.legwork.changesPerSnapshot", 200)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks for a step whose work is large although its input may be few bytes."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism

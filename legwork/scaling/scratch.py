@@ -2,31 +2,51 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.paths import StoragePath
+from legwork.paths import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may go without one."""
+    """The folder that the session names for checkpoints. Only a session on one machine may go without."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="legwork-"))
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    parent = _enclosing_folder.get() or shared_folder(spark)
+    return OwnFolder(spark, f"{parent.rstrip('/')}/legwork-{uuid.uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts until the Spark application exits."""
-    folder = StoragePath(spark, shared_folder(spark)) / f"legwork-{uuid.uuid4().hex}"
-    folder.create_for_this_run()
-    return str(folder)
+    """A new, empty shared folder that lasts until the application exits or a :func:`scratch_scope` ends."""
+    return str(_new_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block as soon as it ends, so that a long-running stream piles none up."""
+    folder = _new_folder(spark)
+    token = _enclosing_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -9,26 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from legwork.functions.lists import ordered_list
 from legwork.functions.numbers import add_known
 from legwork.scaling.joins import attach
 from legwork.scaling.scratch import materialize
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
-def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the number of each row's slice, which never falls along ``order``, as the column :data:`SLICE`."""
     # Range boundaries are sampled anew by every query, so the slice numbers are stored before use.
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_running_sum(rows: DataFrame, key: Sequence[str], step: str, name: str, value: Column | str) -> DataFrame:
     """``sum(value) OVER (PARTITION BY key ORDER BY step)``, as the column ``name``."""
-    steps = _in_slices(rows.groupBy(*key, step).agg(F.sum(value).alias(name)), [*key, step])
-    earlier = Window.partitionBy(*key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    summary = steps.groupBy(*key, _SLICE).agg(F.sum(name).alias(name))
-    carried = summary.select(*key, _SLICE, F.sum(name).over(earlier).alias("_carried"))
-    within = F.sum(name).over(Window.partitionBy(*key, _SLICE).orderBy(step))
-    sums = attach(steps, carried, [*key, _SLICE]).withColumn(name, add_known(F.col("_carried"), within))
+    steps = in_slices(rows.groupBy(*key, step).agg(F.sum(value).alias(name)), [*key, step])
+    earlier = Window.partitionBy(*key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    summary = steps.groupBy(*key, SLICE).agg(F.sum(name).alias(name))
+    carried = summary.select(*key, SLICE, F.sum(name).over(earlier).alias("_carried"))
+    within = F.sum(name).over(Window.partitionBy(*key, SLICE).orderBy(step))
+    sums = attach(steps, carried, [*key, SLICE]).withColumn(name, add_known(F.col("_carried"), within))
     return attach(rows.drop(name), materialize(sums.select(*key, step, name)), [*key, step])
 
 
@@ -36,12 +38,25 @@ def with_lag(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, value: Column | str, offset: int
 ) -> DataFrame:
     """``lag(value, offset) OVER (PARTITION BY key ORDER BY order)`` for an offset of 1 or -1."""
-    sliced = _in_slices(rows, [*key, *order])
+    sliced = in_slices(rows, [*key, *order])
     at_edge = F.max_by if offset > 0 else F.min_by
-    summary = sliced.groupBy(*key, _SLICE).agg(at_edge(value, F.struct(*order)).alias("_carried"))
-    by_slice = Window.partitionBy(*key).orderBy(_SLICE)
+    summary = sliced.groupBy(*key, SLICE).agg(at_edge(value, F.struct(*order)).alias("_carried"))
+    by_slice = Window.partitionBy(*key).orderBy(SLICE)
     carried = summary.withColumn("_carried", F.lag("_carried", offset).over(by_slice))
-    within = Window.partitionBy(*key, _SLICE).orderBy(*order)
-    leaves_slice = F.lag(_SLICE, offset).over(within).isNull()
+    within = Window.partitionBy(*key, SLICE).orderBy(*order)
+    leaves_slice = F.lag(SLICE, offset).over(within).isNull()
     lagged = F.when(leaves_slice, F.col("_carried")).otherwise(F.lag(value, offset).over(within))
-    return materialize(attach(sliced, carried, [*key, _SLICE]).withColumn(name, lagged).drop(_SLICE, "_carried"))
+    return materialize(attach(sliced, carried, [*key, SLICE]).withColumn(name, lagged).drop(SLICE, "_carried"))
+
+
+def lists_in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, item: Column) -> DataFrame:
+    """One row per group that has a non-null item, with all of them in order as the list ``name``.
+
+    Copies are counted before the shuffle and each slice is sorted by a task of its own. The last step only
+    puts the finished parts end to end, so it handles no more than the list that was asked for.
+    """
+    counted = rows.where(item.isNotNull()).groupBy(*key, *order, item.alias(name)).count()
+    copies = F.array_repeat(name, F.col("count").cast("int"))
+    by_slice = in_slices(counted, [*key, *order]).groupBy(*key, SLICE)
+    parts = by_slice.agg(F.flatten(ordered_list(copies, order)).alias(name))
+    return materialize(parts.groupBy(*key).agg(F.flatten(ordered_list(F.col(name), [SLICE])).alias(name)))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators.changes import DELETE, latest_changes
+from legwork.scaling.python_tasks import drop_nearby_repeats
 from legwork.sources.schemas import LEG_KEY
 from legwork.sources.versioned import VersionedTable
 from legwork.streaming.runner import StreamJob, append_job, table_job
@@ -33,6 +34,7 @@ def quick_cancellation_stream(
 
     written = deliveries.where("rec_ts IS NOT NULL").select(*LEG_KEY, "rec_ts")
     deleted = changes.where(F.col("change_type") == DELETE).select(*LEG_KEY, "change_id", "change_ts")
+    written, deleted = drop_nearby_repeats(written), drop_nearby_repeats(deleted)
     if horizon:
         written, deleted = written.withWatermark("rec_ts", horizon), deleted.withWatermark("change_ts", horizon)
     # Repeats go before the join, where they would multiply. A deletion can only match its own period and

@@ -5,7 +5,7 @@ executor state. That table is written before the result, and a batch reads it as
 so a batch that is replayed after a stop at any point computes the same rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.jobs.report import REPORT_TABLE
@@ -13,10 +13,11 @@ from legwork.operators.journeys import OD, first_leg, last_leg
 from legwork.operators.masters import Masters
 from legwork.operators.true_od import REPORT_SCHEMA, STANDARD, ReportOptions, true_od_report
 from legwork.scaling.joins import with_keys
+from legwork.scaling.limits import CHANGES_PER_SNAPSHOT
 from legwork.scaling.scratch import materialize
 from legwork.sources.schemas import LEGS
 from legwork.sources.versioned import VersionedTable
-from legwork.streaming.runner import BATCHES_PER_COMPACTION, StreamJob, table_job
+from legwork.streaming.runner import StreamJob, table_job
 
 TOTALS_SCHEMA = "od_orig string, od_dest string, journeys bigint, leg_rows bigint"
 
@@ -25,7 +26,7 @@ def _remember(rows: DataFrame, path: str, label: str) -> DataFrame:
     """Append a batch's rows to a table. Return all rows of their bookings, with the batch's marked ``is_new``."""
     memory = VersionedTable(rows.sparkSession, path)
     if not memory.has(label):
-        memory.compact(above=BATCHES_PER_COMPACTION)
+        memory.compact(above=CHANGES_PER_SNAPSHOT.of(rows.sparkSession))
         memory.append(rows, label)
     new, earlier = memory.written_by(label), memory.before(label)
     if earlier is None:
@@ -44,25 +45,29 @@ def report_stream(legs: DataFrame, masters: Masters, folder: str, options: Repor
     return table_job(legs.select(*LEGS.columns), folder, REPORT_TABLE, REPORT_SCHEMA, store)
 
 
+def _od_moves(ends: DataFrame) -> DataFrame:
+    """Per journey, a row that adds it to its present OD and one that takes it off the OD that it had before."""
+
+    def move(sign: int, known: Column) -> Column:
+        return F.struct(
+            F.min(F.when(known, F.col("first_leg")))["orig_ap_cd"].alias("od_orig"),
+            F.max(F.when(known, F.col("last_leg")))["destn_ap_cd"].alias("od_dest"),
+            F.lit(sign).cast("long").alias("journeys"),
+            (sign * F.sum(F.when(known, F.col("n_rows")))).alias("leg_rows"),
+        )
+
+    moves = ends.groupBy("pnrhash").agg(F.array(move(1, F.lit(True)), move(-1, ~F.col("is_new"))).alias("moves"))
+    return moves.select(F.inline("moves")).dropna(subset=OD)
+
+
 def od_totals_stream(legs: DataFrame, folder: str) -> StreamJob:
     """Keep journeys and rows per OD. A touched journey is taken off its old OD and added to its new one."""
 
     def store(batch: DataFrame, totals: VersionedTable, label: str) -> None:
-        ends = batch.groupBy("pnrhash").agg(first_leg().alias("head"), last_leg().alias("tail"), F.count("*").alias("n"))
-        old = "FILTER (WHERE NOT is_new)"
-        moves = (
-            _remember(ends, f"{folder}/journey_ends", label)
-            .groupBy("pnrhash")
-            .agg(
-                F.expr(
-                    "array(struct(min(head).orig_ap_cd, max(tail).destn_ap_cd, 1L, sum(n)),"
-                    f" struct((min(head) {old}).orig_ap_cd, (max(tail) {old}).destn_ap_cd, -1L, -sum(n) {old})) AS moves"
-                )
-            )
-            .select(F.inline("moves"))
-            .toDF(*OD, "journeys", "leg_rows")
-            .dropna(subset=OD)
+        ends = batch.groupBy("pnrhash").agg(
+            first_leg().alias("first_leg"), last_leg().alias("last_leg"), F.count("*").alias("n_rows")
         )
+        moves = _od_moves(_remember(ends, f"{folder}/journey_ends", label))
         if totals.exists():
             moves = moves.unionByName(totals.read())
         summed = moves.groupBy(*OD).agg(F.sum("journeys").alias("journeys"), F.sum("leg_rows").alias("leg_rows"))

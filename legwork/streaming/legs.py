@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.dates import utc_day, utc_midnight
 from legwork.operators.masters import Distances, Masters
+from legwork.scaling.python_tasks import drop_nearby_repeats
 from legwork.sources.schemas import DELIVERIES, ROUTE
 from legwork.sources.versioned import VersionedTable
 from legwork.streaming.runner import StreamJob, append_job, table_job
@@ -12,7 +13,7 @@ from legwork.streaming.runner import StreamJob, append_job, table_job
 
 def enrichment_stream(deliveries: DataFrame, masters: Masters, folder: str) -> StreamJob:
     """Append each delivery once, however late it is repeated, with its distance and exception flag."""
-    first_deliveries = deliveries.select(*DELIVERIES.columns).dropDuplicates()
+    first_deliveries = drop_nearby_repeats(deliveries.select(*DELIVERIES.columns)).dropDuplicates()
     enriched = masters.exceptions().with_flag(masters.distances().with_km(first_deliveries, ROUTE, "segment_distance"))
     return append_job(enriched.select(*DELIVERIES.columns, "segment_distance", "is_break"), folder, "enriched_legs")
 

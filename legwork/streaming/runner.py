@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from legwork.scaling.limits import CHANGES_PER_SNAPSHOT
+from legwork.scaling.scratch import scratch_scope
 from legwork.sources.versioned import VersionedTable
 
 # Used unless the session says otherwise: state lives on disk, and a batch uploads only what it changed.
@@ -19,9 +21,6 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Batches after which the changes to a stored table are folded into one snapshot.
-BATCHES_PER_COMPACTION = 200
-
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -84,8 +83,9 @@ def table_job(
             # The table is up to date, but the stream's own state is saved only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            store(batch, result, label)
-        result.compact(above=BATCHES_PER_COMPACTION)
+            with scratch_scope(batch.sparkSession):
+                store(batch, result, label)
+        result.compact(above=CHANGES_PER_SNAPSHOT.of(batch.sparkSession))
 
     def read() -> DataFrame:
         result = VersionedTable(spark, path)
