@@ -29,11 +29,7 @@ class StoragePath:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        # The paths are joined on the Java side, because fetching them one by one is slow in a large folder.
-        jvm = self._spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-        listing = jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
-        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
+        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
     def touch(self) -> None:
         """Create an empty file. It appears at once or not at all, which makes it a safe marker."""
