@@ -18,6 +18,7 @@ from legwork.operators.journeys import sample_journeys
 from legwork.operators.masters import Distances
 from legwork.operators.true_od import STANDARD, ReportOptions
 from legwork.plans import catalog
+from legwork.plans.dataset import Dataset
 from legwork.session import build_session
 from legwork.sources import schemas
 from legwork.sources.tables import read_arriving_files, read_feed_files, read_table, write_table
@@ -26,6 +27,7 @@ from legwork.streaming.changes import latest_change_stream, quick_cancellation_s
 from legwork.streaming.journeys import od_totals_stream, report_stream
 from legwork.streaming.legs import enrichment_stream, missing_distance_stream
 from legwork.streaming.runner import StreamJob
+from legwork.views import register_views
 
 PATHS = {
     "segments": "table of booking legs",
@@ -58,6 +60,7 @@ class Commands:
             self._options(),
             output_format=self.args.output_format,
             collapse=self.args.collapse,
+            current_only=self.args.current_only,
             reject_conflicts=self.args.reject_conflicts,
         )
 
@@ -120,11 +123,13 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query, and write its result or show its first rows."""
-        result = catalog()[self.args.name](self.spark, self.args.data_dir)
-        if self.args.output:
-            write_table(result, self._table(self.args.name), self.args.output_format)
-        else:
-            result.show()
+        self._deliver(catalog()[self.args.name](self.spark, self.args.data_dir), self.args.name)
+
+    def sql(self) -> None:
+        """Run a SQL statement over the report's inputs and stages, and write its result or show its first rows."""
+        data = Dataset(self.spark, self.args.data_dir)
+        register_views(data.read(schemas.LEGS), data.masters(), self._options())
+        self._deliver(self.spark.sql(self.args.statement), "sql_result")
 
     def stream_report(self) -> None:
         """Keep the true OD report current as files of legs arrive."""
@@ -158,6 +163,12 @@ class Commands:
     def _table(self, name: str) -> str:
         return f"{self.args.output}/{name}"
 
+    def _deliver(self, result: DataFrame, name: str) -> None:
+        if self.args.output:
+            write_table(result, self._table(name), self.args.output_format)
+        else:
+            result.show()
+
     def _inputs(self) -> ReportInputs:
         return ReportInputs(*(getattr(self.args, field.name) for field in fields(ReportInputs)))
 
@@ -217,6 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command(Commands.report, REPORT_PATHS, reads, writes, reports)
     add("--collapse", action="store_true", help="merge equal rows")
+    add("--current-only", action="store_true", help="leave out redelivered and superseded legs")
     add("--reject-conflicts", action="store_true", help="fail if a master gives two values for one key")
 
     add = command(Commands.backfill, REPORT_PATHS, reads, reports)
@@ -243,6 +255,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("name", choices=catalog(), metavar="name", help="one of: %(choices)s")
     add("--output", metavar="PATH", help=PATHS["output"])
 
+    add = command(Commands.sql, ["data_dir"], writes, reports)
+    add("statement", help="such as: SELECT true_od, count(*) FROM true_od_report GROUP BY true_od")
+    add("--output", metavar="PATH", help=PATHS["output"])
+
     command(Commands.stream_report, REPORT_PATHS, reads, streams, reports)
     command(Commands.stream_enrichment, REPORT_PATHS, reads, streams)
     command(Commands.stream_missing_distances, DISTANCE_PATHS, reads, streams)

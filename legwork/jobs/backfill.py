@@ -43,8 +43,7 @@ class MonthlyReport:
         self._path = StoragePath(spark, path)
 
     def stored_months(self) -> list[str]:
-        folders = [name.partition("=") for name in self._path.names()]
-        return [month for column, _, month in folders if column == "flight_month"]
+        return sorted(name.partition("=")[2] for name in self._path.names("flight_month=*"))
 
     def complete_months(self) -> list[str]:
         return [month for month in self.stored_months() if (self._folder(month) / COMPLETE).exists()]

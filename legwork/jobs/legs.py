@@ -1,6 +1,7 @@
 """Jobs that prepare and maintain the table of legs."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class FeedStore:
             if table.exists():
                 loaded = materialize(table.read().select("file_name").distinct())
                 rows = rows.join(join_side(loaded), "file_name", "left_anti").select(*rows.columns)
-            table.append(rows, f"ingest-{len(table.versions())}")
+            table.append(rows, f"ingest-{uuid.uuid4().hex}")
 
     def lines(self) -> DataFrame:
         """Every stored line with its status, and its leg if it was accepted."""

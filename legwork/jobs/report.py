@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from legwork.operators.journeys import as_journeys
 from legwork.operators.masters import Masters
-from legwork.operators.true_od import STANDARD, ReportOptions, collapse_report, format_report, judge_legs
-from legwork.sources.schemas import BACKTRACK_MASTER, DISTANCE_MASTER, LEGS, LOCATION_MASTER
+from legwork.operators.trips import current_legs
+from legwork.operators.true_od import STANDARD, ReportOptions, collapse_report, format_report, judge_journeys
+from legwork.sources.schemas import BACKTRACK_MASTER, DELIVERIES, DISTANCE_MASTER, LEGS, LOCATION_MASTER, Layout
 from legwork.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -35,8 +37,8 @@ class ReportInputs:
     backtrack_master: str
     table_format: str = "parquet"
 
-    def read_legs(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.segments, LEGS, self.table_format)
+    def read_legs(self, spark: SparkSession, layout: Layout = LEGS) -> DataFrame:
+        return read_table(spark, self.segments, layout, self.table_format)
 
     def read_masters(self, spark: SparkSession) -> Masters:
         return Masters(
@@ -73,25 +75,28 @@ def run_report(
     *,
     output_format: str = "parquet",
     collapse: bool = False,
+    current_only: bool = False,
     reject_conflicts: bool = False,
 ) -> ReportRun:
     """Overwrite ``<output>/PNR_OD_OUTPUT`` with the true OD report.
 
     An input that cannot be opened or does not fit its layout fails the run before anything is written.
-    ``collapse`` merges equal rows. ``reject_conflicts`` fails the run if a master gives two values for one
-    key, where otherwise the least is taken.
+    ``collapse`` merges equal rows. ``current_only`` leaves out redelivered and superseded legs, for which the
+    legs need their ``rec_ts``. ``reject_conflicts`` fails the run if a master gives two values for one key,
+    where otherwise the least is taken.
     """
     for name, value in {**asdict(inputs), "output": output}.items():
         logger.info("%s: %s", name, value)
-    legs, masters = inputs.read_legs(spark), inputs.read_masters(spark)
+    legs, masters = inputs.read_legs(spark, DELIVERIES if current_only else LEGS), inputs.read_masters(spark)
     if reject_conflicts:
         masters.require_no_conflicts()
     read = _row_counts({LEGS.name: legs, **masters.tables()})
+    judged = judge_journeys(current_legs(legs) if current_only else as_journeys(legs), masters, options, itinerary=True)
 
     # Both counts are taken in the stage that writes, where Spark counts a retried task only once.
     distances, written = Observation(), Observation()
     counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in DISTANCE_METRICS.items())
-    report = format_report(judge_legs(legs, masters, options, itinerary=True).observe(distances, *counts), options)
+    report = format_report(judged.observe(distances, *counts), options)
     if collapse:
         report = collapse_report(report)
     report = report.observe(written, F.count("*").alias("output"))

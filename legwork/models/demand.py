@@ -7,7 +7,7 @@ network's demand is therefore forecast first, and each airport receives its shar
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators.traffic import daily_departures
@@ -57,22 +57,20 @@ def forecast_departures(legs: DataFrame, first_day: dt.date, weeks: int = 4) ->
         history[past_day] = bookings
     network = forecast_network(history, weeks)
 
-    def bookings_since(days: int):
+    def bookings_since(days: int) -> Column:
         return F.sum(F.when(day >= -days, F.col("bookings")).otherwise(0))
 
     long_share = bookings_since(len(history)) / max(float(history.sum()), 1.0)
     expected_recently = long_share * float(history[-RECENT_WEEKS * WEEK :].sum())
     drift = (bookings_since(RECENT_WEEKS * WEEK) + SHARE_PRIOR) / (expected_recently + SHARE_PRIOR)
     shares = daily.where(day < 0).groupBy("orig_ap_cd").agg((long_share * drift).alias("share"))
+    actuals = daily.where(day.between(0, len(network) - 1)).toDF("orig_ap_cd", "day", "actual")
+    last_week = daily.where(day.between(-WEEK, -1)).toDF("orig_ap_cd", "baseline_day", "baseline")
     return (
         shares.select("*", F.posexplode(F.lit(network.tolist())).alias("day", "network"))
         .withColumn("baseline_day", day % WEEK - WEEK)
-        .join(daily.where(day.between(0, len(network))).toDF("orig_ap_cd", "day", "actual"), ["orig_ap_cd", "day"], "left")
-        .join(
-            daily.where(day.between(-WEEK, -1)).toDF("orig_ap_cd", "baseline_day", "baseline"),
-            ["orig_ap_cd", "baseline_day"],
-            "left",
-        )
+        .join(actuals, ["orig_ap_cd", "day"], "left")
+        .join(last_week, ["orig_ap_cd", "baseline_day"], "left")
         .fillna(0)
         .select(
             "orig_ap_cd",

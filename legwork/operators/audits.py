@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.geo import great_circle_km
@@ -15,6 +15,9 @@ from legwork.sources.schemas import MASTER_PAIR, ROUTE
 # A published distance outside these multiples of the great circle is implausible.
 PLAUSIBLE_RATIOS = (0.9, 1.5)
 
+# The mirror images of a position, by the coordinate whose sign is flipped.
+MIRRORS = {"latitude": ("-own_lat", "own_lon"), "longitude": ("own_lat", "-own_lon"), "both": ("-own_lat", "-own_lon")}
+
 # A leg backtracks if it ends more than this much farther from the final destination than it began.
 SETBACK_KM = 1.0
 
@@ -65,6 +68,63 @@ def audit_distances(legs: DataFrame, distance_master: DataFrame, airports: Airpo
     return measured.select(*MASTER_PAIR, *figures, finding.alias("finding"))
 
 
+def _mirror_fits(distances: Distances) -> DataFrame:
+    """Per located code, how many of its published distances suit its position and its best mirror image."""
+    pairs = distances.published.pairs.toDF("a", "b", "km").where("km > 0 AND a != b")
+    ends = pairs.selectExpr("stack(2, a, b, b, a) AS (ap_cd_val, partner)", "km")
+    for code, role in [("ap_cd_val", "own"), ("partner", "far")]:
+        ends = distances.airports.with_position(ends, code, role)
+    low, high = PLAUSIBLE_RATIOS
+
+    def fitting(lat: str, lon: str) -> Column:
+        direct_km = great_circle_km(lat, lon, "far_lat", "far_lon")
+        return F.count_if(F.col("km").between(low * direct_km, high * direct_km))
+
+    mirrors = [F.struct(fitting(*point).alias("pairs"), F.lit(axis).alias("axis")) for axis, point in MIRRORS.items()]
+    return (
+        ends.dropna()
+        .groupBy("ap_cd_val")
+        .agg(
+            F.count("*").alias("checked_pairs"),
+            fitting("own_lat", "own_lon").alias("fitting_pairs"),
+            F.greatest(*mirrors).alias("mirror"),
+        )
+    )
+
+
+def audit_locations(legs: DataFrame, distances: Distances) -> DataFrame:
+    """Each code of the location master with the first thing that is wrong with its position.
+
+    A coordinate can decode and still be wrong, for instance when its hemisphere letter is missing. The
+    published distances show this: a position that suits fewer than half of them is ``misplaced``, or in the
+    ``wrong_hemisphere`` if most of them suit it once the ``sign_to_flip`` is flipped. ``fallback_uses`` counts
+    the ends of legs without a published distance, whose reported distance rests on the position.
+    """
+    airports = distances.airports
+    routes = distances.published.with_km(legs.groupBy(*ROUTE).count(), ROUTE, "km").where("km IS NULL")
+    ends = routes.select(F.explode(F.array(*ROUTE)).alias("ap_cd_val"), "count")
+    uses = ends.groupBy("ap_cd_val").agg(F.sum("count").alias("fallback_uses"))
+    codes = airports.location_master.select("ap_cd_val").dropna().distinct()
+    counts = ["fallback_uses", "checked_pairs", "fitting_pairs"]
+    finding = (
+        F.when(F.col("own_lat").isNull(), "no_position")
+        .when(F.expr("abs(own_lat) > 90 OR abs(own_lon) > 180"), "out_of_range")
+        .when(F.expr("checked_pairs = 0"), "unchecked")
+        .when(F.expr("2 * fitting_pairs >= checked_pairs"), "ok")
+        .when(F.expr("2 * mirror.pairs > checked_pairs"), "wrong_hemisphere")
+        .otherwise("misplaced")
+    )
+    return (
+        airports.with_position(codes, "ap_cd_val", "own")
+        .join(uses, "ap_cd_val", "left")
+        .join(_mirror_fits(distances), "ap_cd_val", "left")
+        .fillna(0, counts)
+        .withColumn("finding", finding)
+        .withColumn("sign_to_flip", F.expr("if(finding = 'wrong_hemisphere', mirror.axis, NULL)"))
+        .select("ap_cd_val", *counts, "finding", "sign_to_flip")
+    )
+
+
 def code_coverage(legs: DataFrame, airports: Airports) -> DataFrame:
     """Each airport code in the bookings with its traffic, whether it can be placed, and a likely spelling."""
     used = (

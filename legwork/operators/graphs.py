@@ -114,9 +114,8 @@ def cheapest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     Links are (source, target, positive cost). Each pass extends only the paths that the pass before improved.
     """
     steps = join_side(links.toDF("node", "next", "link_cost"))
-    known = materialize(
-        origins.toDF("origin").distinct().selectExpr("origin", "origin AS node", "0D AS cost", "0 AS hops", "true AS improved")
-    )
+    starts = origins.toDF("origin").distinct()
+    known = materialize(starts.selectExpr("origin", "origin AS node", "0D AS cost", "0 AS hops", "true AS improved"))
     while not known.where("improved").isEmpty():
         extended = known.where("improved").join(steps, "node")
         offers = extended.selectExpr("origin", "next AS node", "cost + link_cost AS cost", "hops + 1 AS hops")

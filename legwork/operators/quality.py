@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import flight_day
-from legwork.functions.labels import leg_id
+from legwork.functions.labels import leg_id, stop_token
 from legwork.operators.journeys import as_journeys
 from legwork.scaling.groups import Groups
 from legwork.scaling.joins import join_side
@@ -55,6 +55,25 @@ def id_collisions(legs: DataFrame) -> DataFrame:
     return by_route.aggregate(n_rows=F.sum("n_rows"), n_routes=F.count("*")).rows.where("n_rows > 1")
 
 
+def journey_sizes(legs: DataFrame) -> DataFrame:
+    """Journeys by their number of rows, in bands that double, with the text that they put into the report.
+
+    The report repeats a journey's stops on each of its rows, so ``stop_characters`` grows with the square of
+    its size, and one placeholder booking reference can outweigh all real ones. This finds it beforehand,
+    from partial sums and without spelling out any itinerary.
+    """
+    journeys = legs.groupBy("pnrhash").agg(
+        F.count("*").alias("n"), F.coalesce(F.sum(F.length(stop_token()) + 1) - 1, F.lit(0)).alias("characters")
+    )
+    return journeys.groupBy(F.expr("shiftleft(1L, length(bin(n)) - 1)").alias("rows_from")).agg(
+        F.count("*").alias("journeys"),
+        F.sum("n").alias("n_rows"),
+        F.expr("sum(double(n) * characters)").alias("stop_characters"),
+        F.expr("min_by(pnrhash, struct(-n, pnrhash))").alias("largest_booking"),
+        F.max("n").alias("largest_rows"),
+    )
+
+
 def _text_cells(name: str, table: DataFrame) -> DataFrame:
     """One row per text value, and a weightless one per column so that an empty table is profiled too."""
     columns = [column for column, sql_type in table.dtypes if sql_type == "string"]

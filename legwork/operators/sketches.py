@@ -79,8 +79,9 @@ def frequent_itineraries(legs: DataFrame, support: float = 0.001) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(total) AS total")
-    items = merged.where("total > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {counters})) AS (itinerary, journeys)", "total"
+    # Spark fails on combining no sketches at all. With a grouping key, an empty input gives no group instead.
+    merged = partial.groupBy(F.col("total") > 0).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("total").alias("total")
     )
+    items = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {counters})) AS (itinerary, journeys)", "total")
     return items.where(F.col("journeys") >= 0.75 * support * F.col("total")).drop("total")

@@ -1,5 +1,7 @@
 """Paths on whichever file system Spark is set up for: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -24,12 +26,14 @@ class StoragePath:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
-    def names(self) -> list[str]:
-        """Sorted names of the entries in this folder; none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """Names of this folder's entries that match a glob pattern, greatest first; none if it does not exist.
+
+        Each name is fetched only when it is asked for, so the end of a long listing is cheap to look at.
+        """
+        file_system, path = (self / pattern)._resolve()
+        for status in reversed(file_system.globStatus(path) or ()):
+            yield status.getPath().getName()
 
     def touch(self) -> None:
         """Create an empty file. It appears at once or not at all, which makes it a safe marker."""

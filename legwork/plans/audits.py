@@ -13,6 +13,12 @@ def distance_master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_distances(data.read(LEGS), data.read(DISTANCE_MASTER), data.airports())
 
 
+def location_master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports whose position is missing or at odds with the published distances, and the legs that rely on it."""
+    data = Dataset(spark, data_dir)
+    return audits.audit_locations(data.read(LEGS), data.distances())
+
+
 def airport_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which booked airport codes can be placed, how much traffic they touch, and their likely spelling."""
     data = Dataset(spark, data_dir)
@@ -36,6 +42,11 @@ def report_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.id_collisions(Dataset(spark, data_dir).read(LEGS))
 
 
+def journey_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys by size, with the itinerary text that each size adds to the report, to spot placeholder bookings."""
+    return quality.journey_sizes(Dataset(spark, data_dir).read(LEGS))
+
+
 def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and the heaviest value of each text column that the report reads."""
     data = Dataset(spark, data_dir)

@@ -17,8 +17,12 @@ def defined_queries() -> list[str]:
 
 
 def definition(query: str) -> str:
-    """A query's complete statement, over views that are named after the input tables."""
-    return with_shared_terms(_text(query))
+    """A query's complete statement, over views that are named after the input tables.
+
+    A statement that puts other rows in the place of an input table restates the terms for them by writing
+    ``{shared_terms}``.
+    """
+    return with_shared_terms(_text(query).replace("{shared_terms}", _text(_SHARED_TERMS)))
 
 
 def with_shared_terms(statement: str) -> str:

@@ -42,6 +42,12 @@ def true_od_report_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(spark, inputs, scratch_folder(spark), collapse=True).rows
 
 
+def true_od_report_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report on the current version of each leg, so that redeliveries lengthen no journey."""
+    inputs = Dataset(spark, data_dir).report_inputs()
+    return run_report(spark, inputs, scratch_folder(spark), current_only=True).rows
+
+
 def report_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job and return its counts of rows read, lacking a distance and written."""
     return run_report(spark, Dataset(spark, data_dir).report_inputs(), scratch_folder(spark)).metrics_table()

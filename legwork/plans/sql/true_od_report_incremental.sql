@@ -1,33 +1,2 @@
-WITH merged_journeys AS (
-    SELECT *,
-           first_value(orig_ap_cd) OVER journey AS od_orig,
-           last_value(destn_ap_cd) OVER journey AS od_dest,
-           string_agg(opt_aln_cd || ' ' || destn_ap_cd, ' ') OVER journey AS stops,
-           bool_or(EXISTS (FROM backtrack_master WHERE orig = orig_ap_cd AND dest = destn_ap_cd)) OVER journey AS listed
-    FROM merged_rows
-    WINDOW journey AS (
-        PARTITION BY pnrhash
-        ORDER BY seg_seq_nbr, orig_ap_cd NULLS FIRST, destn_ap_cd NULLS FIRST, opt_aln_cd NULLS FIRST
-        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-), merged_decisions AS (
-    SELECT r.*, leg.km AS leg_km, od.km AS od_km,
-           listed OR od.km > sum(leg.km) OVER (PARTITION BY pnrhash ORDER BY seg_seq_nbr) AS use_od
-    FROM merged_journeys AS r
-    LEFT JOIN pair_km AS leg ON leg.orig = orig_ap_cd AND leg.dest = destn_ap_cd
-    LEFT JOIN pair_km AS od ON od.orig = od_orig AND od.dest = od_dest
-)
-SELECT pnrhash || '-' || fl_dt || '-' || seg_seq_nbr || '-' || opt_aln_cd AS id,
-       CASE WHEN regexp_full_match(fl_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND fl_dt >= '0001'
-            THEN try_cast(fl_dt AS TIMESTAMP) AT TIME ZONE 'UTC' END AS PNRCreateDate,
-       opt_aln_cd AS IssueAirlineCode,
-       pnrhash AS PNR,
-       seg_seq_nbr AS SegSequenceNumber,
-       if(use_od, od_orig || '-' || od_dest, orig_ap_cd || '-' || destn_ap_cd) AS true_od,
-       if(opt_aln_cd = 'EY', true_od, NULL) AS online_od,
-       od_orig || '-' || od_dest AS online_od_itinerary,
-       if(opt_aln_cd = 'EY', od_km, NULL) AS online_od_distance,
-       od_orig || coalesce(stops, '') AS journey_operating,
-       coalesce(od_orig, orig_ap_cd) AS point_of_commencement,
-       coalesce(od_dest, destn_ap_cd) AS point_of_finish,
-       if(use_od, od_km, leg_km) AS true_od_distance
-FROM merged_decisions
+WITH pnr_segments AS (SELECT *, NULL::TIMESTAMPTZ AS rec_ts, NULL::VARCHAR AS remarks FROM merged_rows)
+FROM ({shared_terms} FROM report)

@@ -53,6 +53,8 @@ def _find_oversized(rows: DataFrame, key: Sequence[str]) -> Column | None:
     plan, which gives the same result.
     """
     limit = GROUP_ROWS.of(rows.sparkSession)
+    if limit < 0:
+        return None
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / max(limit, 1))
     key_hash = F.xxhash64(*key)
     sizes = rows.select(*key).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()

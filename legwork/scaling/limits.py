@@ -27,7 +27,7 @@ BROADCAST_BYTES = Limit("spark.legwork.broadcastBytes", 16 * 1024 * 1024)
 BROADCAST_ROWS = Limit("spark.legwork.broadcastRows", 1_000_000)
 
 # Rows above which one group, such as a journey, is spread over many tasks. It is low because the report
-# repeats a journey's whole itinerary on each of its rows.
+# repeats a journey's whole itinerary on each of its rows. -1 saves the scan that looks for such groups.
 GROUP_ROWS = Limit("spark.legwork.groupRows", 10_000)
 
 # Changes that a stream adds to a stored table before they are folded into one snapshot.

@@ -19,7 +19,7 @@ TEXT_FORMATS = {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
-    "json": {"mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST", "ignoreNullFields": "false"},
 }
 
 
@@ -32,10 +32,13 @@ def read_table(spark: SparkSession, path: str, layout: Layout, table_format: str
     versioned = VersionedTable(spark, path)
     if versioned.exists():
         return layout.conform(versioned.read())
-    reader = spark.read.format(table_format)
+    reader = spark.read.format(table_format).options(**TEXT_FORMATS.get(table_format, {}))
+    table = reader.load(path)
     if table_format in TEXT_FORMATS:
-        reader = reader.schema(layout.ddl).options(**TEXT_FORMATS[table_format])
-    return layout.conform(reader.load(path))
+        # The files name their columns, and the layout says how to parse those that it needs.
+        typed = (f"`{name}` {layout.types.get(name.lower(), 'string')}" for name in table.columns)
+        table = reader.schema(", ".join(typed) or layout.ddl).load(path)
+    return layout.conform(table)
 
 
 def write_table(rows: DataFrame, path: str, table_format: str = "parquet") -> DataFrame:

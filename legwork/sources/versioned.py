@@ -2,18 +2,18 @@
 
 Every change is written to a folder of its own and counts only once its marker file exists::
 
-    <path>/000002.upsert.5d41402a/rows/             the new rows
-    <path>/000002.upsert.5d41402a/keys/             the keys whose earlier rows they replace
-    <path>/_versions/000002.upsert.5d41402a.load-7  the marker, which also names the load
+    <path>/000000002.upsert.5d41402a/rows/             the new rows
+    <path>/000000002.upsert.5d41402a/keys/             the keys whose earlier rows they replace
+    <path>/_versions/000000002.upsert.5d41402a.load-7  the marker, which also names the load
 
 So a stopped job leaves the previous table readable, a change costs writes in proportion to its own
 size, and no file is ever altered or removed. A table has one writer at a time.
 """
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,18 +46,13 @@ class Version:
 
     @property
     def folder(self) -> str:
-        return f"{self.number:06d}.{self.kind}.{self.attempt}"
+        return f"{self.number:09d}.{self.kind}.{self.attempt}"
 
     @property
     def name(self) -> str:
         return f"{self.folder}.{quote(self.label, safe='')}"
 
 
-def _since_last_snapshot(versions: Sequence[Version]) -> list[Version]:
-    start = max((version.number for version in versions if version.kind == SNAPSHOT), default=0)
-    return [version for version in versions if version.number >= start]
-
-
 class VersionedTable:
     """Each change takes a label, and is skipped if one with that label has finished before."""
 
@@ -66,14 +61,15 @@ class VersionedTable:
         self._path = StoragePath(spark, path)
         self._markers = self._path / "_versions"
 
-    def versions(self) -> list[Version]:
-        return sorted(map(Version.parse, self._markers.names()), key=lambda version: version.number)
+    def versions(self) -> Iterator[Version]:
+        """The finished changes, newest first."""
+        return map(Version.parse, self._markers.names())
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return any(self.versions())
 
     def has(self, label: str) -> bool:
-        return any(version.label == label for version in self.versions())
+        return self._find(label) is not None
 
     def overwrite(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
@@ -91,35 +87,49 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last finished change. Later changes leave the DataFrame as it is."""
-        versions = self.versions()
-        if not versions:
+        live = self._live()
+        if not live:
             raise FileNotFoundError(f"no table has been written at {self._path}")
-        return self._assemble(versions)
+        return self._assemble(live)
 
     def before(self, label: str) -> DataFrame | None:
-        """The table as it stood before the change with this label; None if that was the first."""
-        earlier = list(takewhile(lambda version: version.label != label, self.versions()))
-        return self._assemble(earlier) if earlier else None
+        """The table as it stood before the finished change with this label; None if that was the first."""
+        live = self._live(before=self._find(label).number)
+        return self._assemble(live) if live else None
 
     def written_by(self, label: str) -> DataFrame:
-        """The rows that the change with this label wrote."""
-        return self._load([version for version in self.versions() if version.label == label], "rows").drop(_VERSION)
+        """The rows that the finished change with this label wrote."""
+        return self._load([self._find(label)], "rows").drop(_VERSION)
 
     def compact(self, above: int = 1) -> None:
         """Fold the last snapshot and the changes after it into one, if together they are more than ``above``."""
-        live = _since_last_snapshot(self.versions())
+        live = self._live()
         if len(live) > above:
-            self.overwrite(self._assemble(live), f"(compaction {live[-1].number})")
+            self.overwrite(self._assemble(live), f"(compaction {live[0].number})")
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current table does not use: superseded versions and attempts that were stopped."""
-        versions = self.versions()
-        live = {version.folder for version in _since_last_snapshot(versions)}
-        settled = [name for name in self._path.names() if name[0].isdigit() and int(name.split(".")[0]) < len(versions)]
-        return [str(self._path / name) for name in settled if name not in live]
-
-    def _assemble(self, versions: Sequence[Version]) -> DataFrame:
-        live = _since_last_snapshot(versions)
+        live = self._live()
+        if not live:
+            return []
+        settled = {name for name in self._path.names("[0-9]*") if int(name.partition(".")[0]) <= live[0].number}
+        return [str(self._path / name) for name in sorted(settled - {version.folder for version in live})]
+
+    def _find(self, label: str) -> Version | None:
+        alike = map(Version.parse, self._markers.names(f"*.{quote(label, safe='')}"))
+        return next((version for version in alike if version.label == label), None)
+
+    def _live(self, before: float = math.inf) -> list[Version]:
+        """The versions that make up the table, from the newest back to the last snapshot."""
+        live = []
+        for version in self.versions():
+            if version.number < before:
+                live.append(version)
+                if version.kind == SNAPSHOT:
+                    break
+        return live
+
+    def _assemble(self, live: Sequence[Version]) -> DataFrame:
         rows = self._load(live, "rows")
         upserts = [version for version in live if version.kind == UPSERT]
         if upserts:
@@ -136,10 +146,10 @@ class VersionedTable:
     def _commit(
         self, kind: str, label: str, rows: DataFrame, key: Sequence[str] = (), keys: DataFrame | None = None
     ) -> None:
-        versions = self.versions()
-        if any(version.label == label for version in versions):
+        if self.has(label):
             return
-        number, kind = (versions[-1].number + 1, kind) if versions else (0, SNAPSHOT)
+        last = next(self.versions(), None)
+        number, kind = (last.number + 1, kind) if last else (0, SNAPSHOT)
         version = Version(number, kind, uuid.uuid4().hex[:8], label)
         self._write(rows, version, "rows")
         if kind == UPSERT:

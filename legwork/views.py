@@ -1,7 +1,5 @@
 """The report's inputs, stages and functions, by name, for analysts who work in SQL."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from legwork.functions.geo import register_sql_functions
@@ -18,49 +16,29 @@ STAGES = {
     "legs_with_flown_km": ["running_km", "journey_km"],
     "legs_with_decision": ["use_od", "true_orig", "true_dest", "true_od", "true_od_distance"],
 }
-REPORT_VIEW = "true_od_report"
-
-
-@dataclass(frozen=True)
-class ReportViews:
-    """Temporary views over the legs, the masters and every stage of the report."""
-
-    legs: DataFrame
-    masters: Masters
-    options: ReportOptions = STANDARD
-
-    def register(self) -> list[str]:
-        """Register all views and the SQL functions with the session, and return the names of the views."""
-        return self._register({**self._inputs(), **self._stages()})
-
-    def sql(self, statement: str) -> DataFrame:
-        """Run a statement that may use any of the views and functions.
-
-        Preparing the stages takes a look at all legs, so it is skipped for a statement that names none.
-        """
-        names_a_stage = any(name in statement.lower() for name in [*STAGES, REPORT_VIEW])
-        self._register({**self._inputs(), **(self._stages() if names_a_stage else {})})
-        return self.legs.sparkSession.sql(statement)
-
-    def _inputs(self) -> dict[str, DataFrame]:
-        return {
-            LEGS.name: self.legs,
-            **self.masters.tables(),
-            "airport_positions": airport_positions(self.masters.location_master, self.options.signed_coordinates),
-            "pair_distances": least_distances(self.masters.distance_master),
-        }
 
-    def _stages(self) -> dict[str, DataFrame]:
-        """Projections of one plan. Spark prunes the joins and windows that a statement does not use."""
-        judged = judge_legs(self.legs, self.masters, self.options, itinerary=True)
-        views, columns = {}, list(self.legs.columns)
-        for stage, added in STAGES.items():
-            columns += added
-            views[stage] = judged.select(*columns)
-        return {**views, REPORT_VIEW: format_report(judged, self.options)}
 
-    def _register(self, views: dict[str, DataFrame]) -> list[str]:
-        register_sql_functions(self.legs.sparkSession)
-        for name, view in views.items():
-            view.createOrReplaceTempView(name)
-        return list(views)
+def report_stages(legs: DataFrame, masters: Masters, options: ReportOptions = STANDARD) -> dict[str, DataFrame]:
+    """Every stage of the report by name, from the reduced masters to the report itself.
+
+    The stages over the legs are projections of one plan, and Spark prunes the joins and windows that a
+    stage does not use.
+    """
+    stages = {
+        "airport_positions": airport_positions(masters.location_master, options.signed_coordinates),
+        "pair_distances": least_distances(masters.distance_master),
+    }
+    judged, columns = judge_legs(legs, masters, options, itinerary=True), list(legs.columns)
+    for stage, added in STAGES.items():
+        columns += added
+        stages[stage] = judged.selectExpr(*columns)
+    return {**stages, "true_od_report": format_report(judged, options)}
+
+
+def register_views(legs: DataFrame, masters: Masters, options: ReportOptions = STANDARD) -> list[str]:
+    """Make the inputs, the stages and the SQL functions known to ``spark.sql``, and return the views' names."""
+    register_sql_functions(legs.sparkSession)
+    views = {LEGS.name: legs, **masters.tables(), **report_stages(legs, masters, options)}
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return list(views)
