@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from legwork.plans.dataset import Dataset
 from legwork.session import build_session
 from tests.messy import messy_tables
-from tests.support import write_dataset
+from tests.support import STRAINED, session_with, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +16,11 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # Generated code is shared between sessions and kept, because many tests run similar plans.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -24,6 +29,12 @@ def spark():
     return session
 
 
+@pytest.fixture(params=[{}, STRAINED], ids=["usual-plan", "plan-for-huge-tables"])
+def either_plan(request, spark):
+    """A session, once with the usual size limits and once with limits that any table exceeds."""
+    return session_with(spark, request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
@@ -50,6 +61,17 @@ def messy_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("messy"), messy_tables())
 
 
+@pytest.fixture(scope="session")
+def messy(spark, messy_dir) -> Dataset:
+    return Dataset(spark, messy_dir)
+
+
+@pytest.fixture(params=["medium_dir", "messy_dir"])
+def either_dir(request) -> str:
+    """A folder of tables, once an ordinary one and once the messy one."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), {})

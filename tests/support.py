@@ -5,16 +5,21 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from legwork.operators.masters import Masters
+from legwork.paths import StoragePath
 from legwork.plans.definitions import definition, with_shared_terms
+from legwork.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS, GROUP_ROWS
 from legwork.sources import schemas
 from legwork.sources.schemas import Layout
 
@@ -38,6 +43,18 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# Limits so low that small tables take the plans meant for huge ones, in an unaccommodating session.
+STRAINED = {
+    GROUP_ROWS.key: 2,
+    BROADCAST_BYTES.key: 0,
+    BROADCAST_ROWS.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.ansi.enabled": False,
+}
+
 KM_PER_DEGREE = math.pi * 6371 / 180
 
 
@@ -55,6 +72,11 @@ def frame(spark: SparkSession, layout: Layout, rows: Sequence[tuple] = ()) -> Da
     return spark.createDataFrame(arrow_table(layout, rows))
 
 
+def table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
+    """Rows under a schema such as ``"key string, value int"``."""
+    return frame(spark, Layout("table", dict(column.split() for column in schema.split(","))), rows)
+
+
 def masters_of(spark: SparkSession, distances=(), locations=(), exceptions=()) -> Masters:
     return Masters(
         frame(spark, schemas.DISTANCE_MASTER, distances),
@@ -77,6 +99,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def values_of(rows: DataFrame, expression: Column | str) -> list:
+    """An expression's value on each row, in the order of the rows."""
+    return [value for (value,) in rows.select(expression).collect()]
+
+
 def _run_duckdb(statement: str, data_dir: str) -> pa.Table:
     # Without a temporary folder, a statement that outgrows its memory fails instead of filling the disk.
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
@@ -124,22 +151,39 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
             assert got[name].equals(wanted[name]), name
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session on the same Spark with views and settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return session
 
 
 def executed_plan(result: DataFrame) -> str:
     """Run a query and return the plan that Spark ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def rows_per_task(result: DataFrame) -> list[int]:
+    """How many of a query's rows each task of its last stage produces."""
+    tasks = result.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
+    return pc.value_counts(tasks).field("counts").to_pylist()
+
+
+class SimulatedStop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopped_before_marker(part_of_path: str) -> Iterator[None]:
+    """Expect the block to die at the worst moment: with its data written, just before it marks that as done."""
+    touch = StoragePath.touch
+
+    def touch_or_stop(path: StoragePath) -> None:
+        if part_of_path in str(path):
+            raise SimulatedStop(SimulatedStop.__name__)
+        touch(path)
+
+    with mock.patch.object(StoragePath, "touch", touch_or_stop), pytest.raises(Exception, match=SimulatedStop.__name__):
+        yield

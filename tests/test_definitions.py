@@ -1,50 +1,51 @@
 """Every query against its SQL definition, on ordinary, messy and empty tables and on every plan it has."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from legwork.plans import catalog
 from legwork.plans.definitions import defined_queries
-from legwork.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS, GROUP_ROWS
-from tests.support import assert_same_rows, defined_result, settings
+from tests.support import STRAINED, assert_same_rows, defined_result, session_with
 
 QUERIES = catalog()
-each_defined_query = pytest.mark.parametrize("query", defined_queries())
-
-# Limits so low that the small tables take the plans meant for huge ones, in an unaccommodating session.
-STRAINED = {
-    GROUP_ROWS.key: 2,
-    BROADCAST_BYTES.key: 0,
-    BROADCAST_ROWS.key: 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.shuffle.partitions": 3,
-    "spark.sql.session.timeZone": "America/Los_Angeles",
-    "spark.sql.ansi.enabled": False,
+
+# Each case names the fixture that holds its tables, and the settings of its session.
+CASES = {
+    "ordinary": ("medium_dir", {}),
+    "messy": ("messy_dir", {}),
+    "strained": ("messy_dir", STRAINED),
+    "empty": ("empty_dir", {}),
 }
 
 
-@each_defined_query
-def test_on_ordinary_tables(spark, medium_dir, query):
-    assert_same_rows(QUERIES[query](spark, medium_dir), defined_result(query, medium_dir))
+def compare_with_definition(spark, data_dir: str, query: str) -> int:
+    expected = defined_result(query, data_dir)
+    assert_same_rows(QUERIES[query](spark, data_dir), expected)
+    return expected.num_rows
 
 
-@each_defined_query
-def test_on_messy_tables(spark, messy_dir, query):
-    expected = defined_result(query, messy_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[query](spark, messy_dir), expected)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, several at a time: on small tables Spark mostly plans, which takes one core."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for params in selected:
+        tables, settings = CASES[params["case"]]
+        started[params["query"], params["case"]] = pool.submit(
+            compare_with_definition, session_with(spark, settings), request.getfixturevalue(tables), params["query"]
+        )
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@each_defined_query
-def test_with_groups_split_and_nothing_broadcast(spark, messy_dir, query):
-    with settings(spark, STRAINED):
-        assert_same_rows(QUERIES[query](spark, messy_dir), defined_result(query, messy_dir))
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("query", defined_queries())
+def test_query_matches_its_definition(comparisons, query, case):
+    compared_rows = comparisons[query, case].result()
+    assert compared_rows > 0 or case == "empty"
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_empty_tables(spark, empty_dir, query):
-    result = QUERIES[query](spark, empty_dir)
-    if query in defined_queries():
-        assert_same_rows(result, defined_result(query, empty_dir))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("query", sorted(QUERIES.keys() - defined_queries()))
+def test_query_without_a_definition_gives_nothing_for_empty_tables(spark, empty_dir, query):
+    assert QUERIES[query](spark, empty_dir).collect() == []
