@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 64-bit hashes in a fingerprint. With three, even 10**12 sequences are all but certain to get different ones.
-FINGERPRINT_HASHES = 3
-
 
 def ordered_list(item: Column, order: Sequence[str]) -> Column:
     """Aggregate: the non-null items, ascending by the columns ``order`` with nulls first."""
@@ -15,11 +12,10 @@ def ordered_list(item: Column, order: Sequence[str]) -> Column:
     return F.sort_array(F.collect_list(entry))["_item"]
 
 
-def fingerprint(place: str, *values: Column | str) -> Column:
-    """Aggregate: a value of fixed size that is equal for groups with the same ``values`` at every ``place``.
+def fingerprint(place: str, *values: Column | str, seed: int = 0) -> Column:
+    """Aggregate: a 64-bit hash that is equal for groups with the same ``values`` at every ``place``.
 
     Each row adds to it independently, so sequences can be compared without gathering them into lists. A
     place must not occur twice in a group, and the values must not be null.
     """
-    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), place, *values)) for seed in range(FINGERPRINT_HASHES))
-    return F.array(*hashes)
+    return F.bit_xor(F.xxhash64(F.lit(seed), place, *values))

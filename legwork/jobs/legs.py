@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from legwork.jobs.journal import Journal
 from legwork.operators.changes import changed_legs, has_known_type
-from legwork.operators.feed import ACCEPTED, parse_feed
+from legwork.operators.feed import ACCEPTED, accepted_legs, rejected_lines
 from legwork.operators.quality import journey_faults
 from legwork.paths import StoragePath
 from legwork.scaling.joins import attach, join_side
@@ -33,12 +33,7 @@ class FeedStore:
         Each table decides by its own contents which files are new to it, so a run that stopped between
         the two is completed by any later run that offers the same files.
         """
-        parsed = parse_feed(lines)
-        accepted = F.col("status") == ACCEPTED
-        for table, rows in [
-            (self.legs, parsed.where(accepted).select("line_id", "file_name", *LEGS.columns)),
-            (self.quarantine, parsed.where(~accepted).select("line_id", "file_name", "status", "raw_line")),
-        ]:
+        for table, rows in [(self.legs, accepted_legs(lines)), (self.quarantine, rejected_lines(lines))]:
             if table.exists():
                 loaded = materialize(table.read().select("file_name").distinct())
                 rows = rows.join(join_side(loaded), "file_name", "left_anti").select(*rows.columns)
@@ -79,7 +74,7 @@ def validate_journeys(segments: DataFrame, location_master: DataFrame, output: s
     """
     faults = write_table(journey_faults(LEGS.conform(segments), location_master), f"{output}/faults")
     faulty = faults.where("quarantined").select("pnrhash", F.lit("quarantine").alias("verdict"))
-    judged = attach(segments, faulty, ["pnrhash"]).fillna({"verdict": "clean"})
+    judged = attach(segments, materialize(faulty), ["pnrhash"]).fillna({"verdict": "clean"})
     folder = StoragePath(segments.sparkSession, output) / "segments"
     judged.write.partitionBy("verdict").parquet(str(folder), mode="overwrite")
     for table in (folder / "verdict=clean", folder / "verdict=quarantine"):

@@ -34,8 +34,8 @@ TRAIT_LEVELS = {
     "surface_gap": "surface_gaps",
 }
 
-# Levels above this count as equal, which bounds the tables of chances.
-TOP_LEVEL = 64
+# Levels per trait. Higher ones count as the highest, which bounds the tables of chances.
+LEVELS = 64
 
 
 def describe_journeys(deliveries: DataFrame, distances: Distances, exceptions: ExceptionList) -> DataFrame:
@@ -74,22 +74,27 @@ def describe_journeys(deliveries: DataFrame, distances: Distances, exceptions: E
     )
 
 
+def _cell(trait: str) -> str:
+    """SQL for one number that stands for a trait and the journey's level in it."""
+    return f"{list(TRAIT_LEVELS).index(trait) * LEVELS} + int(least({TRAIT_LEVELS[trait]}, {LEVELS - 1}))"
+
+
 def _with_tails(counts: DataFrame, within: list[str]) -> DataFrame:
-    """To counts per trait and level, add the journeys ``at_least`` at that level and the ``total``."""
-    peers = Window.partitionBy(*within, "trait")
-    at_least = F.sum("count").over(peers.orderBy(F.desc("level")))
-    return counts.withColumns({"at_least": at_least, "total": F.sum("count").over(peers)})
+    """To counts per cell, add the journeys that have ``at_least`` its level in its trait, and their ``total``."""
+    peers = Window.partitionBy(*within, F.expr(f"cell div {LEVELS}")).orderBy(F.desc("cell"))
+    everyone = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns({"at_least": F.sum("count").over(peers), "total": F.sum("count").over(everyone)})
 
 
 def learn_market_habits(journeys: DataFrame) -> DataFrame:
     """Per market, its size and its ``habits``: how often each trait reaches each level, here and overall."""
-    levels = journeys.select(*MARKET, F.explode("levels").alias("trait", "level"))
-    counts = materialize(levels.groupBy(*MARKET, "trait", "level").count())
-    kind = ["is_return", "trait", "level"]
+    cells = journeys.selectExpr(*MARKET, f"explode(array({', '.join(map(_cell, TRAIT_LEVELS))})) AS cell")
+    counts = materialize(cells.groupBy(*MARKET, "cell").count())
+    kind = ["is_return", "cell"]
     network = _with_tails(counts.groupBy(*kind).agg(F.sum("count").alias("count")), ["is_return"])
     chances = network.selectExpr(*kind, "at_least / total AS network_chance")
-    habit = F.struct(F.struct("trait", "level"), F.struct("at_least", "network_chance"))
-    return (
+    habit = F.struct("cell", F.struct("at_least", "network_chance"))
+    return materialize(
         _with_tails(counts, MARKET)
         .join(join_side(chances), kind)
         .groupBy(*MARKET)
@@ -98,7 +103,7 @@ def learn_market_habits(journeys: DataFrame) -> DataFrame:
 
 
 def _surprise(trait: str) -> Column:
-    habit = f"habits[struct('{trait}' AS trait, levels['{trait}'] AS level)]"
+    habit = f"habits[{_cell(trait)}]"
     alike = "routing_journeys" if trait == "routing" else f"{habit}.at_least"
     return F.expr(
         f"ln((market_journeys - 1 + {NETWORK_WEIGHT}) / ({alike} - 1 + {NETWORK_WEIGHT} * {habit}.network_chance))"
@@ -111,10 +116,9 @@ def score_journeys(described: DataFrame) -> DataFrame:
     The sum is kept to two decimals, and equal scores share a rank. Ranks therefore come from a table of
     a few thousand distinct scores instead of a global sort of the journeys.
     """
-    levels = ", ".join(f"'{trait}', least({level}, {TOP_LEVEL})" for trait, level in TRAIT_LEVELS.items())
-    journeys = materialize(described.withColumn("levels", F.expr(f"map({levels})")))
-    routings = journeys.groupBy(*MARKET, "routing").agg(F.count("*").alias("routing_journeys"))
-    compared = attach(attach(journeys, routings, [*MARKET, "routing"]), learn_market_habits(journeys), MARKET)
+    journeys, same_routing = materialize(described), ["routing", *MARKET]
+    routings = journeys.groupBy(*same_routing).agg(F.count("*").alias("routing_journeys"))
+    compared = attach(attach(journeys, materialize(routings), same_routing), learn_market_habits(journeys), MARKET)
 
     parts = {f"{trait}_score": _surprise(trait) for trait in TRAIT_LEVELS}
     reasons = ", ".join(f"struct({trait}_score AS score, '{trait}' AS trait)" for trait in TRAIT_LEVELS)

@@ -22,22 +22,18 @@ from legwork.scaling.limits import shuffle_width
 from legwork.scaling.python_tasks import ship_with_tasks
 from legwork.scaling.ranking import greatest_row
 from legwork.scaling.scratch import materialize
+from legwork.scaling.slices import SLICE
 from legwork.sources.schemas import LEG_KEY, ROUTE
 
-_WALKED_SCHEMA = (
-    "pnrhash string, part int, first_seq int, n_legs bigint, trip_orig string, trip_dest string, km double,"
-    " trip_no bigint"
-)
-
 
 def directional_trips(deliveries: DataFrame, distances: Distances, max_circuity: float = 1.5) -> DataFrame:
     """One row per trip, numbered within its journey. Dates play no part."""
-    linked = F.expr("coalesce(orig_ap_cd = previous.destn_ap_cd AND km + previous.km IS NOT NULL, false)")
+    linked = "coalesce(orig_ap_cd = previous.destn_ap_cd AND km + previous.km IS NOT NULL, false) AS linked"
     legs = (
         current_legs(deliveries)
         .transform(distances.with_km, ROUTE, "km")
         .with_previous("previous", F.struct("destn_ap_cd", "km"))
-        .transform(lambda rows: rows.select(*LEG_KEY, *ROUTE, "km", linked.alias("linked")))
+        .transform(lambda rows: rows.selectExpr(*LEG_KEY, *ROUTE, "km", linked, "previous IS NULL AS is_first"))
     )
     published = fetch_if_small(distances.published.pairs.where("distance_in_km IS NOT NULL"))
     positions = fetch_if_small(distances.airports.positions)
@@ -48,44 +44,58 @@ def directional_trips(deliveries: DataFrame, distances: Distances, max_circuity:
     return trips.select("pnrhash", F.col("trip_no").cast("int"), "first_seq", "n_legs", "trip_orig", "trip_dest")
 
 
+def _as_trips(legs: DataFrame) -> DataFrame:
+    """Each leg as a trip of its own."""
+    return legs.selectExpr(
+        "pnrhash",
+        "bigint(is_first) AS trip_no",
+        "seg_seq_nbr AS first_seq",
+        "1L AS n_legs",
+        "orig_ap_cd AS trip_orig",
+        "destn_ap_cd AS trip_dest",
+        "km",
+        "linked",
+    )
+
+
 def _cut_by_walking(legs: Groups, pair_km: kernels.PairKm, max_circuity: float) -> DataFrame:
     """Stream each partition's sorted legs past a broadcast copy of the masters."""
     ship_with_tasks(kernels)
     shared = legs.ordinary.sparkSession.sparkContext.broadcast(pair_km)
 
-    def walk(rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("pnrhash", "part", "seg_seq_nbr").mapInPandas(
-            lambda batches: kernels.cut_trips(batches, shared.value, max_circuity), _WALKED_SCHEMA
+    def walk(trips: DataFrame, *within: str) -> DataFrame:
+        return trips.sortWithinPartitions(*within, "first_seq").mapInArrow(
+            lambda batches: kernels.cut_trips(batches, shared.value, max_circuity), trips.schema
         )
 
-    def as_input(rows: DataFrame, part: str) -> DataFrame:
-        return rows.selectExpr("pnrhash", f"{part} AS part", "seg_seq_nbr", "1L AS n_legs", *ROUTE, "km", "linked")
+    trips = walk(_as_trips(legs.ordinary), "pnrhash")
+    return trips if legs.oversized is None else trips.unionByName(_walk_in_slices(_as_trips(legs.oversized), walk))
+
 
-    trips = walk(as_input(legs.ordinary, "0"))
-    if legs.oversized is None:
-        return trips
-    return trips.unionByName(_walk_in_parts(as_input(slices.in_slices(legs.oversized, LEG_KEY), slices.SLICE), walk))
+def _hand_overs(trips: DataFrame) -> DataFrame:
+    """The last trip of each slice of a journey, placed at the start of the next slice."""
+    next_slice = F.lead(SLICE).over(Window.partitionBy("pnrhash").orderBy(SLICE))
+    last = greatest_row(trips, ["pnrhash", SLICE], ["first_seq"])
+    moved = last.withColumns({SLICE: next_slice, "linked": F.lit(False), "trip_no": F.lit(1)})
+    return materialize(moved.dropna(subset=SLICE))
 
 
-def _walk_in_parts(legs: DataFrame, walk: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Walk all parts of oversized journeys at once, then again with each part's last trip handed to the next.
+def _walk_in_slices(legs: DataFrame, walk: Callable[..., DataFrame]) -> DataFrame:
+    """Walk all slices of oversized journeys at once, each from a guess at the trip that is open where it begins.
 
-    This repeats until the hand-overs stay the same. Two walks are usually enough, because the first certain
-    cut within a part makes the rest of it independent of how it began.
+    Each walk improves the guesses, until they stay the same. Two walks are usually enough, because the first
+    certain cut within a slice makes the rest of it independent of how it began.
     """
-    next_part = F.lead("part").over(Window.partitionBy("pnrhash").orderBy("part"))
-    handed = legs.limit(0)
+    legs = slices.in_slices(legs, ["pnrhash", "first_seq"])
+    handed = _hand_overs(legs)
     while True:
-        by_part = legs.union(handed).repartition(shuffle_width(legs.sparkSession), "pnrhash", "part")
-        trips = materialize(walk(by_part).drop("trip_no"))
-        open_trips = greatest_row(trips, ["pnrhash", "part"], ["first_seq"])
-        offered = open_trips.withColumns({"part": next_part, "linked": F.lit(False)}).where("part IS NOT NULL")
-        offered = materialize(offered)
-        if offered.exceptAll(handed).isEmpty():
+        by_slice = legs.unionByName(handed).repartition(shuffle_width(legs.sparkSession), "pnrhash", SLICE)
+        trips = materialize(walk(by_slice, "pnrhash", SLICE))
+        guessed, handed = handed, _hand_overs(trips)
+        if handed.exceptAll(guessed).isEmpty():
             break
-        handed = offered
-    # A trip that was handed over is listed by both parts, and is complete in the later one.
-    complete = greatest_row(trips, ["pnrhash", "first_seq"], ["part"])
+    # A trip that was handed over is listed by both slices, and is complete in the later one.
+    complete = greatest_row(trips, ["pnrhash", "first_seq"], [SLICE]).drop(SLICE)
     return slices.with_running_sum(complete, ["pnrhash"], "first_seq", "trip_no", F.lit(1))
 
 

@@ -8,32 +8,35 @@ from legwork.sources.schemas import LEGS
 HEADER = ",".join(LEGS.columns)
 ACCEPTED = "ok"
 
-# At most nine digits, so that every accepted number fits an int.
-SEQUENCE_PATTERN = r"\A[0-9]{1,9}\z"
+# Six fields, of which the first is not empty and the second has at most nine digits, so that it fits an int.
+ACCEPTED_PATTERN = r"\A[^,]+,[0-9]{1,9}(?:,[^,]*){4}\z"
 
+# Empty and header lines, with or without a carriage return.
+SKIPPED_LINES = ["", "\r", HEADER, f"{HEADER}\r"]
 
-def parse_feed(lines: DataFrame) -> DataFrame:
-    """Give each line a ``status`` and, if that is ``ok``, the six leg columns. Blank and header lines go.
+
+def accepted_legs(lines: DataFrame) -> DataFrame:
+    """The lines that fit the layout, each with its six leg columns in place of its text.
 
     The feed neither quotes nor pads, so fields are exactly the text between commas, and an empty field
     is null. Only the layout is checked here; bad dates and unknown codes pass on to validation.
     """
-    line = F.regexp_replace("raw_line", r"\r\z", "")
-    # One field more than expected is enough to reject a line, however many it has.
-    fields = F.split(line, ",", len(LEGS.columns) + 1)
-    field = {column: F.nullif(F.get("fields", place), F.lit("")) for place, column in enumerate(LEGS.columns)}
+    fitting = lines.where(F.col("raw_line").rlike(ACCEPTED_PATTERN))
+    fields = F.split(F.regexp_replace("raw_line", r"\r\z", ""), ",")
+    typed = [
+        f"CAST(nullif(fields[{place}], '') AS {sql_type}) AS {column}"
+        for place, (column, sql_type) in enumerate(LEGS.types.items())
+    ]
+    return fitting.withColumn("fields", fields).selectExpr("line_id", "file_name", *typed)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that do not fit, with their first fault as ``status``. Null, empty and header lines are no fault."""
+    text = F.col("raw_line")
     status = (
-        F.when(F.size("fields") != len(LEGS.columns), "field_count")
-        .when(field["pnrhash"].isNull(), "no_booking")
-        .when(field["seg_seq_nbr"].rlike(SEQUENCE_PATTERN), ACCEPTED)
+        F.when(F.regexp_count(text, F.lit(",")) != len(LEGS.columns) - 1, "field_count")
+        .when(text.startswith(","), "no_booking")
         .otherwise("bad_sequence")
     )
-    accepted = F.col("status") == ACCEPTED
-    typed = {column: F.when(accepted, field[column]).cast(sql_type) for column, sql_type in LEGS.types.items()}
-    return (
-        lines.where(~line.isin("", HEADER))
-        .withColumn("fields", fields)
-        .withColumn("status", status)
-        .withColumns(typed)
-        .drop("fields")
-    )
+    rejected = lines.where(~text.rlike(ACCEPTED_PATTERN) & ~text.isin(SKIPPED_LINES))
+    return rejected.select("line_id", "file_name", status.alias("status"), "raw_line")

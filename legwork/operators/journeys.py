@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.labels import stop_token
 from legwork.operators.masters import Airports, Distances, ExceptionList
-from legwork.scaling.groups import Groups, first_value, last_value
+from legwork.scaling.groups import Groups, InOrder, first_value, last_value
 from legwork.scaling.joins import join_side
 from legwork.sources.schemas import LEG_KEY, MASTER_PAIR, ROUTE
 
@@ -23,20 +23,27 @@ def as_journeys(legs: DataFrame) -> Groups:
     return Groups.of(legs, ["pnrhash"], TRAVEL_ORDER)
 
 
-def with_endpoints(journeys: Groups) -> Groups:
+def with_endpoints(journeys: Groups, **totals: Column | InOrder) -> Groups:
     """Add the journey's first origin and last destination, ``od_orig`` and ``od_dest``, null or not.
 
     ``point_of_commencement`` and ``point_of_finish`` fall back to the leg's own airport where they are null.
+    Further ``totals`` of the journey are taken in the same pass.
     """
-    return journeys.with_totals(od_orig=first_value("orig_ap_cd"), od_dest=last_value("destn_ap_cd")).with_columns(
+    ends = {"od_orig": first_value("orig_ap_cd"), "od_dest": last_value("destn_ap_cd")}
+    return journeys.with_totals(**ends, **totals).with_columns(
         point_of_commencement=F.coalesce("od_orig", "orig_ap_cd"),
         point_of_finish=F.coalesce("od_dest", "destn_ap_cd"),
     )
 
 
-def with_break_count(journeys: Groups) -> Groups:
-    """Add ``is_break_sum``, the number of the journey's rows that are flagged ``is_break``."""
-    return journeys.with_totals(is_break_sum=F.count_if("is_break"))
+def break_count() -> Column:
+    """Total: the number of the journey's rows that are flagged ``is_break``."""
+    return F.count_if("is_break")
+
+
+def journey_km() -> InOrder:
+    """Total: the ``running_km`` at the journey's end."""
+    return last_value("running_km")
 
 
 def with_leg_km(journeys: Groups, distances: Distances) -> Groups:
@@ -54,11 +61,6 @@ def with_running_km(journeys: Groups) -> Groups:
     return journeys.with_running_sum("running_km", "segment_distance")
 
 
-def with_journey_km(journeys: Groups) -> Groups:
-    """Add ``journey_km``, the ``running_km`` at the journey's end."""
-    return journeys.with_totals(journey_km=last_value("running_km"))
-
-
 def with_stops(journeys: Groups) -> Groups:
     """Add ``stops``, the journey's carriers and destinations as one string; null if no leg has both."""
     return journeys.with_joined_text("stops", stop_token(), " ")
@@ -105,13 +107,13 @@ def itineraries(journeys: Groups) -> DataFrame:
 
 def backtrack_flags(legs: DataFrame, exceptions: ExceptionList) -> DataFrame:
     """Each leg with whether it is on the exception list, and how many rows of its journey are."""
-    flagged = with_break_count(as_journeys(legs).transform(exceptions.with_flag))
+    flagged = as_journeys(legs).transform(exceptions.with_flag).with_totals(is_break_sum=break_count())
     return flagged.rows.select(*LEG_KEY, *ROUTE, "is_break", "is_break_sum")
 
 
 def running_distances(legs: DataFrame, distances: Distances) -> DataFrame:
     """Each leg with its distance, the distance flown so far and the journey's total."""
-    measured = with_journey_km(with_running_km(with_leg_km(as_journeys(legs), distances)))
+    measured = with_running_km(with_leg_km(as_journeys(legs), distances)).with_totals(journey_km=journey_km())
     return measured.rows.select(*LEG_KEY, *ROUTE, "segment_distance", "running_km", "journey_km")
 
 
@@ -138,7 +140,7 @@ def every_master_match(legs: DataFrame, distance_master: DataFrame, exceptions:
     This shows how repeated master keys would multiply the report if they were not reduced first.
     """
     listed = as_journeys(legs).transform(lambda rows: rows.join(join_side(exceptions.routes), ROUTE, "left"))
-    counted = with_endpoints(listed).with_totals(is_break_sum=F.sum(F.coalesce("listings", F.lit(0))))
+    counted = with_endpoints(listed, is_break_sum=F.sum(F.coalesce("listings", F.lit(0))))
     master = join_side(distance_master.select(*MASTER_PAIR, "distance_in_km"))
     return (
         counted.rows.join(join_side(exceptions.backtrack_master.select("orig", "dest").toDF(*ROUTE)), ROUTE, "left")

@@ -7,22 +7,37 @@ import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-TRIP_COLUMNS = ["pnrhash", "part", "first_seq", "n_legs", "trip_orig", "trip_dest", "km", "trip_no"]
 
+class AirportNumbers:
+    """Numbers from 0 for the codes in some columns. Every other code gets the last number, ``count - 1``."""
+
+    def __init__(self, *columns: pa.ChunkedArray):
+        chunks = [chunk for column in columns for chunk in column.chunks]
+        self.codes = pc.unique(pa.chunked_array(chunks, columns[0].type))
+        self.count = len(self.codes) + 1
+
+    def of(self, codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(codes, self.codes).fill_null(self.count - 1).to_numpy().astype(np.int64)
 
-class PairKm:
-    """A pair's published distance, else its great-circle distance, else NaN."""
 
-    def __init__(self, published: pd.DataFrame, positions: pd.DataFrame, radius_km: float):
-        self.published = {(orig, dest): km for orig, dest, km in published.itertuples(index=False, name=None)}
-        self.points = {code: (lat, lon) for code, lat, lon in positions.itertuples(index=False, name=None)}
+class PairKm:
+    """The published distance between two numbered airports, else their great-circle distance, else NaN."""
+
+    def __init__(self, published: pa.Table, positions: pa.Table, radius_km: float):
+        (origs, dests, km), (located, lats, lons) = published.columns, positions.columns
+        self.airports = AirportNumbers(origs, dests, located)
+        pairs = self.airports.of(origs) * self.airports.count + self.airports.of(dests)
+        self.published = dict(zip(pairs.tolist(), km.to_numpy().tolist()))
+        self.points = dict(zip(self.airports.of(located).tolist(), zip(lats.to_pylist(), lons.to_pylist())))
         self.radius_km = radius_km
 
-    def __call__(self, orig: str | None, dest: str | None) -> float:
-        if (orig, dest) in self.published:
-            return self.published[orig, dest]
+    def __call__(self, orig: int, dest: int) -> float:
+        km = self.published.get(orig * self.airports.count + dest)
+        if km is not None:
+            return km
         if orig not in self.points or dest not in self.points:
             return math.nan
         lat1, lon1, lat2, lon2 = map(math.radians, self.points[orig] + self.points[dest])
@@ -31,48 +46,57 @@ class PairKm:
         return 2 * self.radius_km * math.asin(math.sqrt(min(max(haversine, 0.0), 1.0)))
 
 
-def cut_trips(batches: Iterable[pd.DataFrame], pair_km: PairKm, max_circuity: float) -> Iterator[pd.DataFrame]:
-    """Walk sorted legs and merge them into trips, holding only the open trip.
-
-    A leg has the columns of a trip, except that the last says whether it starts where the leg before ended.
-    Each ``part`` of a booking is walked and numbered on its own.
+def _merge_into_trips(legs: pa.RecordBatch, pair_km: PairKm, max_circuity: float) -> pa.RecordBatch:
+    origs, dests = (pair_km.airports.of(legs[end]).tolist() for end in ("trip_orig", "trip_dest"))
+    km, linked, trip_no = (legs[name].to_numpy(zero_copy_only=False).tolist() for name in ("km", "linked", "trip_no"))
+    firsts, flown, numbers, start = [], [], [], None
+    for leg, dest in enumerate(dests):
+        if firsts and linked[leg] and dest != start and flown[-1] + km[leg] <= max_circuity * pair_km(start, dest):
+            flown[-1] += km[leg]
+        else:
+            start = origs[leg]
+            firsts.append(leg)
+            flown.append(km[leg])
+            numbers.append(trip_no[leg] or numbers[-1] + 1)
+    bounds = np.array([*firsts, len(legs)])
+    merged = {
+        "trip_dest": legs["trip_dest"].take(bounds[1:] - 1),
+        "n_legs": np.add.reduceat(legs["n_legs"].to_numpy(), bounds[:-1]),
+        "km": np.array(flown),
+        "trip_no": np.array(numbers),
+    }
+    return pa.record_batch(dict(zip(legs.column_names, legs.take(bounds[:-1]).columns)) | merged, legs.schema)
+
+
+def cut_trips(batches: Iterable[pa.RecordBatch], pair_km: PairKm, max_circuity: float) -> Iterator[pa.RecordBatch]:
+    """Walk sorted legs and merge them into trips, holding only the open trip from one batch to the next.
+
+    A leg has the columns of a trip. It can join the one before it only if it is ``linked`` to it, and its
+    ``trip_no`` is 1 where a journey begins and 0 elsewhere.
     """
-    booking = part = first_seq = trip_orig = trip_dest = None
-    n_legs = trip_km = trip_no = 0
-    for batch in batches:
-        finished = []
-        for pnrhash, leg_part, seq, legs, orig, dest, km, linked in zip(*(batch[name].tolist() for name in batch)):
-            follows = pnrhash == booking and leg_part == part
-            if follows and linked and dest != trip_orig and trip_km + km <= max_circuity * pair_km(trip_orig, dest):
-                n_legs, trip_dest, trip_km = n_legs + legs, dest, trip_km + km
-                continue
-            if n_legs:
-                finished.append((booking, part, first_seq, n_legs, trip_orig, trip_dest, trip_km, trip_no))
-            booking, part, trip_no = pnrhash, leg_part, trip_no + 1 if follows else 1
-            first_seq, n_legs, trip_orig, trip_dest, trip_km = seq, legs, orig, dest, km
-        if finished:
-            yield pd.DataFrame(finished, columns=TRIP_COLUMNS)
-    if n_legs:
-        last = (booking, part, first_seq, n_legs, trip_orig, trip_dest, trip_km, trip_no)
-        yield pd.DataFrame([last], columns=TRIP_COLUMNS)
+    open_trip = []
+    for batch in filter(len, batches):
+        trips = _merge_into_trips(pa.concat_batches([*open_trip, batch]), pair_km, max_circuity)
+        open_trip = [trips[-1:]]
+        yield trips[:-1]
+    yield from open_trip
 
 
 class RouteGraph:
     """Directed links (origin, destination, km), held as arrays ordered by origin."""
 
-    def __init__(self, links: pd.DataFrame):
-        origs, dests, km = (links[column].to_numpy() for column in links)
-        self.airports = pd.Index(np.concatenate([origs, dests])).unique()
-        tails = self.airports.get_indexer(origs)
+    def __init__(self, links: pa.Table):
+        origs, dests, km = links.columns
+        self.airports = AirportNumbers(origs, dests)
+        tails = self.airports.of(origs)
         order = np.argsort(tails, kind="stable")
-        self.heads, self.km = self.airports.get_indexer(dests)[order], km[order]
-        self.first_link = np.searchsorted(tails[order], np.arange(len(self.airports) + 1))
-
-    def costs_from(self, origin: str, link_costs: np.ndarray) -> np.ndarray:
-        """Least cost of reaching each airport, NaN if there is no path. A last entry stands for unknown ones."""
-        best = np.full(len(self.airports) + 1, np.inf)
-        improved = np.flatnonzero(self.airports == origin)
-        best[improved] = 0
+        self.heads, self.km = self.airports.of(dests)[order], km.to_numpy()[order]
+        self.first_link = np.searchsorted(tails[order], np.arange(self.airports.count + 1))
+
+    def costs_from(self, origin: int, link_costs: np.ndarray) -> np.ndarray:
+        """The least cost of reaching each airport; NaN where there is no path."""
+        best = np.full(self.airports.count, np.inf)
+        best[origin], improved = 0, np.array([origin])
         while improved.size:
             starts = self.first_link[improved]
             counts = self.first_link[improved + 1] - starts
@@ -80,15 +104,20 @@ class RouteGraph:
             before = best.copy()
             np.minimum.at(best, self.heads[links], np.repeat(best[improved], counts) + link_costs[links])
             improved = np.flatnonzero(best < before)
+        # Airports without any link share the last number, which must not make them reach one another.
+        best[-1] = np.inf
         return np.where(np.isinf(best), np.nan, best)
 
 
-def route_markets(batches: Iterable[pd.DataFrame], graph: RouteGraph) -> Iterator[pd.DataFrame]:
+def route_markets(batches: Iterable[pa.RecordBatch], graph: RouteGraph) -> Iterator[pa.RecordBatch]:
     """Add ``shortest_km`` and ``fewest_legs`` to markets, with one search per origin and measure."""
+    measures = {"shortest_km": (graph.km, pa.float64()), "fewest_legs": (np.ones_like(graph.km), pa.int32())}
     for markets in batches:
-        dests = graph.airports.get_indexer(markets["od_dest"])
-        km, legs = np.empty(len(markets)), np.empty(len(markets))
-        for origin, rows in markets.groupby("od_orig").indices.items():
-            km[rows] = graph.costs_from(origin, graph.km)[dests[rows]]
-            legs[rows] = graph.costs_from(origin, np.ones_like(graph.km))[dests[rows]]
-        yield markets.assign(shortest_km=km, fewest_legs=pd.array(legs, dtype="Int32"))
+        origs, dests = graph.airports.of(markets["od_orig"]), graph.airports.of(markets["od_dest"])
+        for name, (link_costs, arrow_type) in measures.items():
+            costs = np.empty(len(markets))
+            for origin in np.unique(origs):
+                rows = origs == origin
+                costs[rows] = graph.costs_from(origin, link_costs)[dests[rows]]
+            markets = markets.append_column(name, pa.array(costs, mask=np.isnan(costs)).cast(arrow_type))
+        yield markets

@@ -17,6 +17,9 @@ from legwork.sources.schemas import DELIVERIES, LEG_KEY, LEG_VALUES, ROUTE
 # A leg that leaves more than this many days after the previous one follows a stopover, not a transfer.
 LONGEST_TRANSFER_DAYS = 1
 
+# Fingerprints by which journeys are compared. With three, even 10**12 different journeys are told apart.
+FINGERPRINTS = 3
+
 
 def current_legs(deliveries: DataFrame) -> Groups:
     """The current version of every leg, with its flight ``day``, by booking and in order."""
@@ -136,7 +139,7 @@ def online_runs(deliveries: DataFrame, distances: Distances, own_carrier: str =
 def round_trip_halves(deliveries: DataFrame, distances: Distances) -> DataFrame:
     """Each round trip as an ``out`` and a ``back`` OD that meet at the stop farthest from home."""
     numbered = current_legs(deliveries).with_running_sum("leg_no", F.lit(1))
-    away = with_endpoints(numbered).with_totals(all_legs=F.count("*"))
+    away = with_endpoints(numbered, all_legs=F.count("*"))
     stops = away.where("od_orig = od_dest AND destn_ap_cd != od_orig")
     measured = stops.transform(distances.with_km, ["od_orig", "destn_ap_cd"], "km").where("km IS NOT NULL")
     farthest = F.max_by(F.struct("od_orig", "destn_ap_cd", "leg_no", "all_legs"), F.struct("km", -F.col("leg_no")))
@@ -153,10 +156,10 @@ def prorate_by_carrier(deliveries: DataFrame, distances: Distances) -> DataFrame
 
     A journey takes part only if its OD distance is known and every leg has a carrier and a positive distance.
     """
-    legs = with_endpoints(current_legs(deliveries).transform(distances.with_km, ROUTE, "km"))
+    legs = current_legs(deliveries).transform(distances.with_km, ROUTE, "km")
     sound = F.expr("coalesce(km > 0 AND opt_aln_cd IS NOT NULL, false)")
     shares = (
-        legs.with_totals(journey_km=F.sum("km"), sound=F.bool_and(sound))
+        with_endpoints(legs, journey_km=F.sum("km"), sound=F.bool_and(sound))
         .where("sound")
         .transform(distances.with_km, OD, "od_km")
         .aggregate("opt_aln_cd", km=F.sum("km"), journey_km=F.max("journey_km"), od_km=F.max("od_km"))
@@ -178,8 +181,9 @@ def identical_journeys(deliveries: DataFrame) -> DataFrame:
     """
     complete = F.bool_and(F.expr(" AND ".join(f"{column} IS NOT NULL" for column in LEG_VALUES)))
     numbered = current_legs(deliveries).with_running_sum("leg_no", F.lit(1))
-    journeys = numbered.aggregate(n_legs=F.count("*"), complete=complete, flights=fingerprint("leg_no", *LEG_VALUES))
+    prints = {f"print_{seed}": fingerprint("leg_no", *LEG_VALUES, seed=seed) for seed in range(FINGERPRINTS)}
+    journeys = numbered.aggregate(n_legs=F.count("*"), complete=complete, **prints)
     comparable = materialize(journeys.rows.where("complete").drop("complete"))
-    groups = Groups.of(comparable, ["flights", "n_legs"], ["pnrhash"])
+    groups = Groups.of(comparable, [*prints, "n_legs"], ["pnrhash"])
     sized = groups.with_totals(group_id=F.min("pnrhash"), group_size=F.count("*")).rows
     return sized.where("group_size > 1").select("pnrhash", "group_id", "group_size", "n_legs")

@@ -15,10 +15,10 @@ from legwork.functions.numbers import differs_by
 from legwork.operators.journeys import (
     OD,
     as_journeys,
+    break_count,
     itinerary_text,
-    with_break_count,
+    journey_km,
     with_endpoints,
-    with_journey_km,
     with_leg_km,
     with_od_km,
     with_running_km,
@@ -70,7 +70,9 @@ def _measure(journeys: Groups, masters: Masters, distances: Distances, itinerary
     # The order matters for speed. With the lookups first and the whole-journey values last, Spark needs one
     # sort, one pass for the running sum and one pass for all the rest.
     running = with_running_km(with_leg_km(journeys.transform(masters.exceptions().with_flag), distances))
-    return with_endpoints(with_break_count(with_journey_km(with_stops(running) if itinerary else running)))
+    if itinerary:
+        running = with_stops(running)
+    return with_endpoints(running, is_break_sum=break_count(), journey_km=journey_km())
 
 
 def _choose(measured: Groups, distances: Distances, options: ReportOptions) -> Groups:
@@ -166,7 +168,7 @@ def _judge_twice(
     old = _choose(_measure(as_journeys(legs), masters, distances), distances, options).with_columns(
         old_true_od=F.col("true_od"), old_distance=F.col("true_od_distance")
     )
-    new = _choose(with_journey_km(with_running_km(with_leg_km(old, other))), other, other_options)
+    new = _choose(with_running_km(with_leg_km(old, other)).with_totals(journey_km=journey_km()), other, other_options)
     return new.rows.withColumnsRenamed({"true_od": "new_true_od", "true_od_distance": "new_distance"})
 
 

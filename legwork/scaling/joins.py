@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +37,13 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def attach(rows: DataFrame, values: DataFrame, on: Sequence[str]) -> DataFrame:
     """Put values that were grouped by ``on`` back on the rows. As in grouping, null matches null."""
-    keyed = values.withColumn("_key", F.struct(*on)).drop(*on)
-    return rows.join(join_side(keyed), F.struct(*on) == F.col("_key"), "left").drop("_key")
+    keys = {column: f"_key_{column}" for column in on}
+    same_group = F.expr(" AND ".join(f"{column} <=> {key}" for column, key in keys.items()))
+    return rows.join(join_side(values.withColumnsRenamed(keys)), same_group, "left").drop(*keys.values())
 
 
-def fetch_if_small(table: DataFrame) -> pd.DataFrame | None:
+def fetch_if_small(table: DataFrame) -> pa.Table | None:
     """A lookup table for Python tasks, or None if it has more rows than may be broadcast to them."""
     limit = BROADCAST_ROWS.of(table.sparkSession)
     fetched = table.limit(limit + 1).toArrow()
-    return fetched.to_pandas() if fetched.num_rows <= limit else None
+    return fetched if fetched.num_rows <= limit else None

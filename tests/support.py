@@ -104,7 +104,7 @@ def values_of(rows: DataFrame, expression: Column | str) -> list:
     return [value for (value,) in rows.select(expression).collect()]
 
 
-def _run_duckdb(statement: str, data_dir: str) -> pa.Table:
+def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     # Without a temporary folder, a statement that outgrows its memory fails instead of filling the disk.
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -115,12 +115,12 @@ def _run_duckdb(statement: str, data_dir: str) -> pa.Table:
 
 def defined_result(query: str, data_dir: str) -> pa.Table:
     """What a query should return, by its SQL definition."""
-    return _run_duckdb(definition(query), data_dir)
+    return run_duckdb(definition(query), data_dir)
 
 
 def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     """Rows of a DuckDB statement that may use the shared terms of the SQL definitions."""
-    return [tuple(row.values()) for row in _run_duckdb(with_shared_terms(statement), data_dir).to_pylist()]
+    return [tuple(row.values()) for row in run_duckdb(with_shared_terms(statement), data_dir).to_pylist()]
 
 
 def _comparable(table: pa.Table) -> pa.Table:
