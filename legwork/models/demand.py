@@ -1,7 +1,8 @@
 """A top-down forecast of daily departing bookings.
 
 Most airports have too few bookings a day to show a weekly or yearly pattern of their own. The whole
-network's demand is therefore forecast first, and each airport receives its share of it.
+network's demand is therefore forecast first, and each airport receives its share of it. The more bookings
+an airport has, the more closely that share follows its own recent level and its own season.
 """
 
 import datetime as dt
@@ -10,60 +11,80 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.operators.traffic import daily_departures
 from legwork.scaling.scratch import materialize
 
+# Spans of time are whole weeks, so that every weekday has the same weight in them.
 WEEK = 7
-WEEKS_PER_YEAR = 52
+YEAR = 52 * WEEK
+LONGEST_FORECAST_WEEKS = 26
 
-# The weeks before the forecast that set the current level and the weekday pattern.
-RECENT_WEEKS = 8
-HISTORY_WEEKS = WEEKS_PER_YEAR + RECENT_WEEKS
+# Days are counted from the first day of the forecast, so those of the history are negative. The recent ones
+# set the current level and the weekday pattern.
+RECENT = range(-8 * WEEK, 0)
+RECENT_YEAR_BEFORE = range(RECENT.start - YEAR, -YEAR)
+HISTORY = range(RECENT_YEAR_BEFORE.start, 0)
 
-# Bookings' worth of belief that nothing changes: in the network's season, and in an airport's share.
-SEASON_PRIOR = 50.0
+# Bookings' worth of belief that nothing changes: in a season, and in an airport's share.
+SEASON_PRIOR = 100.0
 SHARE_PRIOR = 30.0
 
 
+def _year_before(day: int) -> range:
+    """The three weeks around a coming day, a year earlier."""
+    return range(day - YEAR - 10, day - YEAR + 11)
+
+
 def forecast_network(history: np.ndarray, weeks: int) -> np.ndarray:
-    """Demand on the coming days, from the last :data:`HISTORY_WEEKS` weeks of daily totals.
+    """Demand on the coming days, from the network's daily totals over :data:`HISTORY`.
 
-    Each weekday keeps its recent mean, scaled by how demand moved over the same weeks a year before.
+    Each weekday keeps its recent mean, scaled by how demand moved over the same days a year before.
     """
-    by_week = history.reshape(HISTORY_WEEKS, WEEK)
-    totals = by_week.sum(axis=1)
-    first_week = int(np.argmax(totals > 0))
-    weekdays = by_week[max(first_week, HISTORY_WEEKS - RECENT_WEEKS) :].mean(axis=0)
-    season = np.ones(weeks)
-    if first_week == 0:
-        smoothed = np.convolve(totals, np.ones(3) / 3, mode="same")[RECENT_WEEKS : RECENT_WEEKS + weeks]
-        season = (smoothed + SEASON_PRIOR) / (totals[:RECENT_WEEKS].mean() + SEASON_PRIOR)
-    return np.outer(season, weekdays).ravel()
-
-
-def forecast_departures(legs: DataFrame, first_day: dt.date, weeks: int = 4) -> DataFrame:
+    by_week = history.reshape(-1, WEEK)
+    first_week = np.argmax(by_week.any(axis=1))
+    level = np.tile(by_week[first_week:][-len(RECENT) // WEEK :].mean(axis=0), weeks)
+    if first_week > 0:
+        return level
+    then = np.array([history[_year_before(day)] for day in range(len(level))])
+    if_unchanged = history[RECENT_YEAR_BEFORE].mean() * then.shape[1]
+    return level * (then.sum(axis=1) + SEASON_PRIOR) / (if_unchanged + SEASON_PRIOR)
+
+
+def _airport_shares(history: np.ndarray, days: int) -> Column:
+    """Aggregate over an airport's past days: its expected share of the network on each coming day."""
+
+    def bookings(span: range) -> str:
+        return f"sum(if(day >= {span.start} AND day < {span.stop}, bookings, 0))"
+
+    def share(span: range) -> str:
+        return f"{bookings(span)} / {max(history[span].sum(), 1)}"
+
+    def change_of_share(base: range, span: range, prior: float) -> str:
+        return f"({bookings(span)} + {prior}) / ({share(base)} * {history[span].sum()} + {prior})"
+
+    present = f"{share(HISTORY)} * {change_of_share(HISTORY, RECENT, SHARE_PRIOR)}"
+    flew_a_year_ago = f"min(day) < {HISTORY.start + WEEK}"
+    seasons = (change_of_share(RECENT_YEAR_BEFORE, _year_before(day), SEASON_PRIOR) for day in range(days))
+    return F.array(*(F.expr(f"{present} * if({flew_a_year_ago}, {season}, 1)") for season in seasons))
+
+
+def forecast_departures(departures: DataFrame, first_day: dt.date, weeks: int = 4) -> DataFrame:
     """Per airport and day from ``first_day``: the ``forecast``, the ``actual`` demand and a ``baseline``.
 
-    Only earlier days are learned from. The baseline repeats the last week of that history.
+    ``departures`` has the ``bookings`` per ``orig_ap_cd`` and ``flight_date``. Only days before ``first_day``
+    are learned from, and the baseline repeats the last week of them.
     """
-    if not 0 < weeks < WEEKS_PER_YEAR:
-        raise ValueError(f"the forecast must cover between 1 and {WEEKS_PER_YEAR - 1} weeks, not {weeks}")
+    if not 1 <= weeks <= LONGEST_FORECAST_WEEKS:
+        raise ValueError(f"the forecast must cover between 1 and {LONGEST_FORECAST_WEEKS} weeks, not {weeks}")
     day = F.col("day")
     offset = F.datediff("flight_date", F.lit(first_day)).alias("day")
-    daily = materialize(daily_departures(legs).select("orig_ap_cd", offset, "bookings"))
+    daily = materialize(departures.select("orig_ap_cd", offset, "bookings"))
 
-    history = np.zeros(HISTORY_WEEKS * WEEK)
-    for past_day, bookings in daily.where(day.between(-len(history), -1)).groupBy(day).sum("bookings").collect():
+    history = np.zeros(len(HISTORY), dtype=np.int64)
+    for past_day, bookings in daily.where(day.between(HISTORY.start, -1)).groupBy(day).sum("bookings").collect():
         history[past_day] = bookings
     network = forecast_network(history, weeks)
 
-    def bookings_since(days: int) -> Column:
-        return F.sum(F.when(day >= -days, F.col("bookings")).otherwise(0))
-
-    long_share = bookings_since(len(history)) / max(float(history.sum()), 1.0)
-    expected_recently = long_share * float(history[-RECENT_WEEKS * WEEK :].sum())
-    drift = (bookings_since(RECENT_WEEKS * WEEK) + SHARE_PRIOR) / (expected_recently + SHARE_PRIOR)
-    shares = daily.where(day < 0).groupBy("orig_ap_cd").agg((long_share * drift).alias("share"))
+    shares = daily.where(day < 0).groupBy("orig_ap_cd").agg(_airport_shares(history, len(network)).alias("shares"))
     actuals = daily.where(day.between(0, len(network) - 1)).toDF("orig_ap_cd", "day", "actual")
     last_week = daily.where(day.between(-WEEK, -1)).toDF("orig_ap_cd", "baseline_day", "baseline")
     return (
@@ -77,6 +98,6 @@ def forecast_departures(legs: DataFrame, first_day: dt.date, weeks: int = 4) ->
             F.date_add(F.lit(first_day), day).alias("flight_date"),
             "actual",
             "baseline",
-            (F.col("share") * F.col("network")).alias("forecast"),
+            F.expr("shares[day] * network").alias("forecast"),
         )
     )

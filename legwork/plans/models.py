@@ -10,6 +10,7 @@ from legwork.models.demand import forecast_departures
 from legwork.models.onward import backtest_onward_destinations
 from legwork.models.patterns import cluster_journeys, journey_features
 from legwork.models.published_distance import estimate_distances
+from legwork.operators.traffic import daily_departures
 from legwork.plans.dataset import Dataset
 from legwork.sources.schemas import DELIVERIES, DISTANCE_MASTER, LEGS, SEGMENT_CHANGES
 
@@ -24,7 +25,7 @@ def airport_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2024, 11, 4)
 ) -> DataFrame:
     """Four weeks of forecast daily departing bookings per airport, beside what happened."""
-    return forecast_departures(Dataset(spark, data_dir).read(LEGS), first_day)
+    return forecast_departures(daily_departures(Dataset(spark, data_dir).read(LEGS)), first_day)
 
 
 def onward_destination_model(

@@ -13,6 +13,7 @@ from legwork.models.demand import forecast_departures
 from legwork.models.onward import backtest_onward_destinations
 from legwork.models.patterns import FEATURES, cluster_journeys, journey_features
 from legwork.models.published_distance import fit_distance_line
+from legwork.operators.traffic import daily_departures
 from legwork.plans import models
 from legwork.plans.dataset import Dataset
 from legwork.sources.schemas import DELIVERIES, LEGS, SEGMENT_CHANGES
@@ -27,7 +28,8 @@ class TestPublishedDistance:
     def test_every_pair_apart_gets_its_split_and_a_positive_estimate(self, spark, messy_dir):
         expected = sql_rows(
             """SELECT orig, dest, direct.km, published.km,
-                      if(published.km > 0, if(least(orig, dest) < 'C', 'test', 'train'), 'fill')
+                      if(published.km > 0 AND isfinite(published.km),
+                         if(least(orig, dest) < 'C', 'test', 'train'), 'fill')
                FROM (SELECT orig, dest FROM published UNION SELECT orig_ap_cd, destn_ap_cd FROM pnr_segments)
                JOIN great_circles AS direct USING (orig, dest) LEFT JOIN published USING (orig, dest)
                WHERE direct.km > 0""",
@@ -73,9 +75,20 @@ class TestDemand:
         assert ((days.forecast - days.actual) ** 2).sum() < ((days.baseline - days.actual) ** 2).sum()
 
     def test_later_flights_do_not_affect_the_forecast(self, spark, small_dir):
-        legs, first_day = Dataset(spark, small_dir).read(LEGS), dt.date(2024, 11, 4)
-        history = legs.where(F.col("fl_dt") < first_day.isoformat())
-        assert_same_rows(*(forecast_departures(rows, first_day).drop("actual") for rows in (legs, history)))
+        days, first_day = daily_departures(Dataset(spark, small_dir).read(LEGS)), dt.date(2024, 11, 4)
+        history = days.where(F.col("flight_date") < first_day)
+        assert_same_rows(*(forecast_departures(rows, first_day).drop("actual") for rows in (days, history)))
+
+    def test_busy_airports_follow_their_own_seasons_and_a_new_one_its_own_level(self, spark):
+        first_day, days = dt.date(2024, 11, 4), []
+        for day in range(-500, 28):
+            date, wave = first_day + dt.timedelta(days=day), 0.4 * math.sin(2 * math.pi * day / 365)
+            level = 15_000 if date.weekday() == 4 else 10_000
+            days += [("NORTH", date, int(level * (1 - wave))), ("SOUTH", date, int(level * (1 + wave)))]
+            days += [("NEW", date, level)] * (day > -100)
+        departures = table(spark, "orig_ap_cd string, flight_date date, bookings bigint", days)
+        forecast, actual = zip(*rows_of(forecast_departures(departures, first_day), "forecast", "actual"))
+        assert forecast == pytest.approx(actual, rel=0.02)
 
 
 class TestOnwardDestination:
@@ -145,7 +158,8 @@ class TestCancellation:
 class TestPatterns:
     def test_features_of_every_booking(self, spark, messy_dir):
         expected = sql_rows(
-            """SELECT pnrhash, ln(count(*)), ln(1 + sum(if(segment_distance > 0, segment_distance, 0))),
+            """SELECT pnrhash, ln(count(*)),
+                      ln(1 + sum(if(segment_distance > 0 AND isfinite(segment_distance), segment_distance, 0))),
                       ln(1 + coalesce(max(flight_day) - min(flight_day), 0)), avg(if(opt_aln_cd = 'EY', 1, 0))
                FROM measured_rows GROUP BY pnrhash""",
             messy_dir,
