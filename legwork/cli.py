@@ -138,7 +138,8 @@ class Commands:
 
     def stream_enrichment(self) -> None:
         """Append each arriving leg once, with its distance and exception flag."""
-        self._run(enrichment_stream(self._arriving_legs(), self._inputs().read_masters(self.spark), self.args.output))
+        masters = self._inputs().read_masters(self.spark)
+        self._run(enrichment_stream(self._arriving_legs(), masters, self.args.output, self.args.horizon))
 
     def stream_missing_distances(self) -> None:
         """Count arriving legs without a distance, over sliding weeks."""
@@ -210,12 +211,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="legwork", description="Origin-destination analytics for bookings.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    reads, writes, loads, streams = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    reads, writes, loads, streams, forgets = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     reads.add_argument("--table-format", default="parquet", help="format of the inputs (default: %(default)s)")
     writes.add_argument("--output-format", default="parquet", help="format of the output (default: %(default)s)")
     loads.add_argument("--load", required=True, help="name of this load; a finished load is not applied again")
     streams.add_argument("--every", help='interval such as "5 minutes"; without it, stop once caught up')
     streams.add_argument("--files-per-batch", type=int, default=1000, help="default: %(default)s")
+    forgets.add_argument("--horizon", help='forget rows after a time such as "90 days"; the default is never')
     reports = _report_options()
 
     def command(run: Callable, paths: Sequence[str], *parents: argparse.ArgumentParser) -> Callable:
@@ -260,12 +262,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("--output", metavar="PATH", help=PATHS["output"])
 
     command(Commands.stream_report, REPORT_PATHS, reads, streams, reports)
-    command(Commands.stream_enrichment, REPORT_PATHS, reads, streams)
+    command(Commands.stream_enrichment, REPORT_PATHS, reads, streams, forgets)
     command(Commands.stream_missing_distances, DISTANCE_PATHS, reads, streams)
     command(Commands.stream_od_totals, ["segments", "output"], streams)
     command(Commands.stream_latest_changes, ["changes", "output"], streams)
-    add = command(Commands.stream_cancellations, ["segments", "changes", "output"], streams)
-    add("--horizon", help='forget rows after a time such as "90 days"; without it, nothing is forgotten')
+    command(Commands.stream_cancellations, ["segments", "changes", "output"], streams, forgets)
     return parser
 
 

@@ -24,5 +24,5 @@ class Journal:
         self.quarantine.upsert(entries.where(~self._is_usable).distinct(), [self._id_column], load)
         self.accepted.append(entries.where(self._is_usable), load)
         # The keys come from the stored load, whose size is known and which a restart finds unchanged.
-        keys = self.accepted.written_by(load).select(*key).distinct()
+        keys = self.accepted.written_by(load).select(*key)
         return keys, with_keys(self.accepted.read(), keys)

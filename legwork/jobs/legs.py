@@ -11,7 +11,7 @@ from legwork.operators.changes import changed_legs, has_known_type
 from legwork.operators.feed import ACCEPTED, accepted_legs, rejected_lines
 from legwork.operators.quality import journey_faults
 from legwork.paths import StoragePath
-from legwork.scaling.joins import attach, join_side
+from legwork.scaling.joins import attach, without_keys
 from legwork.scaling.scratch import materialize
 from legwork.sources.schemas import LEG_KEY, LEGS
 from legwork.sources.tables import write_table
@@ -36,7 +36,7 @@ class FeedStore:
         for table, rows in [(self.legs, accepted_legs(lines)), (self.quarantine, rejected_lines(lines))]:
             if table.exists():
                 loaded = materialize(table.read().select("file_name").distinct())
-                rows = rows.join(join_side(loaded), "file_name", "left_anti").select(*rows.columns)
+                rows = without_keys(rows, loaded, ["file_name"])
             table.append(rows, f"ingest-{uuid.uuid4().hex}")
 
     def lines(self) -> DataFrame:

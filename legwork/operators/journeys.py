@@ -23,14 +23,18 @@ def as_journeys(legs: DataFrame) -> Groups:
     return Groups.of(legs, ["pnrhash"], TRAVEL_ORDER)
 
 
+def od_totals() -> dict[str, InOrder]:
+    """Totals: a journey's first origin and last destination."""
+    return {"od_orig": first_value("orig_ap_cd"), "od_dest": last_value("destn_ap_cd")}
+
+
 def with_endpoints(journeys: Groups, **totals: Column | InOrder) -> Groups:
     """Add the journey's first origin and last destination, ``od_orig`` and ``od_dest``, null or not.
 
     ``point_of_commencement`` and ``point_of_finish`` fall back to the leg's own airport where they are null.
     Further ``totals`` of the journey are taken in the same pass.
     """
-    ends = {"od_orig": first_value("orig_ap_cd"), "od_dest": last_value("destn_ap_cd")}
-    return journeys.with_totals(**ends, **totals).with_columns(
+    return journeys.with_totals(**od_totals(), **totals).with_columns(
         point_of_commencement=F.coalesce("od_orig", "orig_ap_cd"),
         point_of_finish=F.coalesce("od_dest", "destn_ap_cd"),
     )
@@ -98,9 +102,7 @@ def journey_ends(legs: DataFrame, **measures: Column) -> DataFrame:
 
 def itineraries(journeys: Groups) -> DataFrame:
     """One row per journey with its carriers and stops in travel order, as a list and as one string."""
-    listed = journeys.aggregate_with_list(
-        "journey_itinerary", stop_token(), n_rows=F.count("*"), od_orig=first_leg()["orig_ap_cd"]
-    )
+    listed = journeys.aggregate_with_list("journey_itinerary", stop_token(), n_rows=F.count("*"), **od_totals())
     operating = itinerary_text(F.array_join("journey_itinerary", " "))
     return listed.select("pnrhash", "n_rows", "journey_itinerary", operating.alias("journey_operating"))
 

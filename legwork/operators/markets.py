@@ -1,10 +1,10 @@
 """Traffic by market. A market is the OD of a journey whose two ends are known and differ."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import flight_day, month_label
-from legwork.operators.journeys import OD, as_journeys, journey_ends, od_aggregates, with_endpoints
+from legwork.operators.journeys import OD, as_journeys, journey_ends, od_totals, with_endpoints
 from legwork.operators.masters import Distances
 from legwork.operators.trips import current_legs
 from legwork.operators.true_od import OWN_CARRIER
@@ -49,7 +49,7 @@ def own_carrier_shares(legs: DataFrame, own_carrier: str = OWN_CARRIER) -> DataF
 def top_routings(deliveries: DataFrame, n: int = 3) -> DataFrame:
     """Each market's ``n`` most used sequences of airports, with their share of the market."""
     stop = F.coalesce("destn_ap_cd", F.lit("?"))
-    journeys = current_legs(deliveries).aggregate_with_list("stops", stop, **od_aggregates()).where(IS_MARKET)
+    journeys = current_legs(deliveries).aggregate_with_list("stops", stop, **od_totals()).where(IS_MARKET)
     routing = F.concat_ws("-", "od_orig", "stops").alias("routing")
     # A market can have any number of routings, so its total comes from an aggregate, not from a window.
     routings = materialize(journeys.groupBy(*OD, routing).agg(F.count("*").alias("journeys")))

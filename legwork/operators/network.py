@@ -39,7 +39,8 @@ def shortest_routings(legs: DataFrame, distances: Distances) -> DataFrame:
     ship_with_tasks(kernels)
     graph = legs.sparkSession.sparkContext.broadcast(kernels.RouteGraph(fetched))
     # The partitions are few bytes but much work, so their number is fixed instead of left to be coalesced.
-    by_origin = markets.repartition(shuffle_width(legs.sparkSession), "od_orig").sortWithinPartitions("od_orig")
+    tasks = min(shuffle_width(legs.sparkSession), graph.value.airports.count)
+    by_origin = markets.repartition(tasks, "od_orig").sortWithinPartitions("od_orig")
     return by_origin.mapInArrow(
         lambda batches: kernels.route_markets(batches, graph.value),
         "od_orig string, od_dest string, journeys bigint, shortest_km double, fewest_legs int",

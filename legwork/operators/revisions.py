@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.dates import flight_day
 from legwork.operators.masters import PublishedDistances, least_distances
-from legwork.scaling.joins import join_side
+from legwork.scaling.joins import join_side, without_keys
 from legwork.scaling.ranking import greatest_row
 from legwork.sources.schemas import LEG_KEY, MASTER_PAIR, ROUTE
 
@@ -24,7 +24,7 @@ def revised_pairs(revisions: DataFrame) -> DataFrame:
 def apply_revisions(distance_master: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per pair after all revisions. Pairs without one have a null ``revision_id``."""
     revised = revisions.where(is_usable_revision()).select(*MASTER_PAIR).distinct()
-    untouched = least_distances(distance_master).join(join_side(revised), MASTER_PAIR, "left_anti")
+    untouched = without_keys(least_distances(distance_master), revised, MASTER_PAIR)
     return untouched.unionByName(revised_pairs(revisions), allowMissingColumns=True)
 
 

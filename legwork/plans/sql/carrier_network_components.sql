@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS MATERIALIZED (
-    SELECT DISTINCT opt_aln_cd, unnest([orig_ap_cd, destn_ap_cd]) AS airport, unnest([destn_ap_cd, orig_ap_cd]) AS onward
+    SELECT DISTINCT opt_aln_cd,
+           unnest([orig_ap_cd, destn_ap_cd]) AS airport, unnest([destn_ap_cd, orig_ap_cd]) AS onward
     FROM pnr_segments
     WHERE opt_aln_cd IS NOT NULL AND orig_ap_cd <> destn_ap_cd
 ), reach AS (

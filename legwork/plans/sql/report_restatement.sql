@@ -15,5 +15,4 @@ SELECT pnrhash, seg_seq_nbr, orig_ap_cd, destn_ap_cd,
        if(takes_od, new_od_km, new_leg_km) AS new_distance
 FROM rejudged
 WHERE old_true_od IS DISTINCT FROM new_true_od
-   OR (old_distance IS NULL) <> (new_distance IS NULL)
-   OR abs(old_distance - new_distance) > 0.001
+   OR (old_distance IS DISTINCT FROM new_distance AND coalesce(abs(old_distance - new_distance) > 0.001, true))

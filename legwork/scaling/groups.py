@@ -7,24 +7,29 @@ shuffle. Oversized groups stay spread over the cluster and get the same values f
 Most tables have no oversized group, and then the plan is the plain window plan.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from legwork.functions.lists import ordered_list
 from legwork.scaling import slices
 from legwork.scaling.joins import attach
 from legwork.scaling.limits import GROUP_ROWS, shuffle_width
 from legwork.scaling.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Rows that a group at the size limit is expected to have in the sample that looks for large groups.
 SAMPLED_ROWS_AT_LIMIT = 30
 
 # Oversized groups are singled out by a list of this many key hashes. If there are more, all groups are spread.
 MOST_LISTED_GROUPS = 1000
 
+# Oversized groups are spread over all tasks of a shuffle, unless that would leave each with fewer rows than this.
+FEWEST_ROWS_PER_TASK = 1000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -46,22 +51,19 @@ def last_value(value: Column | str) -> InOrder:
     return InOrder(F.last(value), lambda position: F.max_by(value, position))
 
 
-def _find_oversized(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A test for the rows whose group seems to exceed the size limit; None if there is no such group.
+def _find_oversized(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The estimated rows, by key hash, of the groups that exceed the size limit; at most one too many to list.
 
     Sizes are judged from a sample. A wrong guess in either direction only moves a whole group to the other
     plan, which gives the same result.
     """
     limit = GROUP_ROWS.of(rows.sparkSession)
     if limit < 0:
-        return None
+        return {}
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / max(limit, 1))
-    key_hash = F.xxhash64(*key)
-    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    found = sizes.where(F.col("count") > limit * fraction).orderBy("key_hash").take(MOST_LISTED_GROUPS + 1)
-    if len(found) > MOST_LISTED_GROUPS:
-        return F.lit(True)
-    return key_hash.isin([row.key_hash for row in found]) if found else None
+    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
+    found = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MOST_LISTED_GROUPS + 1)
+    return {key_hash: int(sampled / fraction) for key_hash, sampled in found}
 
 
 @dataclass(frozen=True)
@@ -76,10 +78,15 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> "Groups":
         """Group rows. This runs one small job over the key columns to look for oversized groups."""
-        is_oversized = _find_oversized(rows, key)
-        if is_oversized is None:
+        sizes = _find_oversized(rows, key)
+        if not sizes:
             return cls(tuple(key), tuple(order), rows.repartition(*key))
-        spread = materialize(rows.where(is_oversized).repartition(shuffle_width(rows.sparkSession)))
+        logger.warning("groups by %s hold up to about %d rows; spreading the large ones", key, max(sizes.values()))
+        is_oversized, tasks = F.lit(True), shuffle_width(rows.sparkSession)
+        if len(sizes) <= MOST_LISTED_GROUPS:
+            is_oversized = F.xxhash64(*key).isin(list(sizes))
+            tasks = min(tasks, 1 + sum(sizes.values()) // FEWEST_ROWS_PER_TASK)
+        spread = materialize(rows.where(is_oversized).repartition(tasks))
         return cls(tuple(key), tuple(order), rows.where(~is_oversized).repartition(*key), spread)
 
     @property
@@ -102,41 +109,34 @@ class Groups:
         named = [value.alias(name) for name, value in values.items()]
         return replace(self.transform(lambda rows: rows.groupBy(*self.key, *by).agg(*named)), order=by)
 
-    def aggregate_with_list(self, name: str, item: Column, **values: Column) -> DataFrame:
-        """One row per group with the aggregates ``values`` and, as ``name``, its non-null items in order."""
-        named = [value.alias(column) for column, value in values.items()]
+    def aggregate_with_list(self, name: str, item: Column, **totals: Column | InOrder) -> DataFrame:
+        """One row per group with its ``totals`` and, as ``name``, its non-null items in order."""
 
-        def in_one_task(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self.key).agg(*named, ordered_list(item, self.order).alias(name))
+        # A window over sorted rows builds lists much faster than an aggregate that has to sort each of them.
+        def by_window(rows: DataFrame) -> DataFrame:
+            listed = self._window_totals(rows, {**totals, name: F.collect_list(item)})
+            first = listed.withColumn("_place", F.row_number().over(self._window())).where("_place = 1")
+            return first.select(*self.key, *totals, name)
 
         def from_slices(rows: DataFrame) -> DataFrame:
             lists = slices.lists_in_order(rows, self.key, self.order, name, item)
-            listed = attach(rows.groupBy(*self.key).agg(*named), lists, self.key)
+            listed = attach(self._aggregate_totals(rows, totals), lists, self.key)
             return listed.withColumn(name, F.coalesce(name, F.array()))
 
-        return self._each(in_one_task, from_slices).rows
+        return self._each(by_window, from_slices).rows
 
-    def with_totals(self, **values: Column | InOrder) -> "Groups":
+    def with_totals(self, **totals: Column | InOrder) -> "Groups":
         """Put aggregates of the whole group on each of its rows."""
-
-        def by_window(rows: DataFrame) -> DataFrame:
-            whole = self._whole_group()
-            plain = {name: v.of_sorted if isinstance(v, InOrder) else v for name, v in values.items()}
-            return rows.withColumns({name: value.over(whole) for name, value in plain.items()})
-
-        def by_aggregate(rows: DataFrame) -> DataFrame:
-            position = F.struct(*self.order)
-            plain = {name: v.by_position(position) if isinstance(v, InOrder) else v for name, v in values.items()}
-            totals = rows.groupBy(*self.key).agg(*(value.alias(name) for name, value in plain.items()))
-            return attach(rows.drop(*values), materialize(totals), self.key)
-
-        return self._each(by_window, by_aggregate)
+        return self._each(
+            lambda rows: self._window_totals(rows, totals),
+            lambda rows: attach(rows.drop(*totals), materialize(self._aggregate_totals(rows, totals)), self.key),
+        )
 
     def with_joined_text(self, name: str, item: Column, separator: str) -> "Groups":
         """Put the group's non-null items, joined in order, on each of its rows; null if it has none."""
 
         def by_window(rows: DataFrame) -> DataFrame:
-            return rows.withColumn(name, F.listagg(item, separator).over(self._whole_group()))
+            return self._window_totals(rows, {name: F.listagg(item, separator)})
 
         def from_slices(rows: DataFrame) -> DataFrame:
             lists = slices.lists_in_order(rows, self.key, self.order, name, item)
@@ -168,6 +168,16 @@ class Groups:
             lambda rows: slices.with_lag(rows, self.key, self.order, name, value, offset),
         )
 
+    def _window_totals(self, rows: DataFrame, totals: Mapping[str, Column | InOrder]) -> DataFrame:
+        whole = self._whole_group()
+        plain = {name: total.of_sorted if isinstance(total, InOrder) else total for name, total in totals.items()}
+        return rows.withColumns({name: total.over(whole) for name, total in plain.items()})
+
+    def _aggregate_totals(self, rows: DataFrame, totals: Mapping[str, Column | InOrder]) -> DataFrame:
+        position = F.struct(*self.order)
+        plain = (total.by_position(position) if isinstance(total, InOrder) else total for total in totals.values())
+        return rows.groupBy(*self.key).agg(*plain).toDF(*self.key, *totals)
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy(*self.order)
 

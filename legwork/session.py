@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The standard Parquet type, which other readers understand and which has statistics for skipping files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One report generates about as many classes as Spark keeps by default, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.paths import StoragePath
-from legwork.scaling.joins import join_side
+from legwork.scaling.joins import without_keys
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 
@@ -136,8 +136,7 @@ class VersionedTable:
             keys = self._load(upserts, "keys")
             key = [column for column in keys.columns if column != _VERSION]
             newest = keys.groupBy(*key).agg(F.max(_VERSION).alias("_newest"))
-            replaced = [rows[column].eqNullSafe(newest[column]) for column in key]
-            rows = rows.join(join_side(newest), [*replaced, rows[_VERSION] < newest["_newest"]], "left_anti")
+            rows = without_keys(rows, newest, key, f"{_VERSION} < _newest")
         return rows.drop(_VERSION)
 
     def _load(self, versions: Sequence[Version], part: str) -> DataFrame:

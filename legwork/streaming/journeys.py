@@ -31,7 +31,7 @@ def _remember(rows: DataFrame, path: str, label: str) -> DataFrame:
     new, earlier = memory.written_by(label), memory.before(label)
     if earlier is None:
         return new.withColumn("is_new", F.lit(True))
-    known = with_keys(earlier, new.select("pnrhash").distinct()).withColumn("is_new", F.lit(False))
+    known = with_keys(earlier, new.select("pnrhash")).withColumn("is_new", F.lit(False))
     return materialize(known.unionByName(new.withColumn("is_new", F.lit(True))))
 
 

@@ -11,9 +11,18 @@ from legwork.sources.versioned import VersionedTable
 from legwork.streaming.runner import StreamJob, append_job, table_job
 
 
-def enrichment_stream(deliveries: DataFrame, masters: Masters, folder: str) -> StreamJob:
-    """Append each delivery once, however late it is repeated, with its distance and exception flag."""
-    first_deliveries = drop_nearby_repeats(deliveries.select(*DELIVERIES.columns)).dropDuplicates()
+def enrichment_stream(deliveries: DataFrame, masters: Masters, folder: str, horizon: str | None = None) -> StreamJob:
+    """Append each delivery once, however late it is repeated, with its distance and exception flag.
+
+    A ``horizon`` such as ``"90 days"`` forgets a delivery that long after it arrived. This bounds the state
+    and loses no leg, but a repeat that comes later still is appended again.
+    """
+    deliveries = drop_nearby_repeats(deliveries.select(*DELIVERIES.columns))
+    if horizon:
+        timed = deliveries.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", horizon)
+        first_deliveries = timed.dropDuplicatesWithinWatermark(DELIVERIES.columns)
+    else:
+        first_deliveries = deliveries.dropDuplicates()
     enriched = masters.exceptions().with_flag(masters.distances().with_km(first_deliveries, ROUTE, "segment_distance"))
     return append_job(enriched.select(*DELIVERIES.columns, "segment_distance", "is_break"), folder, "enriched_legs")
 

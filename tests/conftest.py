@@ -16,11 +16,10 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
-            # Generated code is shared between sessions and kept, because many tests run similar plans.
+            # Lets the tests' many sessions share generated code.
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

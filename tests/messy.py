@@ -4,6 +4,7 @@ Few distinct values and much dirt make ties, repeats and nulls meet in nearly ev
 """
 
 import datetime as dt
+import math
 import random
 
 from tests.support import instant
@@ -32,8 +33,13 @@ CARRIERS = ["EY", "EY", "EY", "K1", "K2"]
 ODD_CARRIERS = [None, "", "ey", "EY ", "?"]
 ODD_DATES = [None, "", "OPEN", "2023-02-30", "2024-13-05", "0000-00-00", "17/06/2024", "2024-1-5", "2024-01-05\n"]
 ODD_DISTANCES = [None, 0.0, -1.0, 120_000.0]
+UNBOUNDED_DISTANCES = [("AAA", "ZZZ", math.inf), ("ZZZ", "AAA", math.nan), ("AAA", "KKK", math.nan)]
 FIRST_DAYS = [dt.date(2023, 1, 30), dt.date(2023, 12, 29), dt.date(2024, 1, 30), dt.date(2024, 11, 1)]
 INSTANTS = [instant("2023-12-31 23:59:59") + dt.timedelta(seconds=s) for s in (0, 1, 86_400, 86_401, 11_000_000)]
+EXTREME_LEGS = [
+    ("", -(2**31), "AAA", "ZZZ", "EY", "1582-10-10", instant("1969-12-31 23:59:59.5")),
+    ("", 2**31 - 1, "ZZZ", "AAA", "EY", "9999-12-31", instant("9000-01-01")),
+]
 FEED_LINES = [
     "pnrhash,seg_seq_nbr,orig_ap_cd,destn_ap_cd,opt_aln_cd,fl_dt",
     "pnrhash,seg_seq_nbr,orig_ap_cd,destn_ap_cd,opt_aln_cd,fl_dt\r",
@@ -69,7 +75,7 @@ def messy_tables(seed: int = 0, bookings: int = 300) -> dict[str, list[tuple]]:
         carrier = mostly(rng.choice(CARRIERS), ODD_CARRIERS)
         return mostly(orig, ODD_CODES), mostly(dest, ODD_CODES), carrier, mostly(day.isoformat(), ODD_DATES)
 
-    segments = []
+    segments = list(EXTREME_LEGS)
     for number in range(bookings):
         pnrhash, seq = f"b{number:03d}", rng.choice([-2, 0, 0, 0, 8])
         airport, day = rng.choice(CODES), rng.choice(FIRST_DAYS)
@@ -105,7 +111,7 @@ def messy_tables(seed: int = 0, bookings: int = 300) -> dict[str, list[tuple]]:
 
     return {
         "pnr_segments": segments,
-        "distance_master": [(*pair(), km()) for _ in range(60)],
+        "distance_master": [(*pair(), km()) for _ in range(60)] + UNBOUNDED_DISTANCES,
         "location_master": LOCATIONS,
         "backtrack_master": [("BBB", "CCC"), ("BBB", "CCC"), ("DDD", "AAA"), ("aaa", "BBB"), (None, "AAA"), ("X", "Y")],
         "segment_changes": changes,

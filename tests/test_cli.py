@@ -21,7 +21,7 @@ REPORT = f"{DISTANCES} --backtrack-master"
 COMMANDS = [
     (f"report {REPORT} --unsigned-coordinates --label-with-leg", "PNR_OD_OUTPUT", "true_od_report_literal"),
     (f"report {REPORT} --current-only", "PNR_OD_OUTPUT", "true_od_report_current"),
-    (f"backfill {REPORT} --first-month 2020-01", "PNR_OD_OUTPUT", "true_od_report"),
+    (f"backfill {REPORT} --first-month 1582-10", "PNR_OD_OUTPUT", "true_od_report"),
     (f"update-report {REPORT} --changes --load all", "PNR_OD_OUTPUT", "true_od_report_incremental"),
     ("validate --segments --location-master", "faults", "journey_validation"),
     ("latest-versions --segments", "current_segments", "segments_latest_version"),

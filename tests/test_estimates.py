@@ -50,7 +50,7 @@ def test_quantiles_are_values_near_their_rank(spark, either_dir):
     for carrier, n, *quantiles in estimates:
         assert quantiles == sorted(quantiles)
         for share, km in zip((0.1, 0.5, 0.9, 0.99), quantiles):
-            places = np.flatnonzero(np.isclose(distances[carrier], km, rtol=1e-6)) + 1
+            places = np.flatnonzero(np.isclose(distances[carrier], km, rtol=1e-6, equal_nan=True)) + 1
             assert np.abs(places - share * n).min() <= 0.002 * n + 1
 
 

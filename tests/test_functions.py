@@ -131,4 +131,4 @@ def test_fingerprints_agree_only_for_equal_sequences(spark):
     steps = table(spark, "name string, place int, x string, y string", rows)
     prints = dict(steps.groupBy("name").agg(fingerprint("place", "x", "y")).collect())
     assert prints.pop("same") == prints["one"]
-    assert len({tuple(value) for value in prints.values()}) == len(prints)
+    assert len(set(prints.values())) == len(prints)

@@ -89,7 +89,7 @@ def test_airport_pagerank_is_within_a_thousandth_of_its_limit(spark, either_dir)
 def assert_shortest_routings(spark, data_dir: str) -> None:
     links = sql_rows(
         "SELECT DISTINCT orig, dest, km FROM pnr_segments JOIN pair_km ON orig = orig_ap_cd AND dest = destn_ap_cd"
-        " WHERE orig <> dest AND km > 0",
+        " WHERE orig <> dest AND km > 0 AND isfinite(km)",
         data_dir,
     )
     km, legs = all_least_costs(links), all_least_costs([(orig, dest, 1) for orig, dest, _ in links])

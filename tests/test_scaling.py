@@ -14,11 +14,11 @@ from legwork.operators.masters import PublishedDistances
 from legwork.paths import OwnFolder
 from legwork.plans.dataset import Dataset
 from legwork.scaling.groups import Groups, first_value, last_value
-from legwork.scaling.joins import fetch_if_small, fits_broadcast
+from legwork.scaling.joins import fetch_if_small, fits_broadcast, with_keys, without_keys
 from legwork.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS, GROUP_ROWS
 from legwork.scaling.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from legwork.sources.schemas import DELIVERIES, DISTANCE_MASTER, LEGS, ROUTE
-from tests.support import assert_same_rows, executed_plan, frame, rows_per_task, session_with, table
+from tests.support import assert_same_rows, executed_plan, frame, rows_per_task, session_with, shuffled_rows, table
 
 SKEWED_ROWS = 120_000
 
@@ -72,6 +72,12 @@ class TestGroups:
         }
         assert_same_rows(calculated.rows, rows.withColumns(plain))
 
+    def test_with_too_many_oversized_groups_to_list_all_are_spread(self, spark):
+        rows = session_with(spark, {GROUP_ROWS.key: 1}).range(3000).selectExpr("id % 1400 AS key", "id")
+        groups = Groups.of(rows, ["key"], ["id"]).with_totals(first=first_value("id"))
+        assert groups.ordinary.isEmpty()
+        assert_same_rows(groups.rows, rows.withColumn("first", F.col("key")))
+
     def test_a_booking_with_a_third_of_the_rows_is_spread_over_tasks(self, spark, small_dir):
         session = session_with(spark, UNMERGED)
         decided = true_od.decisions(skewed_legs(session), Dataset(session, small_dir).masters())
@@ -93,6 +99,16 @@ class TestJoins:
         assert len(fetch_if_small(session.range(5))) == 5
         assert fetch_if_small(session.range(6)) is None
 
+    def test_keys_too_many_to_broadcast_still_spare_most_rows_the_shuffle(self, spark):
+        session = session_with(spark, {BROADCAST_BYTES.key: 2000, "spark.sql.autoBroadcastJoinThreshold": -1})
+        rows = session.range(100_000).selectExpr("nullif(id, 0) AS key")
+        keys = session.range(0, 100_000, 100).selectExpr("nullif(id, 0) AS key")
+        is_listed = F.expr("coalesce(key, 0) % 100 = 0")
+        assert not fits_broadcast(keys)
+        for result, wanted in [(with_keys(rows, keys), is_listed), (without_keys(rows, keys, ["key"]), ~is_listed)]:
+            assert_same_rows(result, rows.where(wanted))
+            assert 0 < shuffled_rows(result) < 10_000
+
     def test_a_hot_route_is_split_when_the_master_is_too_large_to_broadcast(self, spark):
         settings = {
             BROADCAST_BYTES.key: 0,

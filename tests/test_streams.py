@@ -12,12 +12,14 @@ from legwork.sources.tables import read_arriving_files
 from legwork.streaming.changes import latest_change_stream, quick_cancellation_stream
 from legwork.streaming.journeys import od_totals_stream, report_stream
 from legwork.streaming.legs import enrichment_stream, missing_distance_stream
+from legwork.streaming.runner import STATE_DEFAULTS
 from tests.messy import messy_tables
 from tests.support import (
     arrow_table,
     assert_same_rows,
     defined_result,
     instant,
+    masters_of,
     rows_of,
     session_with,
     stopped_before_marker,
@@ -112,3 +114,16 @@ def test_with_a_horizon_only_rows_beyond_it_are_missed(inbox, tmp_path):
     assert cancellations() == [("on time",)]
     deliver({"late": "2024-05-20", "too late": "2024-01-01"})
     assert cancellations() == [("late",), ("on time",)]
+
+
+def test_deliveries_are_remembered_on_disk_and_a_horizon_loses_no_old_leg(inbox, tmp_path):
+    def leg(booking: str, written: str | None) -> tuple:
+        return booking, 1, "A", "B", "EY", None, written and instant(written)
+
+    inbox.deliver(DELIVERIES, [leg("repeated", "2024-06-01")])
+    inbox.deliver(DELIVERIES, [leg("undated", None)])
+    inbox.deliver(DELIVERIES, [leg("repeated", "2024-06-01"), leg("undated", None), leg("old", "2020-01-01")])
+    job = enrichment_stream(inbox.stream(DELIVERIES), masters_of(inbox.spark), str(tmp_path), horizon="30 days")
+    assert rows_of(job.catch_up(), "pnrhash") == [("old",), ("repeated",), ("undated",)]
+    assert any((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert all(inbox.spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
