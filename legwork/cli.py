@@ -16,6 +16,7 @@ from legwork.jobs.report import REPORT_TABLE, ReportInputs, run_report
 from legwork.operators.changes import change_history, latest_versions
 from legwork.operators.journeys import sample_journeys
 from legwork.operators.masters import Distances
+from legwork.operators.repair import OTHER_DATE_FORMATS, repair_legs
 from legwork.operators.true_od import STANDARD, ReportOptions
 from legwork.plans import catalog
 from legwork.plans.dataset import Dataset
@@ -32,6 +33,7 @@ from legwork.views import register_views
 PATHS = {
     "segments": "table of booking legs",
     "distance_master": "table of published distances",
+    "revised_master": "table of published distances that replaces the distance master",
     "location_master": "table of airport coordinates",
     "backtrack_master": "table of exception pairs",
     "changes": "log of inserted, updated and deleted legs",
@@ -73,14 +75,22 @@ class Commands:
 
     def update_report(self) -> None:
         """Apply a load of changes to a stored report, which the first call creates."""
-        inputs = self._inputs()
-        legs, masters = inputs.read_legs(self.spark), inputs.read_masters(self.spark)
-        IncrementalReport(self.args.output, legs, masters, self._options()).apply(self._changes(), self.args.load)
+        self._stored_report().apply(self._changes(), self.args.load)
+
+    def restate_report(self) -> None:
+        """Move a stored report on to a revised distance master, which later updates must then name."""
+        self._stored_report().restate(self._read(self.args.revised_master, schemas.DISTANCE_MASTER), self.args.load)
 
     def ingest(self) -> None:
         """Load new CSV files into a typed table and a quarantine."""
         FeedStore(self.spark, self.args.output).ingest(read_feed_files(self.spark, self.args.feed))
 
+    def repair(self) -> None:
+        """Write the legs with their codes and dates in standard form."""
+        locations = self._read(self.args.location_master, schemas.LOCATION_MASTER)
+        repaired = repair_legs(self._read(self.args.segments, schemas.SEGMENTS), locations, self.args.date_formats)
+        write_table(repaired, self._table("repaired_segments"))
+
     def validate(self) -> None:
         """Split the legs into sound and faulty journeys."""
         locations = self._read(self.args.location_master, schemas.LOCATION_MASTER)
@@ -176,6 +186,10 @@ class Commands:
     def _options(self) -> ReportOptions:
         return ReportOptions(*(getattr(self.args, field.name) for field in fields(ReportOptions)))
 
+    def _stored_report(self) -> IncrementalReport:
+        legs, masters = self._inputs().read_legs(self.spark), self._inputs().read_masters(self.spark)
+        return IncrementalReport(self.args.output, legs, masters, self._options())
+
     def _changes(self) -> DataFrame:
         return self._read(self.args.changes, schemas.SEGMENT_CHANGES)
 
@@ -239,7 +253,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("--rebuild", action="store_true", help="write finished months again")
 
     command(Commands.update_report, [*REPORT_PATHS, "changes"], reads, loads, reports)
+    command(Commands.restate_report, [*REPORT_PATHS, "revised_master"], reads, loads, reports)
     command(Commands.ingest, ["feed", "output"])
+
+    add = command(Commands.repair, ["segments", "location_master", "output"], reads)
+    add("--date-formats", nargs="*", default=OTHER_DATE_FORMATS, help="Spark date patterns (default: %(default)s)")
+
     command(Commands.validate, ["segments", "location_master", "output"], reads)
     command(Commands.latest_versions, ["segments", "output"], reads)
 

@@ -1,5 +1,7 @@
 """Text labels of legs and airport pairs. A label is null as soon as one of its parts is."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,8 @@ def leg_id() -> Column:
 def stop_token() -> Column:
     """``carrier destination``, a leg's part of an itinerary."""
     return F.concat("opt_aln_cd", F.lit(" "), "destn_ap_cd")
+
+
+def tidy_code(column: str) -> Column:
+    """A code without the spaces around it and with its ASCII letters in upper case."""
+    return F.translate(F.trim(column), string.ascii_lowercase, string.ascii_uppercase)

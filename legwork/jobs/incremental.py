@@ -1,6 +1,7 @@
-"""The stored report, kept current from the change log."""
+"""The stored report, kept current as legs change and distances are revised."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +9,7 @@ from legwork.jobs.journal import Journal
 from legwork.jobs.report import REPORT_TABLE
 from legwork.operators.changes import has_known_type, merge_changes
 from legwork.operators.masters import Masters
+from legwork.operators.revisions import bookings_on_pairs, changed_pairs
 from legwork.operators.true_od import STANDARD, ReportOptions, true_od_report
 from legwork.scaling.joins import with_keys
 from legwork.scaling.scratch import materialize
@@ -18,7 +20,11 @@ logger = logging.getLogger(__name__)
 
 
 class IncrementalReport:
-    """The report on ``base_legs`` with all loads so far merged in. The base legs must stay as they are."""
+    """The report on ``base_legs`` with all loads so far merged in.
+
+    Rows that no load touches are never computed again. Every run must therefore name the same base legs and
+    options, and the masters that the stored rows follow.
+    """
 
     def __init__(self, folder: str, base_legs: DataFrame, masters: Masters, options: ReportOptions = STANDARD):
         spark = base_legs.sparkSession
@@ -41,3 +47,17 @@ class IncrementalReport:
         legs = materialize(merge_changes(with_keys(self._base_legs, bookings), known_changes).select(*LEGS.columns))
         self.report.upsert(true_od_report(legs, self._masters, self._options), ["PNR"], load, bookings.toDF("PNR"))
         logger.info("load %s is applied", load)
+
+    def restate(self, distance_master: DataFrame, load: str) -> None:
+        """Move on to a revised distance master, rewriting only the journeys that use a changed distance."""
+        self.initialize()
+        revised = replace(self._masters, distance_master=distance_master)
+        if not self.report.has(load):
+            legs = self._base_legs
+            if self.changes.accepted.exists():
+                legs = merge_changes(legs, self.changes.accepted.read()).select(*LEGS.columns)
+            pairs = materialize(changed_pairs(self._masters.distance_master, distance_master))
+            affected = materialize(with_keys(legs, materialize(bookings_on_pairs(legs, pairs))))
+            self.report.upsert(true_od_report(affected, revised, self._options), ["PNR"], load)
+        self._masters = revised
+        logger.info("the report follows the distances of load %s", load)

@@ -1,11 +1,10 @@
 """Checks on the master lists, weighted by the traffic that depends on them."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.geo import great_circle_km
+from legwork.functions.labels import tidy_code
 from legwork.operators.journeys import as_journeys, journey_ends, with_endpoints
 from legwork.operators.masters import Airports, Distances, ExceptionList, PublishedDistances
 from legwork.scaling.groups import Groups
@@ -134,11 +133,10 @@ def code_coverage(legs: DataFrame, airports: Airports) -> DataFrame:
         .agg(F.count("*").alias("uses"), F.count_distinct("pnrhash").alias("journeys"))
     )
     listed = join_side(airports.location_master.groupBy("ap_cd_val").count())
-    tidied = F.translate(F.trim("code"), string.ascii_lowercase, string.ascii_uppercase)
     return (
         airports.with_position(used, "code", "code")
         .join(listed.toDF("code", "master_rows"), "code", "left")
-        .withColumn("tidied", tidied)
+        .withColumn("tidied", tidy_code("code"))
         .join(listed.toDF("tidied", "tidied_rows"), "tidied", "left")
         .selectExpr(
             "code",

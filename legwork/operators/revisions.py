@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import flight_day
+from legwork.operators.journeys import journey_ends
 from legwork.operators.masters import PublishedDistances, least_distances
-from legwork.scaling.joins import join_side, without_keys
+from legwork.scaling.joins import join_side, with_keys, without_keys
 from legwork.scaling.ranking import greatest_row
 from legwork.sources.schemas import LEG_KEY, MASTER_PAIR, ROUTE
 
@@ -28,6 +29,18 @@ def apply_revisions(distance_master: DataFrame, revisions: DataFrame) -> DataFra
     return untouched.unionByName(revised_pairs(revisions), allowMissingColumns=True)
 
 
+def changed_pairs(old_master: DataFrame, new_master: DataFrame) -> DataFrame:
+    """The pairs whose published distance differs between two masters, or is known in only one of them."""
+    old, new = least_distances(old_master).toDF(*MASTER_PAIR, "old_km"), least_distances(new_master)
+    return old.join(new, MASTER_PAIR, "full").where("old_km IS DISTINCT FROM distance_in_km").select(*MASTER_PAIR)
+
+
+def bookings_on_pairs(legs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pnrhash`` of each journey that has one of the pairs as a leg or as its OD."""
+    needed = legs.select("pnrhash", *ROUTE).union(journey_ends(legs))
+    return with_keys(needed, pairs.toDF(*ROUTE)).select("pnrhash").distinct()
+
+
 def _stretch(day: str) -> Column:
     """Index of a day among equal stretches of a route's revised time; later and null days take the last."""
     return F.expr(f"floor(datediff(least({day}, last_day), first_day) / stretch_days)")

@@ -73,6 +73,15 @@ def true_od_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.report.read()
 
 
+def true_od_report_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the report, then rewrite the journeys that the distance revisions affect."""
+    data = Dataset(spark, data_dir)
+    masters = data.masters()
+    stored = IncrementalReport(scratch_folder(spark), data.read(LEGS), masters)
+    stored.restate(apply_revisions(masters.distance_master, data.read(DISTANCE_REVISIONS)), "revisions")
+    return stored.report.read()
+
+
 def true_od_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every leg, whether its journey's OD replaces it, and the figures behind that."""
     data = Dataset(spark, data_dir)

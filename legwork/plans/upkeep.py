@@ -6,6 +6,7 @@ from legwork.jobs.distances import DistanceStore, fill_distance_gaps
 from legwork.jobs.legs import FeedStore, LegStore, validate_journeys
 from legwork.operators.changes import change_history, latest_versions
 from legwork.operators.journeys import sample_journeys
+from legwork.operators.repair import repair_legs
 from legwork.plans.dataset import Dataset
 from legwork.scaling.scratch import scratch_folder
 from legwork.sources.schemas import (
@@ -27,6 +28,13 @@ def segment_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.lines()
 
 
+def segments_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the legs with padded and lower-case codes and differently written dates put into standard form."""
+    data = Dataset(spark, data_dir)
+    repaired = repair_legs(data.read(SEGMENTS), data.read(LOCATION_MASTER))
+    return write_table(repaired, f"{scratch_folder(spark)}/repaired_segments")
+
+
 def journey_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write sound and faulty journeys to separate tables, and return each booking's fault counts."""
     data = Dataset(spark, data_dir)

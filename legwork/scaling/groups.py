@@ -8,6 +8,7 @@ Most tables have no oversized group, and then the plan is the plain window plan.
 """
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from legwork.scaling import slices
-from legwork.scaling.joins import attach
+from legwork.scaling.joins import attach, with_keys, without_keys
 from legwork.scaling.limits import GROUP_ROWS, shuffle_width
 from legwork.scaling.scratch import materialize
 
@@ -24,7 +25,7 @@ logger = logging.getLogger(__name__)
 # Rows that a group at the size limit is expected to have in the sample that looks for large groups.
 SAMPLED_ROWS_AT_LIMIT = 30
 
-# Oversized groups are singled out by a list of this many key hashes. If there are more, all groups are spread.
+# Up to this many oversized groups are singled out by a filter that lists them, and any more by a join.
 MOST_LISTED_GROUPS = 1000
 
 # Oversized groups are spread over all tasks of a shuffle, unless that would leave each with fewer rows than this.
@@ -51,19 +52,33 @@ def last_value(value: Column | str) -> InOrder:
     return InOrder(F.last(value), lambda position: F.max_by(value, position))
 
 
-def _find_oversized(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The estimated rows, by key hash, of the groups that exceed the size limit; at most one too many to list.
+def _split_off_oversized(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups and, evenly spread, those of groups above the size limit, if there are any.
 
     Sizes are judged from a sample. A wrong guess in either direction only moves a whole group to the other
     plan, which gives the same result.
     """
     limit = GROUP_ROWS.of(rows.sparkSession)
     if limit < 0:
-        return {}
+        return rows, None
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / max(limit, 1))
-    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
-    found = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MOST_LISTED_GROUPS + 1)
-    return {key_hash: int(sampled / fraction) for key_hash, sampled in found}
+    sampled = rows.select(*key).sample(fraction, seed=0)
+    large = sampled.groupBy(*key).agg((F.count("*") / fraction).alias("_size")).where(F.col("_size") > limit)
+    listed = large.orderBy(F.desc("_size")).select(F.xxhash64(*key), "_size").take(MOST_LISTED_GROUPS + 1)
+    if not listed:
+        return rows, None
+
+    key_hashes, sizes = zip(*listed)
+    logger.warning("groups by %s hold up to about %d rows; the large ones are spread over tasks", key, sizes[0])
+    tasks = shuffle_width(rows.sparkSession)
+    if len(listed) <= MOST_LISTED_GROUPS:
+        is_oversized = F.xxhash64(*key).isin(*key_hashes)
+        ordinary, oversized = rows.where(~is_oversized), rows.where(is_oversized)
+        tasks = min(tasks, math.ceil(sum(sizes) / FEWEST_ROWS_PER_TASK))
+    else:
+        keys = materialize(large.select(*key))
+        ordinary, oversized = without_keys(rows, keys, key), with_keys(rows, keys)
+    return ordinary, materialize(oversized.repartition(tasks))
 
 
 @dataclass(frozen=True)
@@ -78,16 +93,8 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> "Groups":
         """Group rows. This runs one small job over the key columns to look for oversized groups."""
-        sizes = _find_oversized(rows, key)
-        if not sizes:
-            return cls(tuple(key), tuple(order), rows.repartition(*key))
-        logger.warning("groups by %s hold up to about %d rows; spreading the large ones", key, max(sizes.values()))
-        is_oversized, tasks = F.lit(True), shuffle_width(rows.sparkSession)
-        if len(sizes) <= MOST_LISTED_GROUPS:
-            is_oversized = F.xxhash64(*key).isin(list(sizes))
-            tasks = min(tasks, 1 + sum(sizes.values()) // FEWEST_ROWS_PER_TASK)
-        spread = materialize(rows.where(is_oversized).repartition(tasks))
-        return cls(tuple(key), tuple(order), rows.where(~is_oversized).repartition(*key), spread)
+        ordinary, oversized = _split_off_oversized(rows, key)
+        return cls(tuple(key), tuple(order), ordinary.repartition(*key), oversized)
 
     @property
     def rows(self) -> DataFrame:

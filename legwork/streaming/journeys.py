@@ -39,8 +39,10 @@ def report_stream(legs: DataFrame, masters: Masters, folder: str, options: Repor
     """Keep the true OD report current, replacing all rows of each journey that a batch touches."""
 
     def store(batch: DataFrame, report: VersionedTable, label: str) -> None:
-        touched = _remember(batch, f"{folder}/legs", label).select(*LEGS.columns)
-        report.upsert(true_od_report(touched, masters, options), ["PNR"], label)
+        touched = _remember(batch, f"{folder}/legs", label)
+        # Most bookings of a batch are new and replace nothing, so readers need not look for their old rows.
+        revised = touched.where("NOT is_new").selectExpr("pnrhash AS PNR")
+        report.upsert(true_od_report(touched.drop("is_new"), masters, options), ["PNR"], label, revised)
 
     return table_job(legs.select(*LEGS.columns), folder, REPORT_TABLE, REPORT_SCHEMA, store)
 

@@ -1,6 +1,7 @@
-"""Each finding of the master audits, on faults that were planted for the test."""
+"""Each finding of the audits and each repair, on faults that were planted for the test."""
 
 from legwork.operators.audits import audit_distances, audit_locations, code_coverage
+from legwork.operators.repair import repair_legs
 from legwork.sources.schemas import LEGS, MASTER_PAIR
 from tests.support import KM_PER_DEGREE, frame, masters_of, rows_of
 
@@ -55,3 +56,14 @@ def test_only_spaces_and_ascii_case_are_tidied_for_a_suggestion(spark):
         ("ÄBC", "no_position", None),
         ("äbc", "absent", None),
     ]
+
+
+def test_only_values_with_a_clear_meaning_are_repaired(either_plan):
+    locations = masters_of(either_plan, locations=[("ABC",), ("ABC",), ("DEF",), ("def",)]).location_master
+    unclear = [("b", 3, "xyz", "def", None, "31/02/2024"), ("b", 4, "", None, "", "OPEN")]
+    legs = [("b", 1, "abc", "DEF ", "ey ", "17/06/2024"), ("b", 2, "ABC", "DEF", "EY", "09NOV23"), *unclear]
+    assert rows_of(repair_legs(frame(either_plan, LEGS, legs), locations)) == [
+        ("b", 1, "ABC", "DEF", "EY", "2024-06-17", "orig_ap_cd,destn_ap_cd,opt_aln_cd,fl_dt"),
+        ("b", 2, "ABC", "DEF", "EY", "2023-11-09", "fl_dt"),
+        *((*leg, None) for leg in unclear),
+    ]

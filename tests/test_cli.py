@@ -23,11 +23,11 @@ COMMANDS = [
     (f"report {REPORT} --current-only", "PNR_OD_OUTPUT", "true_od_report_current"),
     (f"backfill {REPORT} --first-month 1582-10", "PNR_OD_OUTPUT", "true_od_report"),
     (f"update-report {REPORT} --changes --load all", "PNR_OD_OUTPUT", "true_od_report_incremental"),
+    ("repair --segments --location-master", "repaired_segments", "segments_repair"),
     ("validate --segments --location-master", "faults", "journey_validation"),
     ("latest-versions --segments", "current_segments", "segments_latest_version"),
     ("history --changes", "segment_history", "segment_change_history"),
     ("merge --segments --changes --load all", "legs", "segments_merge_changes"),
-    ("revise-distances --distance-master --revisions --load all", "distance_master", "distance_master_upsert"),
     ("query airport_positions --data-dir", "airport_positions", "airport_positions"),
     (f"stream-report {REPORT}", "PNR_OD_OUTPUT", "true_od_report"),
     (f"stream-enrichment {REPORT}", "enriched_legs", "stream_leg_enrichment"),
@@ -69,6 +69,13 @@ def test_a_completed_master_and_a_full_sample_give_the_same_report(spark, run, m
     assert_same_rows(stored(spark, tmp_path / "PNR_OD_OUTPUT"), expected)
 
 
+def test_a_revised_master_restates_the_stored_report(spark, run, messy_dir, tmp_path):
+    run("revise-distances", "--distance-master", "--revisions", "--load=all")
+    assert_same_rows(stored(spark, tmp_path / "distance_master"), defined_result("distance_master_upsert", messy_dir))
+    run("restate-report", *REPORT.split(), f"--revised-master={tmp_path}/distance_master", "--load=all")
+    assert_same_rows(stored(spark, tmp_path / "PNR_OD_OUTPUT"), defined_result("true_od_report_restated", messy_dir))
+
+
 def test_delivered_files_are_ingested_and_compacted(spark, run, tmp_path, capsys):
     feed = tmp_path / "feed"
     feed.mkdir()

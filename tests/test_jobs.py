@@ -76,6 +76,20 @@ class TestIncrementalReport:
         assert rows_of(stored.report.written_by("load"), "PNR", "journey_operating") == extended
         assert rows_of(stored.report.read(), "PNR", "journey_operating") == [*extended, ("kept", "AEY B")]
 
+    def test_a_revised_distance_reaches_changed_journeys_and_later_loads_but_no_others(self, spark, tmp_path):
+        def insert(change_id: int, *leg) -> None:
+            stored.apply(frame(spark, SEGMENT_CHANGES, [(change_id, instant("2024-01-01"), "I", *leg)]), str(change_id))
+
+        legs = frame(spark, LEGS, [("kept", 1, "A", "B"), ("extended", 1, "A", "B")])
+        stored = IncrementalReport(str(tmp_path), legs, masters_of(spark, [("A", "B", 1.0)]))
+        insert(1, "extended", 2, "B", "C")
+        stored.restate(frame(spark, DISTANCE_MASTER, [("A", "B", 1.0), ("A", "C", 9.0)]), "revision")
+        insert(2, "new", 1, "A", "C")
+
+        assert rows_of(stored.report.written_by("revision"), "PNR") == [("extended",)] * 2
+        distances = rows_of(stored.report.read(), "PNR", "true_od_distance")
+        assert distances == [("extended", 9.0), ("extended", 9.0), ("kept", 1.0), ("new", 9.0)]
+
     def test_overlapping_loads_in_any_order_survive_a_stop(self, messy, tmp_path):
         def restarted() -> IncrementalReport:
             return IncrementalReport(str(tmp_path), messy.read(LEGS), messy.masters())

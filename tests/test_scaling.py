@@ -72,10 +72,10 @@ class TestGroups:
         }
         assert_same_rows(calculated.rows, rows.withColumns(plain))
 
-    def test_with_too_many_oversized_groups_to_list_all_are_spread(self, spark):
-        rows = session_with(spark, {GROUP_ROWS.key: 1}).range(3000).selectExpr("id % 1400 AS key", "id")
+    def test_any_number_of_oversized_groups_is_split_off(self, spark):
+        rows = session_with(spark, {GROUP_ROWS.key: 1}).range(3000).selectExpr("id % 1600 AS key", "id")
         groups = Groups.of(rows, ["key"], ["id"]).with_totals(first=first_value("id"))
-        assert groups.ordinary.isEmpty()
+        assert (groups.ordinary.count(), groups.oversized.count()) == (200, 2800)
         assert_same_rows(groups.rows, rows.withColumn("first", F.col("key")))
 
     def test_a_booking_with_a_third_of_the_rows_is_spread_over_tasks(self, spark, small_dir):
