@@ -120,6 +120,7 @@ class Groups:
         """One row per group with its ``totals`` and, as ``name``, its non-null items in order."""
 
         # A window over sorted rows builds lists much faster than an aggregate that has to sort each of them.
+        # It copies the list to every row first, which the size limit of ordinary groups keeps affordable.
         def by_window(rows: DataFrame) -> DataFrame:
             listed = self._window_totals(rows, {**totals, name: F.collect_list(item)})
             first = listed.withColumn("_place", F.row_number().over(self._window())).where("_place = 1")

@@ -21,7 +21,7 @@ class Limit:
 
 
 # Largest table, in stored bytes, that is copied to every executor for a join.
-BROADCAST_BYTES = Limit("spark.legwork.broadcastBytes", 16 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.legwork.broadcastBytes", 10 * 1024 * 1024)
 
 # Largest lookup table, in rows, that is copied to every Python worker.
 BROADCAST_ROWS = Limit("spark.legwork.broadcastRows", 1_000_000)

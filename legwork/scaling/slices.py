@@ -1,6 +1,6 @@
 """Ordered calculations over groups that are too large for one task.
 
-The rows are cut into evenly sized, consecutive slices. Each slice is worked on alone, and what it needs
+The rows are cut into consecutive slices of bounded size. Each slice is worked on alone, and what it needs
 from the other slices comes from a summary with one row per slice and group.
 """
 
@@ -16,11 +16,15 @@ from legwork.scaling.scratch import materialize
 
 SLICE = "_slice"
 
+# Many small slices spread evenly when they are hashed to tasks, and their summary still fits into one.
+SLICE_ROWS = 16_384
+
 
 def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add the number of each row's slice, which never falls along ``order``, as the column :data:`SLICE`."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range boundaries are sampled anew by every query, so the slice numbers are stored before use.
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(in_order.withColumn(SLICE, F.expr(f"monotonically_increasing_id() div {SLICE_ROWS}")))
 
 
 def with_running_sum(rows: DataFrame, key: Sequence[str], step: str, name: str, value: Column | str) -> DataFrame:

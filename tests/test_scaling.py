@@ -10,7 +10,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from legwork.operators import journeys, trips, true_od
-from legwork.operators.masters import PublishedDistances
 from legwork.paths import OwnFolder
 from legwork.plans.dataset import Dataset
 from legwork.scaling.groups import Groups, first_value, last_value
@@ -18,7 +17,7 @@ from legwork.scaling.joins import fetch_if_small, fits_broadcast, with_keys, wit
 from legwork.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS, GROUP_ROWS
 from legwork.scaling.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from legwork.sources.schemas import DELIVERIES, DISTANCE_MASTER, LEGS, ROUTE
-from tests.support import assert_same_rows, executed_plan, frame, rows_per_task, session_with, shuffled_rows, table
+from tests.support import assert_same_rows, executed_plan, masters_of, rows_per_task, session_with, shuffled_rows, table
 
 SKEWED_ROWS = 120_000
 
@@ -38,6 +37,10 @@ def skewed_legs(spark):
     )
 
 
+def hub_masters(spark):
+    return masters_of(spark, [(str(code), "END", 1.0) for code in ["HUB", *range(500)]])
+
+
 class TestGroups:
     @pytest.mark.parametrize("limit", [-1, 20, 0], ids=["none-split", "largest-split", "all-split"])
     def test_same_values_as_plain_windows(self, spark, limit):
@@ -78,13 +81,16 @@ class TestGroups:
         assert (groups.ordinary.count(), groups.oversized.count()) == (200, 2800)
         assert_same_rows(groups.rows, rows.withColumn("first", F.col("key")))
 
-    def test_a_booking_with_a_third_of_the_rows_is_spread_over_tasks(self, spark, small_dir):
+    def test_a_booking_with_a_third_of_the_rows_is_spread_over_tasks(self, spark):
         session = session_with(spark, UNMERGED)
-        decided = true_od.decisions(skewed_legs(session), Dataset(session, small_dir).masters())
+        decided = true_od.decisions(skewed_legs(session), hub_masters(session))
         sizes = rows_per_task(decided)
         assert sum(sizes) == SKEWED_ROWS
         assert max(sizes) < SKEWED_ROWS / 8
 
+        unsplit = session_with(spark, {GROUP_ROWS.key: -1})
+        assert_same_rows(decided, true_od.decisions(skewed_legs(unsplit), hub_masters(unsplit)))
+
 
 class TestJoins:
     def test_only_tables_of_known_small_size_are_broadcast(self, spark, small_dir):
@@ -118,8 +124,7 @@ class TestJoins:
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",
         }
         session = session_with(spark, settings | UNMERGED)
-        master = frame(session, DISTANCE_MASTER, [(str(code), "END", 1.0) for code in ["HUB", *range(500)]])
-        measured = PublishedDistances(master).with_km(skewed_legs(session), ROUTE, "km")
+        measured = hub_masters(session).distances().published.with_km(skewed_legs(session), ROUTE, "km")
         assert max(rows_per_task(measured)) < SKEWED_ROWS / 4
 
 
