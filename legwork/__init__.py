@@ -5,6 +5,7 @@ journey's first origin and last destination are its *OD*.
 
 ``functions``  column expressions: coordinates, distances, dates and labels
 ``sources``    table layouts, checked reads, writes and restartable stored tables
+``scaling``    size-checked joins, skew-proof windows and scratch tables
 ``operators``  DataFrame-to-DataFrame steps, from journey ends to network analysis
 ``models``     learned estimates: distances, demand, cancellations and travel patterns
 ``jobs``       batch jobs that read and write tables

@@ -131,6 +131,10 @@ class Commands:
         table.compact()
         print(*table.obsolete_folders(), sep="\n")
 
+    def export(self) -> None:
+        """Write the current rows of a versioned table as a plain one, which any tool can read."""
+        self._deliver(VersionedTable(self.spark, self.args.table).read(), "exported")
+
     def query(self) -> None:
         """Run a ready-made query, and write its result or show its first rows."""
         self._deliver(catalog()[self.args.name](self.spark, self.args.data_dir), self.args.name)
@@ -271,6 +275,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.revise_distances, ["distance_master", "revisions", "output"], reads, loads)
     command(Commands.fill_distances, DISTANCE_PATHS, reads)
     command(Commands.compact, ["table"])
+    command(Commands.export, ["table", "output"], writes)
 
     add = command(Commands.query, ["data_dir"], writes)
     add("name", choices=catalog(), metavar="name", help="one of: %(choices)s")

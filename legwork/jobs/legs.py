@@ -28,7 +28,7 @@ class FeedStore:
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
     def ingest(self, lines: DataFrame) -> None:
-        """Append the lines of files that have not been loaded before.
+        """Append the lines of files that have not been loaded before. A file is known by its name alone.
 
         Each table decides by its own contents which files are new to it, so a run that stopped between
         the two is completed by any later run that offers the same files.

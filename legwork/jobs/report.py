@@ -18,6 +18,9 @@ logger = logging.getLogger(__name__)
 
 REPORT_TABLE = "PNR_OD_OUTPUT"
 
+# Lets Parquet store even the itinerary of an oversized booking once per row group, instead of once per row.
+LONG_TEXT_OPTIONS = {"parquet.dictionary.page.size": str(128 * 1024 * 1024)}
+
 # Rows counted while the report is written: without a published distance, and without any distance.
 DISTANCE_METRICS = {
     "missing_segment_distance": "segment_source != 'master'",
@@ -91,7 +94,8 @@ def run_report(
     if reject_conflicts:
         masters.require_no_conflicts()
     read = _row_counts({LEGS.name: legs, **masters.tables()})
-    judged = judge_journeys(current_legs(legs) if current_only else as_journeys(legs), masters, options, itinerary=True)
+    journeys = current_legs(legs) if current_only else as_journeys(legs)
+    judged = judge_journeys(journeys, masters, options, itinerary=True)
 
     # Both counts are taken in the stage that writes, where Spark counts a retried task only once.
     distances, written = Observation(), Observation()
@@ -100,7 +104,8 @@ def run_report(
     if collapse:
         report = collapse_report(report)
     report = report.observe(written, F.count("*").alias("output"))
-    rows = write_table(report, f"{output}/{REPORT_TABLE}", output_format)
+    write_options = None if journeys.oversized is None else LONG_TEXT_OPTIONS
+    rows = write_table(report, f"{output}/{REPORT_TABLE}", output_format, write_options)
 
     metrics = {**read, **distances.get, **written.get}
     for name, count in metrics.items():

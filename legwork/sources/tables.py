@@ -1,5 +1,7 @@
 """Batch and streaming reads of input tables, and whole-table writes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +43,11 @@ def read_table(spark: SparkSession, path: str, layout: Layout, table_format: str
     return layout.conform(table)
 
 
-def write_table(rows: DataFrame, path: str, table_format: str = "parquet") -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, table_format: str = "parquet", options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Overwrite the table at ``path`` and return its rows, read from storage."""
-    options = TEXT_FORMATS.get(table_format, {})
+    options = {**TEXT_FORMATS.get(table_format, {}), **(options or {})}
     rows.write.format(table_format).options(**options).mode("overwrite").save(path)
     reader = rows.sparkSession.read.format(table_format).options(**options)
     if table_format == "parquet" or table_format in TEXT_FORMATS:
@@ -64,9 +68,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("file_block_start") + in_block, "file_name", "value").toDF(*SEGMENT_FEED.columns)
 
 
-def read_arriving_files(
-    spark: SparkSession, path: str, layout: Layout, files_per_batch: int = 1000
-) -> DataFrame:
+def read_arriving_files(spark: SparkSession, path: str, layout: Layout, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that arrive under ``path``, at most ``files_per_batch`` at a time."""
     if StoragePath(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.

@@ -76,7 +76,7 @@ def test_a_revised_master_restates_the_stored_report(spark, run, messy_dir, tmp_
     assert_same_rows(stored(spark, tmp_path / "PNR_OD_OUTPUT"), defined_result("true_od_report_restated", messy_dir))
 
 
-def test_delivered_files_are_ingested_and_compacted(spark, run, tmp_path, capsys):
+def test_delivered_files_are_ingested_compacted_and_exported(spark, run, tmp_path, capsys):
     feed = tmp_path / "feed"
     feed.mkdir()
     for number in (1, 2):
@@ -85,7 +85,8 @@ def test_delivered_files_are_ingested_and_compacted(spark, run, tmp_path, capsys
     main(["compact", f"--table={tmp_path}/legs"])
     assert len(capsys.readouterr().out.splitlines()) == 2
     assert rows_of(stored(spark, tmp_path / "legs"), "file_name", "seg_seq_nbr") == [("1.csv", 1), ("2.csv", 2)]
-    assert rows_of(stored(spark, tmp_path / "quarantine"), "line_id", "raw_line") == [(2, "cut short")] * 2
+    run("export", f"--table={tmp_path}/quarantine")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/exported"), "line_id", "raw_line") == [(2, "cut short")] * 2
 
 
 def test_sql_reaches_the_stages_of_the_report(spark, run, messy_dir, tmp_path):
