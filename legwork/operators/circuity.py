@@ -5,9 +5,10 @@ and keeps the distance flown within ``max_circuity`` times the direct distance f
 origin that is depends on every earlier cut, so the rule is no window function.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def directional_trips(deliveries: DataFrame, distances: Distances, max_circuity:
     if published is None or positions is None:
         trips = _cut_with_joins(legs, distances, max_circuity)
     else:
-        trips = _cut_by_walking(legs, kernels.PairKm(published, positions, EARTH_RADIUS_KM), max_circuity)
+        trips = _cut_by_walking(legs, published, positions, max_circuity)
     return trips.select("pnrhash", F.col("trip_no").cast("int"), "first_seq", "n_legs", "trip_orig", "trip_dest")
 
 
@@ -58,15 +59,16 @@ def _as_trips(legs: DataFrame) -> DataFrame:
     )
 
 
-def _cut_by_walking(legs: Groups, pair_km: kernels.PairKm, max_circuity: float) -> DataFrame:
+def _cut_by_walking(legs: Groups, published: pa.Table, positions: pa.Table, max_circuity: float) -> DataFrame:
     """Stream each partition's sorted legs past a broadcast copy of the masters."""
     ship_with_tasks(kernels)
-    shared = legs.ordinary.sparkSession.sparkContext.broadcast(pair_km)
+    masters = legs.ordinary.sparkSession.sparkContext.broadcast((published, positions))
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernels.cut_trips(batches, kernels.PairKm(*masters.value, EARTH_RADIUS_KM), max_circuity)
 
     def walk(trips: DataFrame, *within: str) -> DataFrame:
-        return trips.sortWithinPartitions(*within, "first_seq").mapInArrow(
-            lambda batches: kernels.cut_trips(batches, shared.value, max_circuity), trips.schema
-        )
+        return trips.sortWithinPartitions(*within, "first_seq").mapInArrow(cut, trips.schema)
 
     trips = walk(_as_trips(legs.ordinary), "pnrhash")
     return trips if legs.oversized is None else trips.unionByName(_walk_in_slices(_as_trips(legs.oversized), walk))

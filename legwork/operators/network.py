@@ -37,12 +37,12 @@ def shortest_routings(legs: DataFrame, distances: Distances) -> DataFrame:
         paths = cheapest_paths(materialize(links), markets.select("od_orig"))
         return markets.join(paths.toDF(*OD, "shortest_km", "fewest_legs"), OD, "left")
     ship_with_tasks(kernels)
-    graph = legs.sparkSession.sparkContext.broadcast(kernels.RouteGraph(fetched))
+    shared_links = legs.sparkSession.sparkContext.broadcast(fetched)
     # The partitions are few bytes but much work, so their number is fixed instead of left to be coalesced.
-    tasks = min(shuffle_width(legs.sparkSession), graph.value.airports.count)
+    tasks = min(shuffle_width(legs.sparkSession), 1 + len(fetched["orig_ap_cd"].unique()))
     by_origin = markets.repartition(tasks, "od_orig").sortWithinPartitions("od_orig")
     return by_origin.mapInArrow(
-        lambda batches: kernels.route_markets(batches, graph.value),
+        lambda batches: kernels.route_markets(batches, kernels.RouteGraph(shared_links.value)),
         "od_orig string, od_dest string, journeys bigint, shortest_km double, fewest_legs int",
     )
 

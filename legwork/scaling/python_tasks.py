@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 
 
 def ship_with_tasks(module: ModuleType) -> None:
-    """Send a module's functions along with the tasks that use them, so executors need no installed copy."""
+    """Send a module's functions along with the tasks that use them, so executors need no installed copy.
+
+    This does not extend to broadcast values, which must therefore be plain data such as Arrow tables.
+    """
     cloudpickle.register_pickle_by_value(module)
 
 

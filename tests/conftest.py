@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -8,22 +9,23 @@ from legwork.session import build_session
 from tests.messy import messy_tables
 from tests.support import STRAINED, session_with, write_dataset
 
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "8",
+    # Lets the tests' many sessions share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "legwork-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": "8",
-            # Lets the tests' many sessions share generated code.
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+def spark(tmp_path_factory):
+    # Spark starts outside the repository, so its Python workers cannot import the library, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("legwork-tests", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -37,7 +39,7 @@ def either_plan(request, spark):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ["TEST_DATA_DIR"]).resolve()
 
 
 @pytest.fixture(scope="session")
