@@ -16,6 +16,7 @@ from legwork.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
 
+# Name of the output table, as its consumers know it.
 REPORT_TABLE = "PNR_OD_OUTPUT"
 
 # Lets Parquet store even the itinerary of an oversized booking once per row group, instead of once per row.

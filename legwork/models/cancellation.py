@@ -13,7 +13,7 @@ from legwork.functions.dates import flight_day, utc_day
 from legwork.operators.changes import latest_changes
 from legwork.operators.journeys import journey_ends
 from legwork.operators.true_od import OWN_CARRIER
-from legwork.scaling.joins import join_side
+from legwork.scaling.joins import attach, with_keys
 from legwork.scaling.scratch import materialize
 from legwork.sources.schemas import LEG_KEY
 
@@ -31,6 +31,8 @@ REGULARIZATION = 1e-4
 
 @dataclass(frozen=True)
 class CancellationModel:
+    """A fitted model, which scores the rows of :func:`booking_features`."""
+
     intercept: float
     weights: dict[str, float] = field(default_factory=dict)
 
@@ -39,22 +41,28 @@ class CancellationModel:
         return 1 / (1 + F.exp(-logit))
 
 
-def labelled_bookings(deliveries: DataFrame, changes: DataFrame, own_carrier: str = OWN_CARRIER) -> DataFrame:
-    """Each booking's features, the day it was ``booked_on``, and whether all its legs ended up deleted.
-
-    Only the label ``cancelled`` looks at the changes.
-    """
-    deletions = latest_changes(changes).where("deleted").select(*LEG_KEY, "deleted")
+def booking_features(deliveries: DataFrame, own_carrier: str = OWN_CARRIER) -> DataFrame:
+    """Each booking's features and the day it was ``booked_on``."""
     bookings = journey_ends(
-        deliveries.join(join_side(deletions), LEG_KEY, "left"),
-        cancelled=F.count("deleted") == F.count("*"),
+        deliveries,
         booked_on=utc_day(F.min("rec_ts")),
         first_flight=F.min(flight_day()),
         n_rows=F.count("*"),
         any_own=F.bool_or(F.col("opt_aln_cd").eqNullSafe(own_carrier)),
     ).withColumn("lead_days", F.datediff("first_flight", "booked_on"))
     features = [f"double({formula}) AS {name}" for name, formula in FEATURES.items()]
-    return bookings.selectExpr("pnrhash", "booked_on", "cancelled", *features)
+    return bookings.selectExpr("pnrhash", "booked_on", *features)
+
+
+def labelled_bookings(deliveries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each booking's features, and whether it was ``cancelled``: whether all its legs ended up deleted.
+
+    Only the few bookings with a deleted leg are compared with the changes leg by leg.
+    """
+    deletions = materialize(latest_changes(changes).where("deleted").select(*LEG_KEY, "deleted"))
+    legs = attach(with_keys(deliveries.select(*LEG_KEY), deletions.select("pnrhash")), deletions, LEG_KEY)
+    labels = legs.groupBy("pnrhash").agg((F.count("deleted") == F.count("*")).alias("cancelled"))
+    return booking_features(deliveries).join(labels, "pnrhash", "left").fillna({"cancelled": False})
 
 
 def fit_cancellation_model(bookings: DataFrame) -> CancellationModel:

@@ -31,7 +31,8 @@ def with_predicted_next(arrivals: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``predicted_next`` to rows with a ``hub``, ``from_airport`` and ``inbound_carrier``."""
     guesses = [f"_guess_{level}" for level in range(len(CONTEXTS))]
     for context, guess in zip(CONTEXTS, guesses):
-        arrivals = arrivals.join(join_side(_commonest(counts, context, guess)), context, "left")
+        # The answers are far fewer than the counts. Storing them shows that, so the arrivals need no shuffle.
+        arrivals = arrivals.join(join_side(materialize(_commonest(counts, context, guess))), context, "left")
     overall = _commonest(counts, [], "overall").scalar()
     return arrivals.withColumn("predicted_next", F.coalesce(*guesses, overall)).drop(*guesses)
 

@@ -72,8 +72,10 @@ def markets_without_nonstop(legs: DataFrame, distances: Distances) -> DataFrame:
             "if(near_leaves, od_dest, od_orig) AS far",
         )
     )
+    # Each market fans out into its candidates, so the markets are spread over all tasks first.
     best = (
-        oriented.join(spokes.toDF("near_leaves", "near", "via", "near_km"), ["near_leaves", "near"])
+        oriented.repartition(shuffle_width(legs.sparkSession), *OD)
+        .join(spokes.toDF("near_leaves", "near", "via", "near_km"), ["near_leaves", "near"])
         .join(spokes.toDF("far_leaves", "far", "via", "far_km"), ["far_leaves", "far", "via"])
         .groupBy(*OD)
         .agg(F.expr("min(struct(near_km + far_km AS via_km, via)) AS best"))

@@ -28,6 +28,7 @@ from legwork.operators.masters import Distances, Masters
 from legwork.scaling.groups import Groups
 from legwork.sources.schemas import LEG_KEY, ROUTE
 
+# Code of the carrier whose legs count as online, unless the options name another.
 OWN_CARRIER = "EY"
 
 # The report's columns, as its consumers know them.

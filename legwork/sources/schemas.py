@@ -10,6 +10,7 @@ ALSO_ACCEPTED = {
     "int": ("tinyint", "smallint"),
     "bigint": ("tinyint", "smallint", "int"),
     "double": ("tinyint", "smallint", "int", "bigint", "float", "decimal"),
+    "timestamp": ("timestamp_ntz",),
 }
 
 
@@ -17,6 +18,13 @@ class SchemaError(ValueError):
     """A table lacks a column or holds it in an unusable type."""
 
 
+def _converted(name: str, found: str, wanted: str) -> str:
+    if found == "timestamp_ntz":
+        # Times without a zone are in UTC, whereas a cast would read them in the session's zone.
+        return f"CAST(CAST(`{name}` AS string) || 'Z' AS timestamp)"
+    return f"CAST(`{name}` AS {wanted})"
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's name and the columns, with their SQL types, that a reader needs from it."""
@@ -49,7 +57,7 @@ class Layout:
             elif found != wanted and found not in ALSO_ACCEPTED.get(wanted, ()):
                 problems.append(f"column {column} is {found}, not {wanted}")
             else:
-                selected.append(f"CAST(`{name}` AS {wanted}) AS {column}")
+                selected.append(f"{_converted(name, found, wanted)} AS {column}")
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
         return table.selectExpr(*selected)
