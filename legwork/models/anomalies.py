@@ -34,9 +34,6 @@ TRAIT_LEVELS = {
     "surface_gap": "surface_gaps",
 }
 
-# Levels per trait. Higher ones count as the highest, which bounds the tables of chances.
-LEVELS = 64
-
 
 def describe_journeys(deliveries: DataFrame, distances: Distances, exceptions: ExceptionList) -> DataFrame:
     """One row per booking with its market and the traits that it is judged by."""
@@ -75,13 +72,13 @@ def describe_journeys(deliveries: DataFrame, distances: Distances, exceptions: E
 
 
 def _cell(trait: str) -> str:
-    """SQL for one number that stands for a trait and the journey's level in it."""
-    return f"{list(TRAIT_LEVELS).index(trait) * LEVELS} + int(least({TRAIT_LEVELS[trait]}, {LEVELS - 1}))"
+    """SQL for a trait and the journey's level in it."""
+    return f"named_struct('trait', {list(TRAIT_LEVELS).index(trait)}, 'level', bigint({TRAIT_LEVELS[trait]}))"
 
 
 def _with_tails(counts: DataFrame, within: list[str]) -> DataFrame:
     """To counts per cell, add the journeys that have ``at_least`` its level in its trait, and their ``total``."""
-    peers = Window.partitionBy(*within, F.expr(f"cell div {LEVELS}")).orderBy(F.desc("cell"))
+    peers = Window.partitionBy(*within, "cell.trait").orderBy(F.desc("cell.level"))
     everyone = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.withColumns({"at_least": F.sum("count").over(peers), "total": F.sum("count").over(everyone)})
 

@@ -20,7 +20,7 @@ from legwork.sources.schemas import LEG_KEY
 # Each feature takes few values, so that any number of bookings collapses into a small weighted table.
 FEATURES = {
     "log_lead": "ceil(4 * ln(1 + greatest(lead_days, 0))) / 4",
-    "root_lead": "ceil(sqrt(least(greatest(lead_days, 0), 400)))",
+    "root_lead": "ceil(sqrt(greatest(lead_days, 0)))",
     "log_legs": "ceil(4 * ln(n_rows)) / 4",
     "is_return": "int(od_orig <=> od_dest)",
     "uses_own_carrier": "int(any_own)",

@@ -3,68 +3,109 @@
 Most airports have too few bookings a day to show a weekly or yearly pattern of their own. The whole
 network's demand is therefore forecast first, and each airport receives its share of it. The more bookings
 an airport has, the more closely that share follows its own recent level and its own season.
+
+All history is learned from, with older years weighing less.
 """
 
 import datetime as dt
+from collections import Counter
+from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.scaling.scratch import materialize
 
 # Spans of time are whole weeks, so that every weekday has the same weight in them.
 WEEK = 7
-YEAR = 52 * WEEK
+DAYS_PER_YEAR = 365.2425
 LONGEST_FORECAST_WEEKS = 26
 
 # Days are counted from the first day of the forecast, so those of the history are negative. The recent ones
 # set the current level and the weekday pattern.
 RECENT = range(-8 * WEEK, 0)
-RECENT_YEAR_BEFORE = range(RECENT.start - YEAR, -YEAR)
-HISTORY = range(RECENT_YEAR_BEFORE.start, 0)
+
+# The history is folded into years that end on this day, so each holds the recent days and the longest forecast.
+END_OF_YEAR = 35 * WEEK
 
 # Bookings' worth of belief that nothing changes: in a season, and in an airport's share.
 SEASON_PRIOR = 100.0
 SHARE_PRIOR = 30.0
 
 
-def _year_before(day: int) -> range:
-    """The three weeks around a coming day, a year earlier."""
-    return range(day - YEAR - 10, day - YEAR + 11)
+def _around(day: int) -> range:
+    """The three weeks around a day."""
+    return range(day - 10, day + 11)
 
 
-def forecast_network(history: np.ndarray, weeks: int) -> np.ndarray:
-    """Demand on the coming days, from the network's daily totals over :data:`HISTORY`.
+def _weigh(history: DataFrame) -> DataFrame:
+    """Add each day's place in its year as ``season_day``, and its bookings in three roles.
 
-    Each weekday keeps its recent mean, scaled by how demand moved over the same days a year before.
+    ``overall`` weighs them by age. ``recent`` counts them if they are. ``seasonal`` weighs those of earlier
+    years, if the airport already flew when that year's recent days began, so that an opening is no season.
     """
-    by_week = history.reshape(-1, WEEK)
-    first_week = np.argmax(by_week.any(axis=1))
-    level = np.tile(by_week[first_week:][-len(RECENT) // WEEK :].mean(axis=0), weeks)
-    if first_week > 0:
-        return level
-    then = np.array([history[_year_before(day)] for day in range(len(level))])
-    if_unchanged = history[RECENT_YEAR_BEFORE].mean() * then.shape[1]
-    return level * (then.sum(axis=1) + SEASON_PRIOR) / (if_unchanged + SEASON_PRIOR)
+    years_back = F.floor((END_OF_YEAR - F.col("day")) / DAYS_PER_YEAR)
+    shift = WEEK * F.round(years_back * DAYS_PER_YEAR / WEEK).cast("int")
+    overall = F.col("bookings") / F.greatest(years_back, F.lit(1)) ** 2
+    flew_all_season = F.min("day").over(Window.partitionBy("orig_ap_cd")) + shift < RECENT.start + WEEK
+    return history.withColumns(
+        {
+            "season_day": F.col("day") + shift,
+            "overall": overall,
+            "recent": F.when(F.col("day") >= RECENT.start, F.col("bookings")).otherwise(0),
+            "seasonal": F.when((years_back > 0) & flew_all_season, overall).otherwise(0),
+        }
+    )
+
 
+@dataclass(frozen=True)
+class _Network:
+    """The totals of the weighed history over all airports, by season day: a year's worth of numbers."""
+
+    first_day: int
+    overall: float
+    recent: Counter
+    seasonal: Counter
+
+    @classmethod
+    def of(cls, history: DataFrame) -> "_Network":
+        totals = (F.sum(role).alias(role) for role in ("overall", "recent", "seasonal"))
+        days = history.groupBy("season_day").agg(F.min("day").alias("first_day"), *totals).collect()
+        return cls(
+            min((day.first_day for day in days), default=-1),
+            sum(day.overall for day in days),
+            Counter({day.season_day: day.recent for day in days}),
+            Counter({day.season_day: day.seasonal for day in days}),
+        )
+
+    def in_season(self, span: range) -> float:
+        return sum(self.seasonal[day] for day in span)
 
-def _airport_shares(history: np.ndarray, days: int) -> Column:
-    """Aggregate over an airport's past days: its expected share of the network on each coming day."""
+    def forecast(self, day: int) -> float:
+        """The weekday's recent mean, scaled by how demand moved over the same days in earlier years."""
+        same_weekday = range(max(RECENT.start, self.first_day // WEEK * WEEK) + day % WEEK, 0, WEEK)
+        level = sum(self.recent[past] for past in same_weekday) / len(same_weekday)
+        if_unchanged = self.in_season(RECENT) / len(RECENT) * len(_around(day))
+        return level * (self.in_season(_around(day)) + SEASON_PRIOR) / (if_unchanged + SEASON_PRIOR)
 
-    def bookings(span: range) -> str:
-        return f"sum(if(day >= {span.start} AND day < {span.stop}, bookings, 0))"
 
-    def share(span: range) -> str:
-        return f"{bookings(span)} / {max(history[span].sum(), 1)}"
+def _airport_shares(network: _Network, days: int) -> Column:
+    """Aggregate over an airport's weighed history: its expected share of the network on each coming day."""
 
-    def change_of_share(base: range, span: range, prior: float) -> str:
-        return f"({bookings(span)} + {prior}) / ({share(base)} * {history[span].sum()} + {prior})"
+    def in_season(span: range) -> Column:
+        return F.expr(f"sum(if(season_day >= {span.start} AND season_day < {span.stop}, seasonal, 0))")
 
-    present = f"{share(HISTORY)} * {change_of_share(HISTORY, RECENT, SHARE_PRIOR)}"
-    flew_a_year_ago = f"min(day) < {HISTORY.start + WEEK}"
-    seasons = (change_of_share(RECENT_YEAR_BEFORE, _year_before(day), SEASON_PRIOR) for day in range(days))
-    return F.array(*(F.expr(f"{present} * if({flew_a_year_ago}, {season}, 1)") for season in seasons))
+    def change(seen: Column, expected: Column, prior: float) -> Column:
+        return (seen + prior) / (expected + prior)
+
+    overall = F.sum("overall") / (network.overall or 1)
+    present = overall * change(F.sum("recent"), overall * network.recent.total(), SHARE_PRIOR)
+    before_season = in_season(RECENT) / (network.in_season(RECENT) or 1)
+    seasons = (
+        change(in_season(_around(day)), before_season * network.in_season(_around(day)), SEASON_PRIOR)
+        for day in range(days)
+    )
+    return F.array(*(present * season for season in seasons))
 
 
 def forecast_departures(departures: DataFrame, first_day: dt.date, weeks: int = 4) -> DataFrame:
@@ -79,16 +120,15 @@ def forecast_departures(departures: DataFrame, first_day: dt.date, weeks: int =
     offset = F.datediff("flight_date", F.lit(first_day)).alias("day")
     daily = materialize(departures.select("orig_ap_cd", offset, "bookings"))
 
-    history = np.zeros(len(HISTORY), dtype=np.int64)
-    for past_day, bookings in daily.where(day.between(HISTORY.start, -1)).groupBy(day).sum("bookings").collect():
-        history[past_day] = bookings
-    network = forecast_network(history, weeks)
+    history = _weigh(daily.where(day < 0))
+    network = _Network.of(history)
+    coming = [network.forecast(coming_day) for coming_day in range(weeks * WEEK)]
 
-    shares = daily.where(day < 0).groupBy("orig_ap_cd").agg(_airport_shares(history, len(network)).alias("shares"))
-    actuals = daily.where(day.between(0, len(network) - 1)).toDF("orig_ap_cd", "day", "actual")
+    shares = history.groupBy("orig_ap_cd").agg(_airport_shares(network, len(coming)).alias("shares"))
+    actuals = daily.where(day.between(0, len(coming) - 1)).toDF("orig_ap_cd", "day", "actual")
     last_week = daily.where(day.between(-WEEK, -1)).toDF("orig_ap_cd", "baseline_day", "baseline")
     return (
-        shares.select("*", F.posexplode(F.lit(network.tolist())).alias("day", "network"))
+        shares.select("*", F.posexplode(F.lit(coming)).alias("day", "network"))
         .withColumn("baseline_day", day % WEEK - WEEK)
         .join(actuals, ["orig_ap_cd", "day"], "left")
         .join(last_week, ["orig_ap_cd", "baseline_day"], "left")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from legwork.models.anomalies import describe_journeys, score_journeys
-from legwork.models.cancellation import backtest_cancellations
+from legwork.models.cancellation import backtest_cancellations, booking_features
 from legwork.models.demand import forecast_departures
 from legwork.models.onward import backtest_onward_destinations
 from legwork.models.patterns import FEATURES, cluster_journeys, journey_features
@@ -17,7 +17,7 @@ from legwork.operators.traffic import daily_departures
 from legwork.plans import models
 from legwork.plans.dataset import Dataset
 from legwork.sources.schemas import DELIVERIES, LEGS, SEGMENT_CHANGES
-from tests.support import assert_same_rows, frame, masters_of, rows_of, sql_rows, table, values_of
+from tests.support import assert_same_rows, frame, instant, masters_of, rows_of, sql_rows, table, values_of
 
 
 def approximately(rows: list[tuple]) -> list:
@@ -90,6 +90,20 @@ class TestDemand:
         forecast, actual = zip(*rows_of(forecast_departures(departures, first_day), "forecast", "actual"))
         assert forecast == pytest.approx(actual, rel=0.02)
 
+    def test_demand_of_any_age_moves_the_forecast(self, spark):
+        first_day = dt.date(2024, 11, 4)
+
+        def totals(*more_days: tuple) -> dict[str, float]:
+            days = {("STEADY", day): 100 for day in range(-800, 0)} | {(code, day): n for code, day, n in more_days}
+            rows = [(code, first_day + dt.timedelta(days=day), n) for (code, day), n in days.items()]
+            departures = table(spark, "orig_ap_cd string, flight_date date, bookings bigint", rows)
+            return dict(forecast_departures(departures, first_day).groupBy("orig_ap_cd").sum("forecast").collect())
+
+        assert totals() == {"STEADY": pytest.approx(2800)}
+        assert totals(("DORMANT", -2000, 500))["DORMANT"] > 0
+        peak_two_years_ago = [("STEADY", day - 728, 200) for day in range(28)]
+        assert totals(*peak_two_years_ago)["STEADY"] > 3000
+
 
 class TestOnwardDestination:
     CASES = """WITH cases AS (
@@ -146,6 +160,10 @@ class TestCancellation:
         assert min(cancelled, kept) >= 200 and area_under_curve >= 0.65
         assert 1 / 1.5 <= bookings.probability.mean() / bookings.cancelled.mean() <= 1.5
 
+    def test_long_lead_times_stay_apart(self, spark):
+        legs = [(day, 1, "A", "B", "EY", day, instant("2020-01-01")) for day in ("2021-06-01", "2024-06-01")]
+        assert rows_of(booking_features(frame(spark, DELIVERIES, legs)), "root_lead") == [(23.0,), (41.0,)]
+
     def test_changes_to_held_out_bookings_do_not_affect_their_scores(self, spark, small_dir):
         data, first_day = Dataset(spark, small_dir), dt.date(2024, 5, 1)
         legs, changes = data.read(DELIVERIES), data.read(SEGMENT_CHANGES)
@@ -203,6 +221,16 @@ class TestAnomalies:
         assert scores["detour"].detour_score > 3 and scores["listed detour"].detour_score == pytest.approx(0)
         assert (scores["gap"].main_reason, scores["backwards"].main_reason) == ("surface_gap", "date_order")
 
+    def test_the_greater_of_two_extreme_detours_ranks_first(self, spark):
+        detours = {**{f"usual {number}": 1 for number in range(20)}, "far": 250, "farther": 5000}
+        legs = [(booking, 1, "A", f"X{times}") for booking, times in detours.items()]
+        legs += [(booking, 2, f"X{times}", "B") for booking, times in detours.items()]
+        published = [(orig, dest, float(detours[booking])) for booking, _, orig, dest in legs] + [("A", "B", 2.0)]
+        masters = masters_of(spark, published)
+        described = describe_journeys(frame(spark, DELIVERIES, legs), masters.distances(), masters.exceptions())
+        ranked = rows_of(score_journeys(described), "review_rank", "pnrhash", "detour")
+        assert ranked[:2] == [(1, "farther", 5000.0), (2, "far", 250.0)]
+
     def test_every_messy_booking_is_scored_and_ranked(self, either_plan, messy_dir):
         scored = models.unusual_journey_scores(either_plan, messy_dir).toPandas()
         assert sorted(zip(scored.pnrhash)) == sorted(sql_rows("SELECT pnrhash FROM current_journeys", messy_dir))
