@@ -50,17 +50,18 @@ def true_od_quantiles(judged: DataFrame) -> DataFrame:
     ).where("n_rows > 0")
 
 
-def _short_enough(journeys: Groups, support: float) -> Groups:
-    """Leave out the oversized journeys that cannot be frequent, so that they are never spelled out.
+def _short_enough(journeys: Groups, support: float) -> tuple[Groups, int]:
+    """The journeys that could be frequent, and the number of the others, which need not be spelled out.
 
     An itinerary with ``k`` stops takes ``k`` rows for each journey that has it, which limits how many can.
     """
     if journeys.oversized is None:
-        return journeys
-    sizes = journeys.aggregate(n_rows=F.count("*"), **od_aggregates()).rows
-    n_rows, n_journeys = sizes.agg(F.sum("n_rows"), F.count("od_orig")).first()
-    counted = journeys.with_totals(n_stops=F.count(stop_token())).oversized
-    return replace(journeys, oversized=counted.where(F.col("n_stops") * support * n_journeys <= n_rows).drop("n_stops"))
+        return journeys, 0
+    sizes = journeys.aggregate(n_rows=F.count("*"), n_stops=F.count(stop_token()), **od_aggregates())
+    n_rows, n_journeys = sizes.rows.agg(F.sum("n_rows"), F.count("od_orig")).first()
+    too_long = F.col("n_stops") * support * n_journeys > n_rows
+    short = journeys.with_totals(n_stops=F.count(stop_token())).oversized.where(~too_long).drop("n_stops")
+    return replace(journeys, oversized=short), sizes.oversized.where(too_long & F.col("od_orig").isNotNull()).count()
 
 
 def frequent_itineraries(legs: DataFrame, support: float = 0.001) -> DataFrame:
@@ -70,8 +71,9 @@ def frequent_itineraries(legs: DataFrame, support: float = 0.001) -> DataFrame:
     not the itineraries, of which there can be nearly as many as journeys.
     """
     counters = int(COUNTERS_PER_ITEM / support)
+    journeys, n_too_long = _short_enough(as_journeys(legs), support)
     partial = (
-        itineraries(_short_enough(as_journeys(legs), support))
+        itineraries(journeys)
         .where("journey_operating IS NOT NULL")
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(
@@ -84,4 +86,4 @@ def frequent_itineraries(legs: DataFrame, support: float = 0.001) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("total").alias("total")
     )
     items = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {counters})) AS (itinerary, journeys)", "total")
-    return items.where(F.col("journeys") >= 0.75 * support * F.col("total")).drop("total")
+    return items.where(F.col("journeys") >= 0.75 * support * (F.col("total") + n_too_long)).drop("total")

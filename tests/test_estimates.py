@@ -13,8 +13,8 @@ from legwork.operators.true_od import true_od_report
 from legwork.plans import markets
 from legwork.plans.dataset import Dataset
 from legwork.plans.upkeep import journey_sample
-from legwork.sources.schemas import SEGMENTS
-from tests.support import assert_same_rows, rows_of, sql_rows, values_of
+from legwork.sources.schemas import LEGS, SEGMENTS
+from tests.support import assert_same_rows, frame, rows_of, sql_rows, values_of
 
 
 class TestBookingSketches:
@@ -82,6 +82,11 @@ class TestFrequentItineraries:
         )
         assert rows_of(frequent_itineraries(legs)) == [("AEY B", 40_000)]
 
+    def test_journeys_too_long_to_be_frequent_still_count_among_all(self, either_plan):
+        legs = [(f"short {number}", 1, "A", "B" if number < 4 else "C", "EY") for number in range(10)]
+        legs += [(f"long {number}", seq, "A", str(number), "EY") for number in range(2) for seq in range(30)]
+        assert rows_of(frequent_itineraries(frame(either_plan, LEGS, legs), support=0.5)) == [("AEY C", 6)]
+
 
 class TestSample:
     def test_a_tenth_of_the_bookings_of_every_size_is_drawn_whole(self, spark, either_dir):
