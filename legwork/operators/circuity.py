@@ -2,14 +2,16 @@
 
 A leg joins the open trip if it starts where the previous leg ended, does not return to the trip's origin,
 and keeps the distance flown within ``max_circuity`` times the direct distance from that origin. Which
-origin that is depends on every earlier cut, so the rule is no window function.
+origin that is depends on every earlier cut, so the rule is no window function, except in a chain of just two
+linked legs. Distances compare as in Spark throughout, where NaN is the greatest number.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.geo import EARTH_RADIUS_KM
@@ -33,23 +35,50 @@ def directional_trips(deliveries: DataFrame, distances: Distances, max_circuity:
     legs = (
         current_legs(deliveries)
         .transform(distances.with_km, ROUTE, "km")
-        .with_previous("previous", F.struct("destn_ap_cd", "km"))
-        .transform(lambda rows: rows.selectExpr(*LEG_KEY, *ROUTE, "km", linked, "previous IS NULL AS is_first"))
+        .with_previous("previous", F.struct(*ROUTE, "km"))
+        .transform(lambda rows: rows.selectExpr(*LEG_KEY, *ROUTE, "km", linked, "previous"))
     )
+    in_short_chains, legs = _split_off_short_chains(legs)
     published = fetch_if_small(distances.published.pairs.where("distance_in_km IS NOT NULL"))
     positions = fetch_if_small(distances.airports.positions)
     if published is None or positions is None:
         trips = _cut_with_joins(legs, distances, max_circuity)
     else:
         trips = _cut_by_walking(legs, published, positions, max_circuity)
-    return trips.select("pnrhash", F.col("trip_no").cast("int"), "first_seq", "n_legs", "trip_orig", "trip_dest")
+    columns = ["pnrhash", F.col("trip_no").cast("int"), "first_seq", "n_legs", "trip_orig", "trip_dest"]
+    return _cut_short_chains(in_short_chains, distances, max_circuity).select(*columns).union(trips.select(*columns))
+
+
+def _fits(max_circuity: float) -> Column:
+    """Whether a trip from ``start`` may take in this leg, with which it is ``trip_km`` long; never null."""
+    fits = (F.col("destn_ap_cd") != F.col("start")) & (F.col("trip_km") <= max_circuity * F.col("direct_km"))
+    return F.coalesce(fits, F.lit(False))
+
+
+def _split_off_short_chains(legs: Groups) -> tuple[Groups, Groups]:
+    """The ordinary journeys in which no three legs in a row are linked, and all other journeys."""
+    ordinary = replace(legs, oversized=None).with_previous("was_linked", "linked")
+    judged = ordinary.with_totals(has_long_chain=F.bool_or(F.expr("linked AND was_linked")))
+    in_long_chains = judged.rows.where("has_long_chain").select(*legs.ordinary.columns)
+    return judged.where("NOT has_long_chain"), replace(legs, ordinary=in_long_chains)
+
+
+def _cut_short_chains(legs: Groups, distances: Distances, max_circuity: float) -> DataFrame:
+    """The second leg of a chain can only join a trip that began with the first."""
+    return (
+        legs.with_columns(start=F.col("previous.orig_ap_cd"), trip_km=F.col("previous.km") + F.col("km"))
+        .transform(distances.with_km, ["start", "destn_ap_cd"], "direct_km")
+        .with_running_sum("trip_no", (~(F.col("linked") & _fits(max_circuity))).cast("int"))
+        .aggregate("trip_no", **stretch_aggregates("trip"))
+        .rows
+    )
 
 
 def _as_trips(legs: DataFrame) -> DataFrame:
     """Each leg as a trip of its own."""
     return legs.selectExpr(
         "pnrhash",
-        "bigint(is_first) AS trip_no",
+        "bigint(previous IS NULL) AS trip_no",
         "seg_seq_nbr AS first_seq",
         "1L AS n_legs",
         "orig_ap_cd AS trip_orig",
@@ -104,8 +133,7 @@ def _walk_in_slices(legs: DataFrame, walk: Callable[..., DataFrame]) -> DataFram
 def _cut_with_joins(legs: Groups, distances: Distances, max_circuity: float) -> DataFrame:
     """For masters too large to broadcast: each pass takes the first trip off every chain of linked legs."""
     seq = F.col("seg_seq_nbr")
-    fits = (F.col("destn_ap_cd") != F.col("start")) & (F.col("trip_km") <= max_circuity * F.col("direct_km"))
-    misfit = (seq > F.col("start_seq")) & ~F.coalesce(fits, F.lit(False))
+    misfit = (seq > F.col("start_seq")) & ~_fits(max_circuity)
     remaining, passes = legs.with_running_sum("chain_no", (~F.col("linked")).cast("int")).rows, []
     while True:
         judged = materialize(

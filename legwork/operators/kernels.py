@@ -1,9 +1,8 @@
-"""Task-side loops for two searches in which each step depends on the outcome of the step before.
+"""Array code for two searches in which each step depends on the outcome of the step before.
 
 This module travels with the tasks, so it must not import anything from the rest of the library.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,48 +23,71 @@ class AirportNumbers:
 
 
 class PairKm:
-    """The published distance between two numbered airports, else their great-circle distance, else NaN."""
+    """The published distance between numbered airports, else their great-circle distance."""
 
     def __init__(self, published: pa.Table, positions: pa.Table, radius_km: float):
         (origs, dests, km), (located, lats, lons) = published.columns, positions.columns
         self.airports = AirportNumbers(origs, dests, located)
         pairs = self.airports.of(origs) * self.airports.count + self.airports.of(dests)
-        self.published = dict(zip(pairs.tolist(), km.to_numpy().tolist()))
-        self.points = dict(zip(self.airports.of(located).tolist(), zip(lats.to_pylist(), lons.to_pylist())))
+        order = np.argsort(pairs)
+        # A last entry beyond every pair spares the searches a check of their bounds.
+        self.pairs, self.km = np.append(pairs[order], self.airports.count**2), np.append(km.to_numpy()[order], np.nan)
+        self.points = np.full((2, self.airports.count), np.nan)
+        self.points[:, self.airports.of(located)] = lats.to_numpy(), lons.to_numpy()
         self.radius_km = radius_km
 
-    def __call__(self, orig: int, dest: int) -> float:
-        km = self.published.get(orig * self.airports.count + dest)
-        if km is not None:
-            return km
-        if orig not in self.points or dest not in self.points:
-            return math.nan
-        lat1, lon1, lat2, lon2 = map(math.radians, self.points[orig] + self.points[dest])
-        across = math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
-        haversine = math.sin((lat2 - lat1) / 2) ** 2 + across
-        return 2 * self.radius_km * math.asin(math.sqrt(min(max(haversine, 0.0), 1.0)))
+    def __call__(self, origs: np.ndarray, dests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distances, and which of them are known. A published NaN is."""
+        wanted = origs * self.airports.count + dests
+        places = np.searchsorted(self.pairs, wanted)
+        is_published = self.pairs[places] == wanted
+        start, end = self.points[:, origs], self.points[:, dests]
+        north, east = np.sin(np.radians(end - start) / 2) ** 2
+        haversine = north + np.cos(np.radians(start[0])) * np.cos(np.radians(end[0])) * east
+        great_circle = 2 * self.radius_km * np.arcsin(np.sqrt(np.clip(haversine, 0, 1)))
+        return np.where(is_published, self.km[places], great_circle), is_published | ~np.isnan(great_circle)
+
+
+def _trips_from_every_leg(legs: pa.RecordBatch, pair_km: PairKm, max_circuity: float) -> tuple[np.ndarray, np.ndarray]:
+    """If a trip began at each leg: the leg after its last one, and its distance. All advance together."""
+    origs, dests = (pair_km.airports.of(legs[end]) for end in ("trip_orig", "trip_dest"))
+    km = legs["km"].to_numpy(zero_copy_only=False)
+    linked = np.append(legs["linked"].to_numpy(zero_copy_only=False), False)
+    ends, flown, growing = np.arange(1, len(legs) + 1), km.copy(), np.flatnonzero(linked[1:])
+    while growing.size:
+        starts, stops = origs[growing], dests[ends[growing]]
+        direct, is_known = pair_km(starts, stops)
+        with np.errstate(invalid="ignore"):
+            longer, limit = flown[growing] + km[ends[growing]], max_circuity * direct
+        # As in Spark's comparisons, NaN is the greatest number.
+        fits = is_known & (stops != starts) & ((longer <= limit) | np.isnan(limit))
+        growing = growing[fits]
+        flown[growing], ends[growing] = longer[fits], ends[growing] + 1
+        growing = growing[linked[ends[growing]]]
+    return ends, flown
+
+
+def _trip_bounds(ends: np.ndarray) -> np.ndarray:
+    """The path 0, ``ends[0]``, ``ends[ends[0]]`` and so on to the end, found in jumps that double."""
+    bounds, jumps = np.array([0]), np.append(ends, len(ends))
+    while bounds[-1] < len(ends):
+        bounds, jumps = np.append(bounds, jumps[bounds]), jumps[jumps]
+    return np.unique(bounds)
 
 
 def _merge_into_trips(legs: pa.RecordBatch, pair_km: PairKm, max_circuity: float) -> pa.RecordBatch:
-    origs, dests = (pair_km.airports.of(legs[end]).tolist() for end in ("trip_orig", "trip_dest"))
-    km, linked, trip_no = (legs[name].to_numpy(zero_copy_only=False).tolist() for name in ("km", "linked", "trip_no"))
-    firsts, flown, numbers, start = [], [], [], None
-    for leg, dest in enumerate(dests):
-        if firsts and linked[leg] and dest != start and flown[-1] + km[leg] <= max_circuity * pair_km(start, dest):
-            flown[-1] += km[leg]
-        else:
-            start = origs[leg]
-            firsts.append(leg)
-            flown.append(km[leg])
-            numbers.append(trip_no[leg] or numbers[-1] + 1)
-    bounds = np.array([*firsts, len(legs)])
+    ends, flown = _trips_from_every_leg(legs, pair_km, max_circuity)
+    bounds = _trip_bounds(ends)
+    firsts, places = legs.take(bounds[:-1]), np.arange(len(bounds) - 1)
+    given = firsts["trip_no"].to_numpy()
+    last_given = np.maximum.accumulate(np.where(given > 0, places, 0))
     merged = {
         "trip_dest": legs["trip_dest"].take(bounds[1:] - 1),
         "n_legs": np.add.reduceat(legs["n_legs"].to_numpy(), bounds[:-1]),
-        "km": np.array(flown),
-        "trip_no": np.array(numbers),
+        "km": flown[bounds[:-1]],
+        "trip_no": given[last_given] + places - last_given,
     }
-    return pa.record_batch(dict(zip(legs.column_names, legs.take(bounds[:-1]).columns)) | merged, legs.schema)
+    return pa.record_batch(dict(zip(legs.column_names, firsts.columns)) | merged, legs.schema)
 
 
 def cut_trips(batches: Iterable[pa.RecordBatch], pair_km: PairKm, max_circuity: float) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,9 @@
 """Cutting journeys into trips, on bookings that can be followed by hand."""
 
-from legwork.operators import trips
+import math
+from unittest import mock
+
+from legwork.operators import circuity, trips
 from legwork.operators.circuity import directional_trips
 from legwork.plans.trips import trips_by_circuity
 from legwork.scaling.limits import GROUP_ROWS
@@ -37,6 +40,27 @@ def test_a_stopover_ends_a_run_on_the_own_carrier(spark):
     assert rows_of(runs) == [(2, 1, "E10", "E20", "K1", None), (5, 2, "E20", "E0", None, None)]
 
 
+def test_odd_direct_distances_are_judged_alike_in_short_and_long_chains(either_plan):
+    joins = {math.nan: True, math.inf: True, 134.0: True, 133.0: False, 0.0: False, -1.0: False, None: False}
+    legs, published, expected = [], [("A", "B", 100.0)], []
+    for direct, joined in joins.items():
+        stops = ["A", "B", str(direct), "Z"]
+        published += [("B", str(direct), 100.0), ("A", str(direct), direct), (str(direct), "Z", 100.0)]
+        for n_legs in (2, 3):
+            legs += [(f"{direct} {n_legs}", seq, *stops[seq : seq + 2]) for seq in range(n_legs)]
+            expected.append((f"{direct} {n_legs}", 2 if joined else 1))
+    cut = directional_trips(frame(either_plan, DELIVERIES, legs), masters_of(either_plan, published).distances())
+    assert rows_of(cut.where("trip_no = 1"), "pnrhash", "n_legs") == sorted(expected)
+
+
+def test_only_journeys_with_three_linked_legs_are_walked_in_python(spark):
+    short = [("short", 1, "E0", "E1"), ("short", 2, "E1", "E2"), ("short", 3, "E5", "E6"), ("short", 4, "E6", "E5")]
+    with mock.patch.object(circuity, "_cut_by_walking", wraps=circuity._cut_by_walking) as walk:
+        cut = directional_trips(*inputs(spark, ROUND_TRIP + short))
+    assert rows_of(walk.call_args.args[0].rows.select("pnrhash").distinct()) == [("b",)]
+    assert rows_of(cut.where("pnrhash = 'short'"), "trip_no", "n_legs") == [(1, 2), (2, 1), (3, 1)]
+
+
 def test_a_detour_is_measured_from_the_last_cut(either_plan):
     stops = ["E0", "E30", "E28", "E10", "E5", "E6"]
     legs = [("b", seq, orig, dest) for seq, (orig, dest) in enumerate(zip(stops, stops[1:]))]
