@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from legwork.functions.lists import ordered_list
 from legwork.scaling import slices
 from legwork.scaling.joins import attach, with_keys, without_keys
 from legwork.scaling.limits import GROUP_ROWS, shuffle_width
@@ -119,19 +120,15 @@ class Groups:
     def aggregate_with_list(self, name: str, item: Column, **totals: Column | InOrder) -> DataFrame:
         """One row per group with its ``totals`` and, as ``name``, its non-null items in order."""
 
-        # A window over sorted rows builds lists much faster than an aggregate that has to sort each of them.
-        # It copies the list to every row first, which the size limit of ordinary groups keeps affordable.
-        def by_window(rows: DataFrame) -> DataFrame:
-            listed = self._window_totals(rows, {**totals, name: F.collect_list(item)})
-            first = listed.withColumn("_place", F.row_number().over(self._window())).where("_place = 1")
-            return first.select(*self.key, *totals, name)
+        def by_aggregate(rows: DataFrame) -> DataFrame:
+            return self._aggregate_totals(rows, {**totals, name: ordered_list(item, self.order)})
 
         def from_slices(rows: DataFrame) -> DataFrame:
             lists = slices.lists_in_order(rows, self.key, self.order, name, item)
             listed = attach(self._aggregate_totals(rows, totals), lists, self.key)
             return listed.withColumn(name, F.coalesce(name, F.array()))
 
-        return self._each(by_window, from_slices).rows
+        return self._each(by_aggregate, from_slices).rows
 
     def with_totals(self, **totals: Column | InOrder) -> "Groups":
         """Put aggregates of the whole group on each of its rows."""

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from legwork.operators import journeys, trips, true_od
+from legwork.operators import journeys, markets, trips, true_od
 from legwork.paths import OwnFolder
+from legwork.plans import catalog
 from legwork.plans.dataset import Dataset
 from legwork.scaling.groups import Groups, first_value, last_value
 from legwork.scaling.joins import fetch_if_small, fits_broadcast, with_keys, without_keys
@@ -148,6 +149,19 @@ class TestPlans:
         assert len(re.findall(r"Sort \[pnrhash", plan)) == 1
         assert not re.search("SortMergeJoin|NestedLoop|Cartesian|Python|remarks", plan)
 
+    @pytest.mark.parametrize("query", ["journey_itineraries", "market_top_routings", "approx_frequent_itineraries"])
+    def test_no_window_copies_a_list_to_every_leg(self, spark, small_dir, query):
+        plans = []
+
+        def planned_and_stored(rows):
+            plans.append(executed_plan(rows))
+            return materialize(rows)
+
+        with mock.patch.object(markets, "materialize", planned_and_stored):
+            plans.append(executed_plan(catalog()[query](spark, small_dir)))
+        assert "collect_list" in plans[0]
+        assert not any(re.search(r"Window \[.*collect_list", plan) for plan in plans)
+
 
 class TestScratch:
     @staticmethod
