@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from legwork.functions.dates import flight_day
 from legwork.functions.labels import leg_id, stop_token
-from legwork.operators.journeys import as_journeys
-from legwork.scaling.groups import Groups
 from legwork.scaling.joins import join_side
-from legwork.sources.schemas import LEG_VALUES, ROUTE
+from legwork.sources.schemas import LEG_KEY, LEG_VALUES, ROUTE
 
 FAULTS = ["missing_codes", "bad_dates", "unknown_airports", "conflicting_numbers"]
 
@@ -23,36 +21,28 @@ def journey_faults(legs: DataFrame, location_master: DataFrame) -> DataFrame:
     delivered with different contents; a plain repeat is no conflict.
     """
     listed = join_side(location_master.select("ap_cd_val", F.lit(True)).distinct())
-
-    def with_listing(rows: DataFrame) -> DataFrame:
-        for code in ROUTE:
-            rows = rows.join(listed.toDF(code, f"{code}_listed"), code, "left")
-        return rows
+    for code in ROUTE:
+        legs = legs.join(listed.toDF(code, f"{code}_listed"), code, "left")
 
     missing = " OR ".join(f"coalesce({code}, '') = ''" for code in [*ROUTE, "opt_aln_cd"])
     unknown = " OR ".join(f"({code} != '' AND {code}_listed IS NULL)" for code in ROUTE)
     contents = F.struct(*LEG_VALUES)
-    by_number = (
-        as_journeys(legs)
-        .transform(with_listing)
-        .aggregate(
-            "seg_seq_nbr",
-            n_rows=F.count("*"),
-            missing_codes=F.count_if(F.expr(missing)),
-            bad_dates=F.count_if(flight_day().isNull()),
-            unknown_airports=F.count_if(F.expr(unknown)),
-            conflicting_numbers=(F.min(contents) != F.max(contents)).cast("long"),
-        )
+    by_number = legs.groupBy(*LEG_KEY).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.expr(missing)).alias("missing_codes"),
+        F.count_if(flight_day().isNull()).alias("bad_dates"),
+        F.count_if(F.expr(unknown)).alias("unknown_airports"),
+        (F.min(contents) != F.max(contents)).cast("long").alias("conflicting_numbers"),
     )
-    by_journey = by_number.aggregate(**{count: F.sum(count) for count in ["n_rows", *FAULTS]})
-    return by_journey.rows.withColumn("quarantined", F.greatest(*FAULTS) > 0)
+    by_journey = by_number.groupBy("pnrhash").agg(*(F.sum(count).alias(count) for count in ["n_rows", *FAULTS]))
+    return by_journey.withColumn("quarantined", F.greatest(*FAULTS) > 0)
 
 
 def id_collisions(legs: DataFrame) -> DataFrame:
     """Report ids that several rows share. ``n_routes`` above 1 means that they are different legs."""
-    identified = legs.select(leg_id().alias("id"), *ROUTE).where("id IS NOT NULL")
-    by_route = Groups.of(identified, ["id"]).aggregate(*ROUTE, n_rows=F.count("*"))
-    return by_route.aggregate(n_rows=F.sum("n_rows"), n_routes=F.count("*")).rows.where("n_rows > 1")
+    by_route = legs.groupBy(leg_id().alias("id"), *ROUTE).count().where("id IS NOT NULL")
+    by_id = by_route.groupBy("id").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_routes"))
+    return by_id.where("n_rows > 1")
 
 
 def journey_sizes(legs: DataFrame) -> DataFrame:
