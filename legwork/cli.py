@@ -74,7 +74,7 @@ class Commands:
         stored.build(legs, masters, args.first_month, args.last_month, args.rebuild, self._options())
 
     def update_report(self) -> None:
-        """Apply a load of changes to a stored report, which the first call creates."""
+        """Apply a load of changes to a stored report, which the first call creates or takes over."""
         self._stored_report().apply(self._changes(), self.args.load)
 
     def restate_report(self) -> None:
@@ -153,7 +153,7 @@ class Commands:
     def stream_enrichment(self) -> None:
         """Append each arriving leg once, with its distance and exception flag."""
         masters = self._inputs().read_masters(self.spark)
-        self._run(enrichment_stream(self._arriving_legs(), masters, self.args.output, self.args.horizon))
+        self._run(enrichment_stream(self._arriving_legs(), masters, self.args.output))
 
     def stream_missing_distances(self) -> None:
         """Count arriving legs without a distance, over sliding weeks."""
@@ -169,8 +169,7 @@ class Commands:
 
     def stream_cancellations(self) -> None:
         """Append the legs that are deleted within a day of being written."""
-        legs, changes = self._arriving_legs(), self._arriving_changes()
-        self._run(quick_cancellation_stream(legs, changes, self.args.output, horizon=self.args.horizon))
+        self._run(quick_cancellation_stream(self._arriving_legs(), self._arriving_changes(), self.args.output))
 
     def _read(self, path: str, layout: schemas.Layout) -> DataFrame:
         return read_table(self.spark, path, layout, self.args.table_format)
@@ -229,13 +228,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="legwork", description="Origin-destination analytics for bookings.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    reads, writes, loads, streams, forgets = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    reads, writes, loads, streams = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     reads.add_argument("--table-format", default="parquet", help="format of the inputs (default: %(default)s)")
     writes.add_argument("--output-format", default="parquet", help="format of the output (default: %(default)s)")
     loads.add_argument("--load", required=True, help="name of this load; a finished load is not applied again")
     streams.add_argument("--every", help='interval such as "5 minutes"; without it, stop once caught up')
     streams.add_argument("--files-per-batch", type=int, default=1000, help="default: %(default)s")
-    forgets.add_argument("--horizon", help='forget rows after a time such as "90 days"; the default is never')
     reports = _report_options()
 
     def command(run: Callable, paths: Sequence[str], *parents: argparse.ArgumentParser) -> Callable:
@@ -286,11 +284,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("--output", metavar="PATH", help=PATHS["output"])
 
     command(Commands.stream_report, REPORT_PATHS, reads, streams, reports)
-    command(Commands.stream_enrichment, REPORT_PATHS, reads, streams, forgets)
+    command(Commands.stream_enrichment, REPORT_PATHS, reads, streams)
     command(Commands.stream_missing_distances, DISTANCE_PATHS, reads, streams)
     command(Commands.stream_od_totals, ["segments", "output"], streams)
     command(Commands.stream_latest_changes, ["changes", "output"], streams)
-    command(Commands.stream_cancellations, ["segments", "changes", "output"], streams, forgets)
+    command(Commands.stream_cancellations, ["segments", "changes", "output"], streams)
     return parser
 
 

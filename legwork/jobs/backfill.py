@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import flight_day, month_label, utc_day
+from legwork.jobs.report import storage_options
 from legwork.operators.journeys import as_journeys
 from legwork.operators.masters import Masters
 from legwork.operators.true_od import REPORT_SCHEMA, STANDARD, ReportOptions, format_report, judge_journeys
 from legwork.paths import StoragePath
 from legwork.scaling.joins import with_keys
 from legwork.scaling.scratch import materialize
+from legwork.session import default_settings
+from legwork.sources.publishing import PARTITIONED, require_layout
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +28,9 @@ COMPLETE = "_COMPLETE"
 # Picking out the journeys of a range takes a scan of its own, which pays only below this share of all legs.
 NARROW_RANGE_SHARE = 1 / 3
 
+# A task that meets more months than this sorts its remaining rows by month.
+OPEN_FILES_PER_TASK = 64
+
 
 def _flight_month(day: Column) -> Column:
     return F.coalesce(month_label(day), F.lit(UNDATED))
@@ -65,6 +71,7 @@ class MonthlyReport:
         for month in filter(None, (first_month, last_month)):
             if not re.fullmatch(rf"[0-9]{{4}}-(0[1-9]|1[0-2])|{UNDATED}", month):
                 raise ValueError(f"a month must be written as yyyy-MM, not {month!r}")
+        require_layout(self._path, PARTITIONED)
         flown = _legs_per_month(legs)
         candidates = {*flown, *self.stored_months()} if rebuild else flown.keys() - self.complete_months()
         months = sorted(month for month in candidates if (first_month or "") <= month <= (last_month or UNDATED))
@@ -77,15 +84,12 @@ class MonthlyReport:
             bookings = legs.where(_flight_month(flight_day()).isin(months)).select("pnrhash").distinct()
             journeys = journeys.transform(with_keys, materialize(bookings))
         report = format_report(judge_journeys(journeys, masters, options, itinerary=True), options)
-        (
-            report.withColumn("flight_month", _flight_month(utc_day("PNRCreateDate")))
-            .where(F.col("flight_month").isin(months))
-            # Gives each month files of an even size, instead of a small one from every task.
-            .hint("rebalance", "flight_month")
-            .write.partitionBy("flight_month")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(str(self._path), mode="overwrite")
-        )
+        by_month = report.withColumn("flight_month", _flight_month(utc_day("PNRCreateDate")))
+        writer = by_month.where(F.col("flight_month").isin(months)).write.partitionBy("flight_month")
+        writer = writer.options(partitionOverwriteMode="dynamic", **storage_options(journeys))
+        # Rows go straight to their month's file. A shuffle or a sort by month would move every row's itinerary.
+        with default_settings(self._spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}):
+            writer.parquet(str(self._path), mode="overwrite")
         for month in months:
             if month not in flown:
                 report.limit(0).write.parquet(str(self._folder(month)), mode="overwrite")

@@ -18,7 +18,7 @@ class DistanceStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.master = VersionedTable(spark, f"{folder}/distance_master")
-        self.revisions = Journal(spark, f"{folder}/revisions", "revision_id", is_usable_revision())
+        self.revisions = Journal(spark, f"{folder}/revisions", "revision_id", is_usable_revision(), MASTER_PAIR)
 
     def initialize(self, distance_master: DataFrame) -> None:
         """Write the first copy, unless it is there already."""
@@ -28,8 +28,9 @@ class DistanceStore:
     def revise(self, revisions: DataFrame, load: str) -> None:
         """Apply a load of revisions once. One that is older than a revision already applied has no effect."""
         if not self.master.has(load):
-            pairs, known_revisions = self.revisions.record(revisions, MASTER_PAIR, load)
+            pairs, known_revisions = self.revisions.record(revisions, load)
             self.master.upsert(revised_pairs(known_revisions), MASTER_PAIR, load, pairs)
+            self.master.keep_reads_cheap()
 
 
 def fill_distance_gaps(legs: DataFrame, distances: Distances, output: str) -> DataFrame:

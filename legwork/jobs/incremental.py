@@ -2,19 +2,22 @@
 
 import logging
 from dataclasses import replace
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
+from legwork.jobs.basis import Basis, profile
 from legwork.jobs.journal import Journal
-from legwork.jobs.report import REPORT_TABLE
+from legwork.jobs.report import BASIS_FILE, REPORT_TABLE, replace_journeys
 from legwork.operators.changes import has_known_type, merge_changes
 from legwork.operators.masters import Masters
 from legwork.operators.revisions import bookings_on_pairs, changed_pairs
-from legwork.operators.true_od import STANDARD, ReportOptions, true_od_report
-from legwork.scaling.joins import with_keys
-from legwork.scaling.scratch import materialize
-from legwork.sources.schemas import LEGS
-from legwork.sources.versioned import INITIAL, VersionedTable
+from legwork.operators.true_od import STANDARD, ReportOptions
+from legwork.paths import StoragePath
+from legwork.scaling.scratch import materialize, scratch_scope
+from legwork.sources.publishing import PLAIN, layout_at, replacing
+from legwork.sources.schemas import DISTANCE_MASTER, LEGS
+from legwork.sources.versioned import INITIAL, LONG_TEXT_OPTIONS, VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -22,42 +25,79 @@ logger = logging.getLogger(__name__)
 class IncrementalReport:
     """The report on ``base_legs`` with all loads so far merged in.
 
-    Rows that no load touches are never computed again. Every run must therefore name the same base legs and
-    options, and the masters that the stored rows follow.
+    The first run copies the base legs into a table that is clustered by booking, so a load reads little more than
+    its own journeys. Rows that no load touches are never computed again. A load is therefore refused unless it names
+    the masters and options that the stored rows follow.
     """
 
     def __init__(self, folder: str, base_legs: DataFrame, masters: Masters, options: ReportOptions = STANDARD):
-        spark = base_legs.sparkSession
-        self.report = VersionedTable(spark, f"{folder}/{REPORT_TABLE}")
-        self.changes = Journal(spark, f"{folder}/changes", "change_id", has_known_type())
+        self._spark = base_legs.sparkSession
+        self._folder = StoragePath(self._spark, folder)
+        self.report = VersionedTable(self._spark, f"{folder}/{REPORT_TABLE}")
+        self.legs = VersionedTable(self._spark, f"{folder}/base_legs", cluster_by="pnrhash")
+        self.changes = Journal(self._spark, f"{folder}/changes", "change_id", has_known_type(), ["pnrhash"])
         self._base_legs, self._masters, self._options = base_legs, masters, options
+        self._basis = self._basis_of(masters)
 
     def initialize(self) -> None:
-        """Write the first report, unless it is there already."""
-        if not self.report.has(INITIAL):
-            self.report.overwrite(true_od_report(self._base_legs, self._masters, self._options), INITIAL)
+        """Write the first report, unless it is there already. One that the report job left here is taken over."""
+        target = self._folder / REPORT_TABLE
+        if layout_at(target) == PLAIN:
+            self._basis.require_saved_at(target / BASIS_FILE)
+            self._basis.save(self._basis_file(INITIAL))
+            with replacing(target) as path:
+                stored = self._spark.read.parquet(str(target))
+                VersionedTable(self._spark, path).overwrite(stored, INITIAL, LONG_TEXT_OPTIONS)
+        elif not self.report.has(INITIAL):
+            self._basis.save(self._basis_file(INITIAL))
+            replace_journeys(self.report, INITIAL, self._base_legs, self._masters, self._options)
+        self.legs.overwrite(self._base_legs.select(*LEGS.columns), INITIAL)
 
     def apply(self, changes: DataFrame, load: str) -> None:
         """Recompute the journeys that a load names and replace their rows. A finished load is skipped."""
+        if self._is_due(load):
+            bookings, known_changes = self.changes.record(changes, load)
+            self._rewrite(bookings, known_changes, self._masters, self._basis, load)
+
+    def restate(self, distance_master: DataFrame, load: str) -> None:
+        """Move on to a revised distance master, rewriting only the journeys that use a changed distance."""
+        revised = replace(self._masters, distance_master=DISTANCE_MASTER.conform(distance_master))
+        basis = self._basis_of(revised)
+        if self._is_due(load):
+            legs, journal = self.legs.read(), self.changes.accepted
+            if journal.exists():
+                legs = merge_changes(legs, journal.read())
+            with scratch_scope(self._spark):
+                pairs = materialize(changed_pairs(self._masters.distance_master, distance_master))
+                bookings = materialize(bookings_on_pairs(legs, pairs))
+                self._rewrite(bookings, journal.rows_with(bookings), revised, basis, load)
+        self._masters, self._basis = revised, basis
+
+    def _is_due(self, load: str) -> bool:
         self.initialize()
         if self.report.has(load):
             logger.info("load %s has been applied before", load)
-            return
-        bookings, known_changes = self.changes.record(changes, ["pnrhash"], load)
-        legs = materialize(merge_changes(with_keys(self._base_legs, bookings), known_changes).select(*LEGS.columns))
-        self.report.upsert(true_od_report(legs, self._masters, self._options), ["PNR"], load, bookings.toDF("PNR"))
+            return False
+        # A load's basis counts once the load has finished. Compactions have none, because they change no row.
+        saved = (self._basis_file(version.label) for version in self.report.versions())
+        self._basis.require_saved_at(next(filter(StoragePath.exists, saved), self._basis_file(INITIAL)))
+        return True
+
+    def _rewrite(
+        self, bookings: DataFrame, changes: DataFrame | None, masters: Masters, basis: Basis, load: str
+    ) -> None:
+        legs = self.legs.rows_with(bookings)
+        if changes is not None:
+            legs = merge_changes(legs, changes).select(*LEGS.columns)
+        basis.save(self._basis_file(load))
+        with scratch_scope(self._spark):
+            replace_journeys(self.report, load, materialize(legs), masters, self._options, bookings)
+        self.report.keep_reads_cheap()
         logger.info("load %s is applied", load)
 
-    def restate(self, distance_master: DataFrame, load: str) -> None:
-        """Move on to a revised distance master, rewriting only the journeys that use a changed distance."""
-        self.initialize()
-        revised = replace(self._masters, distance_master=distance_master)
-        if not self.report.has(load):
-            legs = self._base_legs
-            if self.changes.accepted.exists():
-                legs = merge_changes(legs, self.changes.accepted.read()).select(*LEGS.columns)
-            pairs = materialize(changed_pairs(self._masters.distance_master, distance_master))
-            affected = materialize(with_keys(legs, materialize(bookings_on_pairs(legs, pairs))))
-            self.report.upsert(true_od_report(affected, revised, self._options), ["PNR"], load)
-        self._masters = revised
-        logger.info("the report follows the distances of load %s", load)
+    def _basis_of(self, masters: Masters) -> Basis:
+        _, checksums = profile(masters)
+        return Basis.of(checksums, self._options)
+
+    def _basis_file(self, load: str) -> StoragePath:
+        return self._folder / "basis" / f"{quote(load, safe='')}.json"

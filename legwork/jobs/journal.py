@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from legwork.scaling.joins import with_keys
 from legwork.sources.versioned import VersionedTable
 
 
@@ -13,16 +12,18 @@ class Journal:
     does not depend on how entries were divided into loads, nor on their order or repetition.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, id_column: str, is_usable: Column):
-        self.accepted = VersionedTable(spark, f"{folder}/accepted")
+    def __init__(self, spark: SparkSession, folder: str, id_column: str, is_usable: Column, key: list[str]):
+        self.accepted = VersionedTable(spark, f"{folder}/accepted", cluster_by=key[0])
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
-        self._id_column = id_column
-        self._is_usable = is_usable
+        self._id_column, self._is_usable, self._key = id_column, is_usable, key
 
-    def record(self, entries: DataFrame, key: list[str], load: str) -> tuple[DataFrame, DataFrame]:
+    def record(self, entries: DataFrame, load: str) -> tuple[DataFrame, DataFrame]:
         """Store a load. Return the keys that it names, and every entry so far on those keys."""
         self.quarantine.upsert(entries.where(~self._is_usable).distinct(), [self._id_column], load)
-        self.accepted.append(entries.where(self._is_usable), load)
+        self.quarantine.keep_few_versions()
+        if not self.accepted.has(load):
+            self.accepted.keep_few_versions()
+            self.accepted.append(entries.where(self._is_usable), load)
         # The keys come from the stored load, whose size is known and which a restart finds unchanged.
-        keys = self.accepted.written_by(load).select(*key)
-        return keys, with_keys(self.accepted.read(), keys)
+        keys = self.accepted.written_by(load).select(*self._key)
+        return keys, self.accepted.rows_with(keys)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from legwork.jobs.journal import Journal
 from legwork.operators.changes import changed_legs, has_known_type
-from legwork.operators.feed import ACCEPTED, accepted_legs, rejected_lines
+from legwork.operators.feed import ACCEPTED, accepted_legs, judge_lines, rejected_lines
 from legwork.operators.quality import journey_faults
 from legwork.paths import StoragePath
 from legwork.scaling.joins import attach, without_keys
-from legwork.scaling.scratch import materialize
+from legwork.scaling.scratch import materialize, scratch_scope
 from legwork.sources.schemas import LEG_KEY, LEGS
 from legwork.sources.tables import write_table
 from legwork.sources.versioned import INITIAL, VersionedTable
@@ -21,23 +21,44 @@ logger = logging.getLogger(__name__)
 
 
 class FeedStore:
-    """Delivered CSV files as two tables: typed ``legs`` and, with their text, the lines in ``quarantine``."""
+    """Delivered CSV files as two tables: typed ``legs`` and, with their text, the lines in ``quarantine``.
+
+    The small table ``files`` says which files each of the two has taken in.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.legs = VersionedTable(spark, f"{folder}/legs")
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
+        self.files = VersionedTable(spark, f"{folder}/files")
 
     def ingest(self, lines: DataFrame) -> None:
-        """Append the lines of files that have not been loaded before. A file is known by its name alone.
+        """Append the lines of files that have not been loaded before. A file is known by its ``file_name``.
 
-        Each table decides by its own contents which files are new to it, so a run that stopped between
-        the two is completed by any later run that offers the same files.
+        A run that stopped between the two tables is completed by any later run that offers the same files.
         """
-        for table, rows in [(self.legs, accepted_legs(lines)), (self.quarantine, rejected_lines(lines))]:
-            if table.exists():
-                loaded = materialize(table.read().select("file_name").distinct())
-                rows = without_keys(rows, loaded, ["file_name"])
-            table.append(rows, f"ingest-{uuid.uuid4().hex}")
+        tables, load = {"legs": self.legs, "quarantine": self.quarantine}, f"ingest-{uuid.uuid4().hex}"
+        for name, table in tables.items():
+            newest = next(table.versions(), None)
+            # Only after a stop or a compaction must a table itself be asked which files it holds.
+            if newest and not self.files.has(f"{name} {newest.label}"):
+                self._note(name, table.read(), newest.label)
+        with scratch_scope(lines.sparkSession):
+            judged = materialize(judge_lines(self._new_to("quarantine", lines)))
+            if self.quarantine.exists() and judged.isEmpty():
+                return
+            parts = {"legs": self._new_to("legs", accepted_legs(judged)), "quarantine": rejected_lines(judged)}
+            for name, table in tables.items():
+                table.append(parts[name], load)
+                self._note(name, judged, load)
+        self.files.keep_few_versions()
+
+    def _note(self, table: str, rows: DataFrame, load: str) -> None:
+        self.files.append(rows.select("file_name", F.lit(table).alias("stored_in")).distinct(), f"{table} {load}")
+
+    def _new_to(self, table: str, rows: DataFrame) -> DataFrame:
+        if not self.files.exists():
+            return rows
+        return without_keys(rows, self.files.read().where(F.col("stored_in") == table), ["file_name"])
 
     def lines(self) -> DataFrame:
         """Every stored line with its status, and its leg if it was accepted."""
@@ -51,19 +72,20 @@ class LegStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.legs = VersionedTable(spark, f"{folder}/legs")
-        self.changes = Journal(spark, f"{folder}/changes", "change_id", has_known_type())
+        self.changes = Journal(spark, f"{folder}/changes", "change_id", has_known_type(), LEG_KEY)
 
     def initialize(self, legs: DataFrame) -> None:
         """Write the first copy, unless it is there already."""
         self.legs.overwrite(legs.select(*LEGS.columns, F.lit(None).cast("long").alias("change_id")), INITIAL)
 
     def merge(self, changes: DataFrame, load: str) -> None:
-        """Apply a load of changes once. This writes the changed legs only and reads none of the others."""
+        """Apply a load of changes once. Only the changed legs are written, until they are worth folding in."""
         if self.legs.has(load):
             logger.info("load %s has been merged before", load)
             return
-        keys, known_changes = self.changes.record(changes, LEG_KEY, load)
+        keys, known_changes = self.changes.record(changes, load)
         self.legs.upsert(changed_legs(known_changes), LEG_KEY, load, keys)
+        self.legs.keep_reads_cheap()
 
 
 def validate_journeys(segments: DataFrame, location_master: DataFrame, output: str) -> DataFrame:

@@ -2,25 +2,35 @@
 
 import logging
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from legwork.jobs.basis import Basis, profile
 from legwork.operators.journeys import as_journeys
 from legwork.operators.masters import Masters
 from legwork.operators.trips import current_legs
-from legwork.operators.true_od import STANDARD, ReportOptions, collapse_report, format_report, judge_journeys
+from legwork.operators.true_od import (
+    STANDARD,
+    ReportOptions,
+    format_merged_report,
+    format_report,
+    judge_groups,
+    merge_equal_rows,
+)
+from legwork.paths import StoragePath
+from legwork.scaling.groups import Groups
 from legwork.sources.schemas import BACKTRACK_MASTER, DELIVERIES, DISTANCE_MASTER, LEGS, LOCATION_MASTER, Layout
 from legwork.sources.tables import read_table, write_table
+from legwork.sources.versioned import LONG_TEXT_OPTIONS, VersionedTable
 
 logger = logging.getLogger(__name__)
 
 # Name of the output table, as its consumers know it.
 REPORT_TABLE = "PNR_OD_OUTPUT"
 
-# Lets Parquet store even the itinerary of an oversized booking once per row group, instead of once per row.
-LONG_TEXT_OPTIONS = {"parquet.dictionary.page.size": str(128 * 1024 * 1024)}
+# Lies in a Parquet report and says what it follows, so that incremental loads can take it over.
+BASIS_FILE = "_basis.json"
 
 # Rows counted while the report is written: without a published distance, and without any distance.
 DISTANCE_METRICS = {
@@ -65,10 +75,23 @@ class ReportRun:
         return counts.unpivot([], list(self.metrics), "metric", "n")
 
 
-def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Count several tables in one job. It reads no column, so Parquet answers from its metadata."""
-    counts = (table.select(F.lit(name), F.count("*")) for name, table in tables.items())
-    return dict(reduce(DataFrame.union, counts).collect())
+def storage_options(journeys: Groups) -> dict[str, str]:
+    """The Parquet options for a report on these journeys."""
+    return {} if journeys.oversized is None else LONG_TEXT_OPTIONS
+
+
+def replace_journeys(
+    report: VersionedTable,
+    label: str,
+    legs: DataFrame,
+    masters: Masters,
+    options: ReportOptions,
+    bookings: DataFrame | None = None,
+) -> None:
+    """Store the report on whole journeys in the place of their old rows, or of all those of the ``bookings``."""
+    journeys = as_journeys(legs)
+    rows = format_report(judge_groups(journeys, masters, options, itinerary=True).rows, options)
+    report.upsert(rows, ["PNR"], label, None if bookings is None else bookings.toDF("PNR"), storage_options(journeys))
 
 
 def run_report(
@@ -84,7 +107,9 @@ def run_report(
 ) -> ReportRun:
     """Overwrite ``<output>/PNR_OD_OUTPUT`` with the true OD report.
 
-    An input that cannot be opened or does not fit its layout fails the run before anything is written.
+    An input that cannot be opened or does not fit its layout fails the run before anything is written, and
+    a run that fails later leaves the previous report as it was.
+
     ``collapse`` merges equal rows. ``current_only`` leaves out redelivered and superseded legs, for which the
     legs need their ``rec_ts``. ``reject_conflicts`` fails the run if a master gives two values for one key,
     where otherwise the least is taken.
@@ -94,21 +119,25 @@ def run_report(
     legs, masters = inputs.read_legs(spark, DELIVERIES if current_only else LEGS), inputs.read_masters(spark)
     if reject_conflicts:
         masters.require_no_conflicts()
-    read = _row_counts({LEGS.name: legs, **masters.tables()})
-    journeys = current_legs(legs) if current_only else as_journeys(legs)
-    judged = judge_journeys(journeys, masters, options, itinerary=True)
-
-    # Both counts are taken in the stage that writes, where Spark counts a retried task only once.
-    distances, written = Observation(), Observation()
-    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in DISTANCE_METRICS.items())
-    report = format_report(judged.observe(distances, *counts), options)
-    if collapse:
-        report = collapse_report(report)
-    report = report.observe(written, F.count("*").alias("output"))
-    write_options = None if journeys.oversized is None else LONG_TEXT_OPTIONS
-    rows = write_table(report, f"{output}/{REPORT_TABLE}", output_format, write_options)
+    read, checksums = profile(masters, **{LEGS.name: legs})
+    judged = judge_groups(current_legs(legs) if current_only else as_journeys(legs), masters, options, itinerary=True)
 
-    metrics = {**read, **distances.get, **written.get}
+    # The counts are taken in the stage that writes, where Spark counts a retried task only once.
+    observed, written = Observation(), F.count("*").alias("output")
+    counts = {name: F.expr(f"count_if({condition})").alias(name) for name, condition in DISTANCE_METRICS.items()}
+    if collapse:
+        merged = merge_equal_rows(judged, options, **counts)
+        summed = (F.sum(name).alias(name) for name in counts)
+        report = format_merged_report(merged.observe(observed, *summed, written), options)
+    else:
+        report = format_report(judged.rows.observe(observed, *counts.values(), written), options)
+    path = f"{output}/{REPORT_TABLE}"
+    rows = write_table(report, path, output_format, storage_options(judged))
+    if output_format == "parquet":
+        basis = Basis.of(checksums, options, collapse=collapse, current_only=current_only)
+        basis.save(StoragePath(spark, path) / BASIS_FILE)
+
+    metrics = read | {name: count or 0 for name, count in observed.get.items()}
     for name, count in metrics.items():
         logger.info("%s: %d rows", name, count)
     return ReportRun(rows, metrics)

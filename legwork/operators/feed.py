@@ -15,28 +15,32 @@ ACCEPTED_PATTERN = r"\A[^,]+,[0-9]{1,9}(?:,[^,]*){4}\z"
 SKIPPED_LINES = ["", "\r", HEADER, f"{HEADER}\r"]
 
 
-def accepted_legs(lines: DataFrame) -> DataFrame:
-    """The lines that fit the layout, each with its six leg columns in place of its text.
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its ``status``: if it fits the layout with its six leg columns, and if not with its text.
 
     The feed neither quotes nor pads, so fields are exactly the text between commas, and an empty field
-    is null. Only the layout is checked here; bad dates and unknown codes pass on to validation.
+    is null. Only the layout is checked here; bad dates and unknown codes pass on to validation. Null, empty
+    and header lines are no fault and are left out.
     """
-    fitting = lines.where(F.col("raw_line").rlike(ACCEPTED_PATTERN))
-    fields = F.split(F.regexp_replace("raw_line", r"\r\z", ""), ",")
+    text = F.col("raw_line")
+    status = (
+        F.when(text.rlike(ACCEPTED_PATTERN), ACCEPTED)
+        .when(F.regexp_count(text, F.lit(",")) != len(LEGS.columns) - 1, "field_count")
+        .when(text.startswith(","), "no_booking")
+        .otherwise("bad_sequence")
+    )
+    fields = F.when(F.col("status") == ACCEPTED, F.split(F.regexp_replace(text, r"\r\z", ""), ","))
     typed = [
         f"CAST(nullif(fields[{place}], '') AS {sql_type}) AS {column}"
         for place, (column, sql_type) in enumerate(LEGS.types.items())
     ]
-    return fitting.withColumn("fields", fields).selectExpr("line_id", "file_name", *typed)
+    judged = lines.where(~text.isin(SKIPPED_LINES)).withColumn("status", status).withColumn("fields", fields)
+    return judged.selectExpr("line_id", "file_name", "status", *typed, "if(fields IS NULL, raw_line, NULL) AS raw_line")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that do not fit, with their first fault as ``status``. Null, empty and header lines are no fault."""
-    text = F.col("raw_line")
-    status = (
-        F.when(F.regexp_count(text, F.lit(",")) != len(LEGS.columns) - 1, "field_count")
-        .when(text.startswith(","), "no_booking")
-        .otherwise("bad_sequence")
-    )
-    rejected = lines.where(~text.rlike(ACCEPTED_PATTERN) & ~text.isin(SKIPPED_LINES))
-    return rejected.select("line_id", "file_name", status.alias("status"), "raw_line")
+def accepted_legs(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("status") == ACCEPTED).select("line_id", "file_name", *LEGS.columns)
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("status") != ACCEPTED).select("line_id", "file_name", "status", "raw_line")

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.dates import flight_day
-from legwork.operators.journeys import journey_ends
+from legwork.operators.journeys import OD, journey_ends
 from legwork.operators.masters import PublishedDistances, least_distances
-from legwork.scaling.joins import join_side, with_keys, without_keys
+from legwork.scaling.joins import join_side, without_keys
 from legwork.scaling.ranking import greatest_row
 from legwork.sources.schemas import LEG_KEY, MASTER_PAIR, ROUTE
 
@@ -36,9 +36,11 @@ def changed_pairs(old_master: DataFrame, new_master: DataFrame) -> DataFrame:
 
 
 def bookings_on_pairs(legs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pnrhash`` of each journey that has one of the pairs as a leg or as its OD."""
-    needed = legs.select("pnrhash", *ROUTE).union(journey_ends(legs))
-    return with_keys(needed, pairs.toDF(*ROUTE)).select("pnrhash").distinct()
+    """The ``pnrhash`` of each journey that has one of the distinct pairs as a leg or as its OD, from one scan."""
+    listed = join_side(pairs.withColumn("listed", F.lit(True)))
+    flagged = legs.join(listed.toDF(*ROUTE, "leg_listed"), ROUTE, "left")
+    journeys = journey_ends(flagged, leg_listed=F.bool_or("leg_listed")).join(listed.toDF(*OD, "od_listed"), OD, "left")
+    return journeys.where("leg_listed OR od_listed").select("pnrhash")
 
 
 def _stretch(day: str) -> Column:

@@ -37,6 +37,7 @@ REPORT_SCHEMA = (
     " true_od string, online_od string, online_od_itinerary string, online_od_distance double,"
     " journey_operating string, point_of_commencement string, point_of_finish string, true_od_distance double"
 )
+ITINERARY = "journey_operating"
 
 # Distances closer than this count as equal when two versions of the report are compared.
 KM_TOLERANCE = 0.001
@@ -96,16 +97,23 @@ def _choose(measured: Groups, distances: Distances, options: ReportOptions) -> G
     )
 
 
-def judge_journeys(
+def judge_groups(
     journeys: Groups, masters: Masters, options: ReportOptions = STANDARD, itinerary: bool = False
-) -> DataFrame:
+) -> Groups:
     """Each leg of the journeys with the decision ``use_od``, its outcome and all figures behind it.
 
     ``use_od`` is null where a distance is unknown and no exception applies; the leg then stands. With
     ``itinerary`` the rows also carry their journey's ``stops``, as :func:`format_report` needs them.
     """
     distances = masters.distances(options.signed_coordinates)
-    return _choose(_measure(journeys, masters, distances, itinerary), distances, options).rows
+    return _choose(_measure(journeys, masters, distances, itinerary), distances, options)
+
+
+def judge_journeys(
+    journeys: Groups, masters: Masters, options: ReportOptions = STANDARD, itinerary: bool = False
+) -> DataFrame:
+    """The rows of :func:`judge_groups`."""
+    return judge_groups(journeys, masters, options, itinerary).rows
 
 
 def judge_legs(
@@ -130,24 +138,28 @@ def _flight_instant(strict: bool) -> Column:
     return utc_midnight(day)
 
 
+def _report_columns(options: ReportOptions) -> dict[str, Column]:
+    is_own = F.col("opt_aln_cd") == options.own_carrier
+    return {
+        "id": leg_id(),
+        "PNRCreateDate": _flight_instant(options.strict_dates),
+        "IssueAirlineCode": F.col("opt_aln_cd"),
+        "PNR": F.col("pnrhash"),
+        "SegSequenceNumber": F.col("seg_seq_nbr"),
+        "true_od": F.col("true_od"),
+        "online_od": F.when(is_own, F.col("true_od")),
+        "online_od_itinerary": pair_label(*OD),
+        "online_od_distance": F.when(is_own, F.col("od_distance")),
+        ITINERARY: itinerary_text("stops", options.origin_separator),
+        "point_of_commencement": F.col("point_of_commencement"),
+        "point_of_finish": F.col("point_of_finish"),
+        "true_od_distance": F.col("true_od_distance"),
+    }
+
+
 def format_report(judged: DataFrame, options: ReportOptions = STANDARD) -> DataFrame:
     """The report's thirteen columns, from legs that were judged with their itinerary."""
-    is_own = F.col("opt_aln_cd") == options.own_carrier
-    return judged.select(
-        leg_id().alias("id"),
-        _flight_instant(options.strict_dates).alias("PNRCreateDate"),
-        F.col("opt_aln_cd").alias("IssueAirlineCode"),
-        F.col("pnrhash").alias("PNR"),
-        F.col("seg_seq_nbr").alias("SegSequenceNumber"),
-        "true_od",
-        F.when(is_own, F.col("true_od")).alias("online_od"),
-        pair_label(*OD).alias("online_od_itinerary"),
-        F.when(is_own, F.col("od_distance")).alias("online_od_distance"),
-        itinerary_text("stops", options.origin_separator).alias("journey_operating"),
-        "point_of_commencement",
-        "point_of_finish",
-        "true_od_distance",
-    )
+    return judged.select(*(column.alias(name) for name, column in _report_columns(options).items()))
 
 
 def true_od_report(legs: DataFrame, masters: Masters, options: ReportOptions = STANDARD) -> DataFrame:
@@ -155,10 +167,27 @@ def true_od_report(legs: DataFrame, masters: Masters, options: ReportOptions = S
     return format_report(judge_legs(legs, masters, options, itinerary=True), options)
 
 
-def collapse_report(report: DataFrame) -> DataFrame:
-    """Merge equal report rows into one, whose ``journey_operating`` repeats the string once per row."""
-    repeated = F.array_join(F.array_repeat("journey_operating", F.col("count").cast("int")), " ")
-    return report.groupBy(*report.columns).count().withColumn("journey_operating", repeated).drop("count")
+def merge_equal_rows(judged: Groups, options: ReportOptions = STANDARD, **totals: Column) -> DataFrame:
+    """One row for all legs that give the same report row, with the number of ``copies`` and any further ``totals``.
+
+    The rows of a journey share its itinerary, so an oversized journey is merged before it gets that text.
+    """
+    compared = [column.alias(name) for name, column in _report_columns(options).items() if name != ITINERARY]
+    values = [total.alias(name) for name, total in {"copies": F.count("*"), **totals}.items()]
+    return judged.transform(lambda rows: rows.groupBy("pnrhash", "od_orig", "stops", *compared).agg(*values)).rows
+
+
+def format_merged_report(merged: DataFrame, options: ReportOptions = STANDARD) -> DataFrame:
+    """The report's columns from :func:`merge_equal_rows`, with the itinerary repeated once per copy."""
+    columns = _report_columns(options)
+    repeated = F.array_join(F.array_repeat(columns[ITINERARY], F.col("copies").cast("int")), " ")
+    return merged.withColumn(ITINERARY, repeated).select(*columns)
+
+
+def collapsed_report(legs: DataFrame, masters: Masters, options: ReportOptions = STANDARD) -> DataFrame:
+    """The report with equal rows merged into one, whose ``journey_operating`` repeats the string once per row."""
+    judged = judge_groups(as_journeys(legs), masters, options, itinerary=True)
+    return format_merged_report(merge_equal_rows(judged, options), options)
 
 
 def _judge_twice(

@@ -1,6 +1,7 @@
 """Paths on whichever file system Spark is set up for: local, HDFS or an object store."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -9,14 +10,23 @@ class StoragePath:
     """The few file operations that jobs need beside Spark's readers and writers."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
+        self.spark = spark
         self._location = location
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, child: str) -> "StoragePath":
-        return StoragePath(self._spark, f"{self._location.rstrip('/')}/{child}")
+        return StoragePath(self.spark, f"{self._location.rstrip('/')}/{child}")
+
+    @property
+    def name(self) -> str:
+        return self._resolve()[1].getName()
+
+    @property
+    def parent(self) -> "StoragePath":
+        file_system, path = self._resolve()
+        return StoragePath(self.spark, file_system.makeQualified(path).getParent().toString())
 
     def exists(self) -> bool:
         file_system, path = self._resolve()
@@ -40,9 +50,31 @@ class StoragePath:
         file_system, path = self._resolve()
         file_system.createNewFile(path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def read_text(self) -> str:
+        file_system, path = self._resolve()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        file_system, path = self._resolve()
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(text.encode())
+
+    def move_to(self, target: "StoragePath") -> None:
+        """Rename to a path that is still free."""
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise OSError(f"cannot move {self} to {target}")
+
     def _resolve(self):
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._location)
-        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
 class OwnFolder(StoragePath):

@@ -84,12 +84,16 @@ def _split_off_oversized(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows grouped by ``key`` and ordered within each group by ``order``, ascending with nulls first."""
+    """Rows grouped by ``key`` and ordered within each group by ``order``, ascending with nulls first.
+
+    ``long_texts`` has a row for each oversized group, with values that are too large to travel on all its rows.
+    """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     ordinary: DataFrame
     oversized: DataFrame | None = None
+    long_texts: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> "Groups":
@@ -100,7 +104,10 @@ class Groups:
     @property
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
+        oversized = self.oversized
+        if self.long_texts is not None:
+            oversized = attach(oversized.drop(*self.long_texts.drop(*self.key).columns), self.long_texts, self.key)
+        return self.ordinary if oversized is None else self.ordinary.unionByName(oversized)
 
     def transform(self, step: Callable[..., DataFrame], *args) -> "Groups":
         """Apply a step that treats each group on its own: a projection, filter, lookup or finer grouping."""
@@ -138,16 +145,19 @@ class Groups:
         )
 
     def with_joined_text(self, name: str, item: Column, separator: str) -> "Groups":
-        """Put the group's non-null items, joined in order, on each of its rows; null if it has none."""
-
-        def by_window(rows: DataFrame) -> DataFrame:
-            return self._window_totals(rows, {name: F.listagg(item, separator)})
-
-        def from_slices(rows: DataFrame) -> DataFrame:
-            lists = slices.lists_in_order(rows, self.key, self.order, name, item)
-            return attach(rows, materialize(lists.withColumn(name, F.array_join(name, separator))), self.key)
-
-        return self._each(by_window, from_slices)
+        """Put the group's non-null items, joined in order, on each of its rows; null if it has none.
+
+        An oversized group gets its text only in :attr:`rows`, after all shuffles. Steps before that must pass
+        the column on, but cannot read it.
+        """
+        joined = self._each(
+            lambda rows: self._window_totals(rows, {name: F.listagg(item, separator)}),
+            lambda rows: rows.withColumn(name, F.lit(None).cast("string")),
+        )
+        if self.oversized is None:
+            return joined
+        lists = slices.lists_in_order(self.oversized, self.key, self.order, name, item)
+        return replace(joined, long_texts=materialize(lists.withColumn(name, F.array_join(name, separator))))
 
     def with_running_sum(self, name: str, value: Column | str) -> "Groups":
         """Sum the known values up to each row's place in the first order column; tied rows share one sum."""

@@ -30,20 +30,6 @@ def join_side(table: DataFrame, no_larger_than: DataFrame | None = None) -> Data
     return F.broadcast(table) if small else table.hint("rebalance")
 
 
-def _screen(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """The rows that may have one of the keys (``left_semi``), or those that certainly have none (``left_anti``).
-
-    Each key sets three bits in one 64-bit word of a Bloom filter. The filter has as many words as the
-    broadcast limit allows, however many keys there are, so the rows are screened without a shuffle.
-    """
-    words = max(BROADCAST_BYTES.of(rows.sparkSession) // 8, 1)
-    key_hash = f"xxhash64({', '.join(on)})"
-    word = f"pmod({key_hash} >> 18, {words})"
-    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {start}) & 63))" for start in (0, 6, 12))
-    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)
-
-
 def _join_on_equal_or_null(rows: DataFrame, right: DataFrame, on: Sequence[str], how: str, *also: str) -> DataFrame:
     keys = {column: f"_key_{column}" for column in on}
     condition = " AND ".join([*(f"{column} <=> {key}" for column, key in keys.items()), *also])
@@ -51,25 +37,13 @@ def _join_on_equal_or_null(rows: DataFrame, right: DataFrame, on: Sequence[str],
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all of its columns. Null matches null.
-
-    If there are too many keys to broadcast, only the rows that are likely to match are shuffled.
-    """
-    if not fits_broadcast(keys):
-        rows = _screen(rows, keys, keys.columns, "left_semi")
+    """The rows that agree with some row of ``keys`` in all of its columns. Null matches null."""
     return _join_on_equal_or_null(rows, keys.distinct(), keys.columns, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], *also: str) -> DataFrame:
-    """The rows for which no row of ``keys`` has the same values ``on`` and meets the SQL conditions ``also``.
-
-    Null matches null. If there are too many keys to broadcast, the rows are scanned twice, so that those
-    which certainly stay need not be shuffled.
-    """
-    if fits_broadcast(keys):
-        return _join_on_equal_or_null(rows, keys, on, "left_anti", *also)
-    doubtful = _join_on_equal_or_null(_screen(rows, keys, on, "left_semi"), keys, on, "left_anti", *also)
-    return _screen(rows, keys, on, "left_anti").union(doubtful)
+    """The rows for which no row of ``keys`` has the same values ``on``, null or not, and meets the SQL ``also``."""
+    return _join_on_equal_or_null(rows, keys, on, "left_anti", *also)
 
 
 def attach(rows: DataFrame, values: DataFrame, on: Sequence[str]) -> DataFrame:

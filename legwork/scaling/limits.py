@@ -30,8 +30,8 @@ BROADCAST_ROWS = Limit("spark.legwork.broadcastRows", 1_000_000)
 # repeats a journey's whole itinerary on each of its rows. -1 saves the scan that looks for such groups.
 GROUP_ROWS = Limit("spark.legwork.groupRows", 10_000)
 
-# Changes that a stream adds to a stored table before they are folded into one snapshot.
-CHANGES_PER_SNAPSHOT = Limit("spark.legwork.changesPerSnapshot", 200)
+# Changes that a stored table may consist of before the newest are folded into one.
+CHANGES_PER_SNAPSHOT = Limit("spark.legwork.changesPerSnapshot", 30)
 
 
 def shuffle_width(spark: SparkSession) -> int:

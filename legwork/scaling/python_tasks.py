@@ -1,11 +1,8 @@
 """Support for the few steps that run Python inside tasks."""
 
-from collections.abc import Iterable, Iterator
 from types import ModuleType
 
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
 
 
 def ship_with_tasks(module: ModuleType) -> None:
@@ -14,18 +11,3 @@ def ship_with_tasks(module: ModuleType) -> None:
     This does not extend to broadcast values, which must therefore be plain data such as Arrow tables.
     """
     cloudpickle.register_pickle_by_value(module)
-
-
-def drop_nearby_repeats(rows: DataFrame) -> DataFrame:
-    """Keep one of the equal rows within each Arrow batch, without a shuffle.
-
-    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. With this step in front of
-    it, a row that was delivered a billion times reaches that task once per Arrow batch.
-    """
-
-    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)

@@ -31,6 +31,7 @@ class Layout:
 
     name: str
     types: dict[str, str]
+    never_null: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -78,6 +79,7 @@ LEGS = Layout(
         "opt_aln_cd": "string",
         "fl_dt": "string",
     },
+    never_null=tuple(LEG_KEY),
 )
 DELIVERIES = LEGS.plus(rec_ts="timestamp")
 SEGMENTS = DELIVERIES.plus(remarks="string")
@@ -102,5 +104,6 @@ BACKTRACK_MASTER = Layout("backtrack_master", {"orig": "string", "dest": "string
 SEGMENT_CHANGES = Layout(
     "segment_changes",
     {"change_id": "bigint", "change_ts": "timestamp", "change_type": "string", **LEGS.types},
+    never_null=("change_id", "change_ts", *LEG_KEY),
 )
 SEGMENT_FEED = Layout("segment_feed", {"line_id": "bigint", "file_name": "string", "raw_line": "string"})

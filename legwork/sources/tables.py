@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legwork.paths import StoragePath
+from legwork.sources.publishing import PLAIN, replacing, require_layout
 from legwork.sources.schemas import SEGMENT_FEED, Layout
 from legwork.sources.versioned import VersionedTable
 
@@ -24,6 +25,9 @@ TEXT_FORMATS = {
     "json": {"mode": "FAILFAST", "ignoreNullFields": "false"},
 }
 
+# Formats whose tables are plain folders of files. Others, such as Delta, replace a table atomically themselves.
+FILE_FORMATS = ("parquet", "orc", "avro", *TEXT_FORMATS)
+
 
 def read_table(spark: SparkSession, path: str, layout: Layout, table_format: str = "parquet") -> DataFrame:
     """Read a table and check it against its layout.
@@ -46,9 +50,15 @@ def read_table(spark: SparkSession, path: str, layout: Layout, table_format: str
 def write_table(
     rows: DataFrame, path: str, table_format: str = "parquet", options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Overwrite the table at ``path`` and return its rows, read from storage."""
+    """Replace the table at ``path`` and return its rows, read from storage. If this fails, the old table stays."""
     options = {**TEXT_FORMATS.get(table_format, {}), **(options or {})}
-    rows.write.format(table_format).options(**options).mode("overwrite").save(path)
+    writer, target = rows.write.format(table_format).options(**options), StoragePath(rows.sparkSession, path)
+    if table_format in FILE_FORMATS:
+        require_layout(target, PLAIN)
+        with replacing(target) as beside:
+            writer.save(beside)
+    else:
+        writer.save(path, mode="overwrite")
     reader = rows.sparkSession.read.format(table_format).options(**options)
     if table_format == "parquet" or table_format in TEXT_FORMATS:
         reader = reader.schema(rows.schema)
@@ -58,20 +68,31 @@ def write_table(
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of delivered text files, with the ``file_name`` and a ``line_id`` that rises within each file.
 
-    A large file is read in blocks, and each block is numbered on its own, starting from its byte offset.
-    In a file of one block the id is therefore the line number.
+    The name is the file's whole path, because dated folders often hold files of one name. A large file is read
+    in blocks, and each block is numbered on its own, starting from its byte offset. In a file of one block the
+    id is therefore the line number.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_name", "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("place")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path", "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("place")
     )
-    in_block = F.row_number().over(Window.partitionBy("file_name", "file_block_start").orderBy("place"))
-    return lines.select(F.col("file_block_start") + in_block, "file_name", "value").toDF(*SEGMENT_FEED.columns)
+    in_block = F.row_number().over(Window.partitionBy("file_path", "file_block_start").orderBy("place"))
+    return lines.select(F.col("file_block_start") + in_block, "file_path", "value").toDF(*SEGMENT_FEED.columns)
 
 
 def read_arriving_files(spark: SparkSession, path: str, layout: Layout, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that arrive under ``path``, at most ``files_per_batch`` at a time."""
+    """Stream the Parquet files that arrive under ``path``, at most ``files_per_batch`` at a time.
+
+    A declared schema reads a missing column as null. The stream therefore stops, before it stores anything of
+    the batch, at a file with a null in one of the layout's ``never_null`` columns.
+    """
     if StoragePath(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(layout.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    rows = spark.readStream.schema(layout.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+    def checked(column: str) -> Column:
+        failure = F.concat(F.lit(f"{layout.name}: column {column} is missing or null in "), "_metadata.file_path")
+        return F.coalesce(column, F.raise_error(failure))
+
+    return rows.withColumns({column: checked(column) for column in layout.never_null})

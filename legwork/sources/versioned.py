@@ -12,29 +12,46 @@ size, and no file is ever altered or removed. A table has one writer at a time.
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.paths import StoragePath
-from legwork.scaling.joins import without_keys
+from legwork.scaling.joins import fits_broadcast, with_keys, without_keys
+from legwork.scaling.limits import CHANGES_PER_SNAPSHOT
+from legwork.sources.publishing import VERSIONED, require_layout
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 
 # The label under which jobs store the first copy of a table.
 INITIAL = "(initial)"
 
-_VERSION = "_version"
+# Lets Parquet store even the itinerary of an oversized booking once per row group, instead of once per row.
+LONG_TEXT_OPTIONS = {"parquet.dictionary.page.size": str(128 * 1024 * 1024)}
+
+# A clustered table is dealt to files in 2 ** BUCKET_BITS ranges of a hash, and sorted by it. Its pages are
+# small, because a lookup reads one for each key.
+BUCKET_BITS = 16
+CLUSTERED_OPTIONS = {"parquet.page.row.count.limit": "1000"}
+
+# Up to this many keys are pushed into the scan. Parquet skips pages by single values only for short lists.
+MOST_PUSHED_KEYS, KEYS_PER_LIST = 1000, 10
+
+_VERSION, _HASH = "_version", "_key_hash"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished change. Its ``label`` names the load or batch that made it."""
+    """One finished change. Its ``label`` names the load or batch that made it.
+
+    It stands for the changes from ``since`` up to its own number: more than itself if it folded them into one.
+    """
 
     number: int
+    since: int
     kind: str
     attempt: str
     label: str
@@ -42,11 +59,13 @@ class Version:
     @classmethod
     def parse(cls, name: str) -> "Version":
         number, kind, attempt, label = name.split(".", 3)
-        return cls(int(number), kind, attempt, unquote(label))
+        kind, _, since = kind.partition("-")
+        return cls(int(number), 0 if kind == SNAPSHOT else int(since or number), kind, attempt, unquote(label))
 
     @property
     def folder(self) -> str:
-        return f"{self.number:09d}.{self.kind}.{self.attempt}"
+        since = f"-{self.since}" if 0 < self.since < self.number else ""
+        return f"{self.number:09d}.{self.kind}{since}.{self.attempt}"
 
     @property
     def name(self) -> str:
@@ -54,12 +73,16 @@ class Version:
 
 
 class VersionedTable:
-    """Each change takes a label, and is skipped if one with that label has finished before."""
+    """Each change takes a label, and is skipped if one with that label has finished before.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``cluster_by``, rows are stored so that :meth:`rows_with` finds values of that column without a full scan.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, cluster_by: str | None = None):
         self._spark = spark
         self._path = StoragePath(spark, path)
         self._markers = self._path / "_versions"
+        self._cluster_by = cluster_by
 
     def versions(self) -> Iterator[Version]:
         """The finished changes, newest first."""
@@ -71,41 +94,69 @@ class VersionedTable:
     def has(self, label: str) -> bool:
         return self._find(label) is not None
 
-    def overwrite(self, rows: DataFrame, label: str) -> None:
+    def overwrite(self, rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(SNAPSHOT, label, rows)
+        self._commit(label, rows, since=0, options=options)
 
     def append(self, rows: DataFrame, label: str) -> None:
-        self._commit(APPEND, label, rows)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], label: str, keys: DataFrame | None = None) -> None:
+        self._commit(label, rows)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        label: str,
+        keys: DataFrame | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         """Put ``rows`` in the place of all stored rows with the same ``key`` values.
 
         To delete as well, name every affected key in ``keys``; those without new rows disappear.
         """
-        self._commit(UPSERT, label, rows, key, keys)
+        self._commit(label, rows, key, keys, options=options)
 
     def read(self) -> DataFrame:
         """The table as of its last finished change. Later changes leave the DataFrame as it is."""
         live = self._live()
         if not live:
             raise FileNotFoundError(f"no table has been written at {self._path}")
-        return self._assemble(live)
+        return self._assemble(live).drop(_HASH)
 
-    def before(self, label: str) -> DataFrame | None:
-        """The table as it stood before the finished change with this label; None if that was the first."""
-        live = self._live(before=self._find(label).number)
-        return self._assemble(live) if live else None
+    def rows_with(self, keys: DataFrame, before: str | None = None) -> DataFrame | None:
+        """The rows that agree with some row of ``keys``; None if there is no table yet.
+
+        ``before`` names a finished change, to look at the table as it stood until then.
+        """
+        live = self._live(self._find(before).number if before else math.inf)
+        return with_keys(self._assemble(live, self._may_hold(keys)).drop(_HASH), keys) if live else None
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that the finished change with this label wrote."""
-        return self._load([self._find(label)], "rows").drop(_VERSION)
+        return self._load([self._find(label)], "rows").drop(_VERSION, _HASH)
+
+    def compact(self) -> None:
+        """Fold the last snapshot and the changes after it into one."""
+        self._fold(self._live())
+
+    def keep_few_versions(self) -> None:
+        """Once there are too many changes, fold the newest into one, as far back as they are of like size.
 
-    def compact(self, above: int = 1) -> None:
-        """Fold the last snapshot and the changes after it into one, if together they are more than ``above``."""
+        A large version is rewritten only when those after it have grown to half its size. A row is therefore
+        rewritten a logarithmic number of times, however long a stream runs.
+        """
         live = self._live()
-        if len(live) > above:
-            self.overwrite(self._assemble(live), f"(compaction {live[0].number})")
+        if len(live) > CHANGES_PER_SNAPSHOT.of(self._spark):
+            sizes = [(self._path / version.folder).size() for version in live]
+            alike = [count for count in range(2, len(live) + 1) if sizes[count - 1] <= 2 * sum(sizes[: count - 1])]
+            self._fold(live[: max(alike, default=0)])
+
+    def keep_reads_cheap(self) -> None:
+        """Compact once the replaced keys outgrow a broadcast, because every read would then shuffle the table."""
+        keys = self._replaced_keys(self._live())
+        if keys is None or fits_broadcast(keys):
+            self.keep_few_versions()
+        else:
+            self.compact()
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current table does not use: superseded versions and attempts that were stopped."""
@@ -125,36 +176,73 @@ class VersionedTable:
         for version in self.versions():
             if version.number < before:
                 live.append(version)
+                before = version.since
                 if version.kind == SNAPSHOT:
                     break
         return live
 
-    def _assemble(self, live: Sequence[Version]) -> DataFrame:
-        rows = self._load(live, "rows")
-        upserts = [version for version in live if version.kind == UPSERT]
-        if upserts:
-            keys = self._load(upserts, "keys")
+    def _may_hold(self, keys: DataFrame) -> Column | None:
+        """A filter by which Parquet skips the files and pages without any of the keys, if these are few enough."""
+        if self._cluster_by is None:
+            return None
+        hashes = [str(row[0]) for row in keys.select(F.hash(self._cluster_by)).distinct().take(MOST_PUSHED_KEYS + 1)]
+        lists = (", ".join(hashes[start : start + KEYS_PER_LIST]) for start in range(0, len(hashes), KEYS_PER_LIST))
+        # Rows that were stored without clustering have no hash.
+        wanted = [f"{_HASH} IS NULL", *(f"{_HASH} IN ({values})" for values in lists)]
+        return F.expr(" OR ".join(wanted)) if len(hashes) <= MOST_PUSHED_KEYS else None
+
+    def _assemble(self, live: Sequence[Version], may_hold: Column | None = None) -> DataFrame:
+        rows, keys = self._load(live, "rows"), self._replaced_keys(live)
+        if may_hold is not None and _HASH in rows.columns:
+            rows = rows.where(may_hold)
+        if keys is not None:
             key = [column for column in keys.columns if column != _VERSION]
             newest = keys.groupBy(*key).agg(F.max(_VERSION).alias("_newest"))
             rows = without_keys(rows, newest, key, f"{_VERSION} < _newest")
         return rows.drop(_VERSION)
 
+    def _replaced_keys(self, versions: Sequence[Version]) -> DataFrame | None:
+        upserts = [version for version in versions if version.kind == UPSERT]
+        return self._load(upserts, "keys") if upserts else None
+
     def _load(self, versions: Sequence[Version], part: str) -> DataFrame:
         return self._spark.read.parquet(*(str(self._path / version.folder / part) for version in versions))
 
+    def _fold(self, newest: Sequence[Version]) -> None:
+        if len(newest) > 1:
+            label, keys = f"(compaction {newest[0].number})", self._replaced_keys(newest)
+            key = () if keys is None else keys.drop(_VERSION).columns
+            self._commit(label, self._assemble(newest), key, keys, newest[-1].since, LONG_TEXT_OPTIONS)
+
     def _commit(
-        self, kind: str, label: str, rows: DataFrame, key: Sequence[str] = (), keys: DataFrame | None = None
+        self,
+        label: str,
+        rows: DataFrame,
+        key: Sequence[str] = (),
+        keys: DataFrame | None = None,
+        since: int | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> None:
         if self.has(label):
             return
         last = next(self.versions(), None)
-        number, kind = (last.number + 1, kind) if last else (0, SNAPSHOT)
-        version = Version(number, kind, uuid.uuid4().hex[:8], label)
-        self._write(rows, version, "rows")
+        if last is None:
+            require_layout(self._path, VERSIONED)
+        number = last.number + 1 if last else 0
+        since = number if since is None else since
+        kind = SNAPSHOT if since == 0 else UPSERT if key else APPEND
+        version = Version(number, since, kind, uuid.uuid4().hex[:8], label)
+        if self._cluster_by:
+            rows = rows.withColumn(_HASH, F.hash(self._cluster_by))
+        self._write(rows, version, "rows", options or {})
         if kind == UPSERT:
             keys = self._load([version], "rows") if keys is None else keys
-            self._write(keys.select(*key), version, "keys")
+            self._write(keys.select(*key), version, "keys", {})
         (self._markers / version.name).touch()
 
-    def _write(self, rows: DataFrame, version: Version, part: str) -> None:
-        rows.withColumn(_VERSION, F.lit(version.number)).write.parquet(str(self._path / version.folder / part))
+    def _write(self, rows: DataFrame, version: Version, part: str, options: Mapping[str, str]) -> None:
+        if _HASH in rows.columns:
+            by_bucket = rows.withColumn("_bucket", F.shiftright(_HASH, 32 - BUCKET_BITS)).hint("rebalance", "_bucket")
+            rows, options = by_bucket.drop("_bucket").sortWithinPartitions(_HASH), {**CLUSTERED_OPTIONS, **options}
+        writer = rows.withColumn(_VERSION, F.lit(version.number)).write.options(**options)
+        writer.parquet(str(self._path / version.folder / part))

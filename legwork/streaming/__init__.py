@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 No result depends on how a stream is cut into batches, and no row is dropped for being late. Bookings are
-corrected months after they are made, so the jobs set no watermark unless they are given a horizon.
+corrected months after they are made, so the jobs set no watermark.
 """

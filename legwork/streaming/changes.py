@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators.changes import DELETE, latest_changes
-from legwork.scaling.python_tasks import drop_nearby_repeats
+from legwork.scaling.joins import without_keys
+from legwork.scaling.scratch import materialize
 from legwork.sources.schemas import LEG_KEY
 from legwork.sources.versioned import VersionedTable
-from legwork.streaming.runner import StreamJob, append_job, table_job
+from legwork.streaming.runner import StreamJob, table_job
+
+# The time within which a deletion counts is cut into this many periods, each with a state of its own. That
+# spreads a much changed leg over many keys.
+PERIODS_PER_WINDOW = 4
 
 
 def latest_change_stream(changes: DataFrame, folder: str) -> StreamJob:
@@ -20,32 +25,36 @@ def latest_change_stream(changes: DataFrame, folder: str) -> StreamJob:
     return table_job(latest, folder, "latest_changes", latest.schema, store, output_mode="update")
 
 
-def quick_cancellation_stream(
-    deliveries: DataFrame, changes: DataFrame, folder: str, hours: int = 24, horizon: str | None = None
-) -> StreamJob:
+def quick_cancellation_stream(deliveries: DataFrame, changes: DataFrame, folder: str, hours: int = 24) -> StreamJob:
     """Append every deletion that follows the writing of its leg within ``hours``, once per version of the leg.
 
-    Either side may arrive first and any time later, so both are remembered. A ``horizon`` such as
-    ``"90 days"`` bounds that state, at the price of missing rows that arrive later still.
+    Either side may arrive first and any time later, so both are remembered, as sets in one keyed state. Repeats
+    fall away before the shuffle, a leg is stored once, and only the rare deletions go to several periods.
     """
 
     def period(instant: str) -> Column:
-        return F.floor(F.unix_seconds(instant) / (hours * 3600))
-
-    written = deliveries.where("rec_ts IS NOT NULL").select(*LEG_KEY, "rec_ts")
-    deleted = changes.where(F.col("change_type") == DELETE).select(*LEG_KEY, "change_id", "change_ts")
-    written, deleted = drop_nearby_repeats(written), drop_nearby_repeats(deleted)
-    if horizon:
-        written, deleted = written.withWatermark("rec_ts", horizon), deleted.withWatermark("change_ts", horizon)
-    # Repeats go before the join, where they would multiply. A deletion can only match its own period and
-    # the one before, which spreads a much changed leg over many join keys.
-    written = written.dropDuplicates().withColumn("period", period("rec_ts"))
-    deleted = deleted.dropDuplicates().withColumn(
-        "period", F.explode(F.array(period("change_ts"), period("change_ts") - 1))
+        return F.floor(F.unix_seconds(instant) / (hours * 3600 // PERIODS_PER_WINDOW))
+
+    periods_before = F.sequence(period("change_ts") - PERIODS_PER_WINDOW, period("change_ts"))
+    written = deliveries.where("rec_ts IS NOT NULL").select(*LEG_KEY, period("rec_ts").alias("period"), "rec_ts")
+    deleted = changes.where(F.col("change_type") == DELETE).select(
+        *LEG_KEY, F.explode(periods_before).alias("period"), F.struct("change_id", "change_ts").alias("deletion")
+    )
+    known = (
+        written.unionByName(deleted, allowMissingColumns=True)
+        .groupBy(*LEG_KEY, "period")
+        .agg(F.collect_set("rec_ts").alias("written"), F.collect_set("deletion").alias("deletions"))
     )
-    same_leg = [written[column] == deleted[column] for column in [*LEG_KEY, "period"]]
-    in_time = F.expr(f"change_ts >= rec_ts AND change_ts <= rec_ts + INTERVAL {hours} HOURS")
-    matches = written.join(deleted, [*same_leg, in_time]).select(
-        "change_id", "rec_ts", *(written[column] for column in LEG_KEY), "change_ts"
+    matches = (
+        known.select("*", F.inline("deletions"))
+        .select("change_id", F.explode("written").alias("rec_ts"), *LEG_KEY, "change_ts")
+        .where((F.unix_micros("change_ts") - F.unix_micros("rec_ts")).between(0, hours * 3600 * 1_000_000))
     )
-    return append_job(matches, folder, "quick_cancellations")
+
+    def store(batch: DataFrame, table: VersionedTable, label: str) -> None:
+        # A key that is touched again repeats its earlier matches.
+        batch, match = materialize(batch), ["change_id", "rec_ts"]
+        stored = table.rows_with(batch.select(*match))
+        table.append(batch if stored is None else without_keys(batch, stored.select(*match), match), label)
+
+    return table_job(matches, folder, "quick_cancellations", matches.schema, store, "update", cluster_by="change_id")

@@ -1,19 +1,17 @@
 """Streams whose result for a journey has to be revised whenever another of its legs arrives.
 
-A journey never closes, so what is known of it is kept in a stored table beside the result, not in
-executor state. That table is written before the result, and a batch reads it as it stood before itself,
-so a batch that is replayed after a stop at any point computes the same rows.
+A journey never closes, so what is known of it is kept beside the result, in a table that is clustered by
+booking. That table is written before the result, and a batch looks its bookings up in it as it stood before
+itself, so a batch that is replayed after a stop at any point computes the same rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.jobs.report import REPORT_TABLE
+from legwork.jobs.report import REPORT_TABLE, replace_journeys
 from legwork.operators.journeys import OD, first_leg, last_leg
 from legwork.operators.masters import Masters
-from legwork.operators.true_od import REPORT_SCHEMA, STANDARD, ReportOptions, true_od_report
-from legwork.scaling.joins import with_keys
-from legwork.scaling.limits import CHANGES_PER_SNAPSHOT
+from legwork.operators.true_od import REPORT_SCHEMA, STANDARD, ReportOptions
 from legwork.scaling.scratch import materialize
 from legwork.sources.schemas import LEGS
 from legwork.sources.versioned import VersionedTable
@@ -24,15 +22,13 @@ TOTALS_SCHEMA = "od_orig string, od_dest string, journeys bigint, leg_rows bigin
 
 def _remember(rows: DataFrame, path: str, label: str) -> DataFrame:
     """Append a batch's rows to a table. Return all rows of their bookings, with the batch's marked ``is_new``."""
-    memory = VersionedTable(rows.sparkSession, path)
+    memory = VersionedTable(rows.sparkSession, path, cluster_by="pnrhash")
     if not memory.has(label):
-        memory.compact(above=CHANGES_PER_SNAPSHOT.of(rows.sparkSession))
+        memory.keep_few_versions()
         memory.append(rows, label)
-    new, earlier = memory.written_by(label), memory.before(label)
-    if earlier is None:
-        return new.withColumn("is_new", F.lit(True))
-    known = with_keys(earlier, new.select("pnrhash")).withColumn("is_new", F.lit(False))
-    return materialize(known.unionByName(new.withColumn("is_new", F.lit(True))))
+    new = memory.written_by(label).withColumn("is_new", F.lit(True))
+    known = memory.rows_with(new.select("pnrhash"), before=label)
+    return new if known is None else materialize(known.withColumn("is_new", F.lit(False)).unionByName(new))
 
 
 def report_stream(legs: DataFrame, masters: Masters, folder: str, options: ReportOptions = STANDARD) -> StreamJob:
@@ -41,8 +37,8 @@ def report_stream(legs: DataFrame, masters: Masters, folder: str, options: Repor
     def store(batch: DataFrame, report: VersionedTable, label: str) -> None:
         touched = _remember(batch, f"{folder}/legs", label)
         # Most bookings of a batch are new and replace nothing, so readers need not look for their old rows.
-        revised = touched.where("NOT is_new").selectExpr("pnrhash AS PNR")
-        report.upsert(true_od_report(touched.drop("is_new"), masters, options), ["PNR"], label, revised)
+        revised = touched.where("NOT is_new").select("pnrhash")
+        replace_journeys(report, label, touched.drop("is_new"), masters, options, revised)
 
     return table_job(legs.select(*LEGS.columns), folder, REPORT_TABLE, REPORT_SCHEMA, store)
 

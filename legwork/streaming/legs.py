@@ -5,26 +5,27 @@ from pyspark.sql import functions as F
 
 from legwork.functions.dates import utc_day, utc_midnight
 from legwork.operators.masters import Distances, Masters
-from legwork.scaling.python_tasks import drop_nearby_repeats
 from legwork.sources.schemas import DELIVERIES, ROUTE
 from legwork.sources.versioned import VersionedTable
-from legwork.streaming.runner import StreamJob, append_job, table_job
+from legwork.streaming.runner import StreamJob, table_job
 
+ENRICHED = DELIVERIES.plus(segment_distance="double", is_break="boolean")
 
-def enrichment_stream(deliveries: DataFrame, masters: Masters, folder: str, horizon: str | None = None) -> StreamJob:
+
+def enrichment_stream(deliveries: DataFrame, masters: Masters, folder: str) -> StreamJob:
     """Append each delivery once, however late it is repeated, with its distance and exception flag.
 
-    A ``horizon`` such as ``"90 days"`` forgets a delivery that long after it arrived. This bounds the state
-    and loses no leg, but a repeat that comes later still is appended again.
+    Repeats are found by an aggregate, because it combines them before the shuffle, which ``dropDuplicates`` does
+    not. A delivery is new if the first and the last batch that it came in are the same one.
     """
-    deliveries = drop_nearby_repeats(deliveries.select(*DELIVERIES.columns))
-    if horizon:
-        timed = deliveries.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", horizon)
-        first_deliveries = timed.dropDuplicatesWithinWatermark(DELIVERIES.columns)
-    else:
-        first_deliveries = deliveries.dropDuplicates()
-    enriched = masters.exceptions().with_flag(masters.distances().with_km(first_deliveries, ROUTE, "segment_distance"))
-    return append_job(enriched.select(*DELIVERIES.columns, "segment_distance", "is_break"), folder, "enriched_legs")
+    timed = deliveries.select(*DELIVERIES.columns, F.current_timestamp().alias("batch_time"))
+    seen = timed.groupBy(*DELIVERIES.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+    def store(batch: DataFrame, table: VersionedTable, label: str) -> None:
+        measured = masters.distances().with_km(batch.where("is_new"), ROUTE, "segment_distance")
+        table.append(masters.exceptions().with_flag(measured).select(*ENRICHED.columns), label)
+
+    return table_job(seen, folder, "enriched_legs", ENRICHED.ddl, store, output_mode="update")
 
 
 def missing_distance_stream(deliveries: DataFrame, distances: Distances, folder: str, days: int = 7) -> StreamJob:

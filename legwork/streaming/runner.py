@@ -1,15 +1,14 @@
 """Starting streams and storing their batches exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from legwork.scaling.limits import CHANGES_PER_SNAPSHOT
 from legwork.scaling.scratch import scratch_scope
+from legwork.session import default_settings
 from legwork.sources.versioned import VersionedTable
 
 # Used unless the session says otherwise: state lives on disk, and a batch uploads only what it changed.
@@ -22,18 +21,6 @@ STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that keeps its progress and its tables under ``folder``, and resumes from there."""
@@ -47,7 +34,7 @@ class StreamJob:
         """Run a batch at an interval such as ``"5 minutes"``, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # A query copies the session's settings as it starts, so the defaults need not outlast this call.
-        with _defaults(self.spark, STATE_DEFAULTS):
+        with default_settings(self.spark, STATE_DEFAULTS):
             return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -70,6 +57,7 @@ def table_job(
     schema: StructType | str,
     store: Callable[[DataFrame, VersionedTable, str], None],
     output_mode: str = "append",
+    cluster_by: str | None = None,
 ) -> StreamJob:
     """Keep a versioned table current by calling ``store(batch, table, label)``.
 
@@ -78,14 +66,14 @@ def table_job(
     spark, path = rows.sparkSession, f"{folder}/{table}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        result, label = VersionedTable(batch.sparkSession, path), f"batch-{batch_id}"
+        result, label = VersionedTable(batch.sparkSession, path, cluster_by), f"batch-{batch_id}"
         if result.has(label):
             # The table is up to date, but the stream's own state is saved only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
         else:
             with scratch_scope(batch.sparkSession):
                 store(batch, result, label)
-        result.compact(above=CHANGES_PER_SNAPSHOT.of(batch.sparkSession))
+        result.keep_few_versions()
 
     def read() -> DataFrame:
         result = VersionedTable(spark, path)

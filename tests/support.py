@@ -2,7 +2,7 @@
 
 import datetime as dt
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from legwork.operators.masters import Masters
 from legwork.paths import StoragePath
@@ -166,19 +167,47 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def shuffled_rows(result: DataFrame) -> int:
-    """Run a query and return how many rows all its shuffles wrote."""
+def _metric_total(result: DataFrame, node_name: str, metric: str) -> int:
+    """Run a query and add up a metric over the nodes of its final plan that have this name."""
 
-    def written(node) -> int:
+    def total(node) -> int:
         if node.nodeName() == "AdaptiveSparkPlan":
-            return written(node.executedPlan())
+            return total(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
-            return written(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
-        return own + sum(written(node.children().apply(child)) for child in range(node.children().size()))
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().strip() == node_name else 0
+        return own + sum(total(node.children().apply(child)) for child in range(node.children().size()))
 
-    result.collect()
-    return written(result._jdf.queryExecution().executedPlan())
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return total(execution.executedPlan())
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    return _metric_total(result, "Exchange", "shuffleRecordsWritten")
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """The size, before compression, of all that a query's shuffles move."""
+    return _metric_total(result, "Exchange", "dataSize")
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """The rows that a query decodes from Parquet, after files, row groups and pages have been skipped."""
+    return _metric_total(result, "Scan parquet", "numOutputRows")
+
+
+@contextmanager
+def measured_writes(measure: Callable[[DataFrame], int]) -> Iterator[list[int]]:
+    """Yield a list that receives the measure of every query that the block writes out."""
+    measures, write = [], ClassicDataFrame.write
+
+    def measure_and_write(rows: DataFrame):
+        measures.append(measure(rows.select("*")))
+        return write.fget(rows)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(measure_and_write)):
+        yield measures
 
 
 def rows_per_task(result: DataFrame) -> list[int]:

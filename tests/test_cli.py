@@ -84,7 +84,8 @@ def test_delivered_files_are_ingested_compacted_and_exported(spark, run, tmp_pat
         run("ingest", f"--feed={feed}")
     main(["compact", f"--table={tmp_path}/legs"])
     assert len(capsys.readouterr().out.splitlines()) == 2
-    assert rows_of(stored(spark, tmp_path / "legs"), "file_name", "seg_seq_nbr") == [("1.csv", 1), ("2.csv", 2)]
+    loaded = rows_of(stored(spark, tmp_path / "legs"), "file_name", "seg_seq_nbr")
+    assert loaded == [(f"file:{feed}/{number}.csv", number) for number in (1, 2)]
     run("export", f"--table={tmp_path}/quarantine")
     assert rows_of(spark.read.parquet(f"{tmp_path}/exported"), "line_id", "raw_line") == [(2, "cut short")] * 2
 

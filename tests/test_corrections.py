@@ -15,7 +15,8 @@ def test_a_leg_takes_the_last_revision_in_force_on_its_day_even_a_withdrawal(eit
     days = ["2024-02-29", "2024-03-01", "2024-04-30", "2024-05-01", "2030-01-01", "2024-3-5"]
     legs = [("b", seq, "A", "B", "EY", day) for seq, day in enumerate(days)] + [("b", 6, "B", "A", "EY", days[2])] * 2
     published = masters_of(either_plan, [("A", "B", 11.0), ("A", "B", 10.0)]).distances().published
-    dated = distances_as_of(frame(either_plan, LEGS, legs), published, frame(either_plan, DISTANCE_REVISIONS, revisions))
+    revisions = frame(either_plan, DISTANCE_REVISIONS, revisions)
+    dated = distances_as_of(frame(either_plan, LEGS, legs), published, revisions)
     assert rows_of(dated, "seg_seq_nbr", "revision_id", "published_km") == [
         *[(0, None, 10.0), (1, 3, 30.0), (2, 3, 30.0), (3, 1, None), (4, 1, None)],
         *[(5, None, 10.0), (6, None, None), (6, None, None)],
@@ -41,5 +42,6 @@ def test_the_current_report_has_neither_redelivered_nor_superseded_legs(spark, t
     legs = [("b", 1, "A", "B", "EY", None, earlier)] * 2 + [("b", 2, "B", "Z", "EY", None, None)]
     legs += [("b", 2, "B", "C", carrier, None, later) for carrier in ("K2", "K1")]
     published = [("A", "B", 100.0), ("B", "C", 100.0), ("A", "C", 150.0)]
-    report = true_od_report_current(spark, write_dataset(tmp_path, {"pnr_segments": legs, "distance_master": published}))
+    data_dir = write_dataset(tmp_path, {"pnr_segments": legs, "distance_master": published})
+    report = true_od_report_current(spark, data_dir)
     assert rows_of(report, "true_od", "journey_operating") == [("A-C", "AEY B K2 C"), ("B-C", "AEY B K2 C")]

@@ -4,15 +4,23 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from legwork.jobs.backfill import MonthlyReport
+from legwork.jobs.basis import BasisError
 from legwork.jobs.distances import DistanceStore, fill_distance_gaps
 from legwork.jobs.incremental import IncrementalReport
 from legwork.jobs.legs import FeedStore, LegStore, validate_journeys
+from legwork.jobs.report import REPORT_TABLE, run_report
+from legwork.operators.true_od import LITERAL, STANDARD
+from legwork.plans.dataset import Dataset
+from legwork.scaling.limits import GROUP_ROWS
+from legwork.sources.publishing import LayoutError
 from legwork.sources.schemas import (
     DISTANCE_MASTER,
     DISTANCE_REVISIONS,
+    LEG_VALUES,
     LEGS,
     LOCATION_MASTER,
     SEGMENT_CHANGES,
@@ -20,7 +28,7 @@ from legwork.sources.schemas import (
     SEGMENTS,
     SchemaError,
 )
-from legwork.sources.tables import read_table
+from legwork.sources.tables import read_feed_files, read_table
 from tests.support import (
     KM_PER_DEGREE,
     assert_same_rows,
@@ -28,8 +36,13 @@ from tests.support import (
     frame,
     instant,
     masters_of,
+    measured_writes,
     rows_of,
+    scanned_rows,
+    session_with,
+    shuffled_bytes,
     stopped_before_marker,
+    write_dataset,
 )
 
 
@@ -90,6 +103,56 @@ class TestIncrementalReport:
         distances = rows_of(stored.report.read(), "PNR", "true_od_distance")
         assert distances == [("extended", 9.0), ("extended", 9.0), ("kept", 1.0), ("new", 9.0)]
 
+    def test_a_small_load_reads_a_small_share_of_the_stored_rows(self, spark, tmp_path):
+        leg = ["md5(string(id div 2)) AS pnrhash", "int(id % 2) AS seg_seq_nbr", *(f"'A' AS {c}" for c in LEG_VALUES)]
+
+        def load(first: int, end: int):
+            change = "id AS change_id", "timestamp_seconds(id) AS change_ts", "'U' AS change_type"
+            return spark.range(first, end).selectExpr(*change, *leg)
+
+        stored = IncrementalReport(str(tmp_path), spark.range(200_000).selectExpr(*leg), masters_of(spark))
+        stored.initialize()
+        for number in range(20):
+            stored.changes.accepted.append(load(10_000 * number, 10_000 * (number + 1)), f"earlier {number}")
+        with measured_writes(scanned_rows) as scanned:
+            stored.apply(load(7, 8), "one booking")
+        assert stored.report.written_by("one booking").count() == 2
+        assert 0 < sum(scanned) < 0.15 * 400_000
+
+    def test_the_report_jobs_table_is_taken_over_and_loses_a_deleted_booking(self, spark, tmp_path):
+        tables = {"pnr_segments": [("kept", 1, "A", "B"), ("deleted", 1, "A", "B")]}
+        data, output = Dataset(spark, write_dataset(tmp_path / "in", tables)), str(tmp_path / "out")
+        deletion = frame(spark, SEGMENT_CHANGES, [(1, instant("2024-01-01"), "D", "deleted", 1)])
+        stored = IncrementalReport(output, data.read(LEGS), data.masters())
+        run_report(spark, data.report_inputs(), output, collapse=True)
+        with pytest.raises(BasisError, match="collapse"):
+            stored.apply(deletion, "load")
+
+        run_report(spark, data.report_inputs(), output)
+        stored.apply(deletion, "load")
+        assert rows_of(stored.report.read(), "PNR") == [("kept",)]
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(f"{output}/{REPORT_TABLE}")
+        with pytest.raises(LayoutError, match="holds a versioned table"):
+            run_report(spark, data.report_inputs(), output)
+        with pytest.raises(LayoutError, match="holds a versioned table"):
+            MonthlyReport(spark, f"{output}/{REPORT_TABLE}").build(data.read(LEGS), data.masters())
+
+    def test_a_load_with_another_master_or_other_options_is_refused(self, spark, tmp_path):
+        def restarted(km: float, options=STANDARD) -> IncrementalReport:
+            masters = masters_of(spark, [("A", "B", km)])
+            return IncrementalReport(str(tmp_path), frame(spark, LEGS, [("b", 1, "A", "B")]), masters, options)
+
+        insert = frame(spark, SEGMENT_CHANGES, [(1, instant("2024-01-01"), "I", "new", 1, "A", "B")])
+        restarted(1.0).restate(frame(spark, DISTANCE_MASTER, [("A", "B", 2.0)]), "revision")
+        restarted(2.0).report.compact()
+        with pytest.raises(BasisError, match="in: distance_master$"):
+            restarted(1.0).apply(insert, "load")
+        with pytest.raises(BasisError, match="in: label_with_leg, signed_coordinates$"):
+            restarted(2.0, LITERAL).apply(insert, "load")
+        restarted(2.0).apply(insert, "load")
+        assert rows_of(restarted(2.0).report.read(), "PNR", "true_od_distance") == [("b", 2.0), ("new", 2.0)]
+
     def test_overlapping_loads_in_any_order_survive_a_stop(self, messy, tmp_path):
         def restarted() -> IncrementalReport:
             return IncrementalReport(str(tmp_path), messy.read(LEGS), messy.masters())
@@ -129,6 +192,40 @@ def test_each_feed_file_is_loaded_once_even_across_a_stop(spark, messy, tmp_path
     assert ("file2.csv", "field_count", "f3,1,AAA") in rejected
 
 
+@pytest.mark.parametrize("runs", [[("d1", "d2")], [("d1",), ("d2",)]], ids=["one-run", "two-runs"])
+def test_files_of_one_name_all_load_and_a_reload_reads_no_stored_leg(spark, tmp_path, runs):
+    store, feed = FeedStore(spark, str(tmp_path / "store")), tmp_path / "feed"
+    for days in runs:
+        for day in days:
+            (feed / day).mkdir(parents=True)
+            (feed / day / "legs.csv").write_text(f"{day},1,AAA,BBB,EY,2024-01-05\n" * 100)
+        store.ingest(read_feed_files(spark, str(feed)))
+    with measured_writes(scanned_rows) as scanned:
+        store.ingest(read_feed_files(spark, f"{feed}/*/legs.csv"))
+    assert sum(scanned) < 10
+    assert rows_of(store.legs.read(), "pnrhash", "line_id") == [(day, n) for day in ("d1", "d2") for n in range(1, 101)]
+
+
+REPORT_WRITERS = {
+    "plain": lambda data, output: run_report(data.spark, data.report_inputs(), output),
+    "collapsed": lambda data, output: run_report(data.spark, data.report_inputs(), output, collapse=True),
+    "monthly": lambda data, output: MonthlyReport(data.spark, output).build(data.read(LEGS), data.masters()),
+    "versioned": lambda data, output: IncrementalReport(output, data.read(LEGS), data.masters()).initialize(),
+}
+
+
+@pytest.mark.parametrize("writer", REPORT_WRITERS)
+def test_an_oversized_itinerary_is_neither_shuffled_nor_stored_once_per_row(spark, tmp_path, writer):
+    # Made-up codes, so long that 300 legs spell more than a default Parquet dictionary holds.
+    legs = [("placeholder", seq, "A", f"{seq:04d}" * 1000, "EY", f"2024-0{seq % 2 + 1}-05") for seq in range(300)]
+    tables = write_dataset(tmp_path / "in", {"pnr_segments": [*legs, ("other", 1, "A", "B")]})
+    with measured_writes(shuffled_bytes) as shuffled:
+        REPORT_WRITERS[writer](Dataset(session_with(spark, {GROUP_ROWS.key: 20}), tables), str(tmp_path / "out"))
+    itinerary_bytes = 300 * 4000
+    assert sum(shuffled) < 30 * itinerary_bytes
+    assert sum(file.stat().st_size for file in files_under(tmp_path / "out")) < 2 * itinerary_bytes
+
+
 class TestValidation:
     def test_every_row_lands_in_one_table_with_its_whole_journey(self, spark, messy, tmp_path):
         segments = messy.read(SEGMENTS)

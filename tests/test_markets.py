@@ -37,10 +37,8 @@ def test_carriers_share_a_journey_by_distance_unless_a_leg_is_unsound(either_pla
 
 
 def test_a_route_counts_a_journey_once_and_its_tied_feed_is_the_least_market(either_plan):
-    legs = legs_of(
-        either_plan, journey("local", "AB") * 2, journey("to D", "ABD"), journey("to C", "ABC"), journey("return", "ABA")
-    )
-    assert rows_of(markets.route_composition(legs.union(legs_of(either_plan, journey("only", "XY"))))) == [
+    others = [journey(stops, stops) for stops in ("ABD", "ABC", "ABA", "XY")]
+    assert rows_of(markets.route_composition(legs_of(either_plan, journey("twice", "AB") * 2, *others))) == [
         ("A", "B", 3, 1, 3, "A", "C", 1),
         ("B", "C", 1, 0, 1, "A", "C", 1),
         ("B", "D", 1, 0, 1, "A", "D", 1),

@@ -86,7 +86,7 @@ class TestReportRows:
 
     def test_collapsing_repeats_the_itinerary_and_turns_null_into_empty(self, spark):
         legs = [("twice", 1, "AAA", "BBB", "EY")] * 2 + [("unknown", 1, None, "BBB", "EY")] * 2
-        collapsed = true_od.collapse_report(report(spark, legs))
+        collapsed = true_od.collapsed_report(frame(spark, LEGS, legs), masters_of(spark))
         assert rows_of(collapsed, "journey_operating") == [("",), ("AAAEY BBB EY BBB AAAEY BBB EY BBB",)]
 
 
@@ -138,7 +138,7 @@ class TestReportJob:
         assert all(f"{name}: {count} rows" in caplog.text for name, count in run.metrics.items())
         assert inputs.segments in caplog.text and inputs.backtrack_master in caplog.text
 
-    def test_a_bad_input_leaves_the_last_report_and_a_rerun_replaces_it(self, spark, inputs, tmp_path):
+    def test_a_bad_input_or_a_failed_write_leaves_the_last_report(self, spark, inputs, tmp_path):
         output = str(tmp_path)
         first = rows_of(run_report(spark, inputs, output).rows)
         with pytest.raises(SchemaError, match="backtrack_master"):
@@ -149,6 +149,11 @@ class TestReportJob:
 
         with pytest.raises(Exception, match="invalid flight date"):
             run_report(spark, inputs, output, ReportOptions(strict_dates=True))
+        assert rows_of(spark.read.parquet(f"{output}/{REPORT_TABLE}")) == first
+
+        assert rows_of(run_report(spark, inputs, output, JOURNEY_TOTAL).rows) != first
+        (replaced,) = (tmp_path / "_replaced").iterdir()
+        assert rows_of(spark.read.parquet(str(replaced))) == first
         assert rows_of(run_report(spark, inputs, output).rows) == first
 
 

@@ -106,15 +106,13 @@ class TestJoins:
         assert len(fetch_if_small(session.range(5))) == 5
         assert fetch_if_small(session.range(6)) is None
 
-    def test_keys_too_many_to_broadcast_still_spare_most_rows_the_shuffle(self, spark):
-        session = session_with(spark, {BROADCAST_BYTES.key: 2000, "spark.sql.autoBroadcastJoinThreshold": -1})
-        rows = session.range(100_000).selectExpr("nullif(id, 0) AS key")
-        keys = session.range(0, 100_000, 100).selectExpr("nullif(id, 0) AS key")
+    def test_keys_match_alike_whether_they_are_broadcast_or_shuffled(self, either_plan):
+        rows = either_plan.range(10_000).selectExpr("nullif(id, 0) AS key")
+        keys = either_plan.range(0, 10_000, 100).selectExpr("nullif(id, 0) AS key")
         is_listed = F.expr("coalesce(key, 0) % 100 = 0")
-        assert not fits_broadcast(keys)
         for result, wanted in [(with_keys(rows, keys), is_listed), (without_keys(rows, keys, ["key"]), ~is_listed)]:
             assert_same_rows(result, rows.where(wanted))
-            assert 0 < shuffled_rows(result) < 10_000
+            assert (shuffled_rows(result) < 1000) == fits_broadcast(keys)
 
     def test_a_hot_route_is_split_when_the_master_is_too_large_to_broadcast(self, spark):
         settings = {
@@ -135,7 +133,7 @@ class TestPlans:
         [
             lambda data: true_od.true_od_report(data.read(LEGS), data.masters()),
             lambda data: true_od.true_od_report(data.read(LEGS), data.masters(), true_od.JOURNEY_TOTAL),
-            lambda data: true_od.collapse_report(true_od.true_od_report(data.read(LEGS), data.masters())),
+            lambda data: true_od.collapsed_report(data.read(LEGS), data.masters()),
             lambda data: true_od.judge_journeys(trips.current_legs(data.read(DELIVERIES)), data.masters()),
             lambda data: journeys.leg_coordinates(data.read(LEGS), data.airports()),
             lambda data: trips.summarize_journeys(data.read(DELIVERIES), data.distances()),

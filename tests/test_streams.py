@@ -1,5 +1,6 @@
 """Streams give the batch result however the rows are cut into files, and across stops and replays."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -100,30 +101,47 @@ def test_a_journey_leaves_its_old_od_once_even_if_the_batch_dies_halfway(inbox,
     assert totals() == [("A", "C", 2, 3)]
 
 
-def test_with_a_horizon_only_rows_beyond_it_are_missed(inbox, tmp_path):
+def state_of(spark, folder: Path):
+    return spark.read.format("statestore").load(str(folder / "checkpoint"))
+
+
+def test_a_cancellation_is_appended_once_however_late_either_side_comes(inbox, tmp_path):
     def cancellations():
         legs, changes = inbox.stream(DELIVERIES), inbox.stream(SEGMENT_CHANGES)
-        return rows_of(quick_cancellation_stream(legs, changes, str(tmp_path), horizon="30 days").catch_up(), "pnrhash")
-
-    def deliver(days: dict[str, str]) -> None:
-        times = {booking: instant(day) for booking, day in days.items()}
-        inbox.deliver(DELIVERIES, [(booking, 1, "A", "B", "EY", None, at) for booking, at in times.items()])
-        inbox.deliver(SEGMENT_CHANGES, [(at.toordinal(), at, "D", booking, 1) for booking, at in times.items()])
+        return rows_of(quick_cancellation_stream(legs, changes, str(tmp_path)).catch_up(), "pnrhash", "change_id")
 
-    deliver({"on time": "2024-06-01"})
-    assert cancellations() == [("on time",)]
-    deliver({"late": "2024-05-20", "too late": "2024-01-01"})
-    assert cancellations() == [("late",), ("on time",)]
+    recent, old = (("b", 1, "A", "B", "EY", None, instant(day)) for day in ("2024-06-01", "2020-01-01"))
+    deleted = {1: "2024-06-02", 2: "2024-06-02 00:00:00.000001", 3: "2020-01-01", 4: "2019-12-31 23:59:59"}
+    inbox.deliver(DELIVERIES, [recent] * 2)
+    inbox.deliver(SEGMENT_CHANGES, [(change_id, instant(at), "D", "b", 1) for change_id, at in deleted.items()])
+    assert cancellations() == [("b", 1)]
+    inbox.deliver(DELIVERIES, [recent, old])
+    assert cancellations() == [("b", 1), ("b", 3)]
+    assert [operator.name for operator in (tmp_path / "checkpoint" / "state").iterdir()] == ["0"]
 
 
-def test_deliveries_are_remembered_on_disk_and_a_horizon_loses_no_old_leg(inbox, tmp_path):
+def test_deliveries_are_remembered_once_on_disk_and_without_python(inbox, tmp_path):
     def leg(booking: str, written: str | None) -> tuple:
         return booking, 1, "A", "B", "EY", None, written and instant(written)
 
-    inbox.deliver(DELIVERIES, [leg("repeated", "2024-06-01")])
+    inbox.deliver(DELIVERIES, [leg("repeated", "2024-06-01")] * 2)
     inbox.deliver(DELIVERIES, [leg("undated", None)])
     inbox.deliver(DELIVERIES, [leg("repeated", "2024-06-01"), leg("undated", None), leg("old", "2020-01-01")])
-    job = enrichment_stream(inbox.stream(DELIVERIES), masters_of(inbox.spark), str(tmp_path), horizon="30 days")
-    assert rows_of(job.catch_up(), "pnrhash") == [("old",), ("repeated",), ("undated",)]
+    job = enrichment_stream(inbox.stream(DELIVERIES), masters_of(inbox.spark), str(tmp_path))
+    query = job.start()
+    query.awaitTermination()
+    assert rows_of(job.read(), "pnrhash") == [("old",), ("repeated",), ("undated",)]
+    assert state_of(inbox.spark, tmp_path).count() == 3
+    assert not re.search("Arrow|Python", query._jsq.explainInternal(False))
     assert any((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
     assert all(inbox.spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
+
+
+@pytest.mark.parametrize("query", ["stream_true_od_report", "stream_od_totals", "stream_quick_cancellations"])
+def test_a_file_without_the_booking_column_stops_the_stream(inbox, messy_dir, tmp_path, query):
+    misnamed = {name.replace("pnrhash", "pnr"): kind for name, kind in DELIVERIES.types.items()}
+    inbox.deliver(Layout(DELIVERIES.name, misnamed), [("b", 1, "A", "B", "EY", None, instant("2024-01-01"))])
+    job = STREAMS[query](inbox, Dataset(inbox.spark, messy_dir), str(tmp_path))
+    with pytest.raises(Exception, match=r"pnrhash is missing or null in \S+/1.parquet"):
+        job.catch_up()
+    assert job.read().isEmpty()
