@@ -32,9 +32,9 @@ FEATURES = INTERCEPT + 1
 CALIBRATION_SHARE, FEWEST_TO_CALIBRATE = 0.2, 10
 TEMPERATURES = np.geomspace(0.05, 20, 121)
 
-# Beside each whole text, an excerpt of up to this many words is an example. Whole texts alone are so easy that
-# neither the weights nor the temperature would fit short ones.
-EXCERPT_WORDS = 12
+# Beside each whole text, excerpts of so many words are examples. Whole texts alone are so easy that neither the
+# weights nor the temperature would fit short ones.
+EXCERPT_WORDS = (1, 3, 9)
 
 
 @dataclass(frozen=True)
@@ -191,10 +191,12 @@ def _examples(sample: DataFrame, model: LanguageModel) -> DataFrame:
         arrays = [pa.array(features, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))]
         return pa.StructArray.from_arrays(arrays, ["features", "values"])
 
-    first = 1 + F.floor(seeded_fraction(1, "lot") * F.size("words"))
-    length = 1 + F.floor(seeded_fraction(2, "lot") * EXCERPT_WORDS)
-    excerpt = F.array_join(F.slice("words", first.cast("int"), length.cast("int")), " ")
-    texts = sample.withColumn("words", F.split("text", r"\s+")).withColumn("text", F.explode(F.array("text", excerpt)))
+    def excerpt(length: int) -> Column:
+        first = 1 + F.floor(seeded_fraction(length, "lot") * F.size("words"))
+        return F.array_join(F.slice("words", first.cast("int"), length), " ")
+
+    texts = sample.withColumn("words", F.split("text", r"\s+"))
+    texts = texts.withColumn("text", F.explode(F.array("text", *map(excerpt, EXCERPT_WORDS))))
     examples = texts.where(_has_letter()).select(
         (F.array_position(F.lit(list(model.languages)), F.col("lang")) - 1).alias("label"),
         F.xxhash64("lot", "text").alias("key"),
@@ -218,7 +220,7 @@ def _leader(state: np.ndarray, training: Training) -> np.ndarray:
 
 def _fit(examples: DataFrame, classes: int, training: Training) -> np.ndarray:
     """Fit the weights. The state holds, for each of them, the sum of adjusted gradients and the sum of squares."""
-    tasks = 1 + examples.count() // (2 * training.documents_per_task)
+    tasks = 1 + examples.count() // ((1 + len(EXCERPT_WORDS)) * training.documents_per_task)
     state = np.zeros((2, FEATURES, classes), np.float32)
     for epoch in range(training.epochs):
         shuffled = examples.withColumn("turn", F.xxhash64(F.lit(epoch), "key"))
