@@ -11,7 +11,7 @@ truncation and budgets from it with built-in expressions, without the tokenizer
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from operator import sub
 
@@ -30,6 +30,9 @@ PREFIX_TOKENS = "prefix_tokens"
 # Verdicts on neighbouring tokens that a task remembers.
 MOST_REMEMBERED_PAIRS = 500_000
 
+# A word of Latin, Greek or Cyrillic letters is certainly one piece, so the tokenizer need not be asked to split it.
+END_OF_COMMON_LETTERS = 0x500
+
 
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Per row its ``doc_id``, UTF-8 ``n_bytes``, ``n_tokens`` and the array ``prefix_tokens``.
@@ -79,6 +82,17 @@ def longest_prefix_within(budget: Column | int) -> Column:
     return F.size(PREFIX_TOKENS) - F.nullif(from_end, F.lit(0))
 
 
+class _Followers(dict):
+    """For one token, and each string that was tried after it: that token's own followers if it fits, else None."""
+
+    def __init__(self, token: str, look_up: Callable[[str, str], "_Followers | None"]):
+        super().__init__()
+        self._token, self._look_up = token, look_up
+
+    def __missing__(self, candidate: str) -> "_Followers | None":
+        return self.setdefault(candidate, self._look_up(self._token, candidate))
+
+
 class PrefixCounter:
     """The dynamic programme, for the units of a text."""
 
@@ -86,22 +100,56 @@ class PrefixCounter:
         self._model = tokenizer.model
         self._vocabulary = set(tokenizer.get_vocab(with_added_tokens=False))
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._specials = re.compile(f"({'|'.join(map(re.escape, special_strings(tokenizer))) or '(?!)'})")
-        self._fits: dict[tuple[str, str], bool] = {}
+        specials = "|".join(map(re.escape, special_strings(tokenizer))) or "(?!)"
+        self._specials = re.compile(f"({specials})")
+        letters = "".join(filter(str.isalpha, map(chr, range(END_OF_COMMON_LETTERS))))
+        self._is_plain_word = re.compile(f"(?!.*?(?:{specials})) ?[{letters}]+").fullmatch
+        self._symbols = {ord(character): self._pre_tokenize(character)[0][0] for character in f" {letters}"}
+        self._forget_pairs()
 
     def steps(self, units: list[str]) -> Iterator[bytes]:
         """For each unit, by how much each of its code points changes the count, as 16-bit integers."""
-        if len(self._fits) > MOST_REMEMBERED_PAIRS:
-            self._fits = {}
+        if self._pairs > MOST_REMEMBERED_PAIRS:
+            self._forget_pairs()
         for unit in units:
-            counts = self._unit_counts(unit)
+            if self._is_plain_word(unit):
+                counts = self._piece_counts(unit, unit.translate(self._symbols))
+            else:
+                counts = self._unit_counts(unit)
             yield array("h", map(sub, counts[1:], counts)).tobytes()
 
+    def _piece_counts(self, piece: str, symbols: str | None) -> list[int]:
+        """The token count of a piece up to each of its code points, starting with 0 for none."""
+        if symbols is None:
+            return [0] * len(piece) + [1]
+        after, counts = [self._followers[""]], [0]
+        for end in range(1, len(symbols) + 1):
+            start = end - 1
+            while (followers := after[start][symbols[start:end]]) is None:
+                start -= 1
+            after.append(followers)
+            counts.append(counts[start] + 1)
+        if len(piece) == len(symbols):
+            return counts
+        return [counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
+
+    def _followers_if_fitting(self, first: str, second: str) -> _Followers | None:
+        self._pairs += 1
+        if second not in self._vocabulary:
+            return None
+        if [token.value for token in self._model.tokenize(first + second)] != ([first, second] if first else [second]):
+            return None
+        return self._followers.setdefault(second, _Followers(second, self._followers_if_fitting))
+
+    def _forget_pairs(self) -> None:
+        self._followers, self._pairs = {"": _Followers("", self._followers_if_fitting)}, 0
+
     def _unit_counts(self, unit: str) -> list[int]:
+        """The counts of a unit that the tokenizer may split into several pieces."""
         counts, done, before, done_before = [0], 0, "", 0
         for piece, symbols in self._split(unit):
             within = self._piece_counts(piece, symbols)
-            counts += [done + count for count in within[1:]] if done else within[1:]
+            counts += [done + count for count in within[1:]]
             for length in self._unsettled(before, piece, symbols):
                 tail = self._split(before + piece[:length])
                 counts[length - len(piece) - 1] = done_before + sum(self._piece_counts(*each)[-1] for each in tail)
@@ -125,28 +173,3 @@ class PrefixCounter:
             else:
                 for symbols, (start, end) in self._pre_tokenize(part):
                     yield part[start:end], symbols
-
-    def _piece_counts(self, piece: str, symbols: str | None) -> list[int]:
-        """The token count of the piece up to each of its code points, starting with 0 for none."""
-        if symbols is None:
-            return [0] * len(piece) + [1]
-        last_tokens, counts, fits = [""], [0], self._fits
-        for end in range(1, len(symbols) + 1):
-            start, fitting = end, False
-            while not fitting:
-                start -= 1
-                token = symbols[start:end]
-                if token in self._vocabulary:
-                    pair = last_tokens[start], token
-                    fitting = fits.get(pair)
-                    if fitting is None:
-                        fitting = fits[pair] = self._is_own_encoding(*pair)
-            last_tokens.append(token)
-            counts.append(counts[start] + 1)
-        if len(piece) == len(symbols):
-            return counts
-        return [counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
-
-    def _is_own_encoding(self, first: str, second: str) -> bool:
-        tokens = [token.value for token in self._model.tokenize(first + second)]
-        return tokens == ([first, second] if first else [second])
