@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.scaling.joins import join_side
-from legwork.scaling.scratch import materialize
+from legwork.scaling.scratch import Passes, materialize
 
 # Steps of the PageRank walk that are chained before the scores are stored and checked.
 STEPS_PER_PASS = 4
@@ -25,9 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high != low")
-    edges = materialize(edges.distinct())
+    passes = Passes()
+    edges = passes.store(edges.distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges), edges))
+        edges = passes.store(_small_star(_large_star(edges), edges))
     return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
 
 
@@ -77,8 +78,9 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     changes = [f"({after} - {before})" for before, after in pairwise(steps)]
     products = ", ".join(f"sum({a} * {b})" for a in changes for b in changes)
     visits = moves.where("stays = 1").select("node", F.lit(1 / (1 - damping)).alias(steps[0]))
+    passes = Passes()
     for pass_no in count(1):
-        walked = materialize(_walk(moves, visits, steps))
+        walked = passes.store(_walk(moves, visits, steps))
         summary = walked.selectExpr(f"max(abs({changes[-1]}))", f"sum({steps[-1]})", f"array({products})")
         largest_change, total, change_products = summary.first()
         if largest_change is None or largest_change <= tolerance / (2 + tolerance):
@@ -114,13 +116,13 @@ def cheapest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     Links are (source, target, positive cost). Each pass extends only the paths that the pass before improved.
     """
     steps = join_side(links.toDF("node", "next", "link_cost"))
-    starts = origins.toDF("origin").distinct()
-    known = materialize(starts.selectExpr("origin", "origin AS node", "0D AS cost", "0 AS hops", "true AS improved"))
+    starts, passes = origins.toDF("origin").distinct(), Passes()
+    known = passes.store(starts.selectExpr("origin", "origin AS node", "0D AS cost", "0 AS hops", "true AS improved"))
     while not known.where("improved").isEmpty():
         extended = known.where("improved").join(steps, "node")
         offers = extended.selectExpr("origin", "next AS node", "cost + link_cost AS cost", "hops + 1 AS hops")
         held = known.selectExpr("origin", "node", "cost", "hops", "cost AS held_cost", "hops AS held_hops")
-        known = materialize(
+        known = passes.store(
             held.unionByName(offers, allowMissingColumns=True)
             .groupBy("origin", "node")
             .agg(

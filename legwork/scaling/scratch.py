@@ -65,6 +65,20 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _store(compute(), folder)
 
 
+class Passes:
+    """The stored passes of an iteration, in which each is computed from the one before. Only the newest is kept."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession)
+        stored = _store(rows, str(self._folder))
+        if previous:
+            previous.remove()
+        return stored
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -16,7 +16,14 @@ from legwork.plans.dataset import Dataset
 from legwork.scaling.groups import Groups, first_value, last_value
 from legwork.scaling.joins import fetch_if_small, fits_broadcast, with_keys, without_keys
 from legwork.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS, GROUP_ROWS
-from legwork.scaling.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from legwork.scaling.scratch import (
+    CHECKPOINT_SETTING,
+    Passes,
+    materialize,
+    materialize_result,
+    scratch_scope,
+    shared_folder,
+)
 from legwork.sources.schemas import DELIVERIES, DISTANCE_MASTER, LEGS, ROUTE
 from tests.support import assert_same_rows, executed_plan, masters_of, rows_per_task, session_with, shuffled_rows, table
 
@@ -38,6 +45,10 @@ def skewed_legs(spark):
     )
 
 
+def file_of(rows) -> Path:
+    return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+
 def hub_masters(spark):
     return masters_of(spark, [(str(code), "END", 1.0) for code in ["HUB", *range(500)]])
 
@@ -178,9 +189,6 @@ class TestScratch:
             shared_folder(self.cluster_session(None))
 
     def test_a_scope_removes_its_own_tables_and_no_others(self, spark):
-        def file_of(rows):
-            return Path(rows.inputFiles()[0].removeprefix("file://"))
-
         outer = file_of(materialize(spark.range(3)))
         with scratch_scope(spark):
             inner = file_of(materialize(spark.range(3)))
@@ -188,6 +196,20 @@ class TestScratch:
         assert outer.exists() and not inner.exists()
         assert outer.is_relative_to(shared_folder(spark).removeprefix("file:"))
 
+    def test_only_the_newest_pass_and_the_result_stay_on_disk(self, spark):
+        files = []
+
+        def count_to_two():
+            passes, rows = Passes(), spark.range(1)
+            for _ in range(2):
+                rows = passes.store(rows.selectExpr("id + 1 AS id"))
+                files.append(file_of(rows))
+            assert [file.exists() for file in files] == [False, True]
+            return rows
+
+        assert materialize_result(spark, count_to_two).collect() == [(2,)]
+        assert not files[1].exists()
+
     def test_an_existing_folder_is_never_taken_as_ones_own(self, spark, tmp_path):
         with pytest.raises(FileExistsError):
             OwnFolder(spark, str(tmp_path))
