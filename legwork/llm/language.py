@@ -36,6 +36,10 @@ TEMPERATURES = np.geomspace(0.05, 20, 121)
 # weights nor the temperature would fit short ones.
 EXCERPT_WORDS = (1, 3, 9)
 
+# Arrays that tasks contribute to a sum travel in blocks of this many numbers.
+BLOCK_VALUES = 1024
+_BLOCKS = "block long, values binary"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -74,9 +78,9 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         model = LanguageModel(languages, _idf(labelled), np.zeros((FEATURES, len(languages)), np.float32))
         if not languages:
             return model
-        examples = materialize(_examples(_sample(labelled, counts, training), model))
-        model = replace(model, weights=_fit(examples.where("NOT calibrates"), len(languages), training))
-        return replace(model, temperature=_calibrate(examples.where("calibrates"), model.weights))
+        sample = materialize(_sample(labelled, counts, training))
+        model = replace(model, weights=_fit(sample.where("NOT calibrates"), model, training))
+        return replace(model, temperature=_calibrate(sample.where("calibrates"), model))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -140,20 +144,21 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
 
 
-def _total(parts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Add up the sparse arrays that tasks made with :func:`_sparse`."""
-    summed = parts.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(shape)
-    total.flat[summed["index"].to_numpy()] = summed["value"].to_numpy()
-    return total
+def _in_blocks(array: np.ndarray) -> pa.RecordBatch:
+    """A task's part of a sum of arrays, as rows of :data:`_BLOCKS`."""
+    blocks = np.split(array.astype(np.float32).ravel(), range(BLOCK_VALUES, array.size, BLOCK_VALUES))
+    return pa.record_batch({"block": range(len(blocks)), "values": [block.tobytes() for block in blocks]})
 
 
-_SPARSE = "index long, value double"
+def _total(parts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up the tasks' arrays block by block, so that only their sum is collected."""
 
+    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (np.frombuffer(values.as_py(), np.float32) for batch in batches for values in batch["values"])
+        yield pa.record_batch({"block": key, "values": [sum(blocks, np.zeros(1)).tobytes()]})
 
-def _sparse(array: np.ndarray) -> pa.RecordBatch:
-    index = np.flatnonzero(array)
-    return pa.record_batch({"index": index, "value": array.flat[index].astype(np.float64)})
+    summed = sorted(parts.groupBy("block").applyInArrow(add, _BLOCKS).collect())
+    return np.frombuffer(b"".join(values for _, values in summed)).reshape(shape) if summed else np.zeros(shape)
 
 
 def _idf(labelled: DataFrame) -> np.ndarray:
@@ -163,9 +168,9 @@ def _idf(labelled: DataFrame) -> np.ndarray:
             documents[INTERCEPT] += len(batch)
             for text in batch["text"]:
                 documents[_ngram_counts(text.as_py())[0]] += 1
-        yield _sparse(documents)
+        yield _in_blocks(documents)
 
-    documents = _total(labelled.select("text").mapInArrow(count, _SPARSE), (FEATURES,))
+    documents = _total(labelled.select("text").mapInArrow(count, _BLOCKS), (FEATURES,))
     return (1 + np.log((1 + documents[INTERCEPT]) / (1 + documents))).astype(np.float32)
 
 
@@ -182,33 +187,24 @@ def _sample(labelled: DataFrame, counts: DataFrame, training: Training) -> DataF
     return sample.select("lang", "text", "lot", calibrates.alias("calibrates")).distinct()
 
 
-def _examples(sample: DataFrame, model: LanguageModel) -> DataFrame:
-    idf = sample.sparkSession.sparkContext.broadcast(model.idf)
-
-    @F.arrow_udf("features array<int>, values array<float>")
-    def vectorise(texts: pa.Array) -> pa.Array:
-        features, values = zip(*(_tf_idf(text.as_py(), idf.value) for text in texts))
-        arrays = [pa.array(features, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))]
-        return pa.StructArray.from_arrays(arrays, ["features", "values"])
+def _examples(sample: DataFrame, languages: tuple[str, ...]) -> DataFrame:
+    """The ``label``, ``lot`` and ``text`` of each example. They travel as text, which is far smaller than vectors."""
 
     def excerpt(length: int) -> Column:
         first = 1 + F.floor(seeded_fraction(length, "lot") * F.size("words"))
         return F.array_join(F.slice("words", first.cast("int"), length), " ")
 
-    texts = sample.withColumn("words", F.split("text", r"\s+"))
-    texts = texts.withColumn("text", F.explode(F.array("text", *map(excerpt, EXCERPT_WORDS))))
-    examples = texts.where(_has_letter()).select(
-        (F.array_position(F.lit(list(model.languages)), F.col("lang")) - 1).alias("label"),
-        F.xxhash64("lot", "text").alias("key"),
-        "calibrates",
-        vectorise("text").alias("vector"),
+    examples = sample.withColumn("words", F.split("text", r"\s+")).select(
+        (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("label"),
+        "lot",
+        F.explode(F.array("text", *map(excerpt, EXCERPT_WORDS))).alias("text"),
     )
-    return examples.select("label", "key", "calibrates", "vector.*")
+    return examples.where(_has_letter())
 
 
-def _each_example(examples: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for label, features, values in zip(examples["label"].to_pylist(), examples["features"], examples["values"]):
-        yield label, features.values.to_numpy(), values.values.to_numpy()
+def _vectors(examples: pa.Table | pa.RecordBatch, idf: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for label, text in zip(examples["label"].to_pylist(), examples["text"]):
+        yield label, *_tf_idf(text.as_py(), idf)
 
 
 def _leader(state: np.ndarray, training: Training) -> np.ndarray:
@@ -218,24 +214,25 @@ def _leader(state: np.ndarray, training: Training) -> np.ndarray:
     return excess / ((training.beta + np.sqrt(squares)) / training.alpha + training.l2)
 
 
-def _fit(examples: DataFrame, classes: int, training: Training) -> np.ndarray:
+def _fit(sample: DataFrame, model: LanguageModel, training: Training) -> np.ndarray:
     """Fit the weights. The state holds, for each of them, the sum of adjusted gradients and the sum of squares."""
-    tasks = 1 + examples.count() // ((1 + len(EXCERPT_WORDS)) * training.documents_per_task)
-    state = np.zeros((2, FEATURES, classes), np.float32)
+    examples, tasks = _examples(sample, model.languages), 1 + sample.count() // training.documents_per_task
+    state = np.zeros((2, *model.weights.shape), np.float32)
     for epoch in range(training.epochs):
-        shuffled = examples.withColumn("turn", F.xxhash64(F.lit(epoch), "key"))
-        changes = _learn(shuffled.withColumn("task", F.pmod("turn", F.lit(tasks))), state, training)
+        shuffled = examples.withColumn("turn", F.xxhash64(F.lit(epoch), "lot", "text"))
+        changes = _learn(shuffled.withColumn("task", F.pmod("turn", F.lit(tasks))), model.idf, state, training)
         state = state + (changes / tasks).astype(np.float32)
     return _leader(state, training)
 
 
-def _learn(examples: DataFrame, state: np.ndarray, training: Training) -> np.ndarray:
+def _learn(examples: DataFrame, idf: np.ndarray, state: np.ndarray, training: Training) -> np.ndarray:
     """The sum of the changes that each task makes to the state in one pass over its examples."""
-    start = examples.sparkSession.sparkContext.broadcast(state)
+    shared = examples.sparkSession.sparkContext.broadcast((idf, state))
 
     def learn(part: pa.Table) -> pa.Table:
-        own = start.value.copy()
-        for label, features, values in _each_example(part.sort_by("turn")):
+        idf, start = shared.value
+        own = start.copy()
+        for label, features, values in _vectors(part.sort_by("turn"), idf):
             touched = own.take(features, axis=1)
             weights = _leader(touched, training)
             error = np.exp(_log_softmax(values @ weights))
@@ -245,26 +242,27 @@ def _learn(examples: DataFrame, state: np.ndarray, training: Training) -> np.nda
             pull = (np.sqrt(squares) - np.sqrt(touched[1])) / training.alpha
             own[0, features] = touched[0] + gradient - pull * weights
             own[1, features] = squares
-        return pa.table(_sparse(own - start.value))
+        return pa.table(_in_blocks(own - start))
 
-    changes = _total(examples.groupBy("task").applyInArrow(learn, _SPARSE), state.shape)
-    start.destroy()
+    changes = _total(examples.groupBy("task").applyInArrow(learn, _BLOCKS), state.shape)
+    shared.destroy()
     return changes
 
 
-def _calibrate(examples: DataFrame, weights: np.ndarray) -> float:
+def _calibrate(sample: DataFrame, model: LanguageModel) -> float:
     """The temperature with the least log loss. As in Platt scaling, few examples cannot justify certainty."""
+    examples = _examples(sample, model.languages)
     n_examples = examples.count()
     if not n_examples:
         return 1.0
-    shared, doubt = examples.sparkSession.sparkContext.broadcast(weights), 1 / (n_examples + 2)
+    shared, doubt = sample.sparkSession.sparkContext.broadcast((model.idf, model.weights)), 1 / (n_examples + 2)
 
     def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loss = np.zeros(len(TEMPERATURES))
+        (idf, weights), loss = shared.value, np.zeros(len(TEMPERATURES))
         for batch in batches:
-            for label, features, values in _each_example(batch):
-                log_chances = _log_softmax(values @ shared.value[features] / TEMPERATURES[:, None])
+            for label, features, values in _vectors(batch, idf):
+                log_chances = _log_softmax(values @ weights[features] / TEMPERATURES[:, None])
                 loss -= (1 - doubt) * log_chances[:, label] + doubt * log_chances.mean(axis=1)
-        yield _sparse(loss)
+        yield _in_blocks(loss)
 
-    return float(TEMPERATURES[_total(examples.mapInArrow(losses, _SPARSE), TEMPERATURES.shape).argmin()])
+    return float(TEMPERATURES[_total(examples.mapInArrow(losses, _BLOCKS), TEMPERATURES.shape).argmin()])
