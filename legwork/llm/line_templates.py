@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.lists import ordered_list
 from legwork.llm.corpus import WORD, doc_id, unpack_row, whole_row, whole_text
-from legwork.scaling.joins import join_side
+from legwork.scaling.joins import attach, join_side
 from legwork.scaling.scratch import materialize, materialize_result
 
 WILDCARD = "<*>"
@@ -68,8 +68,8 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     ones included. A null text stays null and has no lines, and a text that loses all its lines becomes empty.
     """
     numbers = F.sort_array(F.collect_list("line_no")).alias("dropped_lines")
-    dropped = materialize(find_recurring_lines(docs, rules).groupBy("document").agg(numbers))
-    rows = docs.select(whole_row(), _document()).join(join_side(dropped), "document", "left")
+    dropped = materialize(find_recurring_lines(docs, rules).groupBy("doc_id", "document").agg(numbers))
+    rows = attach(docs.select(whole_row(), doc_id(), _document()), dropped, ["doc_id", "document"])
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped_lines")
     cleared = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
