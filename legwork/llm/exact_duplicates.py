@@ -87,20 +87,26 @@ class DuplicateStream:
         sightings = updates.where("original IS NULL").select(*SIGHTINGS.columns)
         state = updates.where("original IS NOT NULL").select("digest", "original", "keep_id", "group_size")
         rows = materialize(sightings.join(join_side(state.drop("original")), "digest"))
-        hits = rows.where("group_size > 1").select("digest", *LOCATOR, F.lit(False).alias("is_original"))
-        originals = state.where("group_size > 1").select("digest", "original.file", "original.row_index", F.lit(True))
+        hits = rows.where("group_size > 1").select(*LOCATOR, F.lit(False).alias("is_original"))
+        originals = state.where("group_size > 1").select("original.file", "original.row_index", F.lit(True))
         checked = self._with_other_texts(rows, materialize(hits.union(originals)))
         verdicts.append(checked.select("doc_id", "digest", "keep_id", "group_size", "other_text"), label)
 
+    def _fetch(self, wanted: DataFrame, files: list[str]) -> DataFrame:
+        """The ``text`` and ``digest`` at each of the locators, which all lie in these files. No other is opened."""
+        stored = wanted.sparkSession.read.schema(TEXTS.ddl).parquet(self.source)
+        stored = stored.where(F.col("_metadata.file_path").isin(files))
+        located = stored.selectExpr("_metadata.file_path AS file", "_metadata.row_index", "text")
+        # A path takes next to no room in storage, by which the join is sized, but would in every row of a broadcast.
+        located, wanted = (rows.withColumn("file_id", F.xxhash64("file")) for rows in (located, wanted))
+        fetched = located.join(join_side(wanted.drop("file"), no_larger_than=wanted), ["file_id", "row_index"])
+        return fetched.withColumn("text", _normalised()).withColumn("digest", self.digest(F.col("text")))
+
     def _with_other_texts(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
         """Fetch the ``wanted`` texts, and add ``other_text`` to the rows whose bytes are not their original's."""
-        # At most one entry per source file, as in the listing that Spark holds anyway. Other files are not opened.
+        # At most one entry per source file, as in the listing that Spark holds anyway.
         rows_by_file = dict(wanted.groupBy("file").count().collect())
-        stored = rows.sparkSession.read.schema(TEXTS.ddl).parquet(self.source)
-        stored = stored.where(F.col("_metadata.file_path").isin(*rows_by_file))
-        located = stored.selectExpr("_metadata.file_path AS file", "_metadata.row_index", "text")
-        fetched = located.join(join_side(wanted), LOCATOR).withColumn("text", _normalised())
-
+        fetched = self._fetch(wanted, list(rows_by_file))
         variants = fetched.groupBy("digest", "text").agg(F.max("is_original").alias("same"), F.count("*").alias("n"))
         variants = materialize(variants.selectExpr("digest", "if(same, null, text) AS text", "n"))
         found, collisions = variants.selectExpr("coalesce(sum(n), 0)", "count(text)").first()
