@@ -30,6 +30,9 @@ FINGERPRINT_BYTES = WALKS * SAMPLES
 # Texts of similar length are walked side by side, in matrices of about this many characters.
 MATRIX_CHARACTERS = 4 << 20
 
+# Before two texts are aligned, their characters are tallied in this many bins.
+TALLY_BINS = 128
+
 
 def edit_fingerprint(text: Column | str) -> Column:
     """The fingerprint of a whole text, as binary. Equal texts have equal ones; null and empty texts all zeros."""
@@ -139,11 +142,19 @@ def _code_points(text: str) -> np.ndarray:
 
 def _matcher(max_edits: int, max_share: float, tile: pa.Table) -> Matcher:
     texts = [_code_points(text) for text in tile["text"].to_pylist()]
-
-    def is_close(a: np.ndarray, b: np.ndarray) -> bool:
-        return within_edits(a, b, min(max_edits, int(max_share * max(len(a), len(b)))))
-
-    return lambda probe, others: np.array([is_close(texts[probe], texts[other]) for other in others])
+    lengths = np.array([len(text) for text in texts])
+    tallies = np.array([np.bincount(text % TALLY_BINS, minlength=TALLY_BINS) for text in texts])
+
+    def matches(probe: int, others: np.ndarray) -> np.ndarray:
+        limits = np.minimum(max_edits, (max_share * np.maximum(lengths[others], lengths[probe])).astype(int))
+        # An edit changes the length and the tally of characters by two in all, which rules out most pairs at once.
+        changes = np.abs(tallies[others] - tallies[probe]).sum(axis=1) + np.abs(lengths[others] - lengths[probe])
+        linked = changes <= 2 * limits
+        pairs = zip(others[linked].tolist(), limits[linked].tolist())
+        linked[linked] = [within_edits(texts[probe], texts[other], limit) for other, limit in pairs]
+        return linked
+
+    return matches
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
