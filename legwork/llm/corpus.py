@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+_SPACES = r"\x20\x09-\x0D"
+WORD = f"[^{_SPACES}]+"
 
 # The struct in which a caller's columns travel through an operator, so that their names clash with nothing.
 ROW = "row"
@@ -36,8 +37,13 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
+def readable_text(text: Column | str = "text") -> Column:
+    """A text that can be decoded: null is empty, and bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias("text")
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_id(), whole_text())
+    return docs.select(doc_id(), readable_text())
 
 
 def lower_ascii(text: Column) -> Column:
@@ -49,6 +55,11 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of so many words."""
+    return F.array_join(F.slice(F.split(text, f"(?<=[^{_SPACES}])(?=[{_SPACES}])"), 1, count), "")
+
+
 def seeded_fraction(seed: int, *values: Column | str) -> Column:
     """A number in [0, 1) that looks random, but is the same for the same values in every task attempt."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(1 << 53)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm.corpus import ROW, doc_id, ids_and_texts, lower_ascii, unpack_row, whole_row, whole_text
+from legwork.llm.corpus import ROW, doc_id, lower_ascii, unpack_row, whole_row, whole_text
 from legwork.scaling.joins import attach, join_side, with_keys, without_keys
 from legwork.scaling.ranking import greatest_row
 from legwork.scaling.scratch import materialize, materialize_result, scratch_folder
@@ -142,7 +142,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     def verdicts() -> DataFrame:
         staged = f"{scratch_folder(spark)}/documents"
-        ids_and_texts(docs).write.parquet(staged)
+        docs.select(doc_id(), whole_text()).write.parquet(staged)
         return DuplicateStream(spark, staged, scratch_folder(spark)).catch_up()
 
     judged = materialize_result(spark, verdicts).withColumn("stays", F.expr("doc_id <=> keep_id"))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.corpus import ids_and_texts
+from legwork.llm.corpus import ids_and_texts, readable_text
 from legwork.llm.linking import BlockSize, Matcher, Verifier, with_classes
 from legwork.scaling.scratch import materialize, materialize_result
 
@@ -43,7 +43,7 @@ def edit_fingerprint(text: Column | str) -> Column:
         for texts in batches:
             yield pa.array([row.tobytes() for row in embedding.fingerprints(texts)], pa.binary())
 
-    return fingerprint(F.coalesce(text, F.lit("")))
+    return fingerprint(readable_text(text))
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.corpus import doc_id, seeded_fraction, unpack_row, whole_row, whole_text
+from legwork.llm.corpus import doc_id, readable_text, seeded_fraction, unpack_row, whole_row
 from legwork.scaling.joins import join_side
 from legwork.scaling.scratch import materialize, scratch_scope
 
@@ -69,7 +69,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     Each language is sampled on its own, so a rare one is learned too, and repeated rows are sampled once. Without
     any such document, the model knows no language.
     """
-    labelled = docs.select(doc_id(), whole_text(), "lang").where(F.col("lang").isNotNull() & _has_letter())
+    labelled = docs.select(doc_id(), readable_text(), "lang").where(F.col("lang").isNotNull() & _has_letter())
     with scratch_scope(docs.sparkSession):
         counts = materialize(labelled.groupBy("lang").count())
         languages = tuple(sorted(row.lang for row in counts.take(MOST_LANGUAGES + 1)))
@@ -117,7 +117,7 @@ def _predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 names[row], scores[row] = languages[chances.argmax()], chances.max()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
 
-    return docs.select(whole_row(), guess(F.when(_has_letter(), F.col("text"))).alias("guess"))
+    return docs.select(whole_row(), guess(F.when(_has_letter(), readable_text())).alias("guess"))
 
 
 def _ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.llm.corpus import doc_id, seeded_fraction, unpack_row, whole_row, whole_text, word_count
+from legwork.llm.corpus import doc_id, first_words, seeded_fraction, unpack_row, whole_row, whole_text, word_count
 from legwork.llm.offsets import with_offsets
 from legwork.scaling.joins import attach
 from legwork.scaling.limits import shuffle_width
@@ -33,12 +33,17 @@ DEVIATIONS = 12
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix holds ``share`` times the words of the corpus, and no source more than ``max_epochs`` times."""
+    """The mix holds ``share`` times the words of the corpus, and no source more than ``max_epochs`` times.
+
+    With ``whole_documents``, a source misses its target by at most half a document. Without, its last document is
+    cut short, so that it meets the target to the word.
+    """
 
     share: float = 1.0
     max_epochs: int = 1
     shards: int = 16
     block_words: int = 4096
+    whole_documents: bool = True
     seed: int = 0
 
     def __post_init__(self):
@@ -51,7 +56,8 @@ class Mix:
     """The plan of a mix, in narrow tables.
 
     ``sizes`` has each document's ``size`` in words, and ``targets`` each source's ``source_size`` and ``target``.
-    ``draws`` has a row for each time that a document is taken, with its ``epoch``, ``shard`` and ``shuffle_key``.
+    ``draws`` has a row for each time that a document is taken, with the ``words`` taken, its ``epoch``, its
+    ``shard`` and its ``shuffle_key`` there.
     """
 
     sizes: DataFrame
@@ -60,7 +66,7 @@ class Mix:
 
     def words_taken(self) -> DataFrame:
         """Every document beside its source's figures, with the words ``taken`` from it, repeats counted."""
-        taken = self.draws.groupBy(*DOCUMENT).agg(F.sum("size").alias("taken"))
+        taken = self.draws.groupBy(*DOCUMENT).agg(F.sum("words").alias("taken"))
         return attach(attach(self.sizes, self.targets, ["source"]), taken, DOCUMENT).fillna({"taken": 0})
 
 
@@ -77,9 +83,8 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     weight is null or not positive gives nothing. The sources, unlike their documents, are listed in single tasks,
     which suits up to some ten thousand of them.
 
-    Documents are taken whole, so a source misses its target by at most half a document. The null source is one like
-    any other, and a null text has no words. Rows that agree in id and source, null included, are one document
-    whose size is the sum of theirs.
+    The null source is one like any other, and a null text has no words. Rows that agree in id and source, null
+    included, are one document whose size is the sum of theirs.
     """
     words = docs.select(doc_id(), "source", word_count(whole_text()).alias("size"))
     sizes = materialize(words.groupBy(*DOCUMENT).agg(F.sum("size").alias("size")))
@@ -88,14 +93,25 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     ranges = split_quotas(targets.where("target > 0").select("source", quota), recipe.shards, recipe.seed)
     draws = attach(_streams(sizes, targets, recipe), _deal_blocks(ranges, recipe.seed), ["source", "block"])
     shuffle_key = seeded_fraction(recipe.seed, "shard", "epoch", *DOCUMENT).alias("shuffle_key")
-    return Mix(sizes, targets, materialize(draws.select(*DOCUMENT, "size", "epoch", "shard", shuffle_key)))
+    return Mix(sizes, targets, materialize(draws.select(*DOCUMENT, "size", "words", "epoch", "shard", shuffle_key)))
 
 
 def mix_documents(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> DataFrame:
-    """The mix of :func:`plan_mix` in training order: each row as often as it is taken, with ``epoch`` and ``shard``."""
-    draws = plan_mix(docs, weight, recipe).draws.drop("size")
+    """The mix of :func:`plan_mix` in training order: each row as often as it is taken, with ``epoch`` and ``shard``.
+
+    If a document of several rows is cut short, each of them keeps the same share of its words.
+    """
+    kept_share = F.when(F.col("words") < F.col("size"), F.col("words") / F.col("size"))
+    draws = plan_mix(docs, weight, recipe).draws.withColumn("kept_share", kept_share).drop("words", "size")
     drawn = attach(docs.select(whole_row(), doc_id(), "source"), draws, DOCUMENT).where("shard IS NOT NULL")
-    return unpack_row(drawn.orderBy("shard", "shuffle_key"), epoch=F.col("epoch"), shard=F.col("shard"))
+    text = F.col("row.text")
+    shortened = first_words(text, F.round(word_count(text) * F.col("kept_share")).cast("int"))
+    return unpack_row(
+        drawn.orderBy("shard", "shuffle_key"),
+        text=F.when(F.isnull("kept_share"), text).otherwise(shortened),
+        epoch=F.col("epoch"),
+        shard=F.col("shard"),
+    )
 
 
 def _targets(sizes: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
@@ -116,13 +132,17 @@ def _targets(sizes: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
 
 
 def _streams(sizes: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each ``epoch`` of a document whose middle lies within its source's target, and the ``block`` that it lies in."""
+    """Each ``epoch`` of a document that lies within its source's target, with its ``words`` and its ``block``."""
     epochs = F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1)))
     offered = attach(sizes, targets, ["source"]).withColumn("epoch", epochs).where("epoch * source_size < target")
     offered = offered.withColumn("lot", seeded_fraction(recipe.seed, "epoch", "doc_id"))
     placed = with_offsets(offered, ["source", "epoch"], ["lot", "doc_id"], F.col("size"))
-    middle = F.expr("epoch * source_size + offset + size / 2")
-    return placed.where(middle <= F.col("target")).withColumn("block", F.floor(middle / recipe.block_words))
+    start, size = F.expr("epoch * source_size + offset"), F.col("size")
+    if recipe.whole_documents:
+        taken = placed.where(start + size / 2 <= F.col("target")).withColumn("words", size)
+    else:
+        taken = placed.where(start < F.col("target")).withColumn("words", F.least(size, F.ceil("target") - start))
+    return taken.withColumn("block", F.floor(start / recipe.block_words))
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """The corpus operators applied to the table ``documents``. Each takes a session and a folder of tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +70,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a weighted mix takes from each document, beside its source's size and target."""
-    mix = plan_mix(read_documents(spark, data_dir), cycling_weights(MIX_WEIGHTS), MIX_RECIPE)
+    """The words that a weighted mix takes from each document, beside the target that its source meets exactly."""
+    recipe = replace(MIX_RECIPE, whole_documents=False)
+    mix = plan_mix(read_documents(spark, data_dir), cycling_weights(MIX_WEIGHTS), recipe)
     return mix.words_taken().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 

@@ -40,17 +40,27 @@ def varied_rows() -> list[tuple]:
     return [(doc_id, "w " * rng.randrange(20), rng.choice(["a", "a", "B", "é", None])) for doc_id in range(1500)]
 
 
-def test_the_query_meets_every_target_within_half_a_document(spark, corpus, corpus_dir):
+def test_the_query_meets_every_target_to_the_word(spark, corpus, corpus_dir):
     sizes, by_source = {row[0]: len(words_of(row[1])) for row in corpus}, defaultdict(list)
     for row in queries.source_mix(spark, corpus_dir).collect():
-        assert row.size == sizes.pop(row.doc_id) and row.taken in (0, row.size, 2 * row.size)
+        assert row.size == sizes.pop(row.doc_id) and 0 <= row.taken <= 2 * row.size
         by_source[row.source].append(row)
     assert not sizes
     source_sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     for source, target in shared_step_by_step(source_sizes).items():
         rows = by_source[source]
         assert all((row.source_size, row.target) == (source_sizes[source], pytest.approx(target)) for row in rows)
-        assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
+        assert abs(sum(row.taken for row in rows) - target) <= 1
+        assert sum(row.taken not in (0, row.size, 2 * row.size) for row in rows) <= 1
+
+
+@pytest.mark.parametrize(
+    "share, whole_documents, last", [(1.3, True, []), (1.6, True, [" a b\tc\nd e "]), (1.6, False, [" a b\tc"])]
+)
+def test_the_last_document_is_cut_short_or_taken_if_half_of_it_fits(spark, share, whole_documents, last):
+    text, recipe = " a b\tc\nd e ", Recipe(share, max_epochs=2, shards=1, whole_documents=whole_documents)
+    mixed = mix_documents(documents(spark, [(1, text)]), F.lit(1), recipe)
+    assert rows_of(mixed, "epoch", "text") == list(enumerate([text, *last]))
 
 
 def test_the_plan_depends_on_the_seed_alone(spark, either_plan):

@@ -77,6 +77,12 @@ def test_stored_counts_answer_truncation_and_budget_questions(spark, tokenizer,
     assert answers == [(n, counts[min(n, len(text))], longest[n]) for n in range(41)]
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tokenizer):
+    # A text that is deliberately corrupted for the test.
+    counted = prefix_token_counts(spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text"))
+    assert counted.first().prefix_tokens == counts_by_encoding(tokenizer, "a\N{REPLACEMENT CHARACTER}b")
+
+
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         prefix_token_counts(documents(spark), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
