@@ -13,7 +13,7 @@ from legwork.paths import StoragePath
 
 
 class BasisError(ValueError):
-    """A run names other masters or options than those that the stored rows follow."""
+    """A run names other inputs or options than those that the stored rows follow."""
 
 
 def _checksum(table: DataFrame) -> Column:

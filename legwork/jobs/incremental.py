@@ -6,7 +6,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from legwork.jobs.basis import Basis, profile
+from legwork.jobs.basis import Basis, BasisError, profile
 from legwork.jobs.journal import Journal
 from legwork.jobs.report import BASIS_FILE, REPORT_TABLE, replace_journeys
 from legwork.operators.changes import has_known_type, merge_changes
@@ -43,11 +43,7 @@ class IncrementalReport:
         """Write the first report, unless it is there already. One that the report job left here is taken over."""
         target = self._folder / REPORT_TABLE
         if layout_at(target) == PLAIN:
-            self._basis.require_saved_at(target / BASIS_FILE)
-            self._basis.save(self._basis_file(INITIAL))
-            with replacing(target) as path:
-                stored = self._spark.read.parquet(str(target))
-                VersionedTable(self._spark, path).overwrite(stored, INITIAL, LONG_TEXT_OPTIONS)
+            self._take_over(target)
         elif not self.report.has(INITIAL):
             self._basis.save(self._basis_file(INITIAL))
             replace_journeys(self.report, INITIAL, self._base_legs, self._masters, self._options)
@@ -73,6 +69,15 @@ class IncrementalReport:
                 self._rewrite(bookings, journal.rows_with(bookings), revised, basis, load)
         self._masters, self._basis = revised, basis
 
+    def _take_over(self, plain_report: StoragePath) -> None:
+        self._basis.require_saved_at(plain_report / BASIS_FILE)
+        stored = self._spark.read.parquet(str(plain_report))
+        if stored.count() != self._base_legs.count():
+            raise BasisError(f"{plain_report} does not have one row for each of the given legs")
+        self._basis.save(self._basis_file(INITIAL))
+        with replacing(plain_report) as path:
+            VersionedTable(self._spark, path).overwrite(stored, INITIAL, LONG_TEXT_OPTIONS)
+
     def _is_due(self, load: str) -> bool:
         self.initialize()
         if self.report.has(load):

@@ -13,6 +13,7 @@ from legwork.operators.quality import journey_faults
 from legwork.paths import StoragePath
 from legwork.scaling.joins import attach, without_keys
 from legwork.scaling.scratch import materialize, scratch_scope
+from legwork.sources.publishing import replacing
 from legwork.sources.schemas import LEG_KEY, LEGS
 from legwork.sources.tables import write_table
 from legwork.sources.versioned import INITIAL, VersionedTable
@@ -97,9 +98,8 @@ def validate_journeys(segments: DataFrame, location_master: DataFrame, output: s
     faults = write_table(journey_faults(LEGS.conform(segments), location_master), f"{output}/faults")
     faulty = faults.where("quarantined").select("pnrhash", F.lit("quarantine").alias("verdict"))
     judged = attach(segments, materialize(faulty), ["pnrhash"]).fillna({"verdict": "clean"})
-    folder = StoragePath(segments.sparkSession, output) / "segments"
-    judged.write.partitionBy("verdict").parquet(str(folder), mode="overwrite")
-    for table in (folder / "verdict=clean", folder / "verdict=quarantine"):
-        if not table.exists():
-            segments.limit(0).write.parquet(str(table))
+    with replacing(StoragePath(segments.sparkSession, output) / "segments") as folder:
+        judged.write.partitionBy("verdict").parquet(folder)
+        for table in (f"{folder}/verdict=clean", f"{folder}/verdict=quarantine"):
+            segments.limit(0).write.parquet(table, mode="ignore")
     return faults

@@ -129,6 +129,8 @@ class TestIncrementalReport:
             stored.apply(deletion, "load")
 
         run_report(spark, data.report_inputs(), output)
+        with pytest.raises(BasisError, match="one row for each"):
+            IncrementalReport(output, data.read(LEGS).limit(1), data.masters()).apply(deletion, "load")
         stored.apply(deletion, "load")
         assert rows_of(stored.report.read(), "PNR") == [("kept",)]
         with pytest.raises(AnalysisException):
