@@ -1,7 +1,8 @@
 """What all corpus operators share: reading documents, their words, and batches of texts for Python tasks."""
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legwork.session import default_settings
+
 # A word is a run of anything but ASCII white space.
 _SPACES = r"\x20\x09-\x0D"
 WORD = f"[^{_SPACES}]+"
@@ -17,7 +20,7 @@ WORD = f"[^{_SPACES}]+"
 ROW = "row"
 
 # Text that a Python task works on at a time. Its arrays are a small multiple of this, or of the longest text.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def documents_path(data_dir: str) -> str:
@@ -75,6 +78,24 @@ def unpack_row(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(packed | {name: value.alias(name) for name, value in results.items()}).values())
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, texts reach Python about a slice at a time, which spares both sides large buffers."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
+def map_texts(
+    rows: DataFrame, step: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` over slices of texts. A worker outlives its task, so it then hands its free memory back."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(text_slices(batches))
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each slice holds about :data:`SLICE_BYTES` of the column ``text``."""
     for batch in batches:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.corpus import doc_id, readable_text, seeded_fraction, unpack_row, whole_row
+from legwork.llm.corpus import doc_id, readable_text, seeded_fraction, small_batches, unpack_row, whole_row
 from legwork.scaling.joins import join_side
 from legwork.scaling.scratch import materialize, scratch_scope
 
@@ -70,7 +70,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     any such document, the model knows no language.
     """
     labelled = docs.select(doc_id(), readable_text(), "lang").where(F.col("lang").isNotNull() & _has_letter())
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope(docs.sparkSession), small_batches(docs.sparkSession):
         counts = materialize(labelled.groupBy("lang").count())
         languages = tuple(sorted(row.lang for row in counts.take(MOST_LANGUAGES + 1)))
         if len(languages) > MOST_LANGUAGES:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.corpus import doc_id, ids_and_texts, text_slices, unpack_row, whole_row
+from legwork.llm.corpus import doc_id, ids_and_texts, map_texts, small_batches, unpack_row, whole_row
 from legwork.llm.hyperminhash import Banding, estimate_jaccard, sketch, zero_count_chances
 from legwork.llm.linking import BlockSize, Matcher, Verifier, with_classes
 from legwork.scaling.joins import join_side
@@ -50,7 +50,8 @@ def find_near_duplicates(
         rows = with_classes(sketches, texts, verifier, block)
         return rows.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
-    return materialize_result(docs.sparkSession, classify)
+    with small_batches(docs.sparkSession):
+        return materialize_result(docs.sparkSession, classify)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -83,7 +84,7 @@ def _sketches(shingle_words: int, texts: DataFrame) -> DataFrame:
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         banding = Banding()
-        for batch in text_slices(batches):
+        for batch in batches:
             sets = list(shingle_sets(batch["text"], shingle_words))
             digests = [xxhash.xxh3_128_digest(each) if len(each) else None for each in sets]
             buckets = [banding.keys(sketch(each)) if len(each) else None for each in sets]
@@ -96,12 +97,12 @@ def _sketches(shingle_words: int, texts: DataFrame) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(summarise, "doc_id long, n_shingles long, digest binary, buckets array<long>")
+    return map_texts(texts, summarise, "doc_id long, n_shingles long, digest binary, buckets array<long>")
 
 
 def _sets(shingle_words: int, texts: DataFrame) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             sets = list(shingle_sets(batch["text"], shingle_words))
             yield pa.record_batch(
                 {
@@ -111,7 +112,7 @@ def _sets(shingle_words: int, texts: DataFrame) -> DataFrame:
                 }
             )
 
-    described = texts.mapInArrow(describe, "doc_id long, registers binary, shingles array<long>")
+    described = map_texts(texts, describe, "doc_id long, registers binary, shingles array<long>")
     return described.where("size(shingles) > 0")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from legwork.llm.corpus import binary_array, ids_and_texts, text_slices
+from legwork.llm.corpus import binary_array, ids_and_texts, map_texts, small_batches
 from legwork.llm.offsets import with_cell_offsets
 from legwork.llm.tokenizer import UnitMapper, open_tokenizer, share_tokenizer
 from legwork.scaling.scratch import materialize
@@ -39,7 +39,8 @@ def pack_documents(docs: DataFrame, length: int, end_id: int, tokenizer_path: st
     if length < 1:
         raise ValueError(f"length must be at least 1, not {length}")
     # Stored, so that both passes see the same partitions even if a lost executor's tasks are run again.
-    tokenized = materialize(_tokenize(docs, end_id, tokenizer_path).withColumn("part", F.spark_partition_id()))
+    with small_batches(docs.sparkSession):
+        tokenized = materialize(_tokenize(docs, end_id, tokenizer_path).withColumn("part", F.spark_partition_id()))
     placed = with_cell_offsets(tokenized, [], "part", F.col("doc_tokens"))
     placed = placed.withColumn("first", F.col("cell_offset") + F.col("offset_in_part"))
     windows = F.expr(f"explode(sequence(first div {length}, (first + doc_tokens - 1) div {length}))")
@@ -80,7 +81,7 @@ def _tokenize(docs: DataFrame, end_id: int, tokenizer_path: str | None) -> DataF
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = open_tokenizer(definition)
         mapper, tokens_before = UnitMapper(tokenizer, lambda units: _ids_of(tokenizer, units)), 0
-        for batch in text_slices(batches):
+        for batch in batches:
             data, bounds = mapper.map(batch["text"])
             ids = np.insert(data.view(np.uint32), bounds[1:] // ID_BYTES, end_id).astype(ID_TYPE, copy=False)
             bounds = bounds // ID_BYTES + np.arange(len(bounds))
@@ -94,7 +95,7 @@ def _tokenize(docs: DataFrame, end_id: int, tokenizer_path: str | None) -> DataF
             )
             tokens_before += len(ids)
 
-    return ids_and_texts(docs).mapInArrow(tokenize, "doc_id long, ids binary, doc_tokens long, offset_in_part long")
+    return map_texts(ids_and_texts(docs), tokenize, "doc_id long, ids binary, doc_tokens long, offset_in_part long")
 
 
 def _ids_of(tokenizer: Tokenizer, units: list[str]) -> Iterator[bytes]:

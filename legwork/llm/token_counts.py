@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from legwork.llm.corpus import ids_and_texts, text_slices
+from legwork.llm.corpus import ids_and_texts, map_texts
 from legwork.llm.tokenizer import UnitMapper, open_tokenizer, share_tokenizer, special_strings
 
 PREFIX_TOKENS = "prefix_tokens"
@@ -46,7 +46,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> D
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = open_tokenizer(definition)
         mapper = UnitMapper(tokenizer, PrefixCounter(tokenizer).steps)
-        for batch in text_slices(batches):
+        for batch in batches:
             steps, bounds = mapper.map(batch["text"])
             bounds = bounds // 2
             # Every text gets an entry for its empty prefix, at which the running sum starts again.
@@ -63,7 +63,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> D
             )
 
     schema = f"doc_id long, n_bytes long, n_tokens long, {PREFIX_TOKENS} array<int>"
-    return ids_and_texts(docs).mapInArrow(count, schema)
+    return map_texts(ids_and_texts(docs), count, schema)
 
 
 def tokens_in_prefix(code_points: Column | int) -> Column:
