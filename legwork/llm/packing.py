@@ -6,7 +6,7 @@ shuffled on the way, and only the very last sequence needs padding.
 """
 
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +16,12 @@ from tokenizers import Tokenizer
 
 from legwork.llm.corpus import binary_array, ids_and_texts, map_texts, small_batches
 from legwork.llm.offsets import with_cell_offsets
-from legwork.llm.tokenizer import UnitMapper, open_tokenizer, share_tokenizer
+from legwork.llm.tokenizer import UnitMapper, open_tokenizer, plain_word_symbols, share_tokenizer
 from legwork.scaling.scratch import materialize
 
 # Token ids are held in binary columns as unsigned little-endian integers, as training loaders map them.
 ID_TYPE, ID_BYTES = "<u4", 4
 
-# The tokenizer's result objects are large, so it is asked for few at a time.
-UNITS_PER_CALL = 256
-
 
 def pack_documents(docs: DataFrame, length: int, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
     """One row per piece of a document that lies in one sequence of ``length`` tokens.
@@ -80,7 +77,7 @@ def _tokenize(docs: DataFrame, end_id: int, tokenizer_path: str | None) -> DataF
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = open_tokenizer(definition)
-        mapper, tokens_before = UnitMapper(tokenizer, lambda units: _ids_of(tokenizer, units)), 0
+        mapper, tokens_before = UnitMapper(tokenizer, _encoder(tokenizer)), 0
         for batch in batches:
             data, bounds = mapper.map(batch["text"])
             ids = np.insert(data.view(np.uint32), bounds[1:] // ID_BYTES, end_id).astype(ID_TYPE, copy=False)
@@ -98,7 +95,14 @@ def _tokenize(docs: DataFrame, end_id: int, tokenizer_path: str | None) -> DataF
     return map_texts(ids_and_texts(docs), tokenize, "doc_id long, ids binary, doc_tokens long, offset_in_part long")
 
 
-def _ids_of(tokenizer: Tokenizer, units: list[str]) -> Iterator[bytes]:
-    for start in range(0, len(units), UNITS_PER_CALL):
-        for encoding in tokenizer.encode_batch_fast(units[start : start + UNITS_PER_CALL], add_special_tokens=False):
-            yield array("I", encoding.ids).tobytes()
+def _encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[bytes]]:
+    plain_symbols, merge = plain_word_symbols(tokenizer), tokenizer.model.tokenize
+
+    def encode(units: list[str]) -> Iterator[bytes]:
+        for unit in units:
+            if symbols := plain_symbols(unit):
+                yield array("I", [token.id for token in merge(symbols)]).tobytes()
+            else:
+                yield array("I", tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
+
+    return encode

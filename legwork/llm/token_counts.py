@@ -23,16 +23,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from legwork.llm.corpus import ids_and_texts, map_texts
-from legwork.llm.tokenizer import UnitMapper, open_tokenizer, share_tokenizer, special_strings
+from legwork.llm.tokenizer import UnitMapper, open_tokenizer, plain_word_symbols, share_tokenizer, special_strings
 
 PREFIX_TOKENS = "prefix_tokens"
 
 # Verdicts on neighbouring tokens that a task remembers.
 MOST_REMEMBERED_PAIRS = 500_000
 
-# A word of Latin, Greek or Cyrillic letters is certainly one piece, so the tokenizer need not be asked to split it.
-END_OF_COMMON_LETTERS = 0x500
-
 
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Per row its ``doc_id``, UTF-8 ``n_bytes``, ``n_tokens`` and the array ``prefix_tokens``.
@@ -102,9 +99,7 @@ class PrefixCounter:
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
         specials = "|".join(map(re.escape, special_strings(tokenizer))) or "(?!)"
         self._specials = re.compile(f"({specials})")
-        letters = "".join(filter(str.isalpha, map(chr, range(END_OF_COMMON_LETTERS))))
-        self._is_plain_word = re.compile(f"(?!.*?(?:{specials})) ?[{letters}]+").fullmatch
-        self._symbols = {ord(character): self._pre_tokenize(character)[0][0] for character in f" {letters}"}
+        self._plain_symbols = plain_word_symbols(tokenizer)
         self._forget_pairs()
 
     def steps(self, units: list[str]) -> Iterator[bytes]:
@@ -112,10 +107,8 @@ class PrefixCounter:
         if self._pairs > MOST_REMEMBERED_PAIRS:
             self._forget_pairs()
         for unit in units:
-            if self._is_plain_word(unit):
-                counts = self._piece_counts(unit, unit.translate(self._symbols))
-            else:
-                counts = self._unit_counts(unit)
+            symbols = self._plain_symbols(unit)
+            counts = self._piece_counts(unit, symbols) if symbols else self._unit_counts(unit)
             yield array("h", map(sub, counts[1:], counts)).tobytes()
 
     def _piece_counts(self, piece: str, symbols: str | None) -> list[int]:

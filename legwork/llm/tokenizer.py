@@ -8,9 +8,10 @@ prefixes, are those of its units end to end.
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable, Iterable
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +31,9 @@ MEMORY_BYTES, ENTRY_BYTES = 96 << 20, 150
 # The last but one byte, in UTF-8, of every white space character outside ASCII.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
+# The letters below this code point, Latin, Greek and Cyrillic, are letters in every version of Unicode in use.
+END_OF_COMMON_LETTERS = 0x500
+
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
     """Send a ``tokenizers`` JSON file to the executors. The default is :data:`DEFAULT_FILE` in ``$TOKENIZER_DIR``.
@@ -65,6 +69,18 @@ def special_strings(tokenizer: Tokenizer) -> list[str]:
     return sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
 
 
+def plain_word_symbols(tokenizer: Tokenizer) -> Callable[[str], str | None]:
+    """A function that gives the model's symbols, one per byte, of a unit that is just a word, and None otherwise.
+
+    Such a unit and its prefixes are never split further, so the costliest step of the tokenizer can be skipped.
+    """
+    letters = "".join(filter(str.isalpha, map(chr, range(END_OF_COMMON_LETTERS))))
+    symbols = {ord(each): tokenizer.pre_tokenizer.pre_tokenize_str(each)[0][0] for each in f" {letters}"}
+    word_like = (special for special in special_strings(tokenizer) if set(map(ord, special)) <= symbols.keys())
+    is_plain = re.compile("".join(f"(?!.*{special})" for special in word_like) + f" ?[{letters}]+").fullmatch
+    return lambda unit: unit.translate(symbols) if is_plain(unit) else None
+
+
 class UnitMapper:
     """Replaces each unit of a text by the bytes that ``work_out`` gives for it, which is asked once per unit."""
 
@@ -94,7 +110,7 @@ class UnitMapper:
     def _look_up(self, units: list[str]) -> list[bytes]:
         if self._known_bytes > MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
-        new = [unit for unit in units if unit not in self._known]
+        new = list(filterfalse(self._known.__contains__, units))
         values = list(self._work_out(new))
         self._known.update(zip(new, values))
         self._known_bytes += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, values))
