@@ -49,13 +49,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and continue from that table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table and continue from that table, in the session ``spark`` if one is given.
 
     This cuts the lineage as a checkpoint would, and also gives later steps column pruning and the
     table's true size for their choice of join.
     """
-    return _store(rows, scratch_folder(rows.sparkSession))
+    return _store(rows, scratch_folder(rows.sparkSession), spark)
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -79,6 +79,6 @@ class Passes:
         return stored
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _store(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -53,7 +53,7 @@ def quick_cancellation_stream(deliveries: DataFrame, changes: DataFrame, folder:
 
     def store(batch: DataFrame, table: VersionedTable, label: str) -> None:
         # A key that is touched again repeats its earlier matches.
-        batch, match = materialize(batch), ["change_id", "rec_ts"]
+        batch, match = materialize(batch, changes.sparkSession), ["change_id", "rec_ts"]
         stored = table.rows_with(batch.select(*match))
         table.append(batch if stored is None else without_keys(batch, stored.select(*match), match), label)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.dates import utc_day, utc_midnight
 from legwork.operators.masters import Distances, Masters
+from legwork.scaling.scratch import materialize
 from legwork.sources.schemas import DELIVERIES, ROUTE
 from legwork.sources.versioned import VersionedTable
 from legwork.streaming.runner import StreamJob, table_job
@@ -22,7 +23,9 @@ def enrichment_stream(deliveries: DataFrame, masters: Masters, folder: str) -> S
     seen = timed.groupBy(*DELIVERIES.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
     def store(batch: DataFrame, table: VersionedTable, label: str) -> None:
-        measured = masters.distances().with_km(batch.where("is_new"), ROUTE, "segment_distance")
+        # A stateful stream's own session has adaptive execution off, which is what splits a hot route in a join.
+        new = materialize(batch.where("is_new"), deliveries.sparkSession)
+        measured = masters.distances().with_km(new, ROUTE, "segment_distance")
         table.append(masters.exceptions().with_flag(measured).select(*ENRICHED.columns), label)
 
     return table_job(seen, folder, "enriched_legs", ENRICHED.ddl, store, output_mode="update")
