@@ -3,7 +3,8 @@
 They work on *documents*: rows with an integer ``doc_id`` and a ``text``, and for some operators a ``source``
 or a ``lang``. Throughout, a null text counts as empty, texts are read whole however long they are, and an
 empty table gives an empty result. Further columns may have any name. Operators that return documents pass
-them on untouched, except that a column named like a result column is replaced.
+them on untouched, except that a column named like a result column is replaced. Operators that decode a text read
+bytes that are not UTF-8 as replacement characters.
 
 ``language``          language identification
 ``exact_duplicates``  exact deduplication as a stream with keyed state

@@ -83,7 +83,8 @@ class DuplicateStream:
         return table_job(updates, self.folder, "verdicts", VERDICTS, self._judge, output_mode="update")
 
     def _judge(self, updates: DataFrame, verdicts: VersionedTable, label: str) -> None:
-        updates = materialize(updates)
+        # A stateful stream's own session has adaptive execution off, which is what splits a hot digest in a join.
+        updates = materialize(updates, self.spark)
         sightings = updates.where("original IS NULL").select(*SIGHTINGS.columns)
         state = updates.where("original IS NOT NULL").select("digest", "original", "keep_id", "group_size")
         rows = materialize(sightings.join(join_side(state.drop("original")), "digest"))

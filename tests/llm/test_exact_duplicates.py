@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from legwork.llm import queries
 from legwork.llm.exact_duplicates import DuplicateStream, drop_exact_duplicates
+from legwork.scaling.limits import BROADCAST_BYTES
 from tests.llm.support import DOCUMENTS, assert_clashing_columns_kept, documents, lower_ascii, with_clashing_columns
 from tests.support import arrow_table, assert_same_rows, rows_of, session_with, stopped_before_marker
 
@@ -86,6 +87,24 @@ def test_a_hit_whose_original_is_gone_fails_instead_of_passing_unchecked(session
         stream.catch_up()
 
 
+def test_a_text_with_a_third_of_the_rows_is_spread_over_tasks(spark, inbox, tmp_path):
+    settings = {
+        BROADCAST_BYTES.key: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.shuffle.partitions": 32,
+    }
+    session = session_with(spark, settings)
+    docs = session.range(60_000, numPartitions=8).selectExpr("id AS doc_id", "if(id % 3 = 0, 'x', string(id)) AS text")
+    docs.write.parquet(str(inbox), mode="append")
+    stream = DuplicateStream(session, str(inbox), f"{tmp_path}/state")
+    assert stream.catch_up().where("keep_id = 59997 AND group_size = 20000").count() == 20_000
+    written = [pq.read_metadata(file).num_rows for file in (tmp_path / "state" / "verdicts").rglob("*.parquet")]
+    assert max(written) < 15_000
+
+
 def test_exactly_one_row_of_each_text_stays_whatever_the_ids(session):
     long = "x" * 3_000_000
     rows = [(1, "twice")] * 2 + [(2, "two texts"), (2, "lost"), (3, "LOST"), (4, None), (5, "")]
