@@ -78,7 +78,7 @@ def _linked_classes(banded: DataFrame, texts: DataFrame, verifier: Verifier, blo
     if crowded.isEmpty():
         return classes
     classes = materialize(classes)
-    undecided = materialize(_undecided(members.join(join_side(crowded), "leader"), classes))
+    undecided = materialize(_undecided(members, crowded, classes))
     if verifier.screen:
         undecided = materialize(verifier.screen(undecided, evidence))
     further = materialize(_links(_tiles_with_outsiders(undecided), evidence, verifier.matcher))
@@ -118,11 +118,15 @@ def _tiles_with_leader(members: DataFrame, sizes: DataFrame) -> DataFrame:
     return rows.withColumns({"target_block": F.col("probe_block"), "class_id": F.col("doc_id"), **roles})
 
 
-def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of neighbourhoods in which some are outside the leader's class, with their ``class_id``."""
-    for node, name in (("doc_id", "class_id"), ("leader", "leader_class")):
-        members = members.join(join_side(classes.toDF(node, name)), node, "left")
-        members = members.withColumn(name, F.coalesce(name, node))
+def _undecided(members: DataFrame, crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of crowded neighbourhoods in which some are outside the leader's class, with their ``class_id``."""
+
+    def with_class(rows: DataFrame, node: str, name: str) -> DataFrame:
+        return rows.join(join_side(classes.toDF(node, name)), node, "left").withColumn(name, F.coalesce(name, node))
+
+    # Spark cannot split a hot leader in two joins that follow one another, so the join on the id goes between them.
+    leaders = materialize(with_class(crowded, "leader", "leader_class"))
+    members = with_class(members.join(join_side(leaders), "leader"), "doc_id", "class_id")
     members = members.selectExpr("leader", "doc_id", "load", "class_id", "class_id != leader_class AS is_outsider")
     return members.join(join_side(members.where("is_outsider").select("leader").distinct()), "leader", "left_semi")
 
