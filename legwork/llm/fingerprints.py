@@ -10,6 +10,7 @@ A fingerprint samples shared places from all over the outputs of several walks.
 candidates, whose edit distance is then computed (Zhang and Zhang, "EmbedJoin", 2017).
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -30,6 +31,9 @@ FINGERPRINT_BYTES = WALKS * SAMPLES
 # Texts of similar length are walked side by side, in matrices of about this many characters.
 MATRIX_CHARACTERS = 4 << 20
 
+# A step is traced back to its character in strides of this many characters first.
+STRIDE = 16
+
 # Before two texts are aligned, their characters are tallied in this many bins.
 TALLY_BINS = 128
 
@@ -107,12 +111,13 @@ class Embedding:
         waiting = np.argsort(-lengths)[: np.count_nonzero(lengths)]
         while len(waiting):
             rows, waiting = np.split(waiting, [1 + MATRIX_CHARACTERS // lengths[waiting[0]]])
-            characters = np.zeros((len(rows), lengths[rows[0]]), np.uint16)
+            characters = np.zeros((len(rows), math.ceil(lengths[rows[0]] / STRIDE) * STRIDE), np.uint16)
             for line, row in zip(characters, rows):
                 line[: lengths[row]] = _code_points(texts[row].as_py()) * np.uint32(0x9E3779B1) >> 16
             stays = self._walk(characters)
+            stays *= np.arange(len(stays))[:, None, None] < lengths[rows]
             for walk in range(WALKS):
-                result[rows, walk] = self._sample(walk, characters, stays[:, walk].T, lengths[rows])
+                result[rows, walk] = self._sample(walk, characters, stays[:, walk])
         return result
 
     def _walk(self, characters: np.ndarray) -> np.ndarray:
@@ -124,16 +129,23 @@ class Embedding:
             steps += stay
         return stays
 
-    def _sample(self, walk: int, characters: np.ndarray, stays: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _sample(self, walk: int, characters: np.ndarray, stays: np.ndarray) -> np.ndarray:
         """One byte for each text and sample, hashed from the sampled step and the character written at it."""
-        ends = np.ascontiguousarray(stays).cumsum(dtype=np.uint32)
-        firsts = np.arange(len(characters)) * characters.shape[1]
-        starts = ends[firsts] - stays[:, 0]
-        output_lengths = ends[firsts + lengths - 1] - starts
+        strides = stays.reshape(-1, STRIDE, len(characters))
+        totals = np.ascontiguousarray(strides.sum(axis=1, dtype=np.uint16).T)
+        output_lengths, ends = totals.sum(axis=1, dtype=np.int64), totals.cumsum(dtype=np.int64)
         steps = np.column_stack([each[np.searchsorted(each, output_lengths) - 1] for each in self._replacements[walk]])
-        steps = steps.astype(np.uint32)
-        written = characters.ravel()[np.searchsorted(ends, starts[:, None] + steps, side="right")]
-        return ((steps * np.uint32(0x85EBCA6B) ^ written) * np.uint32(0xC2B2AE35)) >> 24
+
+        # The outputs lie end to end, so one search finds the stride of every sampled step.
+        wanted = (output_lengths.cumsum() - output_lengths)[:, None] + steps
+        found = np.searchsorted(ends, wanted, side="right")
+        text, stride = np.divmod(found, len(strides))
+        remaining, position = wanted - ends[found] + totals[text, stride], stride * STRIDE
+        for stay in np.moveaxis(strides[stride, :, text], -1, 0):
+            remaining -= stay
+            position += remaining >= 0
+        mixed = steps.astype(np.uint32) * np.uint32(0x85EBCA6B) ^ characters[text, position]
+        return mixed * np.uint32(0xC2B2AE35) >> 24
 
 
 def _code_points(text: str) -> np.ndarray:
