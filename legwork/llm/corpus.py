@@ -83,15 +83,20 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
 
 
+def release_memory() -> None:
+    """Hand free memory back at the end of a task, because the worker lives on beside the next stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(
     rows: DataFrame, step: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` over slices of texts. A worker outlives its task, so it then hands its free memory back."""
+    """``mapInArrow`` over slices of texts."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from step(text_slices(batches))
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 

@@ -20,6 +20,7 @@ from legwork.llm.corpus import ROW, doc_id, lower_ascii, unpack_row, whole_row,
 from legwork.scaling.joins import attach, join_side, with_keys, without_keys
 from legwork.scaling.ranking import greatest_row
 from legwork.scaling.scratch import materialize, materialize_result, scratch_folder
+from legwork.session import default_settings
 from legwork.sources.schemas import Layout
 from legwork.sources.tables import read_arriving_files
 from legwork.sources.versioned import VersionedTable
@@ -28,6 +29,7 @@ from legwork.streaming.runner import StreamJob, append_job, table_job
 TEXTS = Layout("documents", {"doc_id": "bigint", "text": "string"})
 SIGHTINGS = Layout("sightings", {"doc_id": "bigint", "digest": "string", "file": "string", "row_index": "bigint"})
 LOCATOR = ["file", "row_index"]
+ALL_FILES = 2**31 - 1
 
 # Per row, the state of its digest after its batch. ``other_text`` is its text if that differs from the first one.
 VERDICTS = "doc_id bigint, digest string, keep_id bigint, group_size bigint, other_text string"
@@ -129,9 +131,15 @@ def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
     return rows.drop("other_text")
 
 
+def _run_once(spark: SparkSession, source: str) -> DataFrame:
+    """Take all files as one batch. No other follows, so the executors close the state as soon as it is saved."""
+    with default_settings(spark, {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}):
+        return DuplicateStream(spark, source, scratch_folder(spark), files_per_batch=ALL_FILES).catch_up()
+
+
 def find_exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """The result of a :class:`DuplicateStream` over stored documents, where the state need not be kept."""
-    return materialize_result(spark, lambda: DuplicateStream(spark, source, scratch_folder(spark)).catch_up())
+    return materialize_result(spark, lambda: _run_once(spark, source))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -144,7 +152,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     def verdicts() -> DataFrame:
         staged = f"{scratch_folder(spark)}/documents"
         docs.select(doc_id(), whole_text()).write.parquet(staged)
-        return DuplicateStream(spark, staged, scratch_folder(spark)).catch_up()
+        return _run_once(spark, staged)
 
     judged = materialize_result(spark, verdicts).withColumn("stays", F.expr("doc_id <=> keep_id"))
     by_id = judged.groupBy("doc_id").agg(F.bool_and("stays").alias("stays"), (F.count("*") > 1).alias("is_shared"))

@@ -16,8 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.corpus import doc_id, readable_text, seeded_fraction, small_batches, unpack_row, whole_row
-from legwork.scaling.joins import join_side
+from legwork.llm.corpus import (
+    doc_id,
+    readable_text,
+    release_memory,
+    seeded_fraction,
+    small_batches,
+    unpack_row,
+    whole_row,
+)
+from legwork.scaling.joins import join_side, without_keys
 from legwork.scaling.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -96,7 +104,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows whose text is in one of the model's languages with a probability of at least ``min_score``."""
     identified = (F.col("guess.lang") != UNDETERMINED) & (F.col("guess.score") >= min_score)
-    return unpack_row(_predict(docs, model).where(identified))
+    # The text alone decides, so the digests of the few rejected texts are all that needs to be stored.
+    with small_batches(docs.sparkSession):
+        rejected = _predict(docs.select("text"), model).where(~identified)
+        digests = materialize(rejected.select(F.sha2("row.text", 256).alias("digest")).distinct())
+    return unpack_row(without_keys(docs.select(whole_row(), F.sha2("text", 256).alias("digest")), digests, ["digest"]))
 
 
 def _has_letter() -> Column:
@@ -106,8 +118,7 @@ def _has_letter() -> Column:
 def _predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.idf, model.weights / model.temperature))
 
-    @F.arrow_udf("lang string, score double")
-    def guess(texts: pa.Array) -> pa.Array:
+    def guess_each(texts: pa.Array) -> pa.Array:
         languages, idf, weights = shared.value
         names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         for row, text in enumerate(texts):
@@ -117,6 +128,11 @@ def _predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 names[row], scores[row] = languages[chances.argmax()], chances.max()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
 
+    @F.arrow_udf("lang string, score double")
+    def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(guess_each, batches)
+        release_memory()
+
     return docs.select(whole_row(), guess(F.when(_has_letter(), readable_text())).alias("guess"))
 
 
