@@ -1,6 +1,7 @@
 """The command line: ``python -m legwork <command> ...``, or the same through ``spark-submit``."""
 
 import argparse
+import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -12,7 +13,9 @@ from legwork.jobs.backfill import MonthlyReport
 from legwork.jobs.distances import DistanceStore, fill_distance_gaps
 from legwork.jobs.incremental import IncrementalReport
 from legwork.jobs.legs import FeedStore, LegStore, validate_journeys
+from legwork.jobs.release import ReleaseInputs, ReportReleases
 from legwork.jobs.report import REPORT_TABLE, ReportInputs, run_report
+from legwork.jobs.retention import BookingArchive
 from legwork.operators.changes import change_history, latest_versions
 from legwork.operators.journeys import sample_journeys
 from legwork.operators.masters import Distances
@@ -39,6 +42,7 @@ PATHS = {
     "changes": "log of inserted, updated and deleted legs",
     "revisions": "dated corrections to the distance master",
     "feed": "delivered CSV files: a folder or a pattern",
+    "feed_lines": "table of delivered CSV lines",
     "data_dir": "folder that holds the tables as <name>.parquet",
     "table": "versioned table, as the merge and stream commands leave it",
     "output": "folder to write to",
@@ -81,6 +85,19 @@ class Commands:
         """Move a stored report on to a revised distance master, which later updates must then name."""
         self._stored_report().restate(self._read(self.args.revised_master, schemas.DISTANCE_MASTER), self.args.load)
 
+    def release(self) -> None:
+        """Take feed, changes and revisions through validation to a published report, and print its folder."""
+        args, releases = self.args, ReportReleases(self.spark, self.args.output, self._options())
+        releases.release(ReleaseInputs(self._inputs(), args.feed_lines, args.changes, args.revisions))
+        print(releases.editions.current())
+
+    def purge(self) -> None:
+        """Erase expired bookings from stored legs, changes and report, and list the folders left to remove."""
+        archive, masters = BookingArchive(self.spark, self.args.output), self._inputs().read_masters(self.spark)
+        archive.initialize(self._read(self.args.segments, schemas.SEGMENTS), self._changes(), masters)
+        write_table(archive.purge(self.args.cutoff), self._table("purge_counts"))
+        print(*archive.editions.obsolete_folders(), sep="\n")
+
     def ingest(self) -> None:
         """Load new CSV files into a typed table and a quarantine."""
         FeedStore(self.spark, self.args.output).ingest(read_feed_files(self.spark, self.args.feed))
@@ -256,8 +273,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(Commands.update_report, [*REPORT_PATHS, "changes"], reads, loads, reports)
     command(Commands.restate_report, [*REPORT_PATHS, "revised_master"], reads, loads, reports)
+    command(Commands.release, [*REPORT_PATHS, "feed_lines", "changes", "revisions"], reads, reports)
     command(Commands.ingest, ["feed", "output"])
 
+    add = command(Commands.purge, [*REPORT_PATHS, "changes"], reads)
+    add("--cutoff", required=True, type=dt.date.fromisoformat, metavar="YYYY-MM-DD", help="first day that is retained")
+
     add = command(Commands.repair, ["segments", "location_master", "output"], reads)
     add("--date-formats", nargs="*", default=OTHER_DATE_FORMATS, help="Spark date patterns (default: %(default)s)")
 

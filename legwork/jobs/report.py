@@ -1,6 +1,7 @@
 """The report job: four input tables in, the table ``PNR_OD_OUTPUT`` out."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -80,6 +81,19 @@ def storage_options(journeys: Groups) -> dict[str, str]:
     return {} if journeys.oversized is None else LONG_TEXT_OPTIONS
 
 
+def write_report(
+    legs: DataFrame,
+    masters: Masters,
+    path: str,
+    options: ReportOptions = STANDARD,
+    check: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Write the report as Parquet to a path that is still free, passing its rows through ``check`` on the way."""
+    journeys = as_journeys(legs)
+    rows = format_report(judge_groups(journeys, masters, options, itinerary=True).rows, options)
+    (check(rows) if check else rows).write.options(**storage_options(journeys)).parquet(path)
+
+
 def replace_journeys(
     report: VersionedTable,
     label: str,

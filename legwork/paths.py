@@ -78,7 +78,7 @@ class StoragePath:
 
 
 class OwnFolder(StoragePath):
-    """A folder that this run creates, and the only kind that it removes: at the latest when it exits."""
+    """A folder that this run creates, and the only kind that it removes: when it exits, unless it is kept."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -88,6 +88,11 @@ class OwnFolder(StoragePath):
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    def keep(self) -> None:
+        """Let the folder outlast the application."""
+        file_system, path = self._resolve()
+        file_system.cancelDeleteOnExit(path)
+
     def remove(self) -> None:
         file_system, path = self._resolve()
         file_system.delete(path, True)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.plans import audits, journeys, markets, models, network, report, streams, trips, upkeep
+from legwork.plans import audits, journeys, markets, models, network, releases, report, streams, trips, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -18,7 +18,7 @@ def catalog() -> dict[str, Query]:
     """Every query by its name."""
     return {
         name: member
-        for module in (report, journeys, upkeep, audits, trips, markets, network, models, streams)
+        for module in (report, releases, journeys, upkeep, audits, trips, markets, network, models, streams)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
     }

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import markets, sketches, traffic
+from legwork.operators.pace import booking_pace
 from legwork.operators.true_od import judge_legs
 from legwork.plans.dataset import Dataset
 from legwork.scaling.scratch import scratch_folder
-from legwork.sources.schemas import DELIVERIES, LEGS, LOCATION_AREAS
+from legwork.sources.schemas import DELIVERIES, LEGS, LOCATION_AREAS, SEGMENT_CHANGES
 from legwork.sources.tables import write_table
 
 
@@ -47,6 +48,12 @@ def od_matrix_balancing(spark: SparkSession, data_dir: str, base_year: int = 202
     return markets.balance_od_matrix(Dataset(spark, data_dir).read(LEGS), base_year, base_year + 1)
 
 
+def route_booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legs that each route held at set days before departure, and how many of those lasted."""
+    data = Dataset(spark, data_dir)
+    return booking_pace(data.read(DELIVERIES), data.read(SEGMENT_CHANGES))
+
+
 def hub_connection_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers at every airport, by where they come from and go to."""
     return traffic.hub_flows(Dataset(spark, data_dir).read(DELIVERIES))

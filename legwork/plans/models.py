@@ -9,6 +9,7 @@ from legwork.models.cancellation import backtest_cancellations
 from legwork.models.demand import forecast_departures
 from legwork.models.onward import backtest_onward_destinations
 from legwork.models.patterns import cluster_journeys, journey_features
+from legwork.models.positions import recover_positions
 from legwork.models.published_distance import estimate_distances
 from legwork.operators.traffic import daily_departures
 from legwork.plans.dataset import Dataset
@@ -21,6 +22,12 @@ def distance_fallback_model(spark: SparkSession, data_dir: str, test_codes_befor
     return estimate_distances(data.read(LEGS), data.read(DISTANCE_MASTER), data.airports(), test_codes_before)
 
 
+def airport_position_recovery(spark: SparkSession, data_dir: str, test_codes_before: str = "C") -> DataFrame:
+    """An estimated position for every airport without a usable one, from its published distances."""
+    data = Dataset(spark, data_dir)
+    return recover_positions(data.read(DISTANCE_MASTER), data.airports(), test_codes_before)
+
+
 def airport_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2024, 11, 4)
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import network
 from legwork.operators.geography import metro_markets
+from legwork.operators.rebooking import closure_impact
 from legwork.plans.dataset import Dataset
-from legwork.sources.schemas import LEGS
+from legwork.sources.schemas import DELIVERIES, LEGS
 
 
 def unserved_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +35,9 @@ def metro_area_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys between metropolitan areas, which merge airports within 80 km of one another."""
     data = Dataset(spark, data_dir)
     return metro_markets(data.read(LEGS), data.airports())
+
+
+def hub_closure_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport and day, the transfers that could be rebooked around it if it closed, and those stranded."""
+    data = Dataset(spark, data_dir)
+    return closure_impact(data.read(DELIVERIES), data.distances())

@@ -1,9 +1,12 @@
 """Loading, cleaning and correcting the input tables."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.jobs.distances import DistanceStore, fill_distance_gaps
 from legwork.jobs.legs import FeedStore, LegStore, validate_journeys
+from legwork.jobs.retention import BookingArchive
 from legwork.operators.changes import change_history, latest_versions
 from legwork.operators.journeys import sample_journeys
 from legwork.operators.repair import repair_legs
@@ -81,3 +84,10 @@ def distance_master_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a distance master completed by great circles, and return the pairs that were missing."""
     data = Dataset(spark, data_dir)
     return fill_distance_gaps(data.read(LEGS), data.distances(), scratch_folder(spark))
+
+
+def booking_retention_purge(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2023, 7, 1)) -> DataFrame:
+    """Erase the bookings that end before a day from stored legs, changes and report, and count what went and stays."""
+    data, archive = Dataset(spark, data_dir), BookingArchive(spark, scratch_folder(spark))
+    archive.initialize(data.read(SEGMENTS), data.read(SEGMENT_CHANGES), data.masters())
+    return archive.purge(cutoff)
