@@ -1,7 +1,6 @@
 """Where an airport without usable coordinates lies, going by its published distances to airports that have them."""
 
 import sys
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +44,11 @@ def recover_positions(distance_master: DataFrame, airports: Airports, test_codes
     pairs = least_distances(distance_master).toDF("code", "anchor", "km").where("km > 0 AND km < double('inf')")
     either_way = pairs.union(pairs.select("anchor", "code", "km"))
     evidence = materialize(either_way.join(anchors.toDF("anchor", "anchor_lat", "anchor_lon"), "anchor"))
+    stretch = _stretch(evidence.join(anchors, "code"))
+
+    def fit(of_code: pa.Table) -> pa.Table:
+        return _fit(stretch, of_code)
 
-    fit = partial(_fit, _stretch(evidence.join(anchors, "code")))
     unplaced = evidence.join(anchors, "code", "left_anti").repartition(shuffle_width(located.sparkSession), "code")
     fitted = unplaced.groupBy("code").applyInArrow(fit, "code string, n_anchors long, lat double, lon double")
     codes = distance_master.select(F.explode(F.array(*MASTER_PAIR)).alias("code")).dropna().distinct()

@@ -39,7 +39,8 @@ def leg_states(deliveries: DataFrame, changes: DataFrame) -> DataFrame:
     its first change on, the change log alone speaks for a leg, so later deliveries get an empty period.
     """
     delivered = _versions(deliveries, "rec_ts", F.lit(None).cast("long"), F.lit(True))
-    changed = _versions(changes.where(has_known_type()), "change_ts", F.col("change_id"), F.col("change_type") != DELETE)
+    known = changes.where(has_known_type())
+    changed = _versions(known, "change_ts", F.col("change_id"), F.col("change_type") != DELETE)
     versions = delivered.withColumn("is_change", F.lit(0)).union(changed.withColumn("is_change", F.lit(1)))
     state = F.when(F.col("version.exists"), F.struct(*(f"version.{column}" for column in [*ROUTE, "fl_dt"])))
     days = (

@@ -57,9 +57,8 @@ def _two_shortest_stops(needs: DataFrame, flights: DataFrame) -> DataFrame:
     for end, side in (("from_airport", "departs"), ("to_airport", "NOT departs")):
         counts = choices.where(side).selectExpr(f"near AS {end}", "flight_date", f"count AS {end}_flights")
         needs = needs.join(join_side(counts), [end, "flight_date"])
-    oriented = needs.withColumn("departs", F.expr("from_airport_flights <= to_airport_flights")).selectExpr(
-        *NEED, "departs", "if(departs, from_airport, to_airport) AS near", "if(departs, to_airport, from_airport) AS far"
-    )
+    ends = ["if(departs, from_airport, to_airport) AS near", "if(departs, to_airport, from_airport) AS far"]
+    oriented = needs.selectExpr(*NEED, "from_airport_flights <= to_airport_flights AS departs").selectExpr("*", *ends)
     other_halves = halves.selectExpr("NOT departs AS departs", "near AS far", "flight_date", "via", "km AS other_km")
     ways = (
         oriented.repartition(shuffle_width(needs.sparkSession), *NEED)

@@ -13,6 +13,7 @@ TABLES = {
     "--backtrack-master": "backtrack_master",
     "--changes": "segment_changes",
     "--revisions": "distance_revisions",
+    "--feed-lines": "segment_feed",
 }
 DISTANCES = "--segments --distance-master --location-master"
 REPORT = f"{DISTANCES} --backtrack-master"
@@ -90,6 +91,18 @@ def test_delivered_files_are_ingested_compacted_and_exported(spark, run, tmp_pat
     assert rows_of(spark.read.parquet(f"{tmp_path}/exported"), "line_id", "raw_line") == [(2, "cut short")] * 2
 
 
+def test_a_release_prints_the_folder_of_its_report(spark, run, messy_dir, capsys):
+    run("release", *REPORT.split(), "--feed-lines", "--changes", "--revisions")
+    report = spark.read.parquet(f"{capsys.readouterr().out.strip()}/PNR_OD_OUTPUT")
+    figures = defined_result("feed_to_report_release", messy_dir).to_pylist()
+    assert report.count() == sum(row["n_rows"] for row in figures if row["run_no"] == 3)
+
+
+def test_a_purge_stores_its_counts(spark, run, messy_dir, tmp_path):
+    run("purge", *REPORT.split(), "--changes", "--cutoff=2023-07-01")
+    assert_same_rows(stored(spark, tmp_path / "purge_counts"), defined_result("booking_retention_purge", messy_dir))
+
+
 def test_sql_reaches_the_stages_of_the_report(spark, run, messy_dir, tmp_path):
     expected = defined_result("true_od_decision", messy_dir)
     run("sql", f"SELECT {', '.join(expected.column_names)} FROM legs_with_decision", "--data-dir")
