@@ -83,6 +83,11 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark frees a step's shuffle files once its result is stored, not at some later collection."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def release_memory() -> None:
     """Hand free memory back at the end of a task, because the worker lives on beside the next stages."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

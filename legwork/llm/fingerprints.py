@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.corpus import ids_and_texts, readable_text
+from legwork.llm.corpus import ids_and_texts, readable_text, release_memory, short_lived_shuffles
 from legwork.llm.linking import BlockSize, Matcher, Verifier, with_classes
 from legwork.scaling.scratch import materialize, materialize_result
 
@@ -37,6 +37,9 @@ STRIDE = 16
 # Before two texts are aligned, their characters are tallied in this many bins.
 TALLY_BINS = 128
 
+# Ruling a pair out costs so little that large blocks pay: each text is copied to fewer tiles.
+TEXT_BLOCK = BlockSize(documents=1024)
+
 
 def edit_fingerprint(text: Column | str) -> Column:
     """The fingerprint of a whole text, as binary. Equal texts have equal ones; null and empty texts all zeros."""
@@ -46,6 +49,7 @@ def edit_fingerprint(text: Column | str) -> Column:
         embedding = Embedding()
         for texts in batches:
             yield pa.array([row.tobytes() for row in embedding.fingerprints(texts)], pa.binary())
+        release_memory()
 
     return fingerprint(readable_text(text))
 
@@ -58,7 +62,7 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
 
 
 def find_edited_copies(
-    docs: DataFrame, max_edits: int = 8, max_share: float = 0.01, block: BlockSize = BlockSize()
+    docs: DataFrame, max_edits: int = 8, max_share: float = 0.01, block: BlockSize = TEXT_BLOCK
 ) -> DataFrame:
     """Per row its ``doc_id`` and ``fingerprint``, and the least id linked with it as ``component_id``.
 
@@ -84,7 +88,8 @@ def find_edited_copies(
         banded = materialize(summaries).withColumn("buckets", buckets)
         return with_classes(banded, texts, verifier, block).select("doc_id", "fingerprint", "component_id")
 
-    return materialize_result(docs.sparkSession, classify)
+    with short_lived_shuffles(docs.sparkSession):
+        return materialize_result(docs.sparkSession, classify)
 
 
 class Embedding:
@@ -155,13 +160,16 @@ def _code_points(text: str) -> np.ndarray:
 def _matcher(max_edits: int, max_share: float, tile: pa.Table) -> Matcher:
     texts = [_code_points(text) for text in tile["text"].to_pylist()]
     lengths = np.array([len(text) for text in texts])
-    tallies = np.array([np.bincount(text % TALLY_BINS, minlength=TALLY_BINS) for text in texts])
+    tallies = np.array([np.bincount(text % TALLY_BINS, minlength=TALLY_BINS) for text in texts], np.int32)
+    tallies = np.ascontiguousarray(tallies[:, np.ptp(tallies, axis=0) > 0])
 
     def matches(probe: int, others: np.ndarray) -> np.ndarray:
         limits = np.minimum(max_edits, (max_share * np.maximum(lengths[others], lengths[probe])).astype(int))
         # An edit changes the length and the tally of characters by two in all, which rules out most pairs at once.
-        changes = np.abs(tallies[others] - tallies[probe]).sum(axis=1) + np.abs(lengths[others] - lengths[probe])
-        linked = changes <= 2 * limits
+        changes = np.abs(lengths[others] - lengths[probe])
+        linked = changes <= limits
+        changes[linked] += np.abs(tallies[others[linked]] - tallies[probe]).sum(axis=1)
+        linked &= changes <= 2 * limits
         pairs = zip(others[linked].tolist(), limits[linked].tolist())
         linked[linked] = [within_edits(texts[probe], texts[other], limit) for other, limit in pairs]
         return linked
