@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.corpus import ids_and_texts, readable_text, release_memory, short_lived_shuffles
+from legwork.llm.corpus import bytes_and_offsets, ids_and_texts, readable_text, release_memory, short_lived_shuffles
 from legwork.llm.linking import BlockSize, Matcher, Verifier, with_classes
 from legwork.scaling.scratch import materialize, materialize_result
 
@@ -55,10 +55,15 @@ def edit_fingerprint(text: Column | str) -> Column:
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
-    """The share of equal samples, from 0 to 1, which estimates the share of equal places in the walks' outputs."""
-    places = F.sequence(F.lit(1), F.lit(FINGERPRINT_BYTES))
-    equal = F.filter(places, lambda place: F.substring(fingerprint, place, 1) == F.substring(other, place, 1))
-    return F.size(equal) / FINGERPRINT_BYTES
+    """The share of equal samples, which estimates that of equal places in the walks' outputs; null if either is."""
+
+    @F.arrow_udf("double")
+    def equal_share(own: pa.Array, theirs: pa.Array) -> pa.Array:
+        a, b = (bytes_and_offsets(each.fill_null(bytes(FINGERPRINT_BYTES)))[0] for each in (own, theirs))
+        shares = (a == b).reshape(len(own), FINGERPRINT_BYTES).mean(axis=1)
+        return pc.if_else(pc.and_(own.is_valid(), theirs.is_valid()), shares, None)
+
+    return equal_share(fingerprint, other)
 
 
 def find_edited_copies(
