@@ -26,6 +26,9 @@ DOCUMENT = ["doc_id", "source"]
 # Levels of the tree that one task expands before the nodes are dealt out anew.
 LEVELS_PER_STAGE = 8
 
+# A shard's range of one source's blocks is listed in runs of this many, which are dealt to all tasks.
+BLOCKS_PER_RUN = 1 << 16
+
 # A hypergeometric draw considers values up to this many standard deviations from the mean. The chance of the
 # others is far below the resolution of a double.
 DEVIATIONS = 12
@@ -229,8 +232,11 @@ def _hypergeometric(total: Column, good: Column, draws: Column, key: Column) ->
 
 def _deal_blocks(ranges: DataFrame, seed: int) -> DataFrame:
     """The ``shard`` of each ``block``: the ranges count in a seeded permutation of their source's blocks."""
-    spread = materialize(ranges).repartition(shuffle_width(ranges.sparkSession), "shard", "source")
-    tickets = spread.selectExpr("shard", "source", "explode(sequence(first, first + blocks - 1)) AS ticket")
+    last = F.col("first") + F.col("blocks") - 1
+    runs = materialize(ranges).withColumn("run", F.explode(F.sequence("first", last, F.lit(BLOCKS_PER_RUN))))
+    spread = runs.repartition(shuffle_width(ranges.sparkSession), "source", "run")
+    in_run = F.sequence("run", F.least(F.col("run") + BLOCKS_PER_RUN - 1, last))
+    tickets = spread.select("shard", "source", F.explode(in_run).alias("ticket"))
     shuffled = tickets.withColumn("lot", seeded_fraction(seed, "source", "ticket"))
     ranked = with_offsets(shuffled, ["source"], ["lot", "ticket"], F.lit(1))
     return ranked.selectExpr("source", "offset AS block", "shard")

@@ -121,3 +121,13 @@ def test_odd_rows_and_weights(spark):
 
 def test_an_empty_table_gives_an_empty_mix(spark, no_documents_dir):
     assert queries.source_mix(spark, no_documents_dir).collect() == []
+
+
+def test_listing_blocks_in_short_runs_changes_no_draw(spark, corpus, monkeypatch):
+    def draws() -> list[tuple]:
+        recipe = Recipe(share=1.5, max_epochs=2, shards=3, block_words=20)
+        return rows_of(plan_mix(documents(spark, corpus), F.lit(1), recipe).draws)
+
+    in_whole_ranges = draws()
+    monkeypatch.setattr("legwork.llm.mixing.BLOCKS_PER_RUN", 7)
+    assert draws() == in_whole_ranges
