@@ -28,6 +28,40 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_documents(spark, data_dir), threshold=0.85)
 
 
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE normalised AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+), words AS (
+    SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place, len(list) AS n_words
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM normalised)
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER doc, lead(word, 2) OVER doc, lead(word, 3) OVER doc,
+                     lead(word, 4) OVER doc) AS shingle
+    FROM words
+    WINDOW doc AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM normalised LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), intersections AS (
+    SELECT own.doc_id, other.doc_id AS other_id, count(*) AS common
+    FROM shingles own JOIN shingles other USING (shingle)
+    GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT own.doc_id, other_id
+    FROM intersections JOIN sizes own USING (doc_id) JOIN sizes other ON other.doc_id = other_id
+    WHERE 100 * common >= 85 * (own.n_shingles + other.n_shingles - common)
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM sizes
+    UNION
+    SELECT reachable.doc_id, other_id FROM reachable JOIN links ON links.doc_id = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sizes JOIN reachable USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of its strong findings, and all its spans as ``kind:start:end``."""
 

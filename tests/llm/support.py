@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,13 @@ def stored_rows(data_dir: str) -> list[tuple]:
     return [tuple(row.values()) for row in stored.to_pylist()]
 
 
+def stated_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The sorted rows that DuckDB gives for a statement over the table ``documents``."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return sorted(connection.sql(statement).fetchall())
+
+
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.select("*", *(F.create_map(F.lit(name), F.lit(1)).alias(name) for name in CLASHING_NAMES))
 

@@ -4,7 +4,6 @@ import random
 from collections import defaultdict
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,14 @@ from pyspark.sql import functions as F
 from legwork.llm import queries
 from legwork.llm.exact_duplicates import DuplicateStream, drop_exact_duplicates
 from legwork.scaling.limits import BROADCAST_BYTES
-from tests.llm.support import DOCUMENTS, assert_clashing_columns_kept, documents, lower_ascii, with_clashing_columns
+from tests.llm.support import (
+    DOCUMENTS,
+    assert_clashing_columns_kept,
+    documents,
+    lower_ascii,
+    stated_rows,
+    with_clashing_columns,
+)
 from tests.support import arrow_table, assert_same_rows, rows_of, session_with, stopped_before_marker
 
 
@@ -45,10 +51,8 @@ def session(spark):
 @pytest.mark.parametrize("tables", ["corpus_dir", "no_documents_dir"])
 def test_the_query_matches_its_statement(session, request, tables):
     data_dir = request.getfixturevalue(tables)
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
-        expected = connection.sql(queries.EXACT_DUPLICATE_GROUPS_SQL).to_arrow_table()
-    assert rows_of(queries.exact_duplicate_groups(session, data_dir)) == sorted(zip(*expected.to_pydict().values()))
+    expected = stated_rows(queries.EXACT_DUPLICATE_GROUPS_SQL, data_dir)
+    assert rows_of(queries.exact_duplicate_groups(session, data_dir)) == expected
 
 
 def test_late_files_and_a_stop_change_nothing_even_if_digests_collide(session, inbox, tmp_path):

@@ -18,6 +18,7 @@ from tests.llm.support import (
     least_reachable,
     lower_ascii,
     prose,
+    stated_rows,
     with_clashing_columns,
     words_of,
 )
@@ -147,3 +148,8 @@ def test_odd_rows_have_defined_classes(spark):
 
 def test_an_empty_table_has_no_classes(spark, no_documents_dir):
     assert queries.near_duplicate_classes(spark, no_documents_dir).collect() == []
+
+
+def test_the_query_matches_its_statement(spark, corpus_dir):
+    expected = stated_rows(queries.NEAR_DUPLICATE_CLASSES_SQL, corpus_dir)
+    assert rows_of(queries.near_duplicate_classes(spark, corpus_dir)) == expected
