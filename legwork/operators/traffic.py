@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from legwork.functions.dates import flight_day
 from legwork.operators.trips import transfers
 from legwork.scaling.joins import join_side
+from legwork.scaling.limits import shuffle_width
 from legwork.scaling.scratch import materialize
 
+# Of one set of carriers, this many at a time are paired with those that follow them.
+CARRIERS_PER_RUN = 64
+
 
 def dated_departures(legs: DataFrame) -> DataFrame:
     """Booking, origin and ``flight_date`` of the legs that have an origin and a valid date."""
@@ -55,15 +59,20 @@ def carrier_pairs(legs: DataFrame) -> DataFrame:
     """The bookings that two carriers share, and the lift over what chance would give.
 
     Bookings are first counted by their set of carriers, which the carrier codes bound. Each distinct set
-    is then expanded once, however many bookings have it.
+    is then expanded once, however many bookings have it. The set of a placeholder booking may hold every
+    code there is, so sets are cut into runs that different tasks expand.
     """
     carriers = F.sort_array(F.collect_set("opt_aln_cd")).alias("carriers")
     bookings = legs.where("opt_aln_cd IS NOT NULL").groupBy("pnrhash").agg(carriers)
     sets = materialize(bookings.groupBy("carriers").agg(F.count("*").alias("bookings")))
-    members = sets.selectExpr("*", "posexplode(carriers) AS (place, carrier_a)")
-    totals = join_side(members.groupBy("carrier_a").agg(F.sum("bookings")))
+    members = sets.select("bookings", F.explode("carriers").alias("carrier"))
+    totals = join_side(members.groupBy("carrier").agg(F.sum("bookings")))
     shared = (
-        members.withColumn("carrier_b", F.explode(F.expr("slice(carriers, place + 2, size(carriers))")))
+        sets.selectExpr("*", f"explode(sequence(1, size(carriers), {CARRIERS_PER_RUN})) AS run")
+        .selectExpr("bookings", "slice(carriers, run, size(carriers)) AS carriers")
+        .repartition(shuffle_width(legs.sparkSession), "carriers")
+        .selectExpr("*", f"posexplode(slice(carriers, 1, {CARRIERS_PER_RUN})) AS (place, carrier_a)")
+        .withColumn("carrier_b", F.explode(F.expr("slice(carriers, place + 2, size(carriers))")))
         .groupBy("carrier_a", "carrier_b")
         .agg(F.sum("bookings").alias("shared_bookings"))
     )

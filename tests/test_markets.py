@@ -1,6 +1,7 @@
 """Market and traffic figures on bookings that can be followed by hand, with ties, nulls and repeats."""
 
 import datetime as dt
+from itertools import combinations
 
 import pytest
 
@@ -70,6 +71,12 @@ def test_carrier_pairs_count_bookings_and_leave_out_those_without_a_carrier(spar
     ]
 
 
+def test_a_booking_with_several_runs_of_carriers_gives_each_pair_once(spark):
+    carriers = [f"C{number:03}" for number in range(2 * traffic.CARRIERS_PER_RUN + 1)]
+    legs = legs_of(spark, journey("placeholder", "A" * (len(carriers) + 1), carriers))
+    assert rows_of(traffic.carrier_pairs(legs)) == [(*pair, 1, 1, 1, 1.0) for pair in combinations(carriers, 2)]
+
+
 def test_an_unserved_market_goes_by_its_shortest_positive_routing_and_then_the_least_code(either_plan):
     published = [("A", via, km) for via, km in zip("BCDE", (0.0, 4.0, 3.0, 9.0))] + [("A", "Z", 6.0)]
     published += [(via, "Z", km) for via, km in zip("BCDE", (1.0, 3.0, 4.0, 9.0))]
