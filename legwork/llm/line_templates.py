@@ -26,9 +26,9 @@ WILDCARD = "<*>"
 class TemplateRules:
     """When a template counts as boilerplate.
 
-    It must occur in ``min_documents`` documents, and its lines need more tokens than the ``leading_tokens`` that
-    choose the leaf. Variable fields are generalised only if ``min_similarity`` of a line's tokens stay, among them
-    two beyond the leading ones. Otherwise sentences that merely begin alike would share a template.
+    It must occur in ``min_documents`` documents. Variable fields are generalised only if ``min_similarity`` of a
+    line's tokens stay, among them two beyond the ``leading_tokens`` that choose the leaf. Otherwise sentences that
+    merely begin alike would share a template. A line of one or two tokens is its own template, numbers included.
     """
 
     min_documents: int = 10
@@ -90,12 +90,12 @@ def _mask(token: Column) -> Column:
 
 
 def _lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``tokens`` of each line that is long enough, and the ``leaf`` that the tree leads it to."""
+    """The ``tokens`` of each line that is not blank, and the ``leaf`` that the tree leads it to."""
     tokenized = F.transform(F.split("text", "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORD), 0))
     lines = docs.select(doc_id(), whole_text(), _document())
     lines = lines.select("doc_id", "document", F.posexplode(tokenized).alias("line_no", "tokens"))
     leaf = F.xxhash64(F.size("tokens"), F.transform(F.slice("tokens", 1, rules.leading_tokens), _mask))
-    return lines.where(F.size("tokens") > rules.leading_tokens).withColumn("leaf", leaf)
+    return lines.where(F.size("tokens") > 0).withColumn("leaf", leaf)
 
 
 def _shape(tokens: Column) -> Column:

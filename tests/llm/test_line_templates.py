@@ -24,7 +24,7 @@ def cleared_plainly(texts: dict[int, str], min_documents: int) -> list[tuple]:
     for doc_id, text in texts.items():
         for line_no, tokens in enumerate(map(words_of, text.split("\n"))):
             masked = ["<*>" if re.search("[0-9]", token) else token for token in tokens]
-            if len(tokens) > 2:
+            if tokens:
                 shape = masked if len(masked) - masked.count("<*>") >= 2 else tokens
                 lines[doc_id, line_no] = (len(tokens), *masked[:2]), tuple(shape)
     occurrences = {(doc_id, *line) for (doc_id, _), line in lines.items()}
@@ -75,12 +75,24 @@ def test_variable_fields_are_generalised_but_a_common_opening_is_not(spark):
     assert rows_of(cleared, "text", "n_lines", "dropped_lines") == sorted((f"{body}\n", 4, [0, 3]) for body in bodies)
 
 
+def test_lines_of_one_or_two_tokens_go_if_they_recur_word_for_word(spark):
+    # The pages are made up for this test.
+    recurring = ["Advertisement", "Read more", "Copyright 2024", "https://example.com/", "版权所有"]
+    bodies = [f"Read {name}\n\n \t\nChapter {number}\n{number}" for number, name in enumerate(("ann", "bob", "cy"))]
+    bodies[:2] = [f"{body}\nOnly twice\nOnly twice" for body in bodies[:2]]
+    docs = documents(spark, enumerate("\n".join([*recurring, body]) for body in bodies))
+    found = find_recurring_lines(docs, THREE_DOCUMENTS).select("template", "documents").distinct()
+    assert rows_of(found) == sorted((line, 3) for line in recurring)
+    assert rows_of(drop_recurring_lines(docs, THREE_DOCUMENTS), "doc_id", "text") == list(enumerate(bodies))
+
+
 def test_odd_rows_have_defined_results(spark):
     footer, refrain = "all rights reserved", "sing it again\n" * 50_000
     rows = [(1, footer), (None, f"own\n{footer}"), (None, f"{footer}\nmine"), (2, None), (3, ""), (4, refrain)]
     rows += [(5, "one repeated row")] * 3 + [(doc_id, f"{doc_id} 22 333\nToo short") for doc_id in (6, 7, 8)]
     cleared = drop_recurring_lines(with_clashing_columns(documents(spark, rows)), THREE_DOCUMENTS)
-    assert rows_of(cleared, "doc_id", "text") == [(None, "mine"), (None, "own"), (1, ""), *rows[3:]]
+    figures = [(doc_id, f"{doc_id} 22 333") for doc_id in (6, 7, 8)]
+    assert rows_of(cleared, "doc_id", "text") == [(None, "mine"), (None, "own"), (1, ""), *rows[3:-3], *figures]
     assert rows_of(cleared.where("doc_id < 4"), "doc_id", "n_lines") == [(1, 1), (2, 0), (3, 1)]
     assert_clashing_columns_kept(cleared)
 
