@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from legwork.llm.credentials import find_credentials
 from legwork.llm.exact_duplicates import drop_exact_duplicates
-from legwork.llm.fingerprints import find_edited_copies
+from legwork.llm.fingerprints import MAX_SHARE, find_edited_copies
 from legwork.llm.language import Training, keep_identified, train_language_model
 from legwork.llm.line_templates import TemplateRules, drop_recurring_lines
 from legwork.llm.mixing import Recipe, mix_documents
@@ -124,8 +124,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("--min-documents", type=int, default=TemplateRules.min_documents, help=DEFAULT)
 
     add = command(Commands.fingerprint)
-    add("--max-edits", type=int, default=8, help=DEFAULT)
-    add("--max-share", type=float, default=0.01, help=f"most edits per character; {DEFAULT}")
+    add("--max-edits", type=int, help="most edits whatever the length; by default only the share counts")
+    add("--max-share", type=float, default=MAX_SHARE, help=f"most edits per character; {DEFAULT}")
 
     add = command(Commands.scan_secrets)
     add("--reach", type=int, default=256, help=f"most code points between the parts of a credential; {DEFAULT}")

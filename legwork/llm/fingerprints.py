@@ -12,7 +12,7 @@ candidates, whose edit distance is then computed (Zhang and Zhang, "EmbedJoin",
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,15 @@ from legwork.llm.linking import BlockSize, Matcher, Verifier, with_classes
 from legwork.scaling.scratch import materialize, materialize_result
 
 # A fingerprint has one byte for each sample of each walk.
-WALKS, SAMPLES, BAND_BYTES = 8, 32, 8
+WALKS, SAMPLES, BAND_BYTES = 16, 16, 4
 FINGERPRINT_BYTES = WALKS * SAMPLES
 
+# A sample is hashed from the last so many characters read, so that unrelated texts rarely share even a short band.
+SAMPLE_CHARACTERS = 6
+
+# Edits per character up to which texts are copies. That allows for about one replaced word in ten.
+MAX_SHARE = 0.1
+
 # Texts of similar length are walked side by side, in matrices of about this many characters.
 MATRIX_CHARACTERS = 4 << 20
 
@@ -37,6 +43,12 @@ STRIDE = 16
 # Before two texts are aligned, their characters are tallied in this many bins.
 TALLY_BINS = 128
 
+# A text is aligned with this many others at once, this many characters at a time.
+ALIGNED_TEXTS, ALIGNED_CHARACTERS = 128, 128
+
+# Above this limit a smaller one is tried first, which settles close copies of long texts much sooner.
+NARROW_LIMIT = 1024
+
 # Ruling a pair out costs so little that large blocks pay: each text is copied to fewer tiles.
 TEXT_BLOCK = BlockSize(documents=1024)
 
@@ -67,13 +79,14 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
 
 
 def find_edited_copies(
-    docs: DataFrame, max_edits: int = 8, max_share: float = 0.01, block: BlockSize = TEXT_BLOCK
+    docs: DataFrame, max_edits: int | None = None, max_share: float = MAX_SHARE, block: BlockSize = TEXT_BLOCK
 ) -> DataFrame:
     """Per row its ``doc_id`` and ``fingerprint``, and the least id linked with it as ``component_id``.
 
-    Two texts are linked if at most ``max_edits`` insertions, deletions or replacements of a character lie between
-    them, and at most ``max_share`` of the longer one's length. Every link is verified. Equal texts, the null and
-    empty ones too, are always found, and others the more surely the longer they are and the fewer their edits.
+    Two texts are linked if the insertions, deletions or replacements of a character between them number at most
+    ``max_share`` of the longer one's length, and at most ``max_edits`` if that is given. Every link is verified.
+    Equal texts, the null and empty ones too, are always found, and others the more surely the fewer their edits.
+    Hundreds of scattered edits, or a long insertion near the start, can keep the walks apart and hide a copy.
 
     Repeated rows each get their document's result, and different texts under one id share that id's links. A row
     without an id joins the class of an equal text, and otherwise has a null class.
@@ -114,6 +127,9 @@ class Embedding:
         while steps[-1].min() < 1 << 33:
             steps.append(np.minimum(np.floor((steps[-1] + 1) / random.random_sample((WALKS, SAMPLES))), 1 << 33))
         self._replacements = np.stack(steps, axis=-1).astype(np.int64)
+        # The last two samples of a band share their place: copies must agree in one place less for as many bits.
+        self._replacements[:, BAND_BYTES - 1 :: BAND_BYTES] = self._replacements[:, BAND_BYTES - 2 :: BAND_BYTES]
+        self._salts = random.randint(1 << 32, size=SAMPLES, dtype=np.uint32)
 
     def fingerprints(self, texts: pa.Array) -> np.ndarray:
         lengths = pc.utf8_length(texts).to_numpy()
@@ -140,7 +156,7 @@ class Embedding:
         return stays
 
     def _sample(self, walk: int, characters: np.ndarray, stays: np.ndarray) -> np.ndarray:
-        """One byte for each text and sample, hashed from the sampled step and the character written at it."""
+        """One byte for each text and sample, hashed from the sampled step and the last characters read by then."""
         strides = stays.reshape(-1, STRIDE, len(characters))
         totals = np.ascontiguousarray(strides.sum(axis=1, dtype=np.uint16).T)
         output_lengths, ends = totals.sum(axis=1, dtype=np.int64), totals.cumsum(dtype=np.int64)
@@ -154,7 +170,9 @@ class Embedding:
         for stay in np.moveaxis(strides[stride, :, text], -1, 0):
             remaining -= stay
             position += remaining >= 0
-        mixed = steps.astype(np.uint32) * np.uint32(0x85EBCA6B) ^ characters[text, position]
+        mixed = steps.astype(np.uint32) * np.uint32(0x85EBCA6B) ^ self._salts
+        for back in range(SAMPLE_CHARACTERS):
+            mixed = (mixed ^ mixed >> 15 ^ characters[text, np.maximum(position - back, 0)]) * np.uint32(0x9E3779B1)
         return mixed * np.uint32(0xC2B2AE35) >> 24
 
 
@@ -162,47 +180,122 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def _matcher(max_edits: int, max_share: float, tile: pa.Table) -> Matcher:
+def _gram_hashes(text: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` characters. Wider runs are for longer texts, and get more bits."""
+    hashes = np.zeros(max(len(text) - width + 1, 0), np.uint32)
+    for place in range(width):
+        hashes = (hashes + text[place : place + len(hashes)]) * np.uint32(0x9E3779B1)
+    return hashes >> 32 - _gram_bits(width)
+
+
+def _gram_bits(width: int) -> int:
+    return min(2 * width + 8, 26)
+
+
+def _matcher(max_edits: int | None, max_share: float, tile: pa.Table) -> Matcher:
     texts = [_code_points(text) for text in tile["text"].to_pylist()]
     lengths = np.array([len(text) for text in texts])
     tallies = np.array([np.bincount(text % TALLY_BINS, minlength=TALLY_BINS) for text in texts], np.int32)
     tallies = np.ascontiguousarray(tallies[:, np.ptp(tallies, axis=0) > 0])
+    classes = tile["class_id"].to_numpy().copy()
+    is_settled = np.zeros(len(texts), bool)
+
+    @cache
+    def pieces(row: int, width: int) -> np.ndarray:
+        return _gram_hashes(texts[row], width)[::width].copy()
+
+    def foreign_pieces(probe: int, others: np.ndarray) -> np.ndarray:
+        """Cut the others into pieces and count those that are nowhere in the probe. Each of them takes an edit."""
+        width = max(len(texts[probe]).bit_length() // 2 - 1, 2)
+        is_foreign = np.ones(1 << _gram_bits(width), bool)
+        is_foreign[_gram_hashes(texts[probe], width)] = False
+        found = np.flatnonzero(is_foreign.take(np.concatenate([pieces(other, width) for other in others.tolist()])))
+        return np.diff(np.searchsorted(found, np.cumsum(lengths[others] // width)), prepend=0)
 
     def matches(probe: int, others: np.ndarray) -> np.ndarray:
-        limits = np.minimum(max_edits, (max_share * np.maximum(lengths[others], lengths[probe])).astype(int))
+        limits = (max_share * np.maximum(lengths[others], lengths[probe])).astype(int).clip(0, max_edits)
         # An edit changes the length and the tally of characters by two in all, which rules out most pairs at once.
         changes = np.abs(lengths[others] - lengths[probe])
-        linked = changes <= limits
-        changes[linked] += np.abs(tallies[others[linked]] - tallies[probe]).sum(axis=1)
-        linked &= changes <= 2 * limits
-        pairs = zip(others[linked].tolist(), limits[linked].tolist())
-        linked[linked] = [within_edits(texts[probe], texts[other], limit) for other, limit in pairs]
-        return linked
-
+        possible = (changes <= limits) & (classes[others] != classes[probe]) & ~(is_settled[others] | is_settled[probe])
+        changes[possible] += np.abs(tallies[others[possible]] - tallies[probe]).sum(axis=1)
+        possible &= changes <= 2 * limits
+        if possible.any():
+            possible[possible] = foreign_pieces(probe, others[possible]) <= limits[possible]
+        waiting = np.flatnonzero(possible)
+        while len(waiting):
+            batch, waiting = np.split(waiting, [ALIGNED_TEXTS])
+            linked = each_within_edits(texts[probe], [texts[other] for other in others[batch]], limits[batch])
+            classes[np.isin(classes, classes[others[batch[linked]]])] = classes[probe]
+            waiting = waiting[classes[others[waiting]] != classes[probe]]
+        return classes[others] == classes[probe]
+
+    # Copies are closer to their original than to each other, so the leader goes first and spares most alignments.
+    for leader in np.flatnonzero(tile["doc_id"].to_numpy() == tile["leader"].to_numpy()):
+        matches(leader, np.arange(len(texts)))
+        is_settled[leader] = True
     return matches
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
-    """Whether the edit distance is at most ``limit``, from how far each diagonal gets with each number of edits."""
-
-    def slide(start: int, diagonal: int) -> int:
-        end, stride = min(len(a), len(b) - diagonal), 16
-        while start < end:
-            stop = min(start + stride, end)
-            differs = a[start:stop] != b[start + diagonal : stop + diagonal]
-            if differs.any():
-                return start + int(differs.argmax())
-            start, stride = stop, 8 * stride
-        return end
-
-    goal, reached = len(b) - len(a), {0: slide(0, 0)}
-    for spare in reversed(range(limit)):
-        if reached.get(goal) == len(a):
+    """Whether the edit distance between two arrays of characters or code points is at most ``limit``."""
+    return bool(each_within_edits(a.view(np.uint32), [b.view(np.uint32)], np.array([limit]))[0])
+
+
+def each_within_edits(text: np.ndarray, others: list[np.ndarray], limits: np.ndarray) -> np.ndarray:
+    """For each of the others, whether its edit distance from ``text`` is at most its limit.
+
+    The table of distances has a column for each character of the text. Only the band of rows that an alignment within
+    the limit can reach is held: as the distance at its top and the slopes, each -1, 0 or 1, from row to row.
+    """
+    linked = np.zeros(len(others), bool)
+    if limits.max() > NARROW_LIMIT:
+        linked = each_within_edits(text, others, limits // 8)
+    surplus = np.array([len(other) for other in others]) - len(text)
+    waiting = np.flatnonzero(~linked & (np.abs(surplus) <= limits))
+
+    # A band begins so many rows above the other text. There it matches nothing, and the distances fall to zero.
+    leads, rows = (limits - surplus) // 2, np.arange(limits.max() + ALIGNED_CHARACTERS + 1)
+    padded = np.full((len(others), len(text) + len(rows)), 0xFFFFFFFF, np.uint32)
+    for at in waiting.tolist():
+        padded[at, leads[at] : leads[at] + len(others[at])] = others[at]
+    at_top, slopes = leads[waiting], np.where(rows < leads[waiting, None], np.int8(-1), np.int8(1))
+    above_diagonal = rows < (leads + surplus)[:, None]
+
+    for start in range(0, len(text), ALIGNED_CHARACTERS):
+        if not len(waiting):
             break
-        starts: dict[int, int] = {}
-        for diagonal, place in reached.items():
-            for moved, start in ((diagonal - 1, place + 1), (diagonal, place + 1), (diagonal + 1, place)):
-                if abs(moved - goal) <= spare and -len(a) <= moved <= len(b):
-                    starts[moved] = max(start, starts.get(moved, 0))
-        reached = {diagonal: slide(start, diagonal) for diagonal, start in starts.items()}
-    return reached.get(goal) == len(a)
+        letters = text[start : start + ALIGNED_CHARACTERS].tolist()
+        advanced = _advance(slopes, padded[waiting, start : start + len(rows)], letters)
+        at_top = at_top + len(letters) + advanced[:, : len(letters)].sum(axis=1)
+        slopes = np.ones_like(advanced)
+        slopes[:, : -len(letters) - 1] = advanced[:, len(letters) : -1]
+        # Distances never fall along a diagonal, and this one ends at the distance of the whole texts.
+        near = at_top + (slopes * above_diagonal[waiting]).sum(axis=1) <= limits[waiting]
+        waiting, at_top, slopes = waiting[near], at_top[near], slopes[near]
+    linked[waiting] = True
+    return linked
+
+
+def _advance(slopes: np.ndarray, characters: np.ndarray, letters: list[int]) -> np.ndarray:
+    """The slopes of bands over these ``characters`` after one more column for each letter (Myers, 1999).
+
+    All bands lie end to end in the bits of one integer. The last row of each only keeps carries from the next band.
+    """
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def unpacked(number: int) -> np.ndarray:
+        data = np.frombuffer(number.to_bytes(slopes.size // 8 + 1, "little"), np.uint8)
+        return np.unpackbits(data, count=slopes.size, bitorder="little").view(np.int8).reshape(slopes.shape)
+
+    is_last = np.zeros(slopes.shape, bool)
+    is_last[:, -1] = True
+    rows, tops, rises, falls = map(packed, (~is_last, is_last[:, ::-1], (slopes > 0) & ~is_last, slopes < 0))
+    places = {letter: packed(characters == letter) for letter in set(letters)}
+    for letter in letters:
+        equal = places[letter] | falls
+        free = (((equal & rises) + rises) ^ rises) | equal
+        grown = (falls | (rows ^ (free | rises))) << 1 | tops
+        rises, falls = ((rises & free) << 1 | (rows ^ (free | grown))) & rows, free & grown & rows
+    return unpacked(rises) - unpacked(falls)
