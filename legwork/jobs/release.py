@@ -18,7 +18,8 @@ from legwork.operators.revisions import apply_revisions, is_usable_revision
 from legwork.operators.true_od import STANDARD, ReportOptions
 from legwork.paths import StoragePath
 from legwork.scaling.joins import attach
-from legwork.scaling.scratch import materialize, scratch_scope
+from legwork.scaling.scratch import COMPRESSED, materialize, scratch_scope
+from legwork.scaling.sieves import split_by_keys
 from legwork.sources.schemas import DISTANCE_MASTER, DISTANCE_REVISIONS, LEGS, SEGMENT_CHANGES, SEGMENT_FEED
 from legwork.sources.tables import read_table
 
@@ -74,23 +75,24 @@ class ReportReleases:
             logger.info("rows read: %s", profile(masters, **tables)[0])
             legs, feed, changes, revisions = tables.values()
 
-            lines = materialize(judge_lines(feed))
-            merged = materialize(merge_changes(legs.union(accepted_legs(lines).select(*LEGS.columns)), changes))
+            lines = materialize(judge_lines(feed), options=COMPRESSED)
+            delivered = legs.union(accepted_legs(lines).select(*LEGS.columns))
+            merged = materialize(merge_changes(delivered, changes), options=COMPRESSED)
             faults = journey_faults(merged, masters.location_master).where("quarantined")
-            judged = attach(merged, materialize(faults.select("pnrhash", "quarantined", *FAULTS)), ["pnrhash"])
+            faults = materialize(faults.select("pnrhash", *FAULTS), options=COMPRESSED)
+            faulty, sound = split_by_keys(merged, faults.select("pnrhash"))
             rejected = (
                 rejected_lines(lines),
                 changes.where(~has_known_type()),
                 revisions.where(~is_usable_revision()),
-                judged.where("quarantined").drop("quarantined"),
+                attach(faulty, faults, ["pnrhash"]),
             )
             for name, rows in zip(QUARANTINES, rejected):
-                rows.write.parquet(str(folder / name))
+                rows.write.options(**COMPRESSED).parquet(str(folder / name))
 
             revised = materialize(apply_revisions(masters.distance_master, revisions).select(*DISTANCE_MASTER.columns))
-            sound = judged.where(F.col("quarantined").isNull()).select(*LEGS.columns)
             masters = replace(masters, distance_master=revised)
-            write_report(sound, masters, str(folder / REPORT_TABLE), self.options, check)
+            write_report(sound.select(*LEGS.columns), masters, str(folder / REPORT_TABLE), self.options, check)
 
     @contextmanager
     def _run(self, inputs: ReportInputs | ReleaseInputs) -> Iterator[StoragePath]:

@@ -21,6 +21,7 @@ from legwork.operators.true_od import (
 )
 from legwork.paths import StoragePath
 from legwork.scaling.groups import Groups
+from legwork.scaling.scratch import COMPRESSED
 from legwork.sources.schemas import BACKTRACK_MASTER, DELIVERIES, DISTANCE_MASTER, LEGS, LOCATION_MASTER, Layout
 from legwork.sources.tables import read_table, write_table
 from legwork.sources.versioned import LONG_TEXT_OPTIONS, VersionedTable
@@ -78,7 +79,7 @@ class ReportRun:
 
 def storage_options(journeys: Groups) -> dict[str, str]:
     """The Parquet options for a report on these journeys."""
-    return {} if journeys.oversized is None else LONG_TEXT_OPTIONS
+    return COMPRESSED if journeys.oversized is None else LONG_TEXT_OPTIONS
 
 
 def write_report(
@@ -146,7 +147,7 @@ def run_report(
     else:
         report = format_report(judged.rows.observe(observed, *counts.values(), written), options)
     path = f"{output}/{REPORT_TABLE}"
-    rows = write_table(report, path, output_format, storage_options(judged))
+    rows = write_table(report, path, output_format, storage_options(judged) if output_format == "parquet" else {})
     if output_format == "parquet":
         basis = Basis.of(checksums, options, collapse=collapse, current_only=current_only)
         basis.save(StoragePath(spark, path) / BASIS_FILE)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.scaling.groups import Groups
-from legwork.scaling.joins import join_side
+from legwork.scaling.sieves import split_by_keys
 from legwork.sources.schemas import LEG_KEY, LEG_VALUES, LEGS, SEGMENTS
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -44,8 +44,8 @@ def changed_legs(changes: DataFrame) -> DataFrame:
 
 def merge_changes(legs: DataFrame, changes: DataFrame) -> DataFrame:
     """The legs after the changes. Legs without a change keep all their rows and have a null ``change_id``."""
-    changed_keys = changes.where(has_known_type()).select(*LEG_KEY).distinct()
-    untouched = legs.select(*LEGS.columns).join(join_side(changed_keys), LEG_KEY, "left_anti")
+    changed_keys = changes.where(has_known_type()).select(*LEG_KEY).dropna()
+    untouched = split_by_keys(legs.select(*LEGS.columns), changed_keys).others
     return untouched.unionByName(changed_legs(changes), allowMissingColumns=True)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from legwork.functions.dates import flight_day
 from legwork.functions.labels import leg_id, stop_token
 from legwork.scaling.joins import join_side
+from legwork.scaling.scratch import materialize
+from legwork.scaling.sieves import split_by_keys
 from legwork.sources.schemas import LEG_KEY, LEG_VALUES, ROUTE
 
 FAULTS = ["missing_codes", "bad_dates", "unknown_airports", "conflicting_numbers"]
@@ -20,24 +22,37 @@ def journey_faults(legs: DataFrame, location_master: DataFrame) -> DataFrame:
     The first three faults count rows. ``conflicting_numbers`` counts sequence numbers that were
     delivered with different contents; a plain repeat is no conflict.
     """
+    conflicts = _conflicting_numbers(legs).select("pnrhash", F.lit(True).alias("conflicting_numbers"))
     listed = join_side(location_master.select("ap_cd_val", F.lit(True)).distinct())
     for code in ROUTE:
         legs = legs.join(listed.toDF(code, f"{code}_listed"), code, "left")
 
     missing = " OR ".join(f"coalesce({code}, '') = ''" for code in [*ROUTE, "opt_aln_cd"])
     unknown = " OR ".join(f"({code} != '' AND {code}_listed IS NULL)" for code in ROUTE)
-    contents = F.struct(*LEG_VALUES)
-    by_number = legs.groupBy(*LEG_KEY).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.expr(missing)).alias("missing_codes"),
-        F.count_if(flight_day().isNull()).alias("bad_dates"),
-        F.count_if(F.expr(unknown)).alias("unknown_airports"),
-        (F.min(contents) != F.max(contents)).cast("long").alias("conflicting_numbers"),
+    flagged = legs.select(
+        "pnrhash",
+        F.lit(True).alias("n_rows"),
+        F.expr(missing).alias("missing_codes"),
+        flight_day().isNull().alias("bad_dates"),
+        F.expr(unknown).alias("unknown_airports"),
     )
-    by_journey = by_number.groupBy("pnrhash").agg(*(F.sum(count).alias(count) for count in ["n_rows", *FAULTS]))
+    counts = (F.count_if(flag).alias(flag) for flag in ["n_rows", *FAULTS])
+    by_journey = flagged.unionByName(conflicts, allowMissingColumns=True).groupBy("pnrhash").agg(*counts)
     return by_journey.withColumn("quarantined", F.greatest(*FAULTS) > 0)
 
 
+def _conflicting_numbers(legs: DataFrame) -> DataFrame:
+    """The keys that were delivered with different contents.
+
+    Few keys come twice. They are looked for by a hash, so that only their rows are shuffled whole and compared.
+    """
+    hashed = legs.select(*LEG_KEY, *LEG_VALUES, F.xxhash64(*LEG_KEY).alias("key_hash"))
+    repeated = materialize(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    contents = F.struct(*LEG_VALUES)
+    by_number = split_by_keys(hashed, repeated).matched.groupBy(*LEG_KEY)
+    return by_number.agg((F.min(contents) != F.max(contents)).alias("differs")).where("differs").select(*LEG_KEY)
+
+
 def id_collisions(legs: DataFrame) -> DataFrame:
     """Report ids that several rows share. ``n_routes`` above 1 means that they are different legs."""
     by_route = legs.groupBy(leg_id().alias("id"), *ROUTE).count().where("id IS NOT NULL")
