@@ -14,7 +14,7 @@ from legwork.operators.masters import Masters
 from legwork.operators.revisions import bookings_on_pairs, changed_pairs
 from legwork.operators.true_od import STANDARD, ReportOptions
 from legwork.paths import StoragePath
-from legwork.scaling.scratch import materialize, scratch_scope
+from legwork.scaling.scratch import COMPRESSED, materialize, scratch_scope
 from legwork.sources.publishing import PLAIN, layout_at, replacing
 from legwork.sources.schemas import DISTANCE_MASTER, LEGS
 from legwork.sources.versioned import INITIAL, LONG_TEXT_OPTIONS, VersionedTable
@@ -65,7 +65,7 @@ class IncrementalReport:
                 legs = merge_changes(legs, journal.read())
             with scratch_scope(self._spark):
                 pairs = materialize(changed_pairs(self._masters.distance_master, distance_master))
-                bookings = materialize(bookings_on_pairs(legs, pairs))
+                bookings = materialize(bookings_on_pairs(legs, pairs), options=COMPRESSED)
                 self._rewrite(bookings, journal.rows_with(bookings), revised, basis, load)
         self._masters, self._basis = revised, basis
 
@@ -91,12 +91,13 @@ class IncrementalReport:
     def _rewrite(
         self, bookings: DataFrame, changes: DataFrame | None, masters: Masters, basis: Basis, load: str
     ) -> None:
-        legs = self.legs.rows_with(bookings)
-        if changes is not None:
-            legs = merge_changes(legs, changes).select(*LEGS.columns)
         basis.save(self._basis_file(load))
         with scratch_scope(self._spark):
-            replace_journeys(self.report, load, materialize(legs), masters, self._options, bookings)
+            legs = materialize(self.legs.rows_with(bookings), options=COMPRESSED)
+            if changes is not None:
+                merged = merge_changes(legs, materialize(changes, options=COMPRESSED))
+                legs = materialize(merged.select(*LEGS.columns), options=COMPRESSED)
+            replace_journeys(self.report, load, legs, masters, self._options, bookings)
         self.report.keep_reads_cheap()
         logger.info("load %s is applied", load)
 

@@ -8,6 +8,7 @@ from legwork.operators.quality import journey_faults
 from legwork.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from legwork.scaling.sieves import split_by_keys
 from legwork.sources.schemas import LOCATION_MASTER, ROUTE
+from legwork.sources.versioned import INITIAL, VersionedTable
 from tests.support import (
     assert_same_rows,
     frame,
@@ -75,3 +76,17 @@ def test_validation_shuffles_hashes_instead_of_whole_legs(session):
         faults = journey_faults(legs, frame(session, LOCATION_MASTER, [("A",)]))
     assert rows_of(faults.where("quarantined"), "n_rows", "conflicting_numbers") == [(23, 3)]
     assert sum(shuffled) + shuffled_bytes(faults) < 50 * N_LEGS
+
+
+def test_replacing_many_journeys_neither_shuffles_nor_rewrites_the_others(session, tmp_path):
+    stored = VersionedTable(session, str(tmp_path))
+    stored.overwrite(legs_of(session, N_LEGS, "0 AS load"), INITIAL)
+    first_files = set(stored.read().inputFiles())
+    with measured_writes(shuffled_rows) as shuffled:
+        for load, count in [(1, 600), (2, 400)]:
+            stored.upsert(legs_of(session, count, f"{load} AS load"), ["pnrhash"], str(load))
+            stored.keep_reads_cheap()
+        current = stored.read()
+    assert rows_of(current.groupBy("load").count()) == [(0, N_LEGS - 600), (1, 200), (2, 400)]
+    assert sum(shuffled) + shuffled_rows(current) < N_LEGS / 4
+    assert first_files < set(current.inputFiles())
