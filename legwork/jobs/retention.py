@@ -12,8 +12,8 @@ from legwork.functions.dates import flight_day, month_label, utc_day
 from legwork.jobs.editions import Editions
 from legwork.jobs.report import write_report
 from legwork.operators.masters import Masters
-from legwork.scaling.joins import with_keys, without_keys
-from legwork.scaling.scratch import materialize, materialize_result
+from legwork.scaling.scratch import COMPRESSED, materialize, materialize_result
+from legwork.scaling.sieves import split_by_keys
 from legwork.sources.schemas import LEGS, SEGMENT_CHANGES
 from legwork.sources.versioned import LONG_TEXT_OPTIONS
 
@@ -53,8 +53,8 @@ class BookingArchive:
         """Write the first copies, unless there are some already. The given tables are only read."""
         if not self.editions.exists():
             with self.editions.publishing() as folder:
-                segments.write.parquet(str(folder / LEGS.name))
-                changes.write.parquet(str(folder / SEGMENT_CHANGES.name))
+                segments.write.options(**COMPRESSED).parquet(str(folder / LEGS.name))
+                changes.write.options(**COMPRESSED).parquet(str(folder / SEGMENT_CHANGES.name))
                 write_report(LEGS.conform(segments), masters, str(folder / REPORT))
 
     def tables(self) -> dict[str, DataFrame]:
@@ -77,16 +77,18 @@ class BookingArchive:
 
     def _erase(self, cutoff: dt.date) -> DataFrame:
         tables = self.tables()
-        expired = materialize(expired_bookings(tables[LEGS.name], tables[SEGMENT_CHANGES.name], cutoff))
+        expired = expired_bookings(tables[LEGS.name], tables[SEGMENT_CHANGES.name], cutoff)
+        expired = materialize(expired, options=COMPRESSED)
         if expired.isEmpty():
             logger.info("no booking ends before %s", cutoff)
             return _monthly_counts({name: rows.limit(0) for name, rows in tables.items()}, ERASED)
-        going = {name: with_keys(tables[name], expired.toDF(key)) for name, key in BOOKING_COLUMNS.items()}
+        parts = {name: split_by_keys(tables[name], expired.toDF(key)) for name, key in BOOKING_COLUMNS.items()}
+        going = {name: part.matched for name, part in parts.items()}
         with self.editions.publishing() as folder:
             _monthly_counts(going, ERASED).write.parquet(str(folder / ERASED))
-            for name, key in BOOKING_COLUMNS.items():
-                writer = without_keys(tables[name], expired.toDF(key), [key]).write
-                writer.options(**(LONG_TEXT_OPTIONS if name == REPORT else {})).parquet(str(folder / name))
+            for name, part in parts.items():
+                writer = part.others.write.options(**(LONG_TEXT_OPTIONS if name == REPORT else COMPRESSED))
+                writer.parquet(str(folder / name))
         logger.info("the bookings that end before %s are erased; the tables are now at %s", cutoff, folder)
         return self.editions.read(ERASED)
 

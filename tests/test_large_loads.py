@@ -1,8 +1,11 @@
 """Jobs whose keys are too many to broadcast leave the bulk of their tables where it lies."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from legwork.jobs.retention import BookingArchive
 from legwork.operators.changes import merge_changes
 from legwork.operators.quality import journey_faults
 from legwork.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS
@@ -12,6 +15,7 @@ from legwork.sources.versioned import INITIAL, VersionedTable
 from tests.support import (
     assert_same_rows,
     frame,
+    masters_of,
     measured_writes,
     rows_of,
     session_with,
@@ -90,3 +94,12 @@ def test_replacing_many_journeys_neither_shuffles_nor_rewrites_the_others(sessio
     assert rows_of(current.groupBy("load").count()) == [(0, N_LEGS - 600), (1, 200), (2, 400)]
     assert sum(shuffled) + shuffled_rows(current) < N_LEGS / 4
     assert first_files < set(current.inputFiles())
+
+
+def test_a_purge_shuffles_bookings_instead_of_their_rows(session, tmp_path):
+    archive, segments = BookingArchive(session, str(tmp_path)), legs_of(session, N_LEGS, "timestamp(null) AS rec_ts")
+    archive.initialize(segments, changes_of(session, 10, "U"), masters_of(session))
+    with measured_writes(shuffled_rows) as shuffled:
+        counts = archive.purge(dt.date(2023, 7, 1))
+    assert rows_of(counts.groupBy().sum("rows_erased", "rows_kept")) == [(4010, 36_000)]
+    assert sum(shuffled) < N_LEGS
