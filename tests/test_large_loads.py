@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from legwork.jobs.incremental import IncrementalReport
 from legwork.jobs.retention import BookingArchive
 from legwork.operators.changes import merge_changes
 from legwork.operators.quality import journey_faults
@@ -103,3 +104,12 @@ def test_a_purge_shuffles_bookings_instead_of_their_rows(session, tmp_path):
         counts = archive.purge(dt.date(2023, 7, 1))
     assert rows_of(counts.groupBy().sum("rows_erased", "rows_kept")) == [(4010, 36_000)]
     assert sum(shuffled) < N_LEGS
+
+
+def test_the_legs_under_a_stored_report_are_clustered_without_a_shuffle(session, tmp_path):
+    legs = legs_of(session)
+    stored = IncrementalReport(str(tmp_path), legs, masters_of(session))
+    with measured_writes(shuffled_rows) as shuffled:
+        stored.initialize()
+    assert sum(shuffled) < 1.5 * N_LEGS
+    assert_same_rows(stored.legs.rows_with(legs_of(session, 500).select("pnrhash")), legs_of(session, 500))
