@@ -25,5 +25,7 @@ class Journal:
             self.accepted.keep_few_versions()
             self.accepted.append(entries.where(self._is_usable), load)
         # The keys come from the stored load, whose size is known and which a restart finds unchanged.
-        keys = self.accepted.written_by(load).select(*self._key)
-        return keys, self.accepted.rows_with(keys)
+        stored = self.accepted.written_by(load)
+        keys = stored.select(*self._key)
+        is_only_load = all(version.label == load for version in self.accepted.versions())
+        return keys, stored if is_only_load else self.accepted.rows_with(keys)

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from legwork.jobs.incremental import IncrementalReport
+from legwork.jobs.legs import LegStore
 from legwork.jobs.retention import BookingArchive
 from legwork.operators.changes import merge_changes
 from legwork.operators.quality import journey_faults
 from legwork.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from legwork.scaling.sieves import split_by_keys
-from legwork.sources.schemas import LOCATION_MASTER, ROUTE
+from legwork.sources.schemas import LEG_VALUES, LOCATION_MASTER, ROUTE
 from legwork.sources.versioned import INITIAL, VersionedTable
 from tests.support import (
     assert_same_rows,
@@ -113,3 +114,12 @@ def test_the_legs_under_a_stored_report_are_clustered_without_a_shuffle(session,
         stored.initialize()
     assert sum(shuffled) < 1.5 * N_LEGS
     assert_same_rows(stored.legs.rows_with(legs_of(session, 500).select("pnrhash")), legs_of(session, 500))
+
+
+def test_a_first_merge_shuffles_only_its_changes(session, tmp_path):
+    store = LegStore(session, str(tmp_path))
+    store.initialize(legs_of(session))
+    with measured_writes(shuffled_rows) as shuffled:
+        store.merge(changes_of(session, 500, "U").withColumns(dict.fromkeys(LEG_VALUES, F.lit("B"))), "load")
+    assert sum(shuffled) <= 2 * 500
+    assert rows_of(store.legs.read().groupBy("opt_aln_cd").count()) == [("A", N_LEGS - 500), ("B", 500)]
