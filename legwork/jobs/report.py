@@ -135,7 +135,10 @@ def run_report(
     if reject_conflicts:
         masters.require_no_conflicts()
     read, checksums = profile(masters, **{LEGS.name: legs})
-    judged = judge_groups(current_legs(legs) if current_only else as_journeys(legs), masters, options, itinerary=True)
+    journeys = current_legs(legs) if current_only else as_journeys(legs)
+    if collapse:
+        journeys = journeys.in_small_tasks(read[LEGS.name])
+    judged = judge_groups(journeys, masters, options, itinerary=True)
 
     # The counts are taken in the stage that writes, where Spark counts a retried task only once.
     observed, written = Observation(), F.count("*").alias("output")

@@ -171,6 +171,7 @@ def merge_equal_rows(judged: Groups, options: ReportOptions = STANDARD, **totals
     """One row for all legs that give the same report row, with the number of ``copies`` and any further ``totals``.
 
     The rows of a journey share its itinerary, so an oversized journey is merged before it gets that text.
+    A task holds all its merged rows in memory, so the journeys should come from :meth:`Groups.in_small_tasks`.
     """
     compared = [column.alias(name) for name, column in _report_columns(options).items() if name != ITINERARY]
     values = [total.alias(name) for name, total in {"copies": F.count("*"), **totals}.items()]
@@ -186,7 +187,7 @@ def format_merged_report(merged: DataFrame, options: ReportOptions = STANDARD) -
 
 def collapsed_report(legs: DataFrame, masters: Masters, options: ReportOptions = STANDARD) -> DataFrame:
     """The report with equal rows merged into one, whose ``journey_operating`` repeats the string once per row."""
-    judged = judge_groups(as_journeys(legs), masters, options, itinerary=True)
+    judged = judge_groups(as_journeys(legs).in_small_tasks(legs.count()), masters, options, itinerary=True)
     return format_merged_report(merge_equal_rows(judged, options), options)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from legwork.functions.lists import ordered_list
 from legwork.scaling import slices
 from legwork.scaling.joins import attach, with_keys, without_keys
-from legwork.scaling.limits import GROUP_ROWS, shuffle_width
+from legwork.scaling.limits import GROUP_ROWS, TASK_ROWS, shuffle_width
 from legwork.scaling.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -109,6 +109,17 @@ class Groups:
             oversized = attach(oversized.drop(*self.long_texts.drop(*self.key).columns), self.long_texts, self.key)
         return self.ordinary if oversized is None else self.ordinary.unionByName(oversized)
 
+    def in_small_tasks(self, n_rows: int) -> "Groups":
+        """Deal about ``n_rows`` rows to as many tasks as keep each within the limit, whatever the shuffle width.
+
+        Spark sizes tasks by shuffled bytes, which says little where rows grow much wider afterwards. Straight after
+        :meth:`of`, this takes the place of that shuffle.
+        """
+        spark = self.ordinary.sparkSession
+        busy_cores = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+        tasks = max(busy_cores, math.ceil(n_rows / max(TASK_ROWS.of(spark), 1)))
+        return replace(self, ordinary=self.ordinary.repartition(tasks, *self.key))
+
     def transform(self, step: Callable[..., DataFrame], *args) -> "Groups":
         """Apply a step that treats each group on its own: a projection, filter, lookup or finer grouping."""
         return self._each(lambda rows: step(rows, *args), lambda rows: step(rows, *args))

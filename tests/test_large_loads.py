@@ -2,14 +2,17 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from legwork.jobs.incremental import IncrementalReport
 from legwork.jobs.legs import LegStore
+from legwork.jobs.report import run_report
 from legwork.jobs.retention import BookingArchive
 from legwork.operators.changes import merge_changes
 from legwork.operators.quality import journey_faults
+from legwork.plans.dataset import Dataset
 from legwork.scaling.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from legwork.scaling.sieves import split_by_keys
 from legwork.sources.schemas import LEG_VALUES, LOCATION_MASTER, ROUTE
@@ -23,6 +26,7 @@ from tests.support import (
     session_with,
     shuffled_bytes,
     shuffled_rows,
+    write_dataset,
 )
 
 N_LEGS = 20_000
@@ -123,3 +127,12 @@ def test_a_first_merge_shuffles_only_its_changes(session, tmp_path):
         store.merge(changes_of(session, 500, "U").withColumns(dict.fromkeys(LEG_VALUES, F.lit("B"))), "load")
     assert sum(shuffled) <= 2 * 500
     assert rows_of(store.legs.read().groupBy("opt_aln_cd").count()) == [("A", N_LEGS - 500), ("B", 500)]
+
+
+def test_equal_report_rows_are_merged_in_tasks_of_bounded_size(spark, tmp_path):
+    session = session_with(spark, {"spark.legwork.taskRows": 200, "spark.sql.shuffle.partitions": 2})
+    tables = {"pnr_segments": [(str(booking), 1, "A", "B", "EY") for booking in range(1000)] * 2}
+    data = Dataset(session, write_dataset(tmp_path / "in", tables))
+    report = run_report(session, data.report_inputs(), str(tmp_path / "out"), collapse=True).rows
+    assert rows_of(report, "journey_operating") == [("AEY B EY B AEY B EY B",)] * 1000
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "out").rglob("*.parquet")) < 150
